@@ -1,0 +1,72 @@
+"""A saved table of running totals, which takes new partial totals without being rebuilt."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chartwright.sources.commits import CommitLog
+from chartwright.sources.scratch import materialize
+
+# After this many merges the table is rewritten in one piece, which keeps reading it cheap.
+_MERGES_PER_REWRITE = 16
+
+
+class RunningTotals:
+    """One row per key in the folder ``path``. A merge writes only the keys that it touches.
+
+    ``combine`` gives, for each other column of ``schema``, the aggregate that folds partial
+    values, such as ``F.sum`` or ``F.min``. Rows also carry the versions that ``inserted`` and last
+    ``updated`` them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: list[str],
+        combine: dict[str, Callable[[str], Column]],
+    ):
+        self.log = CommitLog(spark, path)
+        self._schema = f"{schema}, inserted int, updated int"
+        self._keys = keys
+        self._combine = {**combine, "inserted": F.min, "updated": F.max}
+
+    def read(self) -> DataFrame:
+        """The latest row of each key."""
+        rows = self.log.read("totals", self._schema)
+        if len(self.log.folders("totals")) <= 1:
+            return rows
+        latest = F.max_by(F.struct(*self._combine), "updated").alias("latest")
+        return rows.groupBy(*self._keys).agg(latest).select(*self._keys, "latest.*")
+
+    def fold(self, partials: DataFrame) -> DataFrame:
+        """Combine any number of partial rows into one per key."""
+        present = [name for name in self._combine if name in partials.columns]
+        return partials.groupBy(*self._keys).agg(*[self._combine[c](c).alias(c) for c in present])
+
+    def merge(
+        self,
+        partials: DataFrame,
+        onto: DataFrame | None = None,
+        beside: dict[str, DataFrame] | None = None,
+        notes: dict | None = None,
+    ) -> None:
+        """Fold ``partials``, one row per key, into the totals in a single commit.
+
+        They are added to the saved rows of their keys, or to the rows ``onto`` if given. The rows
+        for the side tables ``beside`` and the ``notes`` land in the same commit.
+        """
+        version = F.lit(self.log.version + 1)
+        rows = partials.withColumns({"inserted": version, "updated": version})
+        n_merges = len(self.log.folders("totals"))
+        if n_merges:
+            rows = materialize(rows)
+            if onto is None:
+                onto = self.read().join(rows, self._keys, "left_semi")
+            rows = self.fold(onto.unionByName(rows))
+        rewrite = n_merges >= _MERGES_PER_REWRITE
+        if rewrite:
+            rows = self.read().join(rows, self._keys, "left_anti").unionByName(rows)
+        self.log.commit({"totals": rows, **(beside or {})}, ("totals",) if rewrite else (), notes)
