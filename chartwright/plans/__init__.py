@@ -3,3 +3,20 @@
 The input is never changed. A query that loads, deletes or exports does so on a copy of the store in
 scratch space and returns what it reads back, so it shows what the job would do to the real store.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame
+
+from chartwright.plans import artists, history, loads, models, pages, requests, songs, store, streams
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name, for the command line."""
+    return {
+        name: function
+        for module in (requests, pages, loads, store, streams, history, songs, artists, models)
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

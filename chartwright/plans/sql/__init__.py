@@ -21,3 +21,8 @@ def statement(name: str) -> str:
     template = Template((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
     parts = {part: f"({statement(part)})" for part in template.get_identifiers() if part != "space"}
     return template.substitute(parts, space=_SPACE)
+
+
+def needs_parsed_pages(name: str) -> bool:
+    """Whether the statement also reads ``parsed_slots``: the page rows, which SQL cannot extract."""
+    return "parsed_slots" in statement(name)
