@@ -28,13 +28,16 @@ _REST = "((?s:.*))"
 def normalize_credit(credit: Column) -> Column:
     """Turn the first ``Duet With`` into ``&`` and unwrap the first bracketed guest."""
     without_duet = F.regexp_replace(credit, _FLAGS + DUET + _REST, "&$1")
-    return F.regexp_replace(without_duet, _FLAGS + BRACKETED_GUEST, "$1$2$3")
+    unwrapped = F.regexp_replace(without_duet, _FLAGS + BRACKETED_GUEST, "$1$2$3")
+    # Few credits have either, and this test is much cheaper than the two replacements.
+    return F.when(credit.contains("(") | credit.rlike("(?i)duet"), unwrapped).otherwise(credit)
 
 
 def credit_names(credit: Column) -> Column:
     """The names of a credit in billing order, untrimmed, with empty and repeated ones."""
-    marked = F.regexp_replace(normalize_credit(credit), _FLAGS + NAME_JOINER, NAME_MARK)
-    return F.split(marked, NAME_MARK)
+    # No joiner begins with a letter; saying so spares trying each of them at every letter.
+    joiner = f"(?=[^A-z]){_FLAGS}(?:{NAME_JOINER})"
+    return F.split(F.regexp_replace(normalize_credit(credit), joiner, NAME_MARK), NAME_MARK)
 
 
 def distinct_names(credit: Column) -> Column:

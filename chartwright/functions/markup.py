@@ -5,7 +5,10 @@ has had, closing them where a browser would. Misnested formatting tags and table
 """
 
 import re
+from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
+from itertools import pairwise
 
 # The page layout: the class of a list row, and the way from a row to its position, title and
 # credit. A step (tag, k) is the k-th element child, which must have that tag.
@@ -15,146 +18,177 @@ FIELD_PATHS = (
     (("ul", 1), ("li", 4), ("ul", 1), ("li", 1), ("h3", 1)),
     (("ul", 1), ("li", 4), ("ul", 1), ("li", 1), ("span", 2)),
 )
+_DEEPEST = max(map(len, FIELD_PATHS))
 
 # Kinds of element, as the HTML standard groups them.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes script style textarea title xmp".split()
+_CHILDLESS = {*_RAW_TEXT, *"area base br col embed hr img input link meta source track wbr".split()}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
     "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
-_SCOPES = {"caption", "object", "table", "td", "template", "th"}
+_SCOPES = {"object", "table", "template"}
+_STRUCTURAL = _SCOPES | _BLOCKS | {"button", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
 _LIST_SCOPES = _SCOPES | {"ol", "ul"}
-_PARAGRAPH_SCOPES = _SCOPES | {"button"}
-_INLINE_SCOPES = _PARAGRAPH_SCOPES | _BLOCKS
-_SIBLING_ITEM_SCOPES = _INLINE_SCOPES - {"address", "div", "p"}
+_ITEM_SCOPES = _STRUCTURAL - {"address", "div", "p"}
 
 _SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+"""
 _RAW_ELEMENTS = "|".join(rf"{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*>|\Z)" for tag in _RAW_TEXT)
 _MARKUP = re.compile(
-    rf"(<(?:/[^>]*>?|(?i:{_RAW_ELEMENTS})|[a-zA-Z]{_ATTRIBUTES}>?"
-    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*>?))",
+    rf"<(?:/[^>]*+>?|(?=[instxINSTX][focteimFOCTEIM])(?i:{_RAW_ELEMENTS})|[a-zA-Z]{_ATTRIBUTES}>?"
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*>?)",
     re.ASCII | re.DOTALL,
 )
-_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>", re.ASCII)
+# Markup with no text between is handled as one run, but every div begins a new one.
+_RUN = re.compile(rf"({_MARKUP.pattern}(?:(?=<[^dD]){_MARKUP.pattern})*+)", _MARKUP.flags)
+_TAG = re.compile(rf"<(/?[a-zA-Z][^\s/>]*)({_ATTRIBUTES})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ROW, _NO_TAG = "div row", "!"
+_REMEMBERED = 4096
 
-Slot = tuple[int, str | None, str | None, str | None]
 
+class SlotFinder:
+    """Reads page after page, remembering the tag sequences that their rows keep repeating.
 
-def find_slots(html: str, last_slot: int, separator: str = "") -> list[Slot]:
-    """The (slot, position, title, credit) texts of a page, by slot; None for an absent field.
-
-    A row's slot is its number among its parent's element children. Each field takes its first
-    match for that number. Its text nodes are stripped and joined with ``separator``.
+    A field's text nodes are stripped and joined with ``separator``.
     """
-    if ROW_CLASS not in html:
-        return []
-    tokens = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
-    slots: dict[int, list[str | None]] = {}
-    for (slot, field), (start, end) in _field_spans(tokens, last_slot).items():
-        slots.setdefault(slot, [None, None, None])[field] = _text(tokens[start:end], separator)
-    return [(slot, *fields) for slot, fields in sorted(slots.items())]
-
-
-def _field_spans(tokens: list[str], last_slot: int) -> dict[tuple[int, int], list[int]]:
-    """The token range of each (slot, field). Texts and markup alternate in ``tokens``."""
-    row_route = _routes()
-    spans: dict[tuple[int, int], list[int]] = {}
-    tags: dict[str, tuple[str, bool, bool]] = {}
-    # Per open element: its name; and its children so far, slot, remaining route and field span.
-    names, elements = [""], [[0, 0, None, None]]
-
-    def close(wanted: set[str] | tuple[str], scopes: set[str], at: int) -> bool:
-        depth = len(names) - 1
-        while names[depth] not in wanted:
-            if not depth or names[depth] in scopes:
-                return False
-            depth -= 1
-        while len(names) > depth:
-            names.pop()
-            if span := elements.pop()[3]:
-                span[1] = at
-        return True
 
-    for at in range(1, len(tokens), 2):
-        token = tokens[at]
-        name, is_end, is_row = tags.get(token) or tags.setdefault(token, _read_tag(token))
-        if not name:
-            continue
-        if is_end:
-            if name == names[-1]:
-                names.pop()
-                if span := elements.pop()[3]:
-                    span[1] = at
-            elif not close(_HEADINGS if name in _HEADINGS else (name,), _end_scopes(name), at):
-                if name in ("p", "br"):
-                    elements[-1][0] += 1
-                else:
-                    # A stray end tag vanishes, and the texts on its two sides become one node.
-                    tokens[at - 1 : at + 2] = "", "", tokens[at - 1] + tokens[at + 1]
-            continue
+    def __init__(self, separator: str = ""):
+        self._separator = separator
+        self._tags = lru_cache(_REMEMBERED)(_tags)
+        self._walked: dict[tuple, tuple[int, list]] = {}
+
+    def find(self, html: str, last_slot: int) -> list[tuple]:
+        """The (slot, position, title, credit) texts of a page, by slot; None for an absent field.
+
+        A row's slot is its number among its parent's element children. Each field takes its first
+        match for that number.
+        """
+        if ROW_CLASS not in html:
+            return []
+        if len(self._walked) > _REMEMBERED:
+            self._walked.clear()
+        tokens = _RUN.split(html.replace("\r\n", "\n").replace("\r", "\n"))
+        page = _Page(runs=list(map(self._tags, tokens[1::2])), texts=tokens[2::2])
+        slots: dict[int, list[str | None]] = {}
+        for slot, field, start, end in reversed(page.fields(self._walked)):
+            if slot <= last_slot:
+                nodes = filter(None, [unescape(text).strip(_SPACE) for text in page.texts[start:end]])
+                slots.setdefault(slot, [None, None, None])[field] = self._separator.join(nodes)
+        return [(slot, *fields) for slot, fields in sorted(slots.items())]
+
+
+@dataclass(eq=False)
+class _Element:
+    name: str
+    slot: int = 0
+    path: tuple | None = None
+    match: list[int] | None = None
+    n_children: int = 0
+
+
+class _Page:
+    """A page as its runs of tags and the text after each."""
+
+    def __init__(self, runs: list[str], texts: list[str]):
+        self.runs = runs
+        self.texts = texts
+        self._matches: list[list[int]] = []
+        self._open = [_Element("")]
+
+    def fields(self, walked: dict[tuple, tuple[int, list]]) -> list[list[int]]:
+        """All matches in document order, as [slot, field, first text, end of texts].
+
+        The tags from one row to the next are not walked again if they were ``walked`` before,
+        within the same open elements, and left those as they were.
+        """
+        rows = [at for at, run in enumerate(self.runs) if run.startswith(_ROW)]
+        within = ""
+        for start, end in pairwise([0, *rows, len(self.runs)]):
+            parent = self._open[-1]
+            n_children, n_matches = parent.n_children, len(self._matches)
+            sequence = (within, *self.runs[start:end])
+            if parent.path is None and (known := walked.get(sequence)):
+                parent.n_children += known[0]
+                self._matches += [[n_children + 1, f, start + a, start + b] for f, a, b in known[1]]
+                continue
+            regular = all([self._step(at) for at in range(start, end)])
+            if regular and self._open[-1] is parent and parent.path is None:
+                fields = [(f, a - start, b - start) for _, f, a, b in self._matches[n_matches:]]
+                walked[sequence] = parent.n_children - n_children, fields
+            within = ">".join(element.name for element in self._open)
+        return self._matches
+
+    def _step(self, at: int) -> bool:
+        """Apply one run. False if all of it is stray end tags, which join the texts around them."""
+        tags = self.runs[at].split(">")
+        applied = [self._end(tag[1:], at) if tag[0] == "/" else self._start(tag, at) for tag in tags]
+        if at and not any(applied):
+            self.texts[at - 1 : at + 1] = "", self.texts[at - 1] + self.texts[at]
+        return any(applied)
+
+    def _end(self, name: str, at: int) -> bool:
+        limits = _LIST_SCOPES if name == "li" else _SCOPES if name in _STRUCTURAL else _STRUCTURAL
+        if self._close(_HEADINGS if name in _HEADINGS else {name}, limits, at):
+            return True
+        # With nothing to end, these two stand for an empty element.
+        self._open[-1].n_children += name in ("p", "br")
+        return name in ("p", "br")
+
+    def _start(self, tag: str, at: int) -> bool:
+        if tag == _NO_TAG:
+            return True
+        name, _, mark = tag.partition(" ")
+        if name == "li":
+            self._close({"li"}, _ITEM_SCOPES, at)
         if name in _BLOCKS:
-            if name == "li" and names[-1] != "ul":
-                close(("li",), _SIBLING_ITEM_SCOPES, at)
-            if "p" in names:
-                close(("p",), _PARAGRAPH_SCOPES, at)
-            if name in _HEADINGS and names[-1] in _HEADINGS:
-                close(_HEADINGS, _SCOPES, at)
-        parent = elements[-1]
-        parent[0] += 1
-        number, slot, route, span = parent[0], parent[1], None, None
-        if is_row and number <= last_slot:
-            slot, route = number, row_route
-        elif parent[2]:
-            step = parent[2].get((name, number))
-            if not isinstance(step, int):
-                route = step
-            elif (slot, step) not in spans:
-                span = spans[slot, step] = [at + 1, len(tokens)]
-        if name not in _VOID and name not in _RAW_TEXT:
-            if token[-2] != "/" or not (name == "svg" or "svg" in names):
-                names.append(name)
-                elements.append([0, slot, route, span])
-    return spans
-
-
-def _routes() -> dict:
-    """``FIELD_PATHS`` as nested steps, each path ending in the number of its field."""
-    routes: dict = {}
-    for field, path in enumerate(FIELD_PATHS):
-        node = routes
-        for step in path[:-1]:
-            node = node.setdefault(step, {})
-        node[path[-1]] = field
-    return routes
-
-
-def _read_tag(token: str) -> tuple[str, bool, bool]:
-    """A tag's name, whether it is an end tag and whether it opens a row; no name if no tag."""
-    tag = _TAG.match(token)
-    if not tag:
-        return "", False, False
-    name = tag[2].lower()
-    is_row = False
-    if name == "div" and ROW_CLASS in token:
-        attributes = _ATTRIBUTE.findall(tag[3])
-        classes = next(("".join(value) for key, *value in attributes if key.lower() == "class"), "")
-        is_row = ROW_CLASS in re.split(r"[ \t\n\f]", classes)
-    return name, bool(tag[1]), is_row
+            self._close({"p"}, _STRUCTURAL, at)
+        if name in _HEADINGS and self._open[-1].name in _HEADINGS:
+            self._close(_HEADINGS, _SCOPES, at)
+        parent = self._open[-1]
+        parent.n_children += 1
+        element = _Element(name, parent.slot)
+        if tag == _ROW:
+            element.slot, element.path = parent.n_children, ()
+        elif parent.path is not None and len(parent.path) < _DEEPEST:
+            element.path = (*parent.path, (name, parent.n_children))
+        if element.path in FIELD_PATHS:
+            element.match = [element.slot, FIELD_PATHS.index(element.path), at, len(self.runs)]
+            self._matches.append(element.match)
+        # Only in drawings does a closing slash end an element.
+        ends_itself = mark == "/" and "svg" in [name, *(outer.name for outer in self._open)]
+        if name not in _CHILDLESS and not ends_itself:
+            self._open.append(element)
+        return True
+
+    def _close(self, names: set[str], limits: set[str], at: int) -> bool:
+        """Close the innermost of ``names`` and all within, unless one of ``limits`` is nearer."""
+        for depth in reversed(range(len(self._open))):
+            if self._open[depth].name in names:
+                while len(self._open) > depth:
+                    if match := self._open.pop().match:
+                        match[3] = at
+                return True
+            if self._open[depth].name in limits:
+                break
+        return False
 
 
-def _end_scopes(name: str) -> set[str]:
-    """The open elements that an end tag cannot reach past."""
-    if name == "li":
-        return _LIST_SCOPES
-    if name in ("table", "tbody", "thead", "tfoot", "tr", "template"):
-        return {"table", "template"}
-    return _SCOPES if name in _INLINE_SCOPES else _INLINE_SCOPES
+def _tags(run: str) -> str:
+    return ">".join(map(_tag, _MARKUP.findall(run)))
 
 
-def _text(tokens: list[str], separator: str) -> str:
-    nodes = [unescape(text).strip(_SPACE) for text in tokens[::2]]
-    return separator.join(filter(None, nodes))
+def _tag(markup: str) -> str:
+    """Reduce markup to ``li``, ``/li``, ``path /`` or the mark for a row or for no tag at all."""
+    tag = _TAG.match(markup)
+    if not tag:
+        return _NO_TAG
+    name = tag[1].lower()
+    if name == "div" and ROW_CLASS in markup:
+        attributes = _ATTRIBUTE.findall(tag[2])
+        classes = next(("".join(value) for key, *value in attributes if key.lower() == "class"), "")
+        if ROW_CLASS in re.split(r"[ \t\n\f]", classes):
+            return _ROW
+    return f"{name} /" if tag[2].endswith("/") and not name.startswith("/") else name

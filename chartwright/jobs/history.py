@@ -9,7 +9,7 @@ from chartwright.sources.quarantine import Quarantine
 
 def checked_history(raw_history: DataFrame, catalog: DataFrame, quarantine: Quarantine) -> DataFrame:
     """``dedup_history``, after writing the ``unusable_rows`` with their reason to the quarantine."""
-    quarantine.set_aside("unusable_rows", unusable_rows(raw_history, catalog))
+    quarantine.set_aside(unusable_rows=unusable_rows(raw_history, catalog))
     return dedup_history(raw_history, catalog)
 
 

@@ -7,7 +7,7 @@ chart without each other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwright.functions.credits import credit_names, fold_names
+from chartwright.functions.credits import fold_names, names_and_joiners
 from chartwright.models.linear import fit_probability
 from chartwright.sources.scratch import materialize
 
@@ -46,7 +46,6 @@ def classify_credits(raw_history: DataFrame, labels: DataFrame, hold_out: bool =
         F.col("share_of_leader"),
         F.log1p("songs_together"),
         F.log1p("n_songs"),
-        n_names <= 1,
         n_names == 3,
         n_names > 3,
         *[F.col("wordings")[index] for index in range(len(_WORDINGS))],
@@ -54,14 +53,14 @@ def classify_credits(raw_history: DataFrame, labels: DataFrame, hold_out: bool =
     training = rows.where(F.col("label").isNotNull() & ~F.col("held_out"))
     learned = fit_probability(training, features, F.col("label"), balanced=True)
     # Editors judge only credits with joining words; a bare name is one act by definition.
-    is_bare = (n_names <= 1) & ~F.col("wordings")[0] & ~F.col("artist").rlike(r"(?U)\SAnd\s")
-    chance = F.when(is_bare, 1.0).otherwise(F.round(learned, 6))
+    chance = F.when(n_names <= 1, 1.0).otherwise(F.round(learned, 6))
     scored = rows.select("artist", "label", "held_out", chance.alias("p_one_act"))
     return scored.withColumn("predicted", F.col("p_one_act") >= 0.5)
 
 
 def _credits(raw_history: DataFrame, labels: DataFrame) -> DataFrame:
     """Every charted or judged credit with its ``n_songs``, ``label`` and folded ``names``."""
+    names, _ = names_and_joiners(F.col("artist"))
     margin = F.sum(F.col("is_one_act").cast("int") * 2 - 1)
     return materialize(
         raw_history.select("artist", "song_title")
@@ -69,7 +68,7 @@ def _credits(raw_history: DataFrame, labels: DataFrame) -> DataFrame:
         .dropna(subset="artist")
         .groupBy("artist")
         .agg(F.count_distinct("song_title").alias("n_songs"), (F.nullifzero(margin) > 0).alias("label"))
-        .withColumn("names", F.array_remove(fold_names(credit_names(F.col("artist"))), ""))
+        .withColumn("names", F.array_remove(fold_names(names), ""))
     )
 
 

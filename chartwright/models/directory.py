@@ -23,6 +23,8 @@ from chartwright.sources.scratch import materialize
 _LABEL_ERROR = 0.03
 # A name that begins like this means nothing without the one before it.
 _BACKING_NAME = r"^(his|her|their|original) |^co\.$"
+# A joiner like this introduces a guest, however often the two appear together.
+_GUEST_JOINER = r"(?i)feat|ft\.|duet"
 
 
 def credit_acts(raw_history: DataFrame, labels: DataFrame) -> DataFrame:
@@ -92,7 +94,8 @@ def _billed_acts(raw_history: DataFrame, labels: DataFrame) -> DataFrame:
         .distinct()
     )
     continues = F.col("bonded").isNotNull() | F.col("form").rlike(_BACKING_NAME)
-    starts_act = F.col("neighbours")[0].isNull() | ~continues
+    is_guest = F.col("joiner").rlike(_GUEST_JOINER)
+    starts_act = F.col("neighbours")[0].isNull() | is_guest | ~continues
     text = F.when(starts_act, F.col("name")).otherwise(F.concat("joiner", "name")).alias("text")
     spelling = F.array_join(F.sort_array(F.collect_list(F.struct("index", text))).getField("text"), "")
     return materialize(

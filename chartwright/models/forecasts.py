@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.models.linear import fit_probability, fit_value
-from chartwright.operators.movement import song_by_date, weekly_movement, with_debut
+from chartwright.operators.movement import song_by_date, song_weeks, weekly_movement
 from chartwright.schemas import CHART_SONG, SONG, WEEK
 from chartwright.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def top_ten_prediction(history: DataFrame) -> DataFrame:
     opening = F.when(age <= OPENING_DAYS, position)
     weeks = {f"week_{n}": F.when(F.floor(age / 7) == n, opening) for n in range(3)}
     cases = materialize(
-        with_debut(history)
+        song_weeks(history)
         .groupBy(*CHART_SONG, "chart_length", "debut")
         .agg(
             F.bool_or((position <= 10) & (age <= HORIZON_DAYS)).alias("label"),
@@ -57,9 +57,8 @@ def next_position_forecast(history: DataFrame, cutoff: date) -> DataFrame:
     next_position = F.when(stays, F.lead(position).over(song_by_date())).when(
         F.col("next_date").isNotNull(), off_chart
     )
-    rows = materialize(
-        weekly_movement(history).withColumn("next_position", next_position).drop("move", "edition")
-    )
+    movement = weekly_movement(history).drop("move", "edition", "debut")
+    rows = materialize(movement.withColumn("next_position", next_position))
     depth = position / off_chart
     entered = F.col("last_position").isNull().cast("double")
     fall = F.coalesce(position - F.col("last_position"), F.lit(0)) / off_chart

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartwright.models.vectors import as_lists, as_matrix, nearest
 from chartwright.sources.scratch import materialize
 
 # Bounds the broadcast: some 10 MB for vectors of 20 values.
@@ -32,8 +33,8 @@ def nearest_neighbours(
     searchers = shapes.where(F.col("copy_no") == 1)
     # Every cell holds its pivot, so k + 1 cells always hold enough candidates.
     visits = _visit_cells(shapes, _draw_pivots(searchers, k + 1), max(n_probes, k + 1))
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k + 1)
-    answers = _search_cells(visits, k + 1, tile_rows).groupBy("id").agg(nearest.alias("found"))
+    closest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k + 1)
+    answers = _search_cells(visits, k + 1, tile_rows).groupBy("id").agg(closest.alias("found"))
     others = F.slice(F.filter("found", lambda hit: hit.other_id != F.col("id")), 1, k)
     return (
         points.join(answers.join(searchers, "id").select("vector", "found"), "vector")
@@ -54,8 +55,8 @@ def _visit_cells(shapes: DataFrame, pivots: np.ndarray, n_probes: int) -> DataFr
 
     def rank_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, _ = _nearest(_matrix(batch["vector"]), shared_pivots.value, n_probes)
-            yield batch.append_column("cells", _lists(pa.array(cells.ravel()), len(cells)))
+            cells, _ = nearest(as_matrix(batch["vector"]), shared_pivots.value, n_probes)
+            yield batch.append_column("cells", as_lists(cells.ravel(), len(cells)))
 
     schema = "id bigint, vector array<double>, copy_no int, cells array<bigint>"
     return (
@@ -89,37 +90,14 @@ def _search_cells(visits: DataFrame, k: int, tile_rows: int) -> DataFrame:
 
     def search(tile: pa.Table) -> pa.Table:
         is_resident = tile["is_resident"].to_numpy()
-        ids, vectors = tile["id"].to_numpy(), _matrix(tile["vector"].combine_chunks())
-        best, distances = _nearest(vectors[~is_resident], vectors[is_resident], k)
+        ids, vectors = tile["id"].to_numpy(), as_matrix(tile["vector"].combine_chunks())
+        best, distances = nearest(vectors[~is_resident], vectors[is_resident], k)
         hits = pa.StructArray.from_arrays(
             [distances.ravel(), ids[is_resident][best.ravel()]], ["distance", "other_id"]
         )
-        return pa.table({"id": ids[~is_resident], "found": _lists(hits, len(best))})
+        return pa.table({"id": ids[~is_resident], "found": as_lists(hits, len(best))})
 
     tiles = place("searches", "row", "column").unionByName(place("lives", "column", "row"))
     return tiles.groupBy("cell", "row", "column").applyInArrow(
         search, "id bigint, found array<struct<distance: double, other_id: bigint>>"
     )
-
-
-def _nearest(queries: np.ndarray, targets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, the indexes of its ``k`` nearest targets, nearest first, and their distances."""
-    k = min(k, len(targets))
-    best = np.empty((len(queries), k), np.int64)
-    norms = np.einsum("ij,ij->i", targets, targets)
-    for start in range(0, len(queries) if k else 0, 256):
-        closeness = norms - 2 * queries[start : start + 256] @ targets.T
-        best[start : start + 256] = np.argpartition(closeness, k - 1, axis=1)[:, :k]
-    distances = np.linalg.norm(queries[:, None] - targets[best], axis=2)
-    order = np.argsort(distances, axis=1)
-    return np.take_along_axis(best, order, 1), np.take_along_axis(distances, order, 1)
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _lists(values: pa.Array, n_lists: int) -> pa.ListArray:
-    """Cut ``values`` into lists of equal length."""
-    offsets = np.arange(n_lists + 1, dtype=np.int32) * (len(values) // max(n_lists, 1))
-    return pa.ListArray.from_arrays(offsets, values)

@@ -1,85 +1,52 @@
-"""A song's rise and fall on a chart as a vector, and the typical and the similar ones among them."""
+"""A song's rise and fall on a chart as a vector, and the typical and similar ones among them."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.functions.dates import weeks_between
 from chartwright.functions.scores import longevity_score
+from chartwright.models.kmeans import kmeans
 from chartwright.models.neighbours import nearest_neighbours
-from chartwright.operators.movement import song_by_date, with_debut
+from chartwright.operators.movement import song_weeks
 from chartwright.schemas import CHART_SONG
 from chartwright.sources.scratch import materialize
 
-STEPS = [f"step_{number}" for number in range(20)]
+N_WEEKS = 20
 
 
 def trajectories(history: DataFrame) -> DataFrame:
-    """Per chart and song: its ``n_dates``, and its best height in each week from its debut.
+    """Per chart and song: its ``n_dates``, and as ``vector`` its height in each week from debut.
 
     Height is 1 at the top of the chart and 0 off it, so that charts of all lengths compare.
     """
-    is_new_date = ~F.col("chart_date").eqNullSafe(F.lag("chart_date").over(song_by_date()))
-    rows = with_debut(history).select(
+    rows = song_weeks(history).select(
         *CHART_SONG,
-        is_new_date.alias("is_new_date"),
-        weeks_between(F.col("debut"), F.col("chart_date")).alias("step"),
+        weeks_between(F.col("debut"), F.col("chart_date")).alias("week"),
         longevity_score().alias("height"),
     )
-    heights = [F.expr(f"max(if(step = {n}, height, 0))").alias(name) for n, name in enumerate(STEPS)]
-    return rows.groupBy(*CHART_SONG).agg(F.count_if("is_new_date").alias("n_dates"), *heights)
+    heights = F.array([F.expr(f"max(if(week = {week}, height, 0))") for week in range(N_WEEKS)])
+    return rows.groupBy(*CHART_SONG).agg(F.count("*").alias("n_dates"), heights.alias("vector"))
 
 
-def trajectory_clusters(history: DataFrame, n_clusters: int = 6, min_gain: float = 0.005) -> DataFrame:
-    """Sort all songs into shapes by k-means, numbered from the most common.
-
-    The first clusters are bands of a trajectory's total height. Unlike random seeds, they do not
-    depend on how the input is partitioned, so equal input gives equal clusters. The search ends
-    when a step cuts the squared error by less than the share ``min_gain``.
-    """
+def trajectory_clusters(history: DataFrame, n_clusters: int = 6) -> DataFrame:
+    """Sort all songs into shapes by k-means, starting from bands of the area under the curve."""
     songs = materialize(trajectories(history))
-    area = F.expr(" + ".join(STEPS))
+    area = F.expr(" + ".join(f"vector[{week}]" for week in range(N_WEEKS)))
     largest = songs.agg(F.max(area)).first()[0] or 1.0
-    cluster = F.least(F.floor(F.sqrt(area / largest) * n_clusters), F.lit(n_clusters - 1))
-    squares = F.sum(F.expr(" + ".join(f"{step} * {step}" for step in STEPS))).alias("squares")
-    # Rounding hides the last digits, which depend on the order of summation.
-    mean = F.expr(f"array({', '.join(f'round(avg({step}), 9)' for step in STEPS)})").alias("mean")
-    last_error = float("inf")
-    while True:
-        members = songs.withColumn("cluster", cluster)
-        found = members.groupBy("cluster").agg(F.count("*").alias("size"), squares, mean).collect()
-        found.sort(key=lambda row: (-row.size, row.mean))
-        error = sum(row.squares - row.size * np.dot(row.mean, row.mean) for row in found)
-        if error <= 0 or error > last_error * (1 - min_gain):
-            break
-        last_error = error
-        options = [F.struct(_distance(row.mean), F.lit(n)) for n, row in enumerate(found)]
-        cluster = F.array_min(F.array(options)).getField("col2")
-    number, distance = F.lit(None).cast("int"), F.lit(None).cast("double")
-    for n, row in enumerate(found):
-        inside = F.col("cluster") == row.cluster
-        number = F.when(inside, n).otherwise(number)
-        distance = F.when(inside, _distance(row.mean)).otherwise(distance)
-    return members.select(*CHART_SONG, number.alias("cluster_no"), distance.alias("distance"))
+    band = F.least(F.floor(F.sqrt(area / largest) * n_clusters), F.lit(n_clusters - 1))
+    clustered = kmeans(songs.withColumn("cluster", band), N_WEEKS)
+    return clustered.select(*CHART_SONG, "cluster_no", "distance")
 
 
-def similar_trajectories(history: DataFrame, n_neighbours: int = 5, min_dates: int = 10) -> DataFrame:
+def similar_trajectories(history: DataFrame, n_others: int = 5, min_dates: int = 10) -> DataFrame:
     """For each song with at least ``min_dates`` dates, the others whose trajectory is nearest."""
-    songs = materialize(
-        trajectories(history)
-        .where(F.col("n_dates") >= min_dates)
-        .select(F.monotonically_increasing_id().alias("id"), *CHART_SONG, F.array(STEPS).alias("vector"))
-    )
+    lasting = trajectories(history).where(F.col("n_dates") >= min_dates)
+    songs = materialize(lasting.withColumn("id", F.monotonically_increasing_id()))
+    names = songs.select("id", *CHART_SONG)
     other = ["other_chart", "other_title", "other_artist"]
-    names = songs.drop("vector")
     return (
-        nearest_neighbours(songs.select("id", "vector"), n_neighbours)
+        nearest_neighbours(songs.select("id", "vector"), n_others)
         .join(names, "id")
         .join(names.toDF("other_id", *other), "other_id")
         .select(*CHART_SONG, "neighbour_rank", *other, "distance")
     )
-
-
-def _distance(point: list[float]) -> Column:
-    gaps = [f"({step} - {value!r}D)" for step, value in zip(STEPS, point)]
-    return F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwright.functions.dates import week_after, week_before, week_down, weeks_between
-from chartwright.operators.history import usable_rows
+from chartwright.operators.history import by_place, usable_rows
+from chartwright.operators.numbering import number_rows
 from chartwright.operators.snapshots import has_null_entry
 from chartwright.schemas import ENTRY, PLACE, SONG, WEEK
 from chartwright.sources.scratch import materialize
@@ -60,6 +61,22 @@ def incomplete_weeks(charts: DataFrame, entries: DataFrame, catalog: DataFrame)
     )
 
 
+def repair_requests(gaps: DataFrame, incomplete: DataFrame) -> DataFrame:
+    """Load requests, numbered from 1, for the results of ``store_gaps`` and ``incomplete_weeks``.
+
+    A request can only name Saturdays, so an incomplete week with another date gets none.
+    """
+    day = F.col("chart_date")
+    fills = gaps.select("chart_name", F.lit("missing"), "first_missing", "last_missing")
+    reloads = incomplete.where(day == week_down(day)).select("chart_name", F.lit("all"), day, day)
+    spans = fills.union(reloads).toDF("chart", "mode", "start_date", "end_date")
+    return number_rows(spans, ["chart", "start_date"], "number").select(
+        (F.col("number") + 1).alias("request_id"),
+        *[F.col(name).cast("string") for name in spans.columns],
+        F.lit(None).cast("string").alias("single_date"),
+    )
+
+
 def duplicated_weeks(history: DataFrame) -> DataFrame:
     """The weeks whose whole list equals that of an earlier date of their chart.
 
@@ -97,8 +114,7 @@ def reconcile(
         .otherwise("differs")
     )
     return (
-        in_store.unionByName(in_history, allowMissingColumns=True)
-        .groupBy("chart_date", "chart_name", "position")
+        by_place(in_store.unionByName(in_history, allowMissingColumns=True))
         .agg(F.min(stored).alias("stored"), F.min(archived).alias("archived"))
         .groupBy(*WEEK)
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.functions.dates import decade_start
+from chartwright.operators.movement import song_weeks
 from chartwright.schemas import CHART_SONG, SONG, WEEK
 
 PERCENTILES = [25, 50, 75, 90, 99]
@@ -34,9 +35,8 @@ def distinct_song_counts(raw_history: DataFrame) -> DataFrame:
 
 def longevity_quantiles(history: DataFrame) -> DataFrame:
     """Percentiles of the weeks that songs last, by chart length and debut decade."""
-    songs = history.groupBy(*CHART_SONG, "chart_length").agg(
-        F.count_distinct("chart_date").alias("weeks"), F.min("chart_date").alias("debut")
-    )
+    by_song = song_weeks(history).groupBy(*CHART_SONG, "chart_length", "debut")
+    songs = by_song.agg(F.count("*").alias("weeks"))
     quantiles = F.percentile_approx("weeks", [percentile / 100 for percentile in PERCENTILES])
     group = ["chart_length", "debut_decade"]
     return (

@@ -16,7 +16,7 @@ from chartwright.sources.scratch import materialize, scratch_path
 
 _STEPS_PER_WRITE = 5
 _HOPS_PER_PRUNING = 8
-_LINKS_PER_LANE = 100_000
+LINKS_PER_LANE = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     n_links = F.count("*").alias("n_links")
     nodes = materialize(links.groupBy("source").agg(n_links, F.sum("weight").alias("strength")))
     even_share = 1 / max(nodes.count(), 1)
-    n_lanes = F.ceil(F.col("n_links") / _LINKS_PER_LANE)
+    n_lanes = F.ceil(F.col("n_links") / LINKS_PER_LANE)
     flows = materialize(
         links.join(nodes, "source").select(
             "source",
@@ -100,44 +100,40 @@ def communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     neighbour that it would gain most by joining, and those whose pointers meet are merged. It ends
     when a level adds less than ``min_gain`` to the modularity. Nothing is left to chance.
     """
-    levels = [links.select(F.col("source").alias("node"), F.col("source").alias("label")).distinct()]
-    weight, strength = F.col("weight"), F.col("strength")
-    inside = F.sum(F.when(F.col("source") == F.col("target"), weight).otherwise(0))
-    best = float("-inf")
+    total = links.agg(F.sum("weight")).first()[0] or 1
+    strength = F.col("strength").cast("decimal(18, 0)")
+    levels, best = [], float("-inf")
     while True:
-        nodes = materialize(
-            links.groupBy("source").agg(F.sum(weight).alias("strength"), inside.alias("inside"))
-        )
-        squares = F.sum(strength.cast("decimal(18, 0)") * strength.cast("decimal(18, 0)"))
-        total, total_inside, squared = nodes.agg(F.sum(strength), F.sum("inside"), squares).first()
-        if not total:
-            break
-        modularity = total_inside / total - int(squared) / total**2
-        if modularity < best:
-            levels.pop()
+        nodes = materialize(_best_partners(links, total))
+        inside, squares = nodes.agg(F.sum("inside"), F.sum(strength * strength)).first()
+        modularity = (inside or 0) / total - int(squares or 0) / total**2
         if modularity < best + min_gain:
-            break
+            # Merges that each gain can lose together. The first level stays whatever it gave.
+            return _compose(levels[:-1] if modularity < best and len(levels) > 1 else levels)
         best = modularity
-        levels.append(materialize(_follow_pointers(_best_partners(links, nodes, total))))
+        levels.append(materialize(_follow_pointers(nodes.select("node", "partner"))))
         merged = _relabel(links, levels[-1]).groupBy("source", "target")
-        links = materialize(merged.agg(F.sum(weight).alias("weight")))
-    return _compose(levels[1:] or levels)
+        links = materialize(merged.agg(F.sum("weight").alias("weight")))
 
 
-def _best_partners(links: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
-    """Each node's neighbour with the greatest positive modularity gain, or else itself."""
-    strengths = nodes.select("source", F.col("strength").cast("double"))
-    gain = F.col("weight") - F.col("source_strength") * F.col("target_strength") / total_weight
+def _best_partners(links: DataFrame, total_weight: int) -> DataFrame:
+    """Per node: the ``partner`` with most gain, or itself; its weight in all and ``inside``."""
+    weight, is_loop = F.col("weight"), F.col("source") == F.col("target")
+    # Rebalancing forgets the grouping, without which adaptive execution cannot split a hub's join.
+    strengths = links.groupBy("source").agg(F.sum(weight).cast("double")).hint("rebalance")
+    gain = weight - F.col("source_strength") * F.col("target_strength") / total_weight
     # Ties fall by a hash of the link, since in name order a whole chain would point one way.
     link_hash = F.xxhash64(F.least("source", "target"), F.greatest("source", "target"))
-    worthwhile = (gain > 0) & (F.col("source") != F.col("target"))
-    best = F.max(F.when(worthwhile, F.struct(gain, link_hash, "target"))).getField("target")
-    return materialize(
-        links.join(strengths.toDF("source", "source_strength"), "source")
-        .join(strengths.toDF("target", "target_strength"), "target")
-        .groupBy("source")
-        .agg(F.coalesce(best, "source"))
-        .toDF("node", "partner")
+    best = F.max(F.when((gain > 0) & ~is_loop, F.struct(gain, link_hash, "target")))
+    return (
+        links.join(strengths.toDF("target", "target_strength"), "target")
+        .join(strengths.toDF("source", "source_strength"), "source")
+        .groupBy(F.col("source").alias("node"))
+        .agg(
+            F.coalesce(best["target"], F.min("source")).alias("partner"),
+            F.sum(weight).alias("strength"),
+            F.sum(F.when(is_loop, weight)).alias("inside"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ is no longer than its chart, and a chart has no more editions than the calendar
 and lists over a week, over a chart's editions or over one song's rows on a chart rely on that.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from chartwright.functions.credits import credit_names
@@ -39,12 +39,21 @@ def unusable_rows(raw_history: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def by_place(rows: DataFrame, *more_keys: str) -> GroupedData:
+    """Group by chart, date and position, for an aggregate over text, which Spark does by sorting.
+
+    A sort compares its first key cheaply and all others slowly, so a number that tells nearly all
+    places apart goes first. It keeps a chart's rows in date order, which suits the next step too.
+    """
+    chart = F.hash("chart_name").cast("bigint")
+    sort_key = (chart * 2**20 + F.unix_date("chart_date")) * 2**8 + F.col("position")
+    return rows.groupBy(sort_key.alias("sort_key"), *PLACE, *more_keys)
+
+
 def dedup_history(raw_history: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One usable row per chart, date and position: the smallest title, then credit, of ``n_rows``."""
+    """One usable row per chart, date and position: of ``n_rows``, the least title and credit."""
     return (
-        usable_rows(raw_history, catalog)
-        # This aggregate sorts, and dates compare much faster than names with a common beginning.
-        .groupBy("chart_date", "chart_name", "position", "chart_length")
+        by_place(usable_rows(raw_history, catalog), "chart_length")
         .agg(F.min(F.struct(*SONG)).alias("song"), F.count("*").alias("n_rows"))
         .select(*PLACE, "song.*", "n_rows", "chart_length")
     )

@@ -21,31 +21,24 @@ def editions(history: DataFrame) -> DataFrame:
     )
 
 
-def song_weeks(history: DataFrame, *week_columns: str) -> DataFrame:
-    """One row per chart, song and date, at the song's best position on that date.
+def song_by_date() -> WindowSpec:
+    """One song's rows on one chart. The title leads, as it tells rows apart soonest in a sort."""
+    return Window.partitionBy(*SONG, "chart_name").orderBy("chart_date", "position")
+
 
-    The rows stay partitioned by chart and song, so windows and groups on those need no shuffle.
+def song_weeks(history: DataFrame) -> DataFrame:
+    """Each song's best row per chart and date, with its ``debut`` on that chart.
+
+    The rows stay partitioned and sorted by song, so further windows and groups need no shuffle.
     """
-    return (
-        history.repartition(*CHART_SONG)
-        .groupBy(*CHART_SONG, "chart_date", "chart_length", *week_columns)
-        .agg(F.min("position").alias("position"))
-    )
+    is_best = ~F.col("chart_date").eqNullSafe(F.lag("chart_date").over(song_by_date()))
+    debut = F.first("chart_date").over(song_by_date().rowsBetween(Window.unboundedPreceding, 0))
+    return history.withColumns({"is_best": is_best, "debut": debut}).where("is_best").drop("is_best")
 
 
 def song_editions(history: DataFrame) -> DataFrame:
     """``song_weeks`` with the columns of ``editions``."""
-    return song_weeks(history.join(materialize(editions(history)), WEEK), "edition", "next_date")
-
-
-def song_by_date() -> WindowSpec:
-    """One song's weeks on one chart. The title leads, as it tells rows apart soonest in a sort."""
-    return Window.partitionBy(*SONG, "chart_name").orderBy("chart_date")
-
-
-def with_debut(history: DataFrame) -> DataFrame:
-    """Put the song's ``debut`` on its chart beside each row; partitioned like ``song_weeks``."""
-    return history.withColumn("debut", F.min("chart_date").over(song_by_date()))
+    return song_weeks(history.join(materialize(editions(history)), WEEK))
 
 
 def weekly_movement(history: DataFrame) -> DataFrame:
@@ -129,23 +122,29 @@ def debut_cohort_retention(history: DataFrame, max_age_weeks: int = 52) -> DataF
 
     A song counts only at the ages that it had reached by the chart's last date.
     """
-    debut = F.col("debut")
-    last_dates = history.groupBy("chart_name").agg(F.max("chart_date").alias("last_date"))
-    oldest_age = F.least(weeks_between(debut, F.col("last_date")), F.lit(max_age_weeks))
+    debut, age = F.col("debut"), F.col("age")
+    # Two dates of a song can fall into one week of its age; it counts there once.
+    is_first_at_age = ~age.eqNullSafe(F.lag(age).over(song_by_date()))
+    by_age = (
+        song_weeks(history)
+        .withColumn("age", F.least(weeks_between(debut, F.col("chart_date")), F.lit(max_age_weeks + 1)))
+        .withColumn("is_first_at_age", is_first_at_age)
+        .groupBy("chart_name", debut, age)
+        .agg(F.count_if("is_first_at_age").alias("n_songs"), F.max("chart_date").alias("last_date"))
+    )
+    by_debut = by_age.groupBy(debut, "chart_name").agg(
+        F.map_from_entries(F.collect_list(F.struct(age, "n_songs"))).alias("n_songs"),
+        F.max("last_date").alias("last_date"),
+    )
+    n_songs = F.col("n_songs")
+    oldest_age = F.least(weeks_between(debut, F.col("chart_end")), F.lit(max_age_weeks))
     return (
-        history.groupBy(*SONG, "chart_name")
-        .agg(F.min("chart_date").alias("debut"), F.collect_set("chart_date").alias("dates"))
-        .join(materialize(last_dates), "chart_name")
-        .withColumn("ages", F.transform("dates", lambda day: weeks_between(debut, day)))
+        by_debut.withColumn("chart_end", F.max("last_date").over(Window.partitionBy("chart_name")))
         .withColumn("age", F.explode(F.sequence(F.lit(0), oldest_age)))
-        .groupBy(
-            "chart_name",
-            F.year(debut).alias("debut_year"),
-            F.col("age").cast("int").alias("age_weeks"),
-        )
+        .groupBy("chart_name", F.year(debut).alias("debut_year"), age.cast("int").alias("age_weeks"))
         .agg(
-            F.count("*").alias("n_observed"),
-            F.count_if(F.array_contains("ages", F.col("age"))).alias("n_charting"),
+            F.sum(n_songs[0]).alias("n_observed"),
+            F.sum(F.coalesce(n_songs[age], F.lit(0))).alias("n_charting"),
         )
         .withColumn("retention", F.col("n_charting") / F.col("n_observed"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.functions.cleanup import clean_title, repair_credit
-from chartwright.functions.markup import find_slots
+from chartwright.functions.markup import SlotFinder
 from chartwright.schemas import PAGE, RESPONSE, WEEK
 
 MAX_ATTEMPTS = 5
@@ -54,13 +54,13 @@ def extract_slots(responses: DataFrame, catalog: DataFrame, legacy: bool = True)
     Failures and unknown charts are not parsed. ``legacy`` joins the text nodes of a field with
     nothing between them; otherwise they are joined by a space.
     """
-    separator = "" if legacy else " "
     slots_type = pa.list_(pa.struct([("slot", pa.int32()), *[(n, pa.string()) for n in _TEXTS]]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = SlotFinder(separator="" if legacy else " ")
         for batch in batches:
             slots = [
-                find_slots(html.as_py(), length + SPARE_SLOTS, separator) if html.is_valid else []
+                finder.find(html.as_py(), length + SPARE_SLOTS) if html.is_valid else []
                 for html, length in zip(batch["html"], batch["chart_length"].to_pylist())
             ]
             yield batch.drop_columns("html").append_column("slots", pa.array(slots, slots_type))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.functions.dates import FIRST_CHART_DATE, week_down, weeks_between
-from chartwright.sources.scratch import materialize
 
 _BLOCK_WEEKS = 60
 _BLOCK = ["chart_name", "_block"]
@@ -65,7 +64,8 @@ def count_weeks_in_spans(spans: DataFrame, weeks: DataFrame, **counts: Column) -
         F.sum(F.coalesce(F.bit_count(F.col(name).bitwiseAND(F.col("_span"))), F.lit(0))).alias(name)
         for name in counts
     ]
-    matched = _span_blocks(spans).join(materialize(blocks), _BLOCK, "left")
+    # Adaptive execution can split a hot block only if neither side is still grouped by block.
+    matched = _span_blocks(spans).join(blocks.hint("rebalance"), _BLOCK, "left")
     return matched.groupBy(*spans.columns).agg(*totals)
 
 

@@ -16,6 +16,12 @@ def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.drop("chart_length")
 
 
+def unusable_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that ``history_dedup`` leaves out, each with its reason, for correcting them."""
+    tables = Tables(spark, data_dir)
+    return history.unusable_rows(tables.history(), tables.catalog())
+
+
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated history with each credit split into names, newest date first."""
     tables = Tables(spark, data_dir)

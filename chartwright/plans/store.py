@@ -99,6 +99,13 @@ def incomplete_stored_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.incomplete_weeks(tables.charts(), tables.entries(), tables.catalog())
 
 
+def store_repair_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load requests that would fill the store's gaps and reload its incomplete weeks."""
+    return audits.repair_requests(
+        store_gaps(spark, data_dir), incomplete_stored_weeks(spark, data_dir)
+    )
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break a key or not-null rule, in the store and in the feed that waits for it."""
     tables = Tables(spark, data_dir)

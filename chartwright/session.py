@@ -1,5 +1,9 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -10,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Chart files compress some twentyfold, so even a small one is worth reading in parallel.
     "spark.sql.files.openCostInBytes": "256k",
+    # Loads and graph steps repeat many small plans; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -28,3 +34,11 @@ def build_session(
             }
         )
     return builder.config(map=settings or {}).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at once, so that a small one leaves no executors idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

@@ -7,10 +7,12 @@ overtaken finds its version taken and fails.
 """
 
 import json
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartwright.session import run_together
 from chartwright.sources.files import Location
 from chartwright.sources.tables import empty_table
 
@@ -54,13 +56,15 @@ class CommitLog:
         version = self.version + 1
         batch = f"data/{version:08d}-{uuid4().hex[:8]}"
         tables = {name: list(held) for name, held in self._folders.items() if name not in clear}
+        writes = []
         for name, rows in (add or {}).items():
             if isinstance(rows, str):
                 folder = {"link": Location(self.spark, rows).uri()}
             else:
                 folder = {"path": f"{batch}/{name}"}
-                rows.write.parquet(f"{self.root}/{folder['path']}")
+                writes.append(partial(rows.write.parquet, f"{self.root}/{folder['path']}"))
             tables.setdefault(name, []).append({"version": version, **folder})
+        run_together(self.spark, *writes)
         notes = {**self.notes, **(notes or {})}
         self._marker(version).publish_text(json.dumps({"tables": tables, "notes": notes}))
         self.version, self._folders, self.notes = version, tables, notes

@@ -26,18 +26,18 @@ def read_history(spark: SparkSession, path: str, chart_name: str | None = None)
 def write_store_history(history: DataFrame, path: str) -> None:
     """Write a store's entries as flat history, one folder per chart, into a new ``path``.
 
-    Rebalancing gives a small chart one file and spreads a large one over many tasks.
+    The folders form the extra column ``chart``. It is the chart's name, or a digest of a name that
+    would not be safe as a folder. Rebalancing gives a small chart one file and a large one many.
     """
-    rows = history.select("entry_id", *HISTORY_ROW).hint("rebalance", "chart_name")
-    rows.sortWithinPartitions(*PLACE).write.partitionBy("chart_name").parquet(path)
+    name = F.col("chart_name")
+    folder = F.when(name.rlike(r"\A[a-z0-9-]{1,100}\z"), name).otherwise(F.concat(F.lit("_"), F.md5(name)))
+    rows = history.select("entry_id", *HISTORY_ROW, folder.alias("chart")).hint("rebalance", "chart")
+    rows.sortWithinPartitions("chart", "chart_date", "position").write.parquet(path, partitionBy="chart")
 
 
 def read_store_history(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_store_history`` wrote, with the entry ids."""
-    rows = spark.read.schema(f"entry_id bigint, {schemas.HISTORY}").parquet(path)
-    # A folder name cannot tell the empty text from null, and stored names are never null.
-    named = rows.withColumn("chart_name", F.coalesce("chart_name", F.lit("")))
-    return named.select("entry_id", *HISTORY_ROW)
+    return spark.read.schema(f"entry_id bigint, {schemas.HISTORY}").parquet(path).drop("chart")
 
 
 def write_snapshots(snapshots: DataFrame, path: str) -> None:

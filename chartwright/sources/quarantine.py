@@ -1,10 +1,13 @@
 """Where jobs leave the rows that they set aside, so that nothing is dropped without a trace."""
 
 from datetime import datetime, timezone
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from chartwright.session import run_together
+
 
 class Quarantine:
     """A folder with one Parquet table per kind of rejected row, partitioned by ``job``."""
@@ -15,7 +18,11 @@ class Quarantine:
     def path(self, kind: str) -> str:
         return f"{self.folder}/{kind}"
 
-    def set_aside(self, kind: str, rows: DataFrame) -> None:
-        """Add ``rows`` as a new partition, whose name sorts by the time of writing."""
+    def set_aside(self, **kinds: DataFrame) -> None:
+        """Add each kind's rows as a new partition, whose name sorts by the time of writing."""
         job = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path(kind)}/job={job}")
+        writes = [
+            partial(rows.write.parquet, f"{self.path(kind)}/job={job}")
+            for kind, rows in kinds.items()
+        ]
+        run_together(next(iter(kinds.values())).sparkSession, *writes)

@@ -65,7 +65,7 @@ class RunningTotals:
             rows = materialize(rows)
             if onto is None:
                 onto = self.read().join(rows, self._keys, "left_semi")
-            rows = self.fold(onto.unionByName(rows))
+            rows = self.fold(onto.unionByName(rows)).withColumn("updated", version)
         rewrite = n_merges >= _MERGES_PER_REWRITE
         if rewrite:
             rows = self.read().join(rows, self._keys, "left_anti").unionByName(rows)

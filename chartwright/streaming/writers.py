@@ -32,7 +32,7 @@ def ingest_pages(
         related = increment.earlier.join(increment.new, WEEK, "left_semi").unionByName(increment.new)
         judged = materialize(pages.judged_pages(related))
         touched = judged.join(increment.new, PAGE, "left_semi")
-        quarantine.set_aside("bad_pages", pages.bad_pages(touched))
+        quarantine.set_aside(bad_pages=pages.bad_pages(touched))
         snapshots, stored = pages.page_snapshots(judged), store.charts()
         ours = stored.join(related, RESPONSE, "left_semi")
         outdated = ours.join(snapshots, RESPONSE, "left_anti")

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB does, on ordinary and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chartwright.plans import all_queries, sql
@@ -8,12 +10,32 @@ from tests.helpers import assert_same_table, database
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected cases a few at a time; on tables this small, Spark mostly waits."""
+    pool, running = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            folder = request.getfixturevalue(tables)
+            running[name, tables] = pool.submit(_run, spark, name, folder)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+def _run(spark, name, folder):
+    return QUERIES[name](spark, folder).toArrow()
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
-def test_query_matches_its_sql(spark, data_dir, name):
-    expected = database(data_dir).sql(sql.statement(name)).to_arrow_table()
-    assert_same_table(QUERIES[name](spark, data_dir), expected)
+def test_query_matches_its_sql(request, results, name, tables):
+    expected = database(request.getfixturevalue(tables)).sql(sql.statement(name)).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_table(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_nothing_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_query_returns_nothing_for_empty_tables(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
