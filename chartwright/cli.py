@@ -7,7 +7,9 @@ from inspect import getdoc
 from chartwright.jobs import loading, updates
 from chartwright.plans import all_queries
 from chartwright.session import build_session
+from chartwright.sources.history_files import write_store_history
 from chartwright.sources.quarantine import Quarantine
+from chartwright.sources.relational import Database
 from chartwright.sources.store import ChartStore
 from chartwright.sources.tables import Tables, stream_raw_pages
 from chartwright.streaming.journal import Journal
@@ -22,7 +24,11 @@ _STORE_JOBS = {
     "overwrite": "replace weeks by their latest version in the snapshot feed",
     "import-history": "add the weeks that only the flat history has",
     "delete": "remove the weeks listed in week_removals, and entries without a week",
+}
+_STORE_ONLY_JOBS = {
     "compact": "rewrite the store without its replaced and deleted rows",
+    "export-history": "write the store as flat history, which the song and artist queries read",
+    "export-database": "publish the store to a relational database",
 }
 
 
@@ -51,16 +57,16 @@ def _run_store_job(options: Namespace, tables: Tables) -> ChartStore:
         case "adopt":
             return ChartStore.copy_of(spark, path, tables.path("charts"), tables.path("entries"))
         case "load":
-            inputs = tables.requests(), tables.raw_pages(), tables.catalog()
-            report = loading.run_requests(*inputs, store, quarantine, options.today).report()
+            inputs = tables.requests(), tables.raw_pages(), tables.catalog(), store, quarantine
+            report = loading.run_requests(*inputs, options.today, options.legacy).report()
             report.groupBy("outcome").count().orderBy("outcome").show()
         case "backfill":
-            inputs = tables.raw_pages(), tables.catalog()
-            loading.load_landed_weeks(*inputs, store, quarantine, options.weeks_per_commit)
+            inputs = tables.raw_pages(), tables.catalog(), store, quarantine
+            loading.load_landed_weeks(*inputs, options.weeks_per_commit, options.legacy)
         case "ingest":
             responses = stream_raw_pages(spark, tables.path("raw_pages"), options.files_per_batch)
             journal = Journal(f"{path}/ingest", options.keep_running)
-            ingest_pages(responses, tables.catalog(), store, quarantine, journal)
+            ingest_pages(responses, tables.catalog(), store, quarantine, journal, options.legacy)
         case "append":
             report = updates.append_feed(tables.snapshot_feed(), store, options.strict)
             report.groupBy("outcome").count().orderBy("outcome").show()
@@ -72,6 +78,11 @@ def _run_store_job(options: Namespace, tables: Tables) -> ChartStore:
             updates.delete_weeks(tables.week_removals(), store)
         case "compact":
             store.compact()
+        case "export-history":
+            write_store_history(store.history(), options.out)
+        case "export-database":
+            database = Database(spark, options.url)
+            updates.export_store(store.charts(), store.entries(), database, quarantine)
     return store
 
 
@@ -83,11 +94,18 @@ def _parser() -> ArgumentParser:
     query = commands.add_parser("query", help="run one query")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--out", help="new folder for the result; without it, a preview is printed")
-    jobs = {name: commands.add_parser(name, help=purpose) for name, purpose in _STORE_JOBS.items()}
+    purposes = _STORE_JOBS | _STORE_ONLY_JOBS
+    jobs = {name: commands.add_parser(name, help=purpose) for name, purpose in purposes.items()}
     for job in jobs.values():
         job.add_argument("--store", required=True, help="folder of the store; created if absent")
-    for command in [query, *(job for name, job in jobs.items() if name != "compact")]:
+    for command in [query, *(jobs[name] for name in _STORE_JOBS)]:
         command.add_argument("--data", required=True, help="folder of the input tables")
+    for name in ["load", "backfill", "ingest"]:
+        jobs[name].add_argument(
+            "--careful-text", dest="legacy", action="store_false", help="skip the legacy text rules"
+        )
+    jobs["export-history"].add_argument("--out", required=True, help="new folder for the files")
+    jobs["export-database"].add_argument("--url", required=True, help="JDBC address")
     jobs["load"].add_argument("--today", type=date.fromisoformat, default=date.today())
     jobs["backfill"].add_argument("--weeks-per-commit", type=int)
     jobs["ingest"].add_argument("--files-per-batch", type=int, default=1000)

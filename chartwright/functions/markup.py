@@ -36,10 +36,15 @@ _ITEM_SCOPES = _STRUCTURAL - {"address", "div", "p"}
 _SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+"""
 _RAW_ELEMENTS = "|".join(rf"{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*>|\Z)" for tag in _RAW_TEXT)
+_RAW_START = "".join(f"[{''.join(sorted({tag[n] for tag in _RAW_TEXT}))}]" for n in range(3))
 _MARKUP = re.compile(
-    rf"<(?:/[^>]*+>?|(?=[instxINSTX][focteimFOCTEIM])(?i:{_RAW_ELEMENTS})|[a-zA-Z]{_ATTRIBUTES}>?"
-    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*>?)",
-    re.ASCII | re.DOTALL,
+    rf"""<(?: /[^>]*+>?                                 # an end tag
+            | (?i:(?={_RAW_START})(?:{_RAW_ELEMENTS}))  # a script or the like, with its content
+            | [a-zA-Z]{_ATTRIBUTES}>?                   # a start tag
+            | !--(?:-?>|.*?(?:--!?>|\Z))                # a comment
+            | [!?][^>]*>?                               # a declaration
+        )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 # Markup with no text between is handled as one run, but every div begins a new one.
 _RUN = re.compile(rf"({_MARKUP.pattern}(?:(?=<[^dD]){_MARKUP.pattern})*+)", _MARKUP.flags)
@@ -75,8 +80,9 @@ class SlotFinder:
         slots: dict[int, list[str | None]] = {}
         for slot, field, start, end in reversed(page.fields(self._walked)):
             if slot <= last_slot:
-                nodes = filter(None, [unescape(text).strip(_SPACE) for text in page.texts[start:end]])
-                slots.setdefault(slot, [None, None, None])[field] = self._separator.join(nodes)
+                nodes = [unescape(text).strip(_SPACE) for text in page.texts[start:end]]
+                value = self._separator.join(filter(None, nodes))
+                slots.setdefault(slot, [None, None, None])[field] = value
         return [(slot, *fields) for slot, fields in sorted(slots.items())]
 
 
@@ -123,8 +129,10 @@ class _Page:
 
     def _step(self, at: int) -> bool:
         """Apply one run. False if all of it is stray end tags, which join the texts around them."""
-        tags = self.runs[at].split(">")
-        applied = [self._end(tag[1:], at) if tag[0] == "/" else self._start(tag, at) for tag in tags]
+        applied = [
+            self._end(tag[1:], at) if tag.startswith("/") else self._start(tag, at)
+            for tag in self.runs[at].split(">")
+        ]
         if at and not any(applied):
             self.texts[at - 1 : at + 1] = "", self.texts[at - 1] + self.texts[at]
         return any(applied)

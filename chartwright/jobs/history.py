@@ -7,8 +7,10 @@ from chartwright.sources.history_files import read_history
 from chartwright.sources.quarantine import Quarantine
 
 
-def checked_history(raw_history: DataFrame, catalog: DataFrame, quarantine: Quarantine) -> DataFrame:
-    """``dedup_history``, after writing the ``unusable_rows`` with their reason to the quarantine."""
+def checked_history(
+    raw_history: DataFrame, catalog: DataFrame, quarantine: Quarantine
+) -> DataFrame:
+    """``dedup_history``, after quarantining the ``unusable_rows`` with their reason."""
     quarantine.set_aside(unusable_rows=unusable_rows(raw_history, catalog))
     return dedup_history(raw_history, catalog)
 

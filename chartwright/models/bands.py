@@ -67,7 +67,10 @@ def _credits(raw_history: DataFrame, labels: DataFrame) -> DataFrame:
         .unionByName(labels, allowMissingColumns=True)
         .dropna(subset="artist")
         .groupBy("artist")
-        .agg(F.count_distinct("song_title").alias("n_songs"), (F.nullifzero(margin) > 0).alias("label"))
+        .agg(
+            F.count_distinct("song_title").alias("n_songs"),
+            (F.nullifzero(margin) > 0).alias("label"),
+        )
         .withColumn("names", F.array_remove(fold_names(names), ""))
     )
 

@@ -7,16 +7,19 @@
 4. A stretch of bonded names is an act, which takes the name of its most used spelling.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwright.functions.credits import names_and_joiners
 from chartwright.functions.text import fold
 from chartwright.models.bands import classify_credits
-from chartwright.operators.graphs import connected_components
+from chartwright.operators.graphs import both_ways, connected_components
 from chartwright.operators.identities import one_edit_apart
 from chartwright.operators.numbering import with_group_totals
 from chartwright.schemas import SONG
+from chartwright.session import run_together
 from chartwright.sources.scratch import materialize
 
 # How often an editor's verdict is wrong; the model overrules one only if it is surer than that.
@@ -81,15 +84,20 @@ def _billed_acts(raw_history: DataFrame, labels: DataFrame) -> DataFrame:
         .withColumns({"joiner": F.get("joiners", F.col("index") - 1), "form": fold(F.col("name"))})
         .drop("joiners")
     ).where(F.col("form") != "")
+    misspellings, one_act_credits = run_together(
+        raw_history.sparkSession,
+        partial(_misspellings, parts, raw_history),
+        partial(_one_act_credits, raw_history, labels),
+    )
     in_credit = Window.partitionBy("artist").orderBy("index")
     parts = materialize(
-        parts.join(_misspellings(parts, raw_history), "form", "left")
+        parts.join(misspellings, "form", "left")
         .withColumn("member", F.coalesce("label", "form"))
         .withColumn("neighbours", F.sort_array(F.array(F.lag("member").over(in_credit), "member")))
     )
     bonds = (
         parts.where(F.col("neighbours")[0].isNotNull())
-        .join(_one_act_credits(raw_history, labels), "artist", "left_semi")
+        .join(one_act_credits, "artist", "left_semi")
         .select("neighbours", F.lit(True).alias("bonded"))
         .distinct()
     )
@@ -97,7 +105,7 @@ def _billed_acts(raw_history: DataFrame, labels: DataFrame) -> DataFrame:
     is_guest = F.col("joiner").rlike(_GUEST_JOINER)
     starts_act = F.col("neighbours")[0].isNull() | is_guest | ~continues
     text = F.when(starts_act, F.col("name")).otherwise(F.concat("joiner", "name")).alias("text")
-    spelling = F.array_join(F.sort_array(F.collect_list(F.struct("index", text))).getField("text"), "")
+    spelling = F.array_join(F.sort_array(F.collect_list(F.struct("index", text)))["text"], "")
     return materialize(
         parts.join(materialize(bonds), "neighbours", "left")
         .withColumn("billing", F.count_if(starts_act).over(in_credit).cast("int"))
@@ -111,12 +119,12 @@ def _misspellings(parts: DataFrame, raw_history: DataFrame) -> DataFrame:
 
     A slip appears under titles that the right name has too, so one title per name is looked up.
     """
-    songs = raw_history.dropna(subset=SONG).select(SONG).distinct()
-    titles = materialize(parts.join(songs, "artist").select("form", F.xxhash64("song_title").alias("title")))
+    title = F.xxhash64("song_title").alias("title")
+    songs = raw_history.dropna(subset=SONG).select("artist", title)
+    titles = materialize(parts.join(songs.distinct(), "artist").select("form", "title"))
     similar = one_edit_apart(parts.select("form").distinct())
-    both_ways = F.stack(F.lit(2), "form", "other_form", "other_form", "form").alias("source", "target")
     links = (
-        similar.select(both_ways)
+        similar.select(both_ways("form", "other_form"))
         .join(titles.groupBy("form").agg(F.min("title")).toDF("source", "title"), "source")
         .join(titles.toDF("target", "title"), ["target", "title"], "left_semi")
     )

@@ -26,10 +26,11 @@ def kmeans(points: DataFrame, dimensions: int, min_gain: float = 0.005) -> DataF
             break
         members, last_error = _assign(points, np.array([row.mean for row in clusters])), error
     by_size = F.lit([row.cluster for row in clusters]).cast("array<bigint>")
+    number = F.array_position(by_size, F.col("cluster")).cast("int") - 1
     means = F.from_json(F.lit(str([row.mean for row in clusters])), "array<array<double>>")
     gaps = F.zip_with("vector", means[F.col("cluster_no")], lambda x, mean: (x - mean) * (x - mean))
     return (
-        members.withColumn("cluster_no", F.array_position(by_size, F.col("cluster")).cast("int") - 1)
+        members.withColumn("cluster_no", number)
         .withColumn("distance", F.sqrt(F.reduce(gaps, F.lit(0.0), lambda total, gap: total + gap)))
         .drop("cluster")
     )

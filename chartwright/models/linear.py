@@ -21,7 +21,9 @@ def fit_probability(
     return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_value(training: DataFrame, features: list[Column], target: Column, weight: Column) -> Column:
+def fit_value(
+    training: DataFrame, features: list[Column], target: Column, weight: Column
+) -> Column:
     """Weighted ridge regression, solved from one pass of sums; 0 without training rows."""
     if training.isEmpty():
         return F.lit(0.0)

@@ -47,8 +47,11 @@ def crossover_recommendations(history: DataFrame, cutoff: date, n_picks: int = 2
 
 
 def _route_scores(songs: DataFrame) -> DataFrame:
+    """Score the credits of recent songs for the charts that their chart has ever fed."""
     age = F.col("age")
-    first_chart = F.first("chart_name").over(Window.partitionBy(*SONG).orderBy(age.desc(), "chart_name"))
+    # The windows here hold one row per catalog chart at most.
+    by_debut = Window.partitionBy(*SONG).orderBy(age.desc(), "chart_name")
+    first_chart = F.first("chart_name").over(by_debut)
     songs = materialize(songs.withColumn("origin", first_chart).select("origin", *_CREDIT, "age"))
     at_origin = F.col("chart_name") == F.col("origin")
     debuts = F.sum(F.when(at_origin, F.col("traffic"))).over(Window.partitionBy("origin"))
@@ -79,6 +82,8 @@ def _most_listed_outsiders(short: DataFrame, known: DataFrame, n_picks: int) ->
         short.groupBy("chart_name")
         .agg(F.count_distinct("artist").alias("n_own"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("n_own") + n_picks - 1)))
+        # Spark would take these for one row per chart, and broadcast them.
+        .hint("merge")
         .join(ranking, "place")
         .join(short, _CREDIT, "left_anti")
         .select(*_CREDIT, (-1.0 - F.col("place")).alias("score"))

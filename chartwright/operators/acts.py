@@ -32,9 +32,10 @@ def merge_acts(names: DataFrame) -> DataFrame:
 
 def act_leaderboard(song_base: DataFrame) -> DataFrame:
     """Rank each chart's acts by their equal shares of their songs' overall scores."""
+    each_name = F.posexplode(F.array_distinct("artists")).alias("billing", "artist_name")
     times_billed = F.size("artists") - F.size(F.array_remove("artists", F.col("artist_name")))
     credited = materialize(
-        song_base.select("*", F.posexplode(F.array_distinct("artists")).alias("billing", "artist_name"))
+        song_base.select("*", each_name)
         .withColumn("times_billed", times_billed)
         .drop("artists", "song_title", "debut")
     )

@@ -128,7 +128,7 @@ def reconcile(
 
 
 def constraint_violations(charts: DataFrame, entries: DataFrame, feed: DataFrame) -> DataFrame:
-    """The rows that break a key or not-null rule of the relational model, none of which Parquet has.
+    """The rows that break a key or not-null rule, neither of which Parquet enforces.
 
     A message breaks ``unique_week`` if its week is stored or comes in another message too.
     """
@@ -182,5 +182,5 @@ def _broken_rules(table: str, rows: DataFrame, key: str, **rules: Column) -> Dat
         *[F.when(F.bool_or(is_broken), rule) for rule, is_broken in rules.items()],
     )
     by_key = rows.groupBy(F.col(key).alias("row_id")).agg(broken.alias("rules"))
-    found = by_key.select(F.lit(table).alias("table_name"), F.explode("rules").alias("rule"), "row_id")
-    return found.dropna(subset="rule")
+    found = by_key.withColumn("rule", F.explode("rules")).dropna(subset="rule")
+    return found.select(F.lit(table).alias("table_name"), "rule", "row_id")

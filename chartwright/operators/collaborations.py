@@ -21,7 +21,10 @@ def song_credits(raw_history: DataFrame) -> DataFrame:
     return (
         raw_history.dropna(subset=SONG)
         .groupBy("artist")
-        .agg(F.count_distinct("song_title").alias("n_songs"), F.min("chart_date").alias("first_date"))
+        .agg(
+            F.count_distinct("song_title").alias("n_songs"),
+            F.min("chart_date").alias("first_date"),
+        )
         .select(distinct_names(F.col("artist")).alias("names"), "n_songs", "first_date")
     )
 
@@ -35,15 +38,16 @@ def collaboration_pairs(credits: DataFrame) -> DataFrame:
 def collaboration_components(credits: DataFrame) -> DataFrame:
     """Each name with the network that any chain of shared credits ties it to."""
     # Tying every name to its credit's first connects as much as all pairs would.
-    links = credits.select(F.explode_outer("names").alias("source"), F.get("names", 0).alias("target"))
+    links = credits.select(F.explode_outer("names"), F.get("names", 0)).toDF("source", "target")
     return _named_groups(graphs.connected_components(links.dropna(subset="source")), "component")
 
 
 def collaboration_distance(credits: DataFrame) -> DataFrame:
     """Each name's ``hops`` from the name with the most partners, and the partner on the way."""
     groups = materialize(credits.select("names", F.monotonically_increasing_id().alias("group")))
-    members = groups.select("group", F.size("names").alias("size"), F.explode("names").alias("node"))
-    members = materialize(members)
+    members = materialize(
+        groups.select("group", F.size("names").alias("size"), F.explode("names").alias("node"))
+    )
     reached = graphs.hops_through_groups(members.drop("size"), _best_connected(members))
     everyone = members.select("node").distinct().join(reached, "node", "left")
     return everyone.select(F.col("node").alias("artist_name"), "hops", "via")
@@ -112,8 +116,7 @@ def _best_connected(members: DataFrame) -> DataFrame:
 
 
 def _links(pairs: DataFrame) -> DataFrame:
-    both_ways = F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias("source", "target")
-    return materialize(pairs.select(both_ways, F.col("n_songs").alias("weight")))
+    return materialize(pairs.select(graphs.both_ways(*_PAIR), F.col("n_songs").alias("weight")))
 
 
 def _named_groups(labels: DataFrame, kind: str) -> DataFrame:

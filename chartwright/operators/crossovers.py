@@ -22,9 +22,10 @@ def song_crossovers(history: DataFrame) -> DataFrame:
     )
     # A song has one row per catalog chart here, and a row has one week per edition.
     by_debut = Window.partitionBy(*SONG).orderBy("debut", "chart_name")
+    origin = F.first(F.struct("chart_name", "debut", "weeks")).over(by_debut)
     weeks_before = F.filter("origin.weeks", lambda week: week.chart_date <= F.col("debut"))
     return (
-        on_chart.withColumn("origin", F.first(F.struct("chart_name", "debut", "weeks")).over(by_debut))
+        on_chart.withColumn("origin", origin)
         .where(F.col("chart_name") != F.col("origin.chart_name"))
         .select(
             *SONG,

@@ -9,7 +9,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.sources.scratch import materialize, scratch_path
@@ -19,6 +19,11 @@ _HOPS_PER_PRUNING = 8
 LINKS_PER_LANE = 100_000
 
 
+def both_ways(a: str, b: str) -> Column:
+    """Turn a row with the two ends of a link into two rows of ``source`` and ``target``."""
+    return F.stack(F.lit(2), a, b, b, a).alias("source", "target")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links (``source``, ``target``), labelled with one of its component.
 
@@ -68,29 +73,29 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     """Each ``node`` with its ``n_links`` and its weighted ``rank`` after exactly ``steps`` steps.
 
     ``links`` has ``source``, ``target`` and ``weight``, and holds every link in both directions.
-    A hub's links are dealt into lanes, each of which gets a copy of its rank.
+    The steps work on numeric ids. A hub's links are dealt into lanes, each with a copy of its rank.
     """
     n_links = F.count("*").alias("n_links")
-    nodes = materialize(links.groupBy("source").agg(n_links, F.sum("weight").alias("strength")))
+    nodes = links.groupBy("source").agg(n_links, F.sum("weight").alias("strength"))
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    ids = nodes.select("source", "id")
     even_share = 1 / max(nodes.count(), 1)
     n_lanes = F.ceil(F.col("n_links") / LINKS_PER_LANE)
     flows = materialize(
-        links.join(nodes, "source").select(
-            "source",
-            F.pmod(F.xxhash64("target"), n_lanes).alias("lane"),
-            "target",
-            (F.col("weight") / F.col("strength")).alias("share"),
-        )
+        links.join(nodes, "source")
+        .join(ids.toDF("target", "target_id"), "target")
+        .withColumn("lane", F.pmod(F.xxhash64("target"), n_lanes))
+        .select("id", "lane", "target_id", (F.col("weight") / F.col("strength")).alias("share"))
     )
     lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
     new_rank = (1 - damping) * even_share + damping * F.sum(F.col("rank") * F.col("share"))
-    ranks = nodes.select("source", "n_links", F.lit(even_share).alias("rank"))
+    ranks = nodes.select("id", "n_links", F.lit(even_share).alias("rank"))
     for step in range(1, steps + 1):
-        passed = ranks.withColumn("lane", lane).join(flows, ["source", "lane"])
-        ranks = passed.groupBy(F.col("target").alias("source")).agg(n_links, new_rank.alias("rank"))
+        passed = ranks.withColumn("lane", lane).join(flows, ["id", "lane"])
+        ranks = passed.groupBy(F.col("target_id").alias("id")).agg(n_links, new_rank.alias("rank"))
         if step % _STEPS_PER_WRITE == 0 and step < steps:
             ranks = materialize(ranks)
-    return ranks.withColumnRenamed("source", "node")
+    return ids.toDF("node", "id").join(ranks, "id").drop("id")
 
 
 def communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:

@@ -23,7 +23,8 @@ def one_edit_apart(forms: DataFrame) -> DataFrame:
     of hashes, which the final comparison removes.
     """
     form, at = F.col("form"), F.col("at")
-    texts = forms.where(F.length(form) >= MIN_TYPO_LENGTH).select(F.xxhash64(form).alias("id"), form)
+    long_enough = forms.where(F.length(form) >= MIN_TYPO_LENGTH)
+    texts = long_enough.select(F.xxhash64(form).alias("id"), form)
     without_one = F.concat(F.left(form, at - 1), F.substr(form, at + 1))
     deletions = texts.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(form)))).select(
         F.xxhash64(without_one).alias("rest"), at, "id"
@@ -88,8 +89,8 @@ def song_identity_clusters(raw_history: DataFrame) -> DataFrame:
         )
     )
     most_listed = F.min_by(F.struct(*SONG), F.struct(-F.col("n_rows"), *SONG)).alias("canonical")
-    clusters = with_group_totals(labelled, ["label"], most_listed, F.count("*").alias("cluster_size"))
-    return clusters.select(
+    size = F.count("*").alias("cluster_size")
+    return with_group_totals(labelled, ["label"], most_listed, size).select(
         *SONG,
         F.col("canonical.song_title").alias("canonical_title"),
         F.col("canonical.artist").alias("canonical_artist"),

@@ -33,7 +33,8 @@ def song_weeks(history: DataFrame) -> DataFrame:
     """
     is_best = ~F.col("chart_date").eqNullSafe(F.lag("chart_date").over(song_by_date()))
     debut = F.first("chart_date").over(song_by_date().rowsBetween(Window.unboundedPreceding, 0))
-    return history.withColumns({"is_best": is_best, "debut": debut}).where("is_best").drop("is_best")
+    marked = history.withColumns({"is_best": is_best, "debut": debut})
+    return marked.where("is_best").drop("is_best")
 
 
 def song_editions(history: DataFrame) -> DataFrame:
@@ -122,12 +123,12 @@ def debut_cohort_retention(history: DataFrame, max_age_weeks: int = 52) -> DataF
 
     A song counts only at the ages that it had reached by the chart's last date.
     """
-    debut, age = F.col("debut"), F.col("age")
+    debut, age, too_old = F.col("debut"), F.col("age"), F.lit(max_age_weeks + 1)
     # Two dates of a song can fall into one week of its age; it counts there once.
     is_first_at_age = ~age.eqNullSafe(F.lag(age).over(song_by_date()))
     by_age = (
         song_weeks(history)
-        .withColumn("age", F.least(weeks_between(debut, F.col("chart_date")), F.lit(max_age_weeks + 1)))
+        .withColumn("age", F.least(weeks_between(debut, F.col("chart_date")), too_old))
         .withColumn("is_first_at_age", is_first_at_age)
         .groupBy("chart_name", debut, age)
         .agg(F.count_if("is_first_at_age").alias("n_songs"), F.max("chart_date").alias("last_date"))
@@ -141,7 +142,8 @@ def debut_cohort_retention(history: DataFrame, max_age_weeks: int = 52) -> DataF
     return (
         by_debut.withColumn("chart_end", F.max("last_date").over(Window.partitionBy("chart_name")))
         .withColumn("age", F.explode(F.sequence(F.lit(0), oldest_age)))
-        .groupBy("chart_name", F.year(debut).alias("debut_year"), age.cast("int").alias("age_weeks"))
+        .withColumns({"debut_year": F.year(debut), "age_weeks": age.cast("int")})
+        .groupBy("chart_name", "debut_year", "age_weeks")
         .agg(
             F.sum(n_songs[0]).alias("n_observed"),
             F.sum(F.coalesce(n_songs[age], F.lit(0))).alias("n_charting"),

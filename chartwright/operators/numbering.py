@@ -56,7 +56,7 @@ def score_ranks(rows: DataFrame, within: str, score: str, name: str) -> DataFram
     band = F.floor(F.log1p(score) * 1000).alias("_band")
     ties = rows.groupBy(within, band, score).count()
     bands = ties.groupBy(within, "_band").agg(F.sum("count").alias("count"))
-    offsets = bands.select(within, "_band", _count_before([within], F.desc("_band")).alias("_offset"))
+    offsets = bands.withColumn("_offset", _count_before([within], F.desc("_band"))).drop("count")
     return (
         ties.withColumn("_ahead", _count_before([within, "_band"], F.desc(score)))
         .join(offsets, [within, "_band"])

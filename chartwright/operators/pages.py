@@ -149,9 +149,10 @@ def bad_pages(pages: DataFrame) -> DataFrame:
 
 def page_snapshots(pages: DataFrame, prefer_latest: Column | None = None) -> DataFrame:
     """One snapshot per week with a complete page: its first run's, or its last where preferred."""
-    run = F.col("run_id")
-    order = run if prefer_latest is None else F.when(prefer_latest, F.bitwise_not(run)).otherwise(run)
-    page = F.min_by(F.struct("run_id", "attempt", "entries"), order).alias("page")
+    order = F.col("run_id")
+    if prefer_latest is not None:
+        order = F.when(prefer_latest, F.bitwise_not(order)).otherwise(order)
+    page = F.min_by(F.struct(*pages.drop(*WEEK).columns), order).alias("page")
     complete = pages.where(F.col("outcome") == "complete")
     return complete.groupBy(*WEEK).agg(page).select(*WEEK, "page.*")
 

@@ -9,7 +9,17 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame
 
-from chartwright.plans import artists, history, loads, models, pages, requests, songs, store, streams
+from chartwright.plans import (
+    artists,
+    history,
+    loads,
+    models,
+    pages,
+    requests,
+    songs,
+    store,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

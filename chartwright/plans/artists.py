@@ -29,7 +29,7 @@ def artist_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_act_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names with equal points and entries on a chart, which are probably one band split in error."""
+    """Names with equal points and entries on a chart: probably one band that was split in error."""
     return acts.split_act_candidates(artist_points(spark, data_dir))
 
 

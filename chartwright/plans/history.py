@@ -73,7 +73,7 @@ def credit_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs whose history is split over several billings of the same people, and one to keep."""
+    """The songs that are split over several billings of the same people, and the one to keep."""
     return credits.credit_variants(Tables(spark, data_dir).history())
 
 

@@ -37,8 +37,10 @@ def next_position_forecast(spark: SparkSession, data_dir: str, cutoff: date = CU
     return forecasts.next_position_forecast(usable_history(spark, data_dir), cutoff)
 
 
-def crossover_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """For each chart, the twenty credits from other charts that are most likely to enter it next."""
+def crossover_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
+    """For each chart, the twenty credits from other charts most likely to enter it next."""
     return recommendations.crossover_recommendations(usable_history(spark, data_dir), cutoff)
 
 

@@ -19,7 +19,8 @@ def request_resolution(spark: SparkSession, data_dir: str, today: date = AS_OF)
 
 def request_validation(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Why each request cannot run, if the catalog, the calendar or the store speaks against it."""
-    return validated_requests(Tables(spark, data_dir), today).select("request_id", "error", "warning")
+    validated = validated_requests(Tables(spark, data_dir), today)
+    return validated.select("request_id", "error", "warning")
 
 
 def chart_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

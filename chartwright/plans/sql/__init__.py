@@ -24,5 +24,5 @@ def statement(name: str) -> str:
 
 
 def needs_parsed_pages(name: str) -> bool:
-    """Whether the statement also reads ``parsed_slots``: the page rows, which SQL cannot extract."""
+    """Whether the statement also reads ``parsed_slots``, the page rows that SQL cannot extract."""
     return "parsed_slots" in statement(name)

@@ -14,7 +14,7 @@ from chartwright.sources.tables import Tables
 
 
 def append_snapshots(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Append the snapshot feed without storing a week twice, and say what became of each message."""
+    """Append the snapshot feed, never storing a week twice, and say what became of each message."""
     tables = Tables(spark, data_dir)
     return updates.append_feed(tables.snapshot_feed(), store_copy(tables), strict)
 
@@ -35,7 +35,7 @@ def overwrite_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_delete_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left after deleting the listed weeks, their entries and all entries without a week."""
+    """What is left after deleting the listed weeks, their entries and entries without a week."""
     tables = Tables(spark, data_dir)
     store = store_copy(tables)
     updates.delete_weeks(tables.week_removals(), store)
@@ -52,7 +52,9 @@ def import_history_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history(since=before).select("chart_id", "entry_id", *HISTORY_ROW)
 
 
-def store_to_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_to_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Flatten the store into history files for the song and artist jobs, and read them back."""
     tables, path = Tables(spark, data_dir), output_dir or scratch_path(spark, "history")
     history_files.write_store_history(tables.entries().join(tables.charts(), "chart_id"), path)
@@ -68,7 +70,9 @@ def nest_store_snapshots(
     return history_files.read_snapshots(spark, path)
 
 
-def export_relational_store(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def export_relational_store(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
     """Publish the store to a relational database, and read its entries back with their weeks.
 
     The address is ``url`` or the setting ``spark.chartwright.jdbc.url``. A local session that has
@@ -107,7 +111,7 @@ def store_repair_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that break a key or not-null rule, in the store and in the feed that waits for it."""
+    """The rows that break a key or not-null rule, in the store and in the feed bound for it."""
     tables = Tables(spark, data_dir)
     return audits.constraint_violations(tables.charts(), tables.entries(), tables.snapshot_feed())
 

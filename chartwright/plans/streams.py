@@ -63,7 +63,8 @@ def stream_song_scores(
     """Keep every song's debut and three scores current as snapshots arrive."""
     tables, work_dir = Tables(spark, data_dir), work_dir or scratch_path(spark, "stream")
     songs = SavedSongTable(spark, f"{work_dir}/songs")
-    monitors.score_songs(_feed(tables, files_per_batch), tables.catalog(), songs, _journal(work_dir))
+    feed = _feed(tables, files_per_batch)
+    monitors.score_songs(feed, tables.catalog(), songs, _journal(work_dir))
     return songs.read().drop("last_date", "merge_action")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwright import schemas
-from chartwright.schemas import HISTORY_ROW, PLACE, WEEK
+from chartwright.schemas import HISTORY_ROW, WEEK
 
 
 def read_history(spark: SparkSession, path: str, chart_name: str | None = None) -> DataFrame:
@@ -30,9 +30,14 @@ def write_store_history(history: DataFrame, path: str) -> None:
     would not be safe as a folder. Rebalancing gives a small chart one file and a large one many.
     """
     name = F.col("chart_name")
-    folder = F.when(name.rlike(r"\A[a-z0-9-]{1,100}\z"), name).otherwise(F.concat(F.lit("_"), F.md5(name)))
-    rows = history.select("entry_id", *HISTORY_ROW, folder.alias("chart")).hint("rebalance", "chart")
-    rows.sortWithinPartitions("chart", "chart_date", "position").write.parquet(path, partitionBy="chart")
+    is_safe = name.rlike(r"\A[a-z0-9-]{1,100}\z")
+    folder = F.when(is_safe, name).otherwise(F.concat(F.lit("_"), F.md5(name)))
+    rows = (
+        history.select("entry_id", *HISTORY_ROW, folder.alias("chart"))
+        .hint("rebalance", "chart")
+        .sortWithinPartitions("chart", "chart_date", "position")
+    )
+    rows.write.partitionBy("chart").parquet(path)
 
 
 def read_store_history(spark: SparkSession, path: str) -> DataFrame:

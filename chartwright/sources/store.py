@@ -6,6 +6,7 @@ as much as the change, however large the store is. ``compact`` rewrites what is
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from chartwright import schemas
 from chartwright.operators.numbering import number_rows
 from chartwright.schemas import ENTRY, WEEK
+from chartwright.session import run_together
 from chartwright.sources.commits import CommitLog
 from chartwright.sources.files import Location
 from chartwright.sources.scratch import materialize
@@ -101,7 +103,8 @@ class ChartStore:
         origin = empty_table(self.spark, _ORIGIN)
         weeks = snapshots.unionByName(origin, allowMissingColumns=True)
         weeks = weeks.select(*WEEK, *origin.columns, "entries", F.size("entries").alias("length"))
-        weeks = number_rows(weeks, ["chart_date", "chart_name"], "week_no")
+        number = partial(number_rows, weeks, ["chart_date", "chart_name"], "week_no")
+        weeks, (first_chart_id, first_entry_id) = run_together(self.spark, number, self._next_ids)
         n_weeks, longest = weeks.agg(F.count("*"), F.max("length")).first()
         if not n_weeks:
             return
@@ -109,7 +112,6 @@ class ChartStore:
         if step < n_weeks:
             # Once the number is a stored column, each commit reads only the files that it needs.
             weeks = materialize(weeks)
-        first_chart_id, first_entry_id = self._next_ids()
         chart_id = (first_chart_id + F.col("week_no")).alias("chart_id")
         entry_id = (first_entry_id + F.col("week_no") * longest + F.col("index")).alias("entry_id")
         stored = self.charts()

@@ -17,7 +17,9 @@ from chartwright.sources.totals import RunningTotals
 from chartwright.streaming.journal import Increment, Journal
 
 
-def score_songs(feed: DataFrame, catalog: DataFrame, table: SavedSongTable, journal: Journal) -> None:
+def score_songs(
+    feed: DataFrame, catalog: DataFrame, table: SavedSongTable, journal: Journal
+) -> None:
     """Keep ``table`` current, counting each week once, by its valid message with the lowest id.
 
     Ids rise with delivery, so that is nearly always the first to arrive. If an earlier one does
@@ -34,7 +36,8 @@ def score_songs(feed: DataFrame, catalog: DataFrame, table: SavedSongTable, jour
         unfinished = table.weeks().join(counted, WEEK, "left_anti").join(increment.new, WEEK)
         charts = corrected.select("chart_name").union(unfinished.select("chart_name")).distinct()
         if not charts.isEmpty():
-            table.recount(charts, history(increment.so_far().join(charts, "chart_name", "left_semi")))
+            messages = increment.so_far().join(charts, "chart_name", "left_semi")
+            table.recount(charts, history(messages))
         table.merge(history(increment.new.join(counted, WEEK, "left_anti")))
 
     journal.follow(valid_messages(feed), table.log, merge)
@@ -96,7 +99,8 @@ def track_fetch_state(responses: DataFrame, path: str, journal: Journal) -> Data
     )
     events = new_responses.unionByName(new_runs, allowMissingColumns=True)
     weeks = _fold_into(totals, events, journal)
-    return weeks.withColumns({"last_status": F.col("last.status"), "fetch_state": state}).drop("last")
+    labelled = weeks.withColumns({"last_status": F.col("last.status"), "fetch_state": state})
+    return labelled.drop("last")
 
 
 def spot_new_artists(feed: DataFrame, entries: DataFrame, path: str, journal: Journal) -> DataFrame:

@@ -29,16 +29,20 @@ def ingest_pages(
     """
 
     def merge(increment: Increment) -> None:
-        related = increment.earlier.join(increment.new, WEEK, "left_semi").unionByName(increment.new)
-        judged = materialize(pages.judged_pages(related))
-        touched = judged.join(increment.new, PAGE, "left_semi")
-        quarantine.set_aside(bad_pages=pages.bad_pages(touched))
-        snapshots, stored = pages.page_snapshots(judged), store.charts()
-        ours = stored.join(related, RESPONSE, "left_semi")
-        outdated = ours.join(snapshots, RESPONSE, "left_anti")
+        new, stored = increment.new, store.charts()
+        related = increment.earlier.join(new, WEEK, "left_semi").unionByName(new)
+        judged = materialize(pages.choose_responses(related, "attempt", "status", "outcome"))
+        quarantine.set_aside(bad_pages=pages.bad_pages(judged).join(new, PAGE, "left_semi"))
+
+        winners = pages.page_snapshots(judged)
+        outdated = stored.join(related, RESPONSE, "left_semi").join(winners, RESPONSE, "left_anti")
         settled = stored.join(outdated, "chart_id", "left_anti")
-        store.upsert(snapshots.join(settled, WEEK, "left_anti"))
-        store.delete(outdated.join(snapshots, WEEK, "left_anti"))
+        pending = winners.join(settled, WEEK, "left_anti")
+        # Earlier lists are read only in the rare case that a week falls back to one of them.
+        falls_back = not increment.earlier.join(pending, RESPONSE, "left_semi").isEmpty()
+        lists = (related if falls_back else new).join(pending, RESPONSE, "left_semi")
+        store.upsert(lists.dropDuplicates(WEEK))
+        store.delete(outdated.join(winners, WEEK, "left_anti"))
 
     journal.follow(pages.judge_responses(responses, catalog, legacy), store.log, merge)
 
@@ -64,7 +68,11 @@ def write_snapshots(
 
 def upsert_snapshots(feed: DataFrame, store: ChartStore, journal: Journal) -> None:
     """Keep each week at its latest valid version; an older one that arrives late does nothing."""
-    _follow_feed(feed, store, journal, lambda increment: store_latest_versions(increment.new, store))
+
+    def merge(increment: Increment) -> None:
+        store_latest_versions(increment.new, store)
+
+    _follow_feed(feed, store, journal, merge)
 
 
 def _follow_feed(feed: DataFrame, store: ChartStore, journal: Journal, merge: Merge) -> None:

@@ -38,7 +38,8 @@ def list_row(position: object, title: str = "Song", credit: str | None = "Amy")
     artist = "" if credit is None else f"<span>{escape(credit)}</span>"
     return (
         f'<div class="o-chart-results-list-row-container"><ul><li><span>{position}</span></li>'
-        f"<li><img></li><li></li><li><ul><li><h3>{escape(title)}</h3>{artist}</li></ul></li></ul></div>"
+        f"<li><img></li><li></li><li><ul><li><h3>{escape(title)}</h3>{artist}</li></ul></li>"
+        "</ul></div>"
     )
 
 

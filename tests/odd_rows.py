@@ -46,13 +46,16 @@ _NAMES = [
     *["Josephina Q", "Josephin😀 Q", "Line\nBreak", "a-", "!-!"],
 ]
 _JOINERS = [
-    *[" & ", "&", ", ", " And ", " and ", "And ", " x ", " X ", "/", " + ", "--", " Ft. ", ", And "],
-    *[" Featuring ", " feat. ", "\u00a0FEAT\t", " With ", " Duet With ", " A Duet With "],
+    *[" & ", "&", ", ", " And ", " and ", "And ", " x ", " X ", "/", " + ", "--", " Ft. "],
+    *[", And ", " Featuring ", " feat. ", "\u00a0FEAT\t", " With ", " Duet With ", " A Duet With "],
 ]
 _TITLES = [
-    *["Blue Sky", "blue  sky", "Blue Sky\u00a0", "NEWBlue Sky", "NEW DAY", "NEW  Day", "RENEW", "NEW"],
-    *["RE-\nENTRY Rain", "Rain", "", " ", "Café", "Cafe\u0301", "<b> & 'q'", "😀", "\uffee", "x" * 3000],
+    *["Blue Sky", "blue  sky", "Blue Sky\u00a0", "NEWBlue Sky", "NEW DAY", "NEW  Day", "RENEW"],
+    *["NEW", "RE-\nENTRY Rain", "Rain", "", " ", "Café", "Cafe\u0301", "<b> & 'q'"],
+    *["😀", "\uffee", "x" * 3000],
 ]
+_MIDDLE = date(2025, 7, 5)
+_MODES = ["range", None, "all", "single", "missing", "new", "older"] * 3 + ["ALL", ""]
 _BAD_DATES = ["OLDEST", "TODAY", None, None, "oldest", "", "2025-02-30", "1958-08-01", "2026-01-08"]
 _BAD_DATES += ["2025-6-7", " 2025-06-07", "2025-06-07\n", "２０２５-06-07", "2025-06", "0000-00-00"]
 
@@ -75,7 +78,7 @@ class _Dice(Random):
         return None if self.random() < odds else value
 
     def day(self) -> date:
-        base = self.choice([date(2025, 7, 5)] * 8 + [date(1959, 12, 26), date(2031, 1, 4)])
+        base = self.choice([_MIDDLE] * 8 + [date(1959, 12, 26), date(2031, 1, 4)])
         return base + timedelta(weeks=self.randint(-12, 12), days=self.choice([0] * 9 + [3]))
 
     def week(self) -> tuple[str, date]:
@@ -97,7 +100,7 @@ class _Dice(Random):
 
     def request(self, request_id: int) -> tuple:
         chart = self.choice(_CHARTS + ["Shared", "POP", "odd", None, "-", "%", "_", ".", "o"])
-        mode = self.choice(["range", None, "all", "single", "missing", "new", "older"] * 3 + ["ALL", ""])
+        mode = self.choice(_MODES)
         start = self.typed_date()
         end = start if self.random() < 0.3 else self.typed_date()
         return request_id, chart, mode, start, end, self.typed_date()
@@ -107,7 +110,8 @@ class _Dice(Random):
         for position in range(1, self.choice([2, 6, 14, 14, 14])):
             odd = self.choice([f"0{position}", f"+{position}", position - 1, "-", "", "٣", 2**31])
             title, credit = self.song()
-            rows.append(list_row(odd if self.random() < 0.08 else position, title, self.maybe(credit)))
+            shown = odd if self.random() < 0.08 else position
+            rows.append(list_row(shown, title, self.maybe(credit)))
         html = f"<main>{''.join(rows)}</main><aside>{list_row(1) * self.randint(0, 3)}</aside>"
         cut = html[: html.index(">", self.randrange(len(html))) + 1]
         return self.choice([html] * 9 + [html.replace("</li>", ""), cut, "", None])
@@ -134,8 +138,9 @@ def generate(seed: int) -> dict[str, list[tuple]]:
     """Rows for every table, keeping only the keys and not-null rules that the inputs guarantee."""
     dice = _Dice(seed)
     weeks = dict.fromkeys(dice.week() for _ in range(110))
-    weeks = [week for week in weeks if abs(week[1] - date(2025, 7, 5)).days < 50 and week[0] != "007"]
+    weeks = [(name, day) for name, day in weeks if name != "007" and abs(day - _MIDDLE).days < 50]
     history = [tuple(map(dice.maybe, (*dice.week(), *dice.entry()))) for _ in range(1500)]
+    removals = [tuple(map(dice.maybe, dice.week())) for _ in range(60)]
     return {
         "chart_catalog": CATALOG,
         "load_requests": [dice.request(request_id) for request_id in range(-5, 300)],
@@ -144,7 +149,7 @@ def generate(seed: int) -> dict[str, list[tuple]]:
         "charts": [(2 * n, *week) for n, week in enumerate(weeks)],
         "entries": [(n, 2 * dice.randint(3, len(weeks) + 3), *dice.entry()) for n in range(120)],
         "chart_history": dice.with_repeats(history),
-        "week_removals": dice.with_repeats([tuple(map(dice.maybe, dice.week())) for _ in range(60)]),
+        "week_removals": dice.with_repeats(removals),
         "credit_labels": [
             (dice.choice(dice.credits + ["Never & Charted"]), dice.maybe(dice.random() < 0.3, 0.2))
             for _ in range(150)

@@ -1,7 +1,8 @@
-"""The command line, on one store from its adoption to its compaction."""
+"""The command line, on one store from its adoption to its export."""
 
 from chartwright.cli import main
 from chartwright.plans import all_queries
+from chartwright.sources.relational import Database
 from chartwright.sources.store import ChartStore
 
 
@@ -18,12 +19,17 @@ def test_a_query_is_written_to_a_folder(spark, odd_dir, tmp_path):
 
 def test_all_jobs_work_on_one_store(spark, odd_dir, tmp_path, capsys):
     path = str(tmp_path / "store")
-    for job in ["adopt", "load", "ingest", "backfill", "append", "overwrite", "import-history", "delete"]:
+    for job in "adopt load ingest backfill append overwrite import-history delete".split():
         main([job, "--data", odd_dir, "--store", path])
     main(["compact", "--store", path])
+    main(["export-history", "--store", path, "--out", str(tmp_path / "history")])
+    database = Database.embedded(spark)
+    main(["export-database", "--store", path, "--url", database.url])
     store = ChartStore(spark, path)
     weeks, entries = store.charts().collect(), store.entries().collect()
     assert capsys.readouterr().out.endswith(f"holds {len(weeks)} weeks.\n")
     assert len({(week.chart_name, week.chart_date) for week in weeks}) == len(weeks)
     assert len({entry.entry_id for entry in entries}) == len(entries)
     assert {entry.chart_id for entry in entries} <= {week.chart_id for week in weeks}
+    assert spark.read.parquet(str(tmp_path / "history")).count() == len(entries)
+    assert database.read("entries").count() == len(entries)

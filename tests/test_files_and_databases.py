@@ -49,14 +49,14 @@ def test_history_files_keep_any_chart_name(spark, tmp_path):
 
 
 def test_landed_files_come_back_unchanged(spark, tmp_path):
-    bodies = ["﻿<p>a\r\nb\rc\n", "no line break", "\n\n😀\x00"]
+    bodies = ["\ufeff<p>a\r\nb\rc\n", "no line break", "\n\n😀\x00"]
     rows = [(name, saturday(n), bodies[n % 3]) for n, name in enumerate(ODD_NAMES)]
     root = str(tmp_path / "landing zone")
     pages = spark.createDataFrame(rows, f"{schemas.WEEKS}, html string")
     page_files.land_pages(pages, root)
     page_files.land_pages(pages, root)
     (tmp_path / "landing zone" / "stray.html").write_text("not a week")
-    assert (tmp_path / "landing zone" / "007" / "2024-01-13" / "index.html").read_text() == bodies[1]
+    assert (tmp_path / "landing zone/007/2024-01-13/index.html").read_text() == bodies[1]
     assert rows_of(page_files.scan_pages(spark, root), *pages.columns) == sorted(rows)
     wanted = spark.createDataFrame([rows[1][:2]] * 2 + [("absent", saturday(0))], schemas.WEEKS)
     assert rows_of(page_files.scan_pages(spark, root, wanted), *pages.columns) == [rows[1]]
@@ -78,12 +78,16 @@ def database(spark):
 
 
 def tables(spark, charts, entries):
-    return spark.createDataFrame(charts, schemas.CHARTS), spark.createDataFrame(entries, schemas.ENTRIES)
+    return (
+        spark.createDataFrame(charts, schemas.CHARTS),
+        spark.createDataFrame(entries, schemas.ENTRIES),
+    )
 
 
 def test_the_database_returns_every_value_unchanged(spark, database, quarantine):
     charts = [(n, name, date(1958, 8, 2)) for n, name in enumerate(ODD_NAMES)]
-    entries = [(-1, 0, 1, "", " "), (2, 0, 1, "é😀\n" * 20_000 + "  ", "'; --"), (2**62, 1, 0, "a", "b")]
+    long_title = "é😀\n" * 20_000 + "  "
+    entries = [(-1, 0, 1, "", " "), (2, 0, 1, long_title, "'; --"), (2**62, 1, 0, "a", "b")]
     export_store(*tables(spark, charts, [*entries, (9, 99, 1, "a", "b")]), database, quarantine)
     assert rows_of(database.read("charts")) == charts
     assert rows_of(database.read("entries")) == entries

@@ -33,7 +33,7 @@ def test_credits_split_into_names(check):
             "Amy (With Bob)\rLive": ["Amy", "Bob\rLive"],
             "Amy, And Bob": ["Amy", "And Bob"],
             "Amy X & Bob": ["Amy", "", "Bob"],
-            "Amy x　Bob": ["Amy", "Bob"],
+            "Amy\u00a0x\u3000Bob": ["Amy", "Bob"],
             "Amy Ft. Bob": ["Amy Ft. Bob"],
             "Amy---Bob/": ["Amy", "-Bob", ""],
             "": [""],
@@ -107,7 +107,7 @@ def test_glued_and_under_both_rules(check):
 
 
 def test_folding(check):
-    check(text.fold, {"\tZOË  Q ": "zoë q", "Amy": "amy", " ": "", None: None})
+    check(text.fold, {"\tZOE\u0308 \u00a0Q ": "zoë q", "Amy": "amy", " ": "", None: None})
 
 
 def test_days_snap_to_saturdays(check):

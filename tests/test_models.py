@@ -1,4 +1,4 @@
-"""Models and estimates: accuracy on held-out rows, no peeking, and equal results for equal input."""
+"""Models and estimates: held-out accuracy, no peeking, and equal results for equal input."""
 
 from collections import Counter, defaultdict
 
@@ -24,7 +24,8 @@ def query(data_dir, text):
 def trajectories(data_dir, min_dates=1):
     lives = query(
         data_dir,
-        "SELECT chart_name, song_title, artist, min(chart_date), list((chart_date, longevity_score)) "
+        "SELECT chart_name, song_title, artist, min(chart_date), "
+        "list((chart_date, longevity_score)) "
         f"FROM history GROUP BY ALL HAVING count(DISTINCT chart_date) >= {min_dates}",
     )
     return {
@@ -56,7 +57,8 @@ def test_band_classifier_ignores_held_out_labels(spark, odd_dir):
     assert_same_table(found.select(expected.columns), expected.to_arrow_table())
     assert all(0 <= row.p_one_act <= 1 for row in found.collect())
     flip = F.col("is_one_act") != (F.length("artist") % 5 == 0)
-    again = bands.classify_credits(tables.history(), tables.credit_labels().withColumn("is_one_act", flip))
+    flipped = tables.credit_labels().withColumn("is_one_act", flip)
+    again = bands.classify_credits(tables.history(), flipped)
     assert_same_table(again.drop("label"), found.drop("label"))
 
 
@@ -115,7 +117,8 @@ def test_top_ten_cases_and_labels(spark, data_dir):
 
 def test_top_ten_prediction_ranks_held_out_hits_first(spark, sample_dir):
     cases = models.top_ten_prediction(spark, sample_dir).where("held_out").collect()
-    hits, misses = [np.array([c.p_top_ten for c in cases if c.label is hit]) for hit in (True, False)]
+    hits = np.array([case.p_top_ten for case in cases if case.label])
+    misses = np.array([case.p_top_ten for case in cases if not case.label])
     assert np.mean(np.sign(hits[:, None] - misses) + 1) / 2 >= 0.8
 
 
@@ -124,8 +127,8 @@ def test_forecast_rows_and_their_outcomes(spark, data_dir):
         f"WITH weeks AS ({sql.statement('song_editions')}) "
         "SELECT chart_name, chart_date, song_title, artist, position, "
         "if(is_last, NULL, coalesce(later, chart_length + 1)) AS next_position "
-        "FROM weeks JOIN chart_catalog USING (chart_name) LEFT JOIN (SELECT chart_name, song_title, "
-        "artist, edition - 1 AS edition, position AS later FROM weeks) "
+        "FROM weeks JOIN chart_catalog USING (chart_name) LEFT JOIN (SELECT chart_name, "
+        "song_title, artist, edition - 1 AS edition, position AS later FROM weeks) "
         f"USING (chart_name, song_title, artist, edition) WHERE chart_date >= '{CUTOFF}'"
     )
     found = models.next_position_forecast(spark, data_dir)
@@ -141,12 +144,13 @@ def test_forecast_beats_standing_still_and_does_not_look_ahead(spark, sample_dir
     model_error, naive_error = found.agg(*errors).first()
     assert (model_error / naive_error) ** 0.5 <= 0.95
     early = F.col("chart_date") < F.date_add(F.lit(CUTOFF), 30)
-    without_later_rows = forecasts.next_position_forecast(usable.where(early), CUTOFF)
-    assert_same_table(without_later_rows.drop("next_position"), found.where(early).drop("next_position"))
+    blind = forecasts.next_position_forecast(usable.where(early), CUTOFF)
+    assert_same_table(blind.drop("next_position"), found.where(early).drop("next_position"))
 
 
 def test_recommendations_are_ranked_candidates(spark, data_dir, sample_dir):
-    listed = query(data_dir, f"SELECT chart_name, artist, chart_date < '{CUTOFF}' FROM history").fetchall()
+    listings = f"SELECT chart_name, artist, chart_date < '{CUTOFF}' FROM history"
+    listed = query(data_dir, listings).fetchall()
     n_rows = Counter(artist for _, artist, is_past in listed if is_past)
     by_rows, listed = sorted(n_rows, key=lambda artist: (-n_rows[artist], artist)), set(listed)
     found = sorted(models.crossover_recommendations(spark, data_dir).collect())
@@ -166,7 +170,8 @@ def test_recommendations_are_ranked_candidates(spark, data_dir, sample_dir):
 def test_recommendations_ignore_later_rows_and_fill_up(spark, odd_dir):
     usable = usable_history(spark, odd_dir)
     past = usable.where(F.col("chart_date") < CUTOFF)
-    found, again = [recommendations.crossover_recommendations(h, CUTOFF, 500) for h in (usable, past)]
+    found = recommendations.crossover_recommendations(usable, CUTOFF, n_picks=500)
+    again = recommendations.crossover_recommendations(past, CUTOFF, n_picks=500)
     assert_same_table(found.drop("hit"), again.drop("hit"))
     on_chart = set(rows_of(past, "chart_name", "artist"))
     every_pair = {(chart, artist) for chart, _ in on_chart for _, artist in on_chart}
@@ -178,7 +183,8 @@ def test_trajectory_clusters(spark, data_dir, sample_dir):
     found = models.trajectory_clusters(spark, data_dir).collect()
     assert sorted(row[:3] for row in found) == sorted(vectors)
     points = np.array([vectors[row[:3]] for row in found])
-    numbers, distances = np.array([row.cluster_no for row in found]), [row.distance for row in found]
+    numbers = np.array([row.cluster_no for row in found])
+    distances = [row.distance for row in found]
     sizes = list(np.bincount(numbers))
     assert len(sizes) <= 6 and sizes == sorted(sizes, reverse=True)
     means = np.array([points[numbers == number].mean(axis=0) for number in range(len(sizes))])

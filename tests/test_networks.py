@@ -81,7 +81,8 @@ def test_distances(spark, data_dir):
     hops = hops_from(min(partners, key=lambda name: (-len(partners[name]), name)), partners)
 
     def via(name):
-        return min(p for p in partners[name] if hops[p] == hops[name] - 1) if hops.get(name) else None
+        nearer = [partner for partner in partners[name] if hops.get(partner, 0) < hops.get(name, 0)]
+        return min(nearer, default=None)
 
     expected = [(name, hops.get(name), via(name)) for name in sorted(partners)]
     assert rows_of(artists.collaboration_distance(spark, data_dir)) == expected
@@ -90,7 +91,8 @@ def test_distances(spark, data_dir):
 def test_distances_along_a_chain_start_from_distinct_partners(spark):
     chain = ["hub", *[f"n{n:02d}" for n in range(1, 12)]]
     lineups = [*pairwise(chain), ["hub", "x"], ["hub", "y"], *[["duo a", "duo b"]] * 9]
-    found = dict((row[0], row[1:]) for row in collaborations.collaboration_distance(credits(spark, lineups)).collect())
+    distances = collaborations.collaboration_distance(credits(spark, lineups))
+    found = {row.artist_name: (row.hops, row.via) for row in distances.collect()}
     assert [found[name] for name in chain] == list(enumerate([None, *chain[:-1]]))
     assert found["duo a"] == (None, None)
 

@@ -43,7 +43,7 @@ def test_a_slot_is_the_rows_number_among_element_siblings(before, slot):
     ("markup", "text"),
     [
         ("\n <a>Amy</a> And <b> Bob </b>", "AmyAndBob"),
-        ("&nbsp;A&amp;B &#x1F600; &lt;i&gt;　", "A&B \U0001f600 <i>"),
+        ("&nbsp;A&amp;B &#x1F600; &lt;i&gt;\u3000", "A&B \U0001f600 <i>"),
         ("Amy <!-- note --> Lee", "AmyLee"),
         ("Amy </i> Lee", "Amy  Lee"),
         ("RE-\r\nENTRY 1 < 2", "RE-\nENTRY 1 < 2"),
@@ -125,8 +125,9 @@ def test_outcomes_of_a_three_place_chart(spark):
 )
 def test_entries_are_cleaned_by_the_chosen_rules(spark, legacy, entry):
     html = ROW.replace("Sky", "RENEW").replace("Amy", "<a>Sandy</a> With <a>Bob</a>")
+    response = (1, "top", saturday(0), 1, 200, moment(0), html)
     judged = pages.judge_responses(
-        spark.createDataFrame([(1, "top", saturday(0), 1, 200, moment(0), html)], schemas.RAW_PAGES),
+        spark.createDataFrame([response], schemas.RAW_PAGES),
         spark.createDataFrame([(1, "top", 1, [])], schemas.CATALOG),
         legacy,
     )

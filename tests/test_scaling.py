@@ -36,9 +36,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_row_numbers_spread_copies_of_one_row_over_tasks(spark, as_if_large):
-    rows = spark.range(0, 9000, 1, 12).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("key"))
+    rows = spark.range(0, 9000, 1, 12).selectExpr("if(id % 3 = 0, id, NULL) AS key")
     numbered = numbering.number_rows(rows, ["key"], "number")
-    assert rows_of(numbered, "number", "key") == list(enumerate([None] * 6000 + [*range(0, 9000, 3)]))
+    in_order = [None] * 6000 + [*range(0, 9000, 3)]
+    assert rows_of(numbered, "number", "key") == list(enumerate(in_order))
     per_task = numbered.select(F.input_file_name().alias("file")).groupBy("file").count()
     assert max(row["count"] for row in per_task.collect()) < 3000
 
@@ -78,7 +79,9 @@ def test_results_hold_without_broadcasts(spark, odd_dir, as_if_large, name):
     assert_same_table(QUERIES[name](spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize(("name", "column"), [("clean_history", "chart_date"), ("song_table", "debut")])
+@pytest.mark.parametrize(
+    ("name", "column"), [("clean_history", "chart_date"), ("song_table", "debut")]
+)
 def test_newest_come_first_across_partitions(spark, odd_dir, as_if_large, name, column):
     dates = [row[column] for row in QUERIES[name](spark, odd_dir).collect()]
     assert dates == sorted(dates, reverse=True)

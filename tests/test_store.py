@@ -136,7 +136,8 @@ def test_imported_history_gets_unused_ids(spark, data_dir):
 @pytest.mark.parametrize("job", ["append", "overwrite", "delete", "import", "backfill", "missing"])
 def test_a_second_run_commits_nothing(spark, odd_dir, quarantine, job):
     tables = Tables(spark, odd_dir)
-    feed, landed, store = tables.snapshot_feed(), (tables.raw_pages(), tables.catalog()), store_copy(tables)
+    feed, store = tables.snapshot_feed(), store_copy(tables)
+    landed = tables.raw_pages(), tables.catalog()
     gap_fillers = with_mode(tables.requests(), "missing")
     run = {
         "append": lambda: updates.append_feed(feed, store),
@@ -161,7 +162,9 @@ def test_a_strict_append_writes_nothing_if_a_week_is_stored(spark, odd_dir):
 
 
 @pytest.mark.parametrize("commits_before_stop", [1, 2])
-def test_a_stopped_load_ends_like_an_unbroken_one(spark, odd_dir, store, quarantine, commits_before_stop):
+def test_a_stopped_load_ends_like_an_unbroken_one(
+    spark, odd_dir, store, quarantine, commits_before_stop
+):
     tables = Tables(spark, odd_dir)
     landed = tables.raw_pages(), tables.catalog()
     steps = store.append_stepwise(loading.missing_snapshots(*landed, store, quarantine), 20)
@@ -186,7 +189,8 @@ def test_a_mixed_batch_of_requests(spark, store, quarantine):
     store.append(snapshots(spark, {0: ["stored 0"], 1: ["stored 1"], 2: ["stored 2"]}))
     requests = [request(1, "all", 1, 3), request(2, "missing", 0, 6), request(3, None, 0, 7)]
     requests.append(request(4, "older", 1, 2))
-    landed = [response(run, w, page(f"run {run} of {w}")) for run in (1, 2) for w in (0, 1, 3, 4, 7)]
+    fetched = [0, 1, 3, 4, 7]
+    landed = [response(run, w, page(f"run {run} of {w}")) for run in (1, 2) for w in fetched]
     landed += [response(1, 2, page()), response(1, 5, page("unwanted"), status=503)]
     result = loading.run_requests(
         spark.createDataFrame(requests, schemas.REQUESTS),
