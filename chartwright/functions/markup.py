@@ -28,11 +28,13 @@ _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
     "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
+# The open elements past which a tag cannot close another.
 _SCOPES = {"object", "table", "template"}
 _STRUCTURAL = _SCOPES | _BLOCKS | {"button", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
 _LIST_SCOPES = _SCOPES | {"ol", "ul"}
 _ITEM_SCOPES = _STRUCTURAL - {"address", "div", "p"}
 
+# Unicode white space. Python's own idea of it also takes in four separator controls.
 _SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+"""
 _RAW_ELEMENTS = "|".join(rf"{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*>|\Z)" for tag in _RAW_TEXT)
@@ -51,7 +53,9 @@ _RUN = re.compile(rf"({_MARKUP.pattern}(?:(?=<[^dD]){_MARKUP.pattern})*+)", _MAR
 _TAG = re.compile(rf"<(/?[a-zA-Z][^\s/>]*)({_ATTRIBUTES})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ROW, _NO_TAG = "div row", "!"
-_REMEMBERED = 4096
+# Bounds on what a reader remembers: so many runs and row sequences, and no long scripts.
+_REMEMBERED = 1024
+_SHORT_RUN = 1000
 
 
 class SlotFinder:
@@ -76,7 +80,8 @@ class SlotFinder:
         if len(self._walked) > _REMEMBERED:
             self._walked.clear()
         tokens = _RUN.split(html.replace("\r\n", "\n").replace("\r", "\n"))
-        page = _Page(runs=list(map(self._tags, tokens[1::2])), texts=tokens[2::2])
+        runs = [self._tags(run) if len(run) < _SHORT_RUN else _tags(run) for run in tokens[1::2]]
+        page = _Page(runs, texts=tokens[2::2])
         slots: dict[int, list[str | None]] = {}
         for slot, field, start, end in reversed(page.fields(self._walked)):
             if slot <= last_slot:

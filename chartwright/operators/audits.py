@@ -87,7 +87,7 @@ def duplicated_weeks(history: DataFrame) -> DataFrame:
     suspects = checksums.withColumn("n_alike", n_alike).where(F.col("n_alike") > 1)
     original = F.min("chart_date").over(Window.partitionBy("chart_name", "entries"))
     return (
-        history.join(suspects, WEEK, "left_semi")
+        history.join(materialize(suspects.select(WEEK)), WEEK, "left_semi")
         .groupBy(*WEEK)
         .agg(F.sort_array(F.collect_list(F.struct(*ENTRY))).alias("entries"))
         .withColumn("original_date", original)

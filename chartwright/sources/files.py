@@ -41,7 +41,9 @@ class Location:
             raise FileExistsError(self.uri())
 
     def create_folder(self) -> None:
-        self._fs.mkdirs(self._path)
+        """Create the folder. Fails if it exists, so that nothing in it can be overwritten."""
+        if self.exists() or not self._fs.mkdirs(self._path):
+            raise FileExistsError(self.uri())
 
     def create_temporary_folder(self) -> None:
         """Create the folder, to be removed when the session's JVM ends; leave an existing one."""
