@@ -53,10 +53,10 @@ def fold_names(names: Column) -> Column:
 def names_and_joiners(credit: Column) -> tuple[Column, Column]:
     """A credit's names and the texts between them, from which any stretch can be written again.
 
-    This reads more carefully than ``credit_names``: it tidies white space, knows ``Ft.`` and
-    ``, And``, unwraps every bracketed guest and leaves the X in ``Amy X & Bob`` with its name.
+    This reads more carefully than ``credit_names``: it tidies white space, knows ``Ft.``, ``Vs.``
+    and ``, And``, unwraps every bracketed guest and leaves the X in ``Amy X & Bob`` with its name.
     """
-    word = r"(?:(?:a )?duet with|feat(?:uring|\.)?|ft\.|with|and) "
+    word = r"(?:(?:a )?duet with|feat(?:uring|\.)?|ft\.|vs\.|with|and) "
     spaced = F.trim(F.regexp_replace(repair_credit(credit), r"(?U)\s+", " "))
     text = F.regexp_replace(spaced, rf"(?i)\(((?:{word}|& )[^)]*)\)", "$1")
     joiner = rf"(?i) ?[&/+,] ?(?:{word})?|{NAME_MARK}| {word}| x (?!{word}|[&/+,]|x )"

@@ -12,7 +12,7 @@ from chartwright.models.linear import fit_probability
 from chartwright.sources.scratch import materialize
 
 _WORDINGS = [
-    r"\b(feat|ft\.)",
+    r"\b(feat|ft\.|vs\.|duet)",
     r"\bwith\b",
     r"\sx\s",
     r"\sand\s",

@@ -27,7 +27,7 @@ _LABEL_ERROR = 0.03
 # A name that begins like this means nothing without the one before it.
 _BACKING_NAME = r"^(his|her|their|original) |^co\.$"
 # A joiner like this introduces a guest, however often the two appear together.
-_GUEST_JOINER = r"(?i)feat|ft\.|duet"
+_GUEST_JOINER = r"(?i)feat|ft\.|vs\.|duet"
 
 
 def credit_acts(raw_history: DataFrame, labels: DataFrame) -> DataFrame:

@@ -33,17 +33,18 @@ def crossover_recommendations(history: DataFrame, cutoff: date, n_picks: int = 2
             F.count_if(before).alias("n_rows"),
         )
     )
-    known = songs.where(F.col("age") > 0)
-    scored = _route_scores(known).join(known, _CREDIT, "left_anti")
+    credits = materialize(songs.groupBy(*_CREDIT).agg(F.sum("n_rows").alias("n_rows")))
+    known = credits.where(F.col("n_rows") > 0)
+    scored = _route_scores(songs.where(F.col("n_rows") > 0)).join(known, _CREDIT, "left_anti")
     picks = materialize(_best(scored, n_picks))
-    full = picks.where(F.col("pick_rank") == n_picks)
-    short = known.join(full, "chart_name", "left_anti")
+    short = known.join(picks.where(F.col("pick_rank") == n_picks), "chart_name", "left_anti")
     if not short.isEmpty():
         fillers = _most_listed_outsiders(short, known, n_picks).join(picks, _CREDIT, "left_anti")
         picks = _best(picks.drop("pick_rank").unionByName(fillers), n_picks)
-    arrivals = songs.where(F.col("age") <= 0).select(*_CREDIT, F.lit(True).alias("hit")).distinct()
-    checked = picks.join(arrivals, _CREDIT, "left").fillna(False, ["hit"])
-    return checked.select("chart_name", "pick_rank", "artist", "score", "hit")
+    # A pick was not on its chart before the cutoff, so any row that it has there came later.
+    return picks.join(credits, _CREDIT, "left").select(
+        "chart_name", "pick_rank", "artist", "score", F.col("n_rows").isNotNull().alias("hit")
+    )
 
 
 def _route_scores(songs: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def _route_scores(songs: DataFrame) -> DataFrame:
 
 
 def _most_listed_outsiders(short: DataFrame, known: DataFrame, n_picks: int) -> DataFrame:
-    """For the charts of the songs ``short``, at least their ``n_picks`` most listed candidates.
+    """For the charts of the credits ``short``, at least their ``n_picks`` most listed candidates.
 
     A chart with n credits of its own finds them among the first n + ``n_picks`` of all credits.
     """
@@ -80,7 +81,7 @@ def _most_listed_outsiders(short: DataFrame, known: DataFrame, n_picks: int) ->
     ranking = number_rows(listings, [F.desc("n_rows"), "artist"], "place")
     return (
         short.groupBy("chart_name")
-        .agg(F.count_distinct("artist").alias("n_own"))
+        .agg(F.count("*").alias("n_own"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("n_own") + n_picks - 1)))
         # Spark would take these for one row per chart, and broadcast them.
         .hint("merge")

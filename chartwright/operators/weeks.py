@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.functions.dates import FIRST_CHART_DATE, week_down, weeks_between
+from chartwright.sources.scratch import materialize
 
 _BLOCK_WEEKS = 60
 _BLOCK = ["chart_name", "_block"]
@@ -69,6 +70,16 @@ def count_weeks_in_spans(spans: DataFrame, weeks: DataFrame, **counts: Column) -
     return matched.groupBy(*spans.columns).agg(*totals)
 
 
+def keep_weeks(rows: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The ``rows`` whose chart and date are among ``weeks``, for rows too heavy to shuffle."""
+    return _match_weeks(rows, weeks, "left_semi")
+
+
+def drop_weeks(rows: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The rows that ``keep_weeks`` leaves out."""
+    return _match_weeks(rows, weeks, "left_anti")
+
+
 def stored_bounds(charts: DataFrame) -> DataFrame:
     """The ``oldest`` and ``newest`` stored date and the number of ``stored_weeks`` per chart."""
     return charts.groupBy("chart_name").agg(
@@ -84,6 +95,19 @@ def catalog_bounds(catalog: DataFrame, charts: DataFrame) -> DataFrame:
     return bounds.fillna(0, ["stored_weeks"])
 
 
+def _match_weeks(rows: DataFrame, weeks: DataFrame, how: str) -> DataFrame:
+    """As masks, even all weeks of thousands of charts pass Spark's size check for a broadcast.
+
+    Each day of the week has blocks of its own, so the dates need not be Saturdays.
+    """
+    day = F.col("chart_date")
+    block = F.struct("chart_name", F.floor(_week_no(day) / _BLOCK_WEEKS), F.dayofweek(day))
+    index = F.pmod(_week_no(day), _BLOCK_WEEKS).cast("int")
+    masks = weeks.groupBy(block.alias("_block")).agg(F.bit_or(_bit(index)).alias("_weeks"))
+    is_listed = (block == F.col("_block")) & (F.getbit("_weeks", index) == 1)
+    return rows.join(materialize(masks), is_listed, how)
+
+
 def _span_blocks(spans: DataFrame) -> DataFrame:
     """One row per span and block, with the span's weeks as the mask ``_span``.
 

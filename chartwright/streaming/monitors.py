@@ -10,7 +10,7 @@ from chartwright.functions.credits import distinct_names
 from chartwright.jobs.song_table import SavedSongTable
 from chartwright.operators.history import usable_rows
 from chartwright.operators.pages import MAX_ATTEMPTS, counted_responses, is_success
-from chartwright.operators.snapshots import first_versions, valid_messages
+from chartwright.operators.snapshots import first_ids, first_versions, valid_messages
 from chartwright.schemas import PAGE, RESPONSE, WEEK
 from chartwright.sources.scratch import materialize
 from chartwright.sources.totals import RunningTotals
@@ -26,19 +26,20 @@ def score_songs(
     turn up late, its chart is totalled again from the journal.
     """
 
-    def history(messages: DataFrame) -> DataFrame:
-        return usable_rows(first_versions(messages).select(*WEEK, F.inline("entries")), catalog)
+    def history(snapshots: DataFrame) -> DataFrame:
+        return usable_rows(snapshots.select(*WEEK, F.inline("entries")), catalog)
 
     def merge(increment: Increment) -> None:
-        counted = increment.earlier.groupBy(*WEEK).agg(F.min("message_id").alias("counted_id"))
-        corrected = increment.new.join(counted, WEEK).where("message_id < counted_id")
+        arrived = first_ids(increment.new)
+        counted = first_ids(increment.earlier).withColumnRenamed("first_id", "counted_id")
+        corrected = arrived.join(counted, WEEK).where("first_id < counted_id")
         # Weeks in the table but not merged earlier are left from a merge that broke off.
-        unfinished = table.weeks().join(counted, WEEK, "left_anti").join(increment.new, WEEK)
+        unfinished = arrived.join(counted, WEEK, "left_anti").join(table.weeks(), WEEK)
         charts = corrected.select("chart_name").union(unfinished.select("chart_name")).distinct()
         if not charts.isEmpty():
             messages = increment.so_far().join(charts, "chart_name", "left_semi")
-            table.recount(charts, history(messages))
-        table.merge(history(increment.new.join(counted, WEEK, "left_anti")))
+            table.recount(charts, history(first_versions(messages)))
+        table.merge(history(first_versions(increment.new).join(counted, WEEK, "left_anti")))
 
     journal.follow(valid_messages(feed), table.log, merge)
 

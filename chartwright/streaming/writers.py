@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartwright.jobs.updates import store_latest_versions
 from chartwright.operators import pages
-from chartwright.operators.snapshots import first_versions, message_defect
+from chartwright.operators.snapshots import first_ids, first_versions, message_defect
 from chartwright.schemas import PAGE, RESPONSE, WEEK
 from chartwright.sources.quarantine import Quarantine
 from chartwright.sources.scratch import materialize
@@ -30,12 +30,12 @@ def ingest_pages(
 
     def merge(increment: Increment) -> None:
         new, stored = increment.new, store.charts()
-        related = increment.earlier.join(new, WEEK, "left_semi").unionByName(new)
+        related = _sharing(increment.earlier, new, WEEK).unionByName(new)
         judged = materialize(pages.choose_responses(related, "attempt", "status", "outcome"))
-        quarantine.set_aside(bad_pages=pages.bad_pages(judged).join(new, PAGE, "left_semi"))
+        quarantine.set_aside(bad_pages=_sharing(pages.bad_pages(judged), new, PAGE))
 
         winners = pages.page_snapshots(judged)
-        outdated = stored.join(related, RESPONSE, "left_semi").join(winners, RESPONSE, "left_anti")
+        outdated = _sharing(stored, related, RESPONSE).join(winners, RESPONSE, "left_anti")
         settled = stored.join(outdated, "chart_id", "left_anti")
         pending = winners.join(settled, WEEK, "left_anti")
         # Earlier lists are read only in the rare case that a week falls back to one of them.
@@ -57,10 +57,11 @@ def write_snapshots(
     """
 
     def merge(increment: Increment) -> None:
-        first_ids = increment.new.groupBy(*WEEK).agg(F.min("message_id").alias("first_id"))
-        overtaken = increment.so_far().join(first_ids, WEEK).where("message_id > first_id")
-        settled = store.charts().join(overtaken, ["message_id", *WEEK], "left_anti")
-        pending = first_versions(increment.new.join(settled, WEEK, "left_anti"))
+        stored = store.charts()
+        ours = _sharing(stored, increment.so_far(), ["message_id", *WEEK])
+        overtaken = ours.join(first_ids(increment.new), WEEK).where("message_id > first_id")
+        settled = stored.join(overtaken, "chart_id", "left_anti")
+        pending = first_versions(increment.new).join(settled, WEEK, "left_anti")
         store.upsert(pending, weeks_per_commit)
 
     _follow_feed(feed, store, journal, merge)
@@ -78,3 +79,8 @@ def upsert_snapshots(feed: DataFrame, store: ChartStore, journal: Journal) -> No
 def _follow_feed(feed: DataFrame, store: ChartStore, journal: Journal, merge: Merge) -> None:
     checked = feed.withColumn("defect", message_defect())
     journal.follow(checked, store.log, merge, quarantine_if=F.col("defect").isNotNull())
+
+
+def _sharing(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose key is among those of ``others``, in which one key may be very frequent."""
+    return rows.join(others.select(keys).distinct(), keys, "left_semi")

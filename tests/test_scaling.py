@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chartwright.operators import numbering
+from chartwright.operators import numbering, weeks
 from chartwright.plans import all_queries, sql
 from chartwright.sources import scratch
 from tests.helpers import assert_same_table, database, rows_of
@@ -60,6 +60,17 @@ def test_piecewise_numbers_and_ranks_equal_whole_windows(spark, as_if_large):
     )
 
 
+def test_filtering_by_week_masks_equals_a_plain_join(spark):
+    days = spark.range(3000).selectExpr(
+        "id",
+        "string(id % 2) AS chart_name",
+        "date_add(DATE '1957-01-01', int(id / 2)) AS chart_date",
+    )
+    listed = days.where("hash(id) % 3 = 0")
+    assert_same_table(weeks.keep_weeks(days, listed), listed)
+    assert_same_table(weeks.drop_weeks(days, listed), days.subtract(listed))
+
+
 def test_group_totals_let_spark_split_a_hot_key(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
