@@ -57,7 +57,7 @@ def next_position_forecast(history: DataFrame, cutoff: date) -> DataFrame:
     next_position = F.when(stays, F.lead(position).over(song_by_date())).when(
         F.col("next_date").isNotNull(), off_chart
     )
-    movement = weekly_movement(history).drop("move", "edition", "debut")
+    movement = weekly_movement(history).drop("move", "edition", "debut", "previous_date")
     rows = materialize(movement.withColumn("next_position", next_position))
     depth = position / off_chart
     entered = F.col("last_position").isNull().cast("double")

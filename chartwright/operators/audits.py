@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwright.functions.dates import week_after, week_before, week_down, weeks_between
-from chartwright.operators.history import by_place, usable_rows
+from chartwright.operators.history import by_place, dedup_history, usable_rows
 from chartwright.operators.numbering import number_rows
 from chartwright.operators.snapshots import has_null_entry
+from chartwright.operators.weeks import keep_weeks
 from chartwright.schemas import ENTRY, PLACE, SONG, WEEK
 from chartwright.sources.scratch import materialize
 
@@ -55,8 +56,8 @@ def incomplete_weeks(charts: DataFrame, entries: DataFrame, catalog: DataFrame)
     return (
         charts.join(catalog.select("chart_name", "chart_length"), "chart_name")
         .join(held, "chart_id", "left")
+        .where((F.sort_array(once) != expected) | (F.size(twice) > 0))
         .withColumns(faults)
-        .where(F.size(F.concat(*faults)) > 0)
         .select(*WEEK, F.coalesce("n_entries", F.lit(0)).alias("n_entries"), *faults)
     )
 
@@ -77,17 +78,18 @@ def repair_requests(gaps: DataFrame, incomplete: DataFrame) -> DataFrame:
     )
 
 
-def duplicated_weeks(history: DataFrame) -> DataFrame:
-    """The weeks whose whole list equals that of an earlier date of their chart.
+def duplicated_weeks(raw_history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The weeks whose whole deduplicated list equals that of an earlier date of their chart.
 
     A checksum per week finds the suspects; only their lists are gathered and compared in full.
     """
-    checksums = history.groupBy(*WEEK).agg(F.bit_xor(F.xxhash64(*ENTRY)).alias("checksum"))
+    checksum = F.bit_xor(F.xxhash64(*ENTRY)).alias("checksum")
+    checksums = dedup_history(raw_history, catalog).groupBy(*WEEK).agg(checksum)
     n_alike = F.count("*").over(Window.partitionBy("checksum", "chart_name"))
     suspects = checksums.withColumn("n_alike", n_alike).where(F.col("n_alike") > 1)
     original = F.min("chart_date").over(Window.partitionBy("chart_name", "entries"))
     return (
-        history.join(materialize(suspects.select(WEEK)), WEEK, "left_semi")
+        dedup_history(keep_weeks(raw_history, suspects), catalog)
         .groupBy(*WEEK)
         .agg(F.sort_array(F.collect_list(F.struct(*ENTRY))).alias("entries"))
         .withColumn("original_date", original)

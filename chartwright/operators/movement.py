@@ -27,14 +27,16 @@ def song_by_date() -> WindowSpec:
 
 
 def song_weeks(history: DataFrame) -> DataFrame:
-    """Each song's best row per chart and date, with its ``debut`` on that chart.
+    """Each song's best row per chart and date, with its ``debut`` and ``previous_date`` there.
 
     The rows stay partitioned and sorted by song, so further windows and groups need no shuffle.
     """
-    is_best = ~F.col("chart_date").eqNullSafe(F.lag("chart_date").over(song_by_date()))
-    debut = F.first("chart_date").over(song_by_date().rowsBetween(Window.unboundedPreceding, 0))
-    marked = history.withColumns({"is_best": is_best, "debut": debut})
-    return marked.where("is_best").drop("is_best")
+    life = song_by_date()
+    dates = {
+        "debut": F.first("chart_date").over(life.rowsBetween(Window.unboundedPreceding, 0)),
+        "previous_date": F.lag("chart_date").over(life),
+    }
+    return history.withColumns(dates).where("previous_date IS DISTINCT FROM chart_date")
 
 
 def song_editions(history: DataFrame) -> DataFrame:
@@ -125,13 +127,12 @@ def debut_cohort_retention(history: DataFrame, max_age_weeks: int = 52) -> DataF
     """
     debut, age, too_old = F.col("debut"), F.col("age"), F.lit(max_age_weeks + 1)
     # Two dates of a song can fall into one week of its age; it counts there once.
-    is_first_at_age = ~age.eqNullSafe(F.lag(age).over(song_by_date()))
+    is_first_at_age = ~age.eqNullSafe(weeks_between(debut, F.col("previous_date")))
     by_age = (
         song_weeks(history)
         .withColumn("age", F.least(weeks_between(debut, F.col("chart_date")), too_old))
-        .withColumn("is_first_at_age", is_first_at_age)
         .groupBy("chart_name", debut, age)
-        .agg(F.count_if("is_first_at_age").alias("n_songs"), F.max("chart_date").alias("last_date"))
+        .agg(F.count_if(is_first_at_age).alias("n_songs"), F.max("chart_date").alias("last_date"))
     )
     by_debut = by_age.groupBy(debut, "chart_name").agg(
         F.map_from_entries(F.collect_list(F.struct(age, "n_songs"))).alias("n_songs"),

@@ -80,6 +80,12 @@ def drop_weeks(rows: DataFrame, weeks: DataFrame) -> DataFrame:
     return _match_weeks(rows, weeks, "left_anti")
 
 
+def flag_weeks(rows: DataFrame, weeks: DataFrame, name: str) -> DataFrame:
+    """All rows, with a column ``name`` that says whether ``keep_weeks`` would keep them."""
+    matched = _match_weeks(rows, weeks, "left")
+    return matched.select(*rows.columns, F.col("_weeks").isNotNull().alias(name))
+
+
 def stored_bounds(charts: DataFrame) -> DataFrame:
     """The ``oldest`` and ``newest`` stored date and the number of ``stored_weeks`` per chart."""
     return charts.groupBy("chart_name").agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartwright.jobs.history import checked_history, transform_history
 from chartwright.operators import audits, credits, estimates, history
-from chartwright.plans.inputs import new_quarantine, usable_history
+from chartwright.plans.inputs import new_quarantine
 from chartwright.sources.history_files import read_history
 from chartwright.sources.tables import Tables
 
@@ -44,7 +44,8 @@ def week_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicated_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks that copy an earlier list, as when the site served another date than requested."""
-    return audits.duplicated_weeks(usable_history(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return audits.duplicated_weeks(tables.history(), tables.catalog())
 
 
 def title_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

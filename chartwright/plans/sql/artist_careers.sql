@@ -1,5 +1,6 @@
 WITH credited AS (
-    SELECT *, chart_date - lag(chart_date) OVER (PARTITION BY artist_name ORDER BY chart_date) AS absence
+    SELECT *, chart_date - lag(chart_date)
+        OVER (PARTITION BY artist_name ORDER BY chart_date) AS absence
     FROM (SELECT *, unnest(list_distinct(artists)) AS artist_name FROM $scored_history)
     WHERE artist_name <> ''
 )

@@ -7,6 +7,7 @@ WITH unknown AS (
     GROUP BY 1
 )
 SELECT typed_name, n_requests, coalesce((
-    SELECT list(chart_name ORDER BY chart_no) FROM chart_catalog WHERE contains(chart_name, typed_name)
+    SELECT list(chart_name ORDER BY chart_no) FROM chart_catalog
+        WHERE contains(chart_name, typed_name)
 ), []) AS suggestions
 FROM unknown

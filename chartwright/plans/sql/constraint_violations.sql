@@ -16,7 +16,8 @@ WITH broken (table_name, rule, row_id) AS (
     SELECT 'snapshot_feed', 'not_null', message_id FROM snapshot_feed
     WHERE message_id IS NULL OR chart_name IS NULL OR chart_date IS NULL OR sent_at IS NULL
        OR entries IS NULL
-       OR len([1 FOR e IN entries IF e.position IS NULL OR e.song_title IS NULL OR e.artist IS NULL]) > 0
+       OR len([1 FOR e IN entries
+           IF e.position IS NULL OR e.song_title IS NULL OR e.artist IS NULL]) > 0
     UNION
     SELECT 'charts', 'unique_week', a.chart_id
     FROM charts a JOIN charts b USING (chart_name, chart_date) WHERE a.chart_id <> b.chart_id

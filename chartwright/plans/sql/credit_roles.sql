@@ -3,7 +3,8 @@ WITH tiers AS (
     FROM (SELECT artist, $credit_tiers AS tiers FROM $credit_split)
 ), ordered AS (
     SELECT artist, written,
-           row_number() OVER (PARTITION BY artist ORDER BY array_to_string(members, '!-!')) AS keyed,
+           row_number()
+               OVER (PARTITION BY artist ORDER BY array_to_string(members, '!-!')) AS keyed,
            [regexp_replace(name, '^${space}+|${space}+\z', '', 'g') FOR name IN members] AS names
     FROM tiers
 )

@@ -1,3 +1,4 @@
+-- An expression: the tiers of the column normalized, each as its sorted members.
 [
     list_sort(regexp_split_to_array(
         regexp_replace(tier, '^${space}+|${space}+\z', '', 'g'),

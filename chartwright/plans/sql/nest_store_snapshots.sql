@@ -1,5 +1,6 @@
 SELECT chart_name, chart_date, coalesce(
-    list({'position': position, 'song_title': song_title, 'artist': artist} ORDER BY position, entry_id)
+    list({'position': position, 'song_title': song_title, 'artist': artist}
+        ORDER BY position, entry_id)
         FILTER (entry_id IS NOT NULL),
     []
 ) AS entries

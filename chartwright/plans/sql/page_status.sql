@@ -4,6 +4,7 @@ SELECT run_id, chart_name, chart_date, CASE
     WHEN count(slot) > count(position) THEN 'bad_position'
     WHEN bool_or(stops) THEN 'complete'
     ELSE 'shell'
-END AS outcome, if(accepted AND count(slot) = count(position) AND bool_or(stops), count(slot), 0) AS n_entries
+END AS outcome, if(accepted AND count(slot) = count(position) AND bool_or(stops), count(slot), 0)
+    AS n_entries
 FROM $accepted_responses LEFT JOIN $kept_slots USING (run_id, chart_name, chart_date)
 GROUP BY run_id, chart_name, chart_date, accepted

@@ -6,4 +6,5 @@ WITH fresh AS (
 )
 SELECT *, true AS reloaded FROM fresh
 UNION ALL
-SELECT * EXCLUDE (entry_id), false FROM $store_to_history ANTI JOIN fresh USING (chart_name, chart_date)
+SELECT * EXCLUDE (entry_id), false FROM $store_to_history
+    ANTI JOIN fresh USING (chart_name, chart_date)

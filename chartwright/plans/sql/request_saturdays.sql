@@ -1,3 +1,4 @@
+-- Every Saturday in each valid request's dates, and whether it is stored.
 WITH spans AS (
     SELECT *, if(mode = 'single', single_on, start_on) AS first_day,
            if(mode = 'single', single_on, end_on) AS last_day

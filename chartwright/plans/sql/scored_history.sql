@@ -1,3 +1,4 @@
+-- The deduplicated history with each row's three scores and names.
 SELECT chart_name, chart_date, position, song_title, artist, chart_length,
        1 / position AS position_score,
        (chart_length + 1 - position) / chart_length AS longevity_score,

@@ -2,7 +2,8 @@ WITH weeks AS $history_dedup, arrivals AS (
     SELECT song_title, artist, chart_name, min(chart_date) AS debut, min(position) AS peak_position
     FROM weeks GROUP BY ALL
 ), spread AS (
-    SELECT *, first_value(chart_name) OVER song AS origin_chart, min(debut) OVER song AS origin_debut
+    SELECT *, first_value(chart_name) OVER song AS origin_chart,
+        min(debut) OVER song AS origin_debut
     FROM arrivals
     WINDOW song AS (PARTITION BY song_title, artist ORDER BY debut, chart_name)
 )

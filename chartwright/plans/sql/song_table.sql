@@ -5,7 +5,8 @@ WITH songs AS (
     FROM $scored_history GROUP BY ALL
 )
 SELECT chart_name,
-       row_number() OVER (PARTITION BY chart_name ORDER BY debut, song_title, artist) - 1 AS song_id,
+       row_number() OVER (PARTITION BY chart_name
+           ORDER BY debut, song_title, artist) - 1 AS song_id,
        song_title, artist, debut,
        least(greatest(year(debut) // 10 * 10, 1960), 2020) || 's' AS decade,
        (year(debut) // 10 * 10) || 's' AS calendar_decade,

@@ -1,3 +1,4 @@
+-- Each feed message that can be stored, once.
 SELECT DISTINCT * FROM snapshot_feed
 WHERE chart_name IS NOT NULL AND chart_date IS NOT NULL AND len(entries) > 0
   AND len(list_filter(

@@ -6,7 +6,8 @@ WITH songs AS (
 )
 SELECT chart_name, chart_year,
        row_number() OVER (
-           PARTITION BY chart_name, chart_year ORDER BY points DESC, peak_position, song_title, artist
+           PARTITION BY chart_name, chart_year
+               ORDER BY points DESC, peak_position, song_title, artist
        )::INT AS year_rank,
        song_title, artist, points, n_entries, peak_position
 FROM songs

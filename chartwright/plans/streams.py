@@ -44,6 +44,7 @@ def stream_write_snapshots(
         store = ChartStore.copy_of(spark, path, tables.path("charts"), tables.path("entries"))
     feed = _feed(tables, files_per_batch)
     writers.write_snapshots(feed, store, _journal(work_dir), weeks_per_commit)
+    # The first commit is the copy; all later ones are the stream's.
     return store.history(since=1).select(HISTORY_ROW)
 
 

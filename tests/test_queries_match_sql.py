@@ -13,7 +13,7 @@ QUERIES = all_queries()
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Run the selected cases a few at a time; on tables this small, Spark mostly waits."""
-    pool, running = ThreadPoolExecutor(4), {}
+    pool, running = ThreadPoolExecutor(6), {}
     for item in request.session.items:
         if item.module is request.module:
             name, tables = item.callspec.params["name"], item.callspec.params["tables"]

@@ -1,5 +1,7 @@
 """What has to hold on a cluster: shared scratch space, split hot keys and lean plans."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -68,6 +70,7 @@ def test_filtering_by_week_masks_equals_a_plain_join(spark):
     )
     listed = days.where("hash(id) % 3 = 0")
     assert_same_table(weeks.keep_weeks(days, listed), listed)
+    assert_same_table(weeks.flag_weeks(days, listed, "kept").where("kept").drop("kept"), listed)
     assert_same_table(weeks.drop_weeks(days, listed), days.subtract(listed))
 
 
@@ -90,6 +93,17 @@ def test_results_hold_without_broadcasts(spark, odd_dir, as_if_large, name):
     assert_same_table(QUERIES[name](spark, odd_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["load_indexed_history", "overwrite_snapshots"])
+def test_results_hold_when_an_executors_shuffle_output_is_lost(spark, odd_dir, as_if_large, name):
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(lambda: QUERIES[name](spark, odd_dir).toArrow())
+        for _ in range(3):
+            time.sleep(0.3)
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_table(result.result(), database(odd_dir).sql(sql.statement(name)).to_arrow_table())
+
+
 @pytest.mark.parametrize(
     ("name", "column"), [("clean_history", "chart_date"), ("song_table", "debut")]
 )
