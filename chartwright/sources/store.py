@@ -55,6 +55,7 @@ class ChartStore:
         return self._live("charts", f"{schemas.CHARTS}, {_ORIGIN}", since)
 
     def entries(self, since: int = 0) -> DataFrame:
+        """The stored entries, linked to their week by ``chart_id``."""
         return self._live("entries", schemas.ENTRIES, since)
 
     def history(self, since: int = 0) -> DataFrame:
@@ -62,13 +63,13 @@ class ChartStore:
         return self.entries(since).join(self.charts(since), "chart_id")
 
     def append(self, snapshots: DataFrame, weeks_per_commit: int | None = None) -> int:
-        """Add the weeks that are not stored yet, and return how many that were."""
+        """Add the weeks that are not stored yet, and return their number."""
         return sum(self.append_stepwise(snapshots, weeks_per_commit))
 
     def append_stepwise(self, snapshots: DataFrame, weeks_per_commit: int | None) -> Iterator[int]:
         """Like ``append``, but pause after each commit and yield its number of weeks."""
         missing = snapshots.join(self.charts(), WEEK, "left_anti")
-        return self._write(missing, weeks_per_commit, replace=False)
+        yield from self._write(missing, weeks_per_commit, replace=False)
 
     def upsert(self, snapshots: DataFrame, weeks_per_commit: int | None = None) -> int:
         """Add the weeks, each in place of a stored one with all its entries."""
@@ -76,7 +77,7 @@ class ChartStore:
         return sum(self._write(snapshots, weeks_per_commit, replace=has_weeks))
 
     def delete(self, chart_ids: DataFrame) -> None:
-        """Remove the weeks and the entries that have one of these ``chart_id`` values."""
+        """Remove the weeks and the entries that have one of these stored ``chart_id`` values."""
         retired = materialize(chart_ids.select("chart_id").distinct())
         if not retired.isEmpty():
             self.log.commit({"retired": retired})
@@ -127,7 +128,10 @@ class ChartStore:
                 tables["retired"] = stored.join(batch, WEEK, "left_semi").select("chart_id")
             next_ids = [first_chart_id + end, first_entry_id + end * longest]
             self.log.commit(tables, notes={"next_ids": next_ids})
+            committed = self.version
             yield end - start
+            if self.version != committed and end < n_weeks:
+                raise RuntimeError("The store changed while this write was paused; start it again.")
 
     def _next_ids(self) -> list[int]:
         """The first free chart_id and entry_id. Shared tables are searched for them only once."""

@@ -113,6 +113,15 @@ def test_an_overtaken_writer_fails(spark, store):
     assert titles(reopened(store)) == ["first"]
 
 
+def test_a_paused_write_does_not_go_on_after_another(spark, store):
+    steps = store.append_stepwise(snapshots(spark, {0: ["a"], 1: ["b"]}), weeks_per_commit=1)
+    next(steps)
+    store.append(snapshots(spark, {1: ["c"]}))
+    with pytest.raises(RuntimeError, match="changed"):
+        next(steps)
+    assert titles(store) == ["a", "c"]
+
+
 def test_backfill_stores_each_weeks_first_complete_page(spark, data_dir):
     stored = backfill_empty_store(spark, data_dir)
     expected = database(data_dir).sql(sql.statement("stream_ingest_pages")).to_arrow_table()
