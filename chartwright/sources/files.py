@@ -1,5 +1,7 @@
 """Small file operations on whatever file system the session is set up for (HDFS, S3, local)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,3 +51,12 @@ class Location:
         """Create the folder, to be removed when the session's JVM ends; leave an existing one."""
         if not self.exists() and self._fs.mkdirs(self._path):
             self._fs.deleteOnExit(self._path)
+
+    @contextmanager
+    def short_lived_folder(self) -> Iterator[None]:
+        """Create the folder for the length of a block. Fails if it exists."""
+        self.create_folder()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)

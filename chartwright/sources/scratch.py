@@ -1,6 +1,9 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartwright.sources.files import Location
 
 _RUN_FOLDER = f"chartwright-{uuid4().hex}"
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,10 +27,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this run's own scratch folder, which goes when the run ends."""
-    run_folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
-    Location(spark, run_folder).create_temporary_folder()
-    return f"{run_folder}/{label}-{uuid4().hex}"
+    """An unused path, which goes when the run or the enclosing ``scratch_scope`` ends."""
+    folder = _SCOPE_FOLDER.get()
+    if not folder:
+        folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+        Location(spark, folder).create_temporary_folder()
+    return f"{folder}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch tables in a new folder, and remove that when the block ends."""
+    folder = scratch_path(spark, "scope")
+    with Location(spark, folder).short_lived_folder():
+        outer = _SCOPE_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(outer)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
