@@ -1,7 +1,7 @@
 """Finding the list rows in one page of HTML: the per-row helper of ``operators.pages``.
 
 No tree is built. One pass over the tags tracks which elements are open and how many children each
-has had, closing them where a browser would. Misnested formatting tags and tables are not repaired.
+has had, closing them where a browser would and ignoring the stray tags that it would.
 """
 
 import re
@@ -28,9 +28,12 @@ _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
     "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
+_FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
+_HEAD_CONTENT = set("base link meta noframes noscript script style template title".split())
+_TABLE_PARTS = set("caption col colgroup tbody td tfoot th thead tr".split())
 # The open elements past which a tag cannot close another.
 _SCOPES = {"object", "table", "template"}
-_STRUCTURAL = _SCOPES | _BLOCKS | {"button", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
+_STRUCTURAL = _SCOPES | _BLOCKS | _TABLE_PARTS | {"button"}
 _LIST_SCOPES = _SCOPES | {"ol", "ul"}
 _ITEM_SCOPES = _STRUCTURAL - {"address", "div", "p"}
 
@@ -95,6 +98,7 @@ class SlotFinder:
 class _Element:
     name: str
     slot: int = 0
+    in_template: bool = False
     path: tuple | None = None
     match: list[int] | None = None
     n_children: int = 0
@@ -126,34 +130,66 @@ class _Page:
                 self._matches += [[n_children + 1, f, start + a, start + b] for f, a, b in known[1]]
                 continue
             regular = all([self._step(at) for at in range(start, end)])
-            if regular and self._open[-1] is parent and parent.path is None:
+            before, within = within, ">".join(element.name for element in self._open)
+            if regular and within == before and self._open[-1] is parent and parent.path is None:
                 fields = [(f, a - start, b - start) for _, f, a, b in self._matches[n_matches:]]
                 walked[sequence] = parent.n_children - n_children, fields
-            within = ">".join(element.name for element in self._open)
         return self._matches
 
     def _step(self, at: int) -> bool:
-        """Apply one run. False if all of it is stray end tags, which join the texts around them."""
+        """Apply one run. False if that changed a text: joined it over stray tags, or hid it."""
         applied = [
             self._end(tag[1:], at) if tag.startswith("/") else self._start(tag, at)
             for tag in self.runs[at].split(">")
         ]
+        if self._open[-1].in_template:
+            self.texts[at] = ""
+            return False
         if at and not any(applied):
             self.texts[at - 1 : at + 1] = "", self.texts[at - 1] + self.texts[at]
         return any(applied)
 
     def _end(self, name: str, at: int) -> bool:
+        if name == "body":
+            return False
         limits = _LIST_SCOPES if name == "li" else _SCOPES if name in _STRUCTURAL else _STRUCTURAL
         if self._close(_HEADINGS if name in _HEADINGS else {name}, limits, at):
             return True
+        if name == "template":
+            return self._close({name}, set(), at)
+        if name in _FORMATTING:
+            return self._end_across_blocks(name)
         # With nothing to end, these two stand for an empty element.
         self._open[-1].n_children += name in ("p", "br")
         return name in ("p", "br")
 
+    def _end_across_blocks(self, name: str) -> bool:
+        """End a formatting element around open blocks, which move out to its parent and stay open.
+
+        A browser wraps what each block holds so far in a copy of the element, its one child.
+        """
+        for depth in reversed(range(len(self._open))):
+            if self._open[depth].name in _SCOPES:
+                break
+            if self._open[depth].name == name:
+                self._open[depth:] = [e for e in self._open[depth:] if e.name in _STRUCTURAL]
+                for parent, block in pairwise(self._open[depth - 1 :]):
+                    parent.n_children, block.n_children = parent.n_children + 1, 1
+                return True
+        return False
+
+    def _is_stray(self, name: str) -> bool:
+        """Whether a start tag opens nothing. The page itself stands for ``html`` and ``head``."""
+        if name in _TABLE_PARTS:
+            return all(element.name != "table" for element in self._open)
+        return name in ("html", "head") or (name == "body" and self._open[0].n_children > 0)
+
     def _start(self, tag: str, at: int) -> bool:
         if tag == _NO_TAG:
             return True
         name, _, mark = tag.partition(" ")
+        if self._is_stray(name):
+            return False
         if name == "li":
             self._close({"li"}, _ITEM_SCOPES, at)
         if name in _BLOCKS:
@@ -161,9 +197,10 @@ class _Page:
         if name in _HEADINGS and self._open[-1].name in _HEADINGS:
             self._close(_HEADINGS, _SCOPES, at)
         parent = self._open[-1]
-        parent.n_children += 1
-        element = _Element(name, parent.slot)
-        if tag == _ROW:
+        in_head = name in _HEAD_CONTENT and not self._open[0].n_children
+        parent.n_children += not in_head
+        element = _Element(name, parent.slot, parent.in_template or name == "template")
+        if tag == _ROW and not element.in_template:
             element.slot, element.path = parent.n_children, ()
         elif parent.path is not None and len(parent.path) < _DEEPEST:
             element.path = (*parent.path, (name, parent.n_children))

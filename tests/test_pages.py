@@ -56,6 +56,39 @@ def test_a_field_is_its_stripped_text_nodes(markup, text):
     ]
 
 
+@pytest.mark.parametrize("wrapper", ["<html><head></head><body><main>", "<body>", ""])
+@pytest.mark.parametrize(
+    ("markup", "n_elements"),
+    [
+        ("<a href=x><div>ad</a></div>", 2),
+        ("<b><span><div><p>ad</b></p></div>", 2),
+        ("<body class=again>", 0),
+        ("<html><head></head><body><p>pasted page</p></body></html>", 1),
+        ("<td>", 0),
+        ("<tr><th>ad</th></tr>", 0),
+        (f"<template>{list_row('{{rank}}')}</template>", 1),
+        (f"<template><template></template>{list_row('{{rank}}')}<table><td></template>", 1),
+    ],
+)
+def test_stray_and_misnested_tags_lose_no_rows(wrapper, markup, n_elements):
+    rows = [list_row(position) for position in range(1, 11)]
+    html = "".join([wrapper, *rows[:3], markup, *rows[3:]])
+    expected = [(n + n_elements * (n > 3), str(n), "Song", "Amy") for n in range(1, 11)]
+    assert FINDER.find(html, 60) == FINDER.find(html, 60) == expected
+
+
+def test_a_template_holds_neither_rows_nor_text():
+    sample, row = list_row("{{rank}}"), ROW.replace("Amy", "A<template>unseen</template>my")
+    html = f"<body><template>{sample}</template><main>{row * 2}</main>"
+    assert FINDER.find(html, 60) == [(1, "1", "Sky", "Amy"), (2, "1", "Sky", "Amy")]
+
+
+def test_what_belongs_in_the_head_takes_no_slot_in_the_body():
+    head = "<meta charset=utf-8><title>Top</title><script></script>"
+    assert FINDER.find(head + ROW, 9)[0][0] == 1
+    assert FINDER.find(f"{head}<body><script></script>{ROW}", 9)[0][0] == 2
+
+
 def test_text_nodes_can_be_kept_apart():
     html = ROW.replace("Amy", "<a>Amy</a> And <a>Bob</a>")
     assert SlotFinder(" ").find(html, 1) == [(1, "1", "Sky", "Amy And Bob")]
