@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartwright.functions.credits import names_and_joiners
 from chartwright.functions.text import fold
 from chartwright.models.bands import classify_credits
-from chartwright.operators.graphs import both_ways, connected_components
+from chartwright.operators.graphs import connected_components
 from chartwright.operators.identities import one_edit_apart
 from chartwright.operators.numbering import with_group_totals
 from chartwright.schemas import SONG
@@ -117,15 +117,22 @@ def _billed_acts(raw_history: DataFrame, labels: DataFrame) -> DataFrame:
 def _misspellings(parts: DataFrame, raw_history: DataFrame) -> DataFrame:
     """A common ``label`` for each ``form`` that is a slip of another or has one.
 
-    A slip appears under titles that the right name has too, so one title per name is looked up.
+    Of two similar names, all titles of the one with fewer are looked up under the other, so the
+    many titles of a star are never repeated for each of its slips.
     """
     title = F.xxhash64("song_title").alias("title")
     songs = raw_history.dropna(subset=SONG).select("artist", title)
-    titles = materialize(parts.join(songs.distinct(), "artist").select("form", "title"))
-    similar = one_edit_apart(parts.select("form").distinct())
+    titles = materialize(parts.join(songs.distinct(), "artist").select("form", "title").distinct())
+    counts = titles.groupBy("form").count()
+    ends = F.struct(F.col("count"), F.col("form"))
+    other_ends = F.struct(F.col("other_count").alias("count"), F.col("other_form").alias("form"))
     links = (
-        similar.select(both_ways("form", "other_form"))
-        .join(titles.groupBy("form").agg(F.min("title")).toDF("source", "title"), "source")
+        one_edit_apart(parts.select("form").distinct())
+        .join(counts, "form")
+        .join(counts.toDF("other_form", "other_count"), "other_form")
+        .select(F.least(ends, other_ends)["form"], F.greatest(ends, other_ends)["form"])
+        .toDF("source", "target")
+        .join(titles.toDF("source", "title"), "source")
         .join(titles.toDF("target", "title"), ["target", "title"], "left_semi")
     )
     return connected_components(links).withColumnRenamed("node", "form")

@@ -1,40 +1,43 @@
-"""Approximate nearest neighbours among all rows of a table, by an inverted file.
+"""Approximate nearest neighbours among all rows of a table, by levels of pivots.
 
-Some of the vectors serve as pivots, and every vector lives in the cell of its nearest pivot. Pivots
-are drawn from the data, so dense regions get more cells. A vector searches the cells of its few
-nearest pivots, which takes about n * sqrt(n) comparisons in all instead of n * n.
+Each level's pivots are a fixed fraction of the level below, down to the vectors themselves, and
+each lives in the cell of its nearest pivot one level up. Cells therefore keep their size however
+many vectors there are. A vector descends by searching the cells of its few nearest pivots, which
+takes about n * log(n) comparisons in all. Nothing is broadcast or collected.
 """
 
-from collections.abc import Iterator
-from math import isqrt
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwright.models.vectors import as_lists, as_matrix, nearest
+from chartwright.operators.numbering import number_rows, with_group_totals
 from chartwright.sources.scratch import materialize
 
-# Bounds the broadcast: some 10 MB for vectors of 20 values.
-MAX_PIVOTS = 65_536
-
 
 def nearest_neighbours(
-    points: DataFrame, k: int, n_probes: int = 8, tile_rows: int = 4096
+    points: DataFrame, k: int, n_probes: int = 8, cell_rows: int = 128, tile_rows: int = 4096
 ) -> DataFrame:
     """For each ``id`` and ``vector``: ``k`` other ids by ``neighbour_rank``, with true distances.
 
-    ``points`` is read twice. No task compares more than about ``tile_rows`` vectors with as many.
+    ``points`` is read twice. A cell has ``cell_rows`` residents on average, and no task compares
+    more than about ``tile_rows`` vectors with as many.
     """
     # Equal vectors search once, and k + 1 of them are as many as any answer can use.
     copy_no = F.row_number().over(Window.partitionBy(F.hash("vector"), "vector").orderBy("id"))
-    shapes = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-    searchers = shapes.where(F.col("copy_no") == 1)
+    useful = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
+    # A level's pivots are the first so many distinct vectors of this random draw.
+    shapes = number_rows(useful, ["copy_no", F.xxhash64("vector"), "id"], "draw")
+    is_first_copy = F.col("copy_no") == 1
+    searchers = shapes.where(is_first_copy)
     # Every cell holds its pivot, so k + 1 cells always hold enough candidates.
-    visits = _visit_cells(shapes, _draw_pivots(searchers, k + 1), max(n_probes, k + 1))
-    closest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k + 1)
-    answers = _search_cells(visits, k + 1, tile_rows).groupBy("id").agg(closest.alias("found"))
+    n_probes = max(n_probes, k + 1)
+    placed = shapes.withColumn("cells", F.array(F.lit(0).cast("bigint")))
+    for n_pivots in _level_sizes(searchers.count(), cell_rows, n_probes):
+        found = _search_cells(placed, F.col("draw") < n_pivots, F.lit(True), n_probes, tile_rows)
+        cells = found.select("id", F.col("found.other_id").alias("cells"))
+        placed = materialize(shapes.join(cells, "id"))
+    answers = _search_cells(placed, F.lit(True), is_first_copy, k + 1, tile_rows)
     others = F.slice(F.filter("found", lambda hit: hit.other_id != F.col("id")), 1, k)
     return (
         points.join(answers.join(searchers, "id").select("vector", "found"), "vector")
@@ -43,40 +46,29 @@ def nearest_neighbours(
     )
 
 
-def _draw_pivots(searchers: DataFrame, at_least: int) -> np.ndarray:
-    n_pivots = min(max(isqrt(searchers.count()), at_least), MAX_PIVOTS)
-    drawn = searchers.select("vector").orderBy(F.xxhash64("vector")).limit(n_pivots).collect()
-    return np.array([row.vector for row in drawn])
-
-
-def _visit_cells(shapes: DataFrame, pivots: np.ndarray, n_probes: int) -> DataFrame:
-    """One row per vector and ``cell`` that it ``lives`` in or ``searches``."""
-    shared_pivots = shapes.sparkSession.sparkContext.broadcast(pivots)
-
-    def rank_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells, _ = nearest(as_matrix(batch["vector"]), shared_pivots.value, n_probes)
-            yield batch.append_column("cells", as_lists(cells.ravel(), len(cells)))
-
-    schema = "id bigint, vector array<double>, copy_no int, cells array<bigint>"
-    return (
-        materialize(shapes.mapInArrow(rank_cells, schema))
-        .select("id", "vector", "copy_no", F.posexplode("cells").alias("probe", "cell"))
-        .withColumns({"lives": F.col("probe") == 0, "searches": F.col("copy_no") == 1})
-    )
+def _level_sizes(n_vectors: int, cell_rows: int, n_probes: int) -> list[int]:
+    """The number of pivots on each level, from the top, which is searched as a single cell."""
+    n_pivots = n_vectors // cell_rows
+    return [*_level_sizes(n_pivots, cell_rows, n_probes), n_pivots] if n_pivots > n_probes else []
 
 
-def _search_cells(visits: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """Per searcher and tile, the ``k`` nearest residents as ``found``.
+def _search_cells(
+    placed: DataFrame, is_resident: Column, is_searcher: Column, k: int, tile_rows: int
+) -> DataFrame:
+    """Per searcher, as ``found``, the ``k`` nearest residents of its ``cells``, nearest first.
 
-    A crowded cell is cut into a grid of tiles, so that all of it is searched, but by many tasks.
+    A resident lives in the first of its own cells. A crowded cell is cut into a grid of tiles, so
+    that all of it is searched, but by many tasks.
     """
-    # One row per pivot at most.
-    grids = visits.groupBy("cell").agg(
-        F.ceil(F.count_if("searches") / tile_rows).alias("n_rows"),
+    visits = placed.select("*", F.posexplode("cells").alias("probe", "cell")).withColumns(
+        {"lives": is_resident & (F.col("probe") == 0), "searches": is_searcher}
+    )
+    visits = with_group_totals(
+        visits,
+        ["cell"],
+        F.greatest(F.ceil(F.count_if("searches") / tile_rows), F.lit(1)).alias("n_rows"),
         F.greatest(F.ceil(F.count_if("lives") / tile_rows), F.lit(1)).alias("n_columns"),
     )
-    visits = visits.join(F.broadcast(grids), "cell")
 
     def place(role: str, own: str, every: str) -> DataFrame:
         return visits.where(role).select(
@@ -98,6 +90,8 @@ def _search_cells(visits: DataFrame, k: int, tile_rows: int) -> DataFrame:
         return pa.table({"id": ids[~is_resident], "found": as_lists(hits, len(best))})
 
     tiles = place("searches", "row", "column").unionByName(place("lives", "column", "row"))
-    return tiles.groupBy("cell", "row", "column").applyInArrow(
+    per_tile = tiles.groupBy("cell", "row", "column").applyInArrow(
         search, "id bigint, found array<struct<distance: double, other_id: bigint>>"
     )
+    closest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
+    return per_tile.groupBy("id").agg(closest.alias("found"))

@@ -11,10 +11,10 @@ from chartwright.sources.scratch import materialize
 
 # Songs cross over soon after they debut or not at all, while the routes they take change slowly.
 _HEAT_DECAY_DAYS = 21
-_HEAT_DAYS = 182
 _ROUTE_DECAY_DAYS = 365
 # Songs added to every chart's count, so that a route seen once or twice is not trusted.
 _PRIOR_SONGS = 10
+CREDITS_PER_LANE = 10_000
 
 _CREDIT = ["chart_name", "artist"]
 
@@ -22,7 +22,7 @@ _CREDIT = ["chart_name", "artist"]
 def crossover_recommendations(history: DataFrame, cutoff: date, n_picks: int = 20) -> DataFrame:
     """Per chart, ``n_picks`` credits that were only on other charts before ``cutoff``.
 
-    A credit's score sums, over its recent songs, their freshness times the share of songs that
+    A credit's score sums, over all its songs, their freshness times the share of songs that
     reach the chart from where they debuted. If too few credits score, the most listed ones fill
     up, with negative scores. Later rows only decide whether a pick was a ``hit``.
     """
@@ -48,7 +48,10 @@ def crossover_recommendations(history: DataFrame, cutoff: date, n_picks: int = 2
 
 
 def _route_scores(songs: DataFrame) -> DataFrame:
-    """Score the credits of recent songs for the charts that their chart has ever fed."""
+    """Score every credit for the charts that its songs' first charts have ever fed.
+
+    A large chart's credits are dealt into lanes, each with a copy of the chart's routes.
+    """
     age = F.col("age")
     # The windows here hold one row per catalog chart at most.
     by_debut = Window.partitionBy(*SONG).orderBy(age.desc(), "chart_name")
@@ -62,13 +65,23 @@ def _route_scores(songs: DataFrame) -> DataFrame:
         .withColumn("share", F.col("traffic") / (debuts + _PRIOR_SONGS))
         .where(~at_origin)
     )
+    # Falls like an exponential at first, but leaves even the oldest song a weight above zero.
+    freshness = F.pow(1 + age / (8 * _HEAT_DECAY_DAYS), -8)
+    heats = materialize(
+        songs.where(at_origin).groupBy("origin", "artist").agg(F.sum(freshness).alias("heat"))
+    )
+    n_lanes = F.ceil(F.count("*") / CREDITS_PER_LANE).alias("n_lanes")
+    # One row per catalog chart at most.
+    lanes = F.broadcast(heats.groupBy("origin").agg(n_lanes))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    # Single precision hides the order in which the terms were added.
+    score = F.sum(F.col("heat") * F.col("share")).cast("float").cast("double")
     return (
-        songs.where(at_origin & (age <= _HEAT_DAYS))
-        .groupBy("origin", "artist")
-        .agg(F.sum(F.exp(-age / _HEAT_DECAY_DAYS)).alias("heat"))
-        .join(routes, "origin")
+        heats.join(lanes, "origin")
+        .withColumn("lane", F.pmod(F.xxhash64("artist"), "n_lanes"))
+        .join(routes.join(lanes, "origin").withColumn("lane", every_lane), ["origin", "lane"])
         .groupBy(*_CREDIT)
-        .agg(F.round(F.sum(F.col("heat") * F.col("share")), 12).alias("score"))
+        .agg(score.alias("score"))
     )
 
 

@@ -26,11 +26,15 @@ def distinct_song_counts(raw_history: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("artist"), _SKETCH_BITS).alias("credits"),
         )
     )
-    return sketches.cube("chart_name", "chart_year").agg(
-        F.sum("n_rows").alias("n_rows"),
+    totals = (
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("songs")).alias("n_songs"),
         F.hll_sketch_estimate(F.hll_union_agg("credits")).alias("n_credits"),
     )
+    both = ["chart_name", "chart_year"]
+    grouped = sketches.groupingSets([both, both[:1], both[1:]], *both).agg(*totals)
+    # Unlike a cube, a plain aggregate gives the overall row even when there are no rows.
+    return grouped.unionByName(sketches.agg(*totals), allowMissingColumns=True)
 
 
 def longevity_quantiles(history: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Models and estimates: held-out accuracy, no peeking, and equal results for equal input."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chartwright import schemas
@@ -12,6 +14,7 @@ from chartwright.models.neighbours import nearest_neighbours
 from chartwright.plans import history, models, songs, sql
 from chartwright.plans.inputs import CUTOFF, usable_history
 from chartwright.schemas import CHART_SONG
+from chartwright.sources.scratch import materialize
 from chartwright.sources.tables import Tables
 from tests.helpers import assert_same_table, database, rows_of, saturday
 
@@ -92,6 +95,23 @@ def test_directory_unites_spellings_and_keeps_bands_whole(spark, sample_dir):
     assert {row.artist for row in named.collect()} <= set(acts)
 
 
+def test_directory_compares_all_titles_of_similar_names(spark):
+    # Made-up names, each pair a slip apart, that share a single one of their many titles.
+    names = [(f"Marianne {tree}", f"Mariane {tree}") for tree in ("Oak", "Birch", "Spruce")]
+    rows = [
+        ("top", saturday(0), 1, title, name)
+        for pair in names
+        for name in pair
+        for title in [f"Shared by {pair[0]}", *(f"{name} {n}" for n in range(len(name) * 3))]
+    ]
+    rows += [("top", saturday(0), 1, title, "Rosalind Elm") for title in "23456"]
+    rows += [("top", saturday(0), 1, title, "Rosalynd Elm") for title in "13456"]
+    labels = spark.createDataFrame([], schemas.CREDIT_LABELS)
+    acts = directory.artist_directory(spark.createDataFrame(rows, schemas.HISTORY), labels)
+    pairs = [*names, ("Rosalind Elm", "Rosalynd Elm")]
+    assert rows_of(acts, "act_name", "spelling") == sorted((p[0], x) for p in pairs for x in p)
+
+
 def test_directory_lists_each_spelling_once_under_its_acts_most_used(spark, odd_dir):
     found = models.canonical_artist_directory(spark, odd_dir).collect()
     assert len({row.spelling for row in found}) == len(found) > 0
@@ -122,6 +142,21 @@ def test_top_ten_prediction_ranks_held_out_hits_first(spark, sample_dir):
     assert np.mean(np.sign(hits[:, None] - misses) + 1) / 2 >= 0.8
 
 
+def test_top_ten_chances_use_neither_later_weeks_nor_held_out_labels(spark, sample_dir):
+    debut = F.min("chart_date").over(Window.partitionBy(*CHART_SONG))
+    rows = materialize(
+        usable_history(spark, sample_dir).withColumn("age", F.datediff("chart_date", debut))
+    )
+    # Later weeks all move, but only held-out songs cross the line that decides a label.
+    position, held_out = F.col("position"), F.length("song_title") % 5 == 0
+    moved = F.when((position <= 10) != held_out, 1).otherwise(25)
+    altered = rows.withColumn("position", F.when(F.col("age") > 14, moved).otherwise(position))
+    plain, other = map(forecasts.top_ten_prediction, (rows, altered))
+    assert rows_of(plain, *CHART_SONG, "label") != rows_of(other, *CHART_SONG, "label")
+    chances = [[row[-1] for row in rows_of(x, *CHART_SONG, "p_top_ten")] for x in (plain, other)]
+    assert chances[0] == pytest.approx(chances[1], abs=1e-4)
+
+
 def test_forecast_rows_and_their_outcomes(spark, data_dir):
     expected = database(data_dir).sql(
         f"WITH weeks AS ({sql.statement('song_editions')}) "
@@ -178,6 +213,19 @@ def test_recommendations_ignore_later_rows_and_fill_up(spark, odd_dir):
     assert rows_of(found, "chart_name", "artist") == sorted(every_pair - on_chart)
 
 
+def test_songs_of_any_age_score_along_their_charts_routes(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "CREDITS_PER_LANE", 1)
+    debuts = [("feeder", 400, "Crossed"), ("top", 393, "Crossed"), ("feeder", 7, "Recent")]
+    debuts += [("feeder", 200, "Old"), ("feeder", 24_000, "Ancient")]
+    rows = [(chart, CUTOFF - timedelta(age), 1, "Song", credit) for chart, age, credit in debuts]
+    table = spark.createDataFrame(rows, schemas.HISTORY)
+    picks = rows_of(recommendations.crossover_recommendations(table, CUTOFF))
+    assert [pick[:3] for pick in picks] == [
+        ("top", rank, credit) for rank, credit in enumerate(["Recent", "Old", "Ancient"], 1)
+    ]
+    assert all(score > 0 for *_, score, _ in picks)
+
+
 def test_trajectory_clusters(spark, data_dir, sample_dir):
     vectors = trajectories(data_dir)
     found = models.trajectory_clusters(spark, data_dir).collect()
@@ -227,6 +275,14 @@ def test_neighbours_with_many_copies_and_crowded_cells(spark, as_if_large):
     assert all(row[0] != row[2] for row in found)
 
 
+def test_neighbours_through_several_levels_of_pivots(spark):
+    points = np.random.default_rng(1).random((3000, 3))
+    table = spark.createDataFrame(enumerate(points.tolist()), "id bigint, vector array<double>")
+    found = rows_of(nearest_neighbours(table, k=3, cell_rows=6))
+    exact = np.sort(np.linalg.norm(points[:, None] - points, axis=2), axis=1)[:, 1:4]
+    assert np.isclose([row[3] for row in found], exact.ravel()).mean() > 0.97
+
+
 def test_distinct_song_estimates(spark, data_dir):
     exact = database(data_dir).sql(
         "SELECT chart_name, year(chart_date) AS chart_year, count(*), "

@@ -37,5 +37,7 @@ def test_query_matches_its_sql(request, results, name, tables):
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_nothing_for_empty_tables(results, name, tables):
-    assert results[name, tables].result().num_rows == 0
+def test_query_returns_no_details_for_empty_tables(results, name, tables):
+    rows = [tuple(row.values()) for row in results[name, tables].result().to_pylist()]
+    grand_total = [(None, None, 0, 0, 0)] if name == "approx_distinct_songs" else []
+    assert rows == grand_total
