@@ -9,13 +9,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartwright.sources.scratch import materialize, scratch_path
 
 _STEPS_PER_WRITE = 5
-_HOPS_PER_PRUNING = 8
+_HOPS_PER_WRITE = 6
 LINKS_PER_LANE = 100_000
 
 
@@ -53,20 +53,35 @@ def hops_through_groups(members: DataFrame, start: DataFrame) -> DataFrame:
     """
     spark = members.sparkSession
     folder = scratch_path(spark, "hops")
-    reader = spark.read.schema("node string, via string, hops int")
-    start = start.select("node", F.lit(None).cast("string").alias("via"))
-    previous = frontier = materialize(start, f"{folder}/hops=0")
-    for hops in count(1):
-        touched = members.join(frontier, "node", "left_semi")
-        entered = touched.groupBy("group").agg(F.min("node").alias("via"))
-        # In an undirected graph, a neighbour that was reached before is in the last two layers.
-        unreached = members.join(frontier.union(previous), "node", "left_anti")
-        layer = unreached.join(entered, "group").groupBy("node").agg(F.min("via").alias("via"))
-        if hops % _HOPS_PER_PRUNING == 0:
-            members = materialize(members.join(reader.parquet(folder), "node", "left_anti"))
-        previous, frontier = frontier, materialize(layer, f"{folder}/hops={hops}")
-        if frontier.isEmpty():
-            return reader.parquet(folder)
+    start = start.select("node", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
+    frontier = materialize(start, f"{folder}/depth=0")
+    for depth in count(_HOPS_PER_WRITE, _HOPS_PER_WRITE):
+        # The hops of one plan share a single shuffle of the members by node, and one by group.
+        ball = frontier
+        for _ in range(_HOPS_PER_WRITE):
+            ball = _widen(ball, frontier, members)
+        at_edge, edge = F.col("hops") == depth, Observation()
+        beyond = ball.where(F.col("hops") > depth - _HOPS_PER_WRITE)
+        beyond = beyond.observe(edge, F.count_if(at_edge).alias("n_nodes"))
+        reached = materialize(beyond, f"{folder}/depth={depth}")
+        if not edge.get.get("n_nodes"):
+            return spark.read.schema(start.schema).parquet(folder).drop("depth")
+        behind, frontier = frontier.union(reached.where(~at_edge)), reached.where(at_edge)
+        # Without the nodes behind the frontier, the search cannot turn back.
+        members = materialize(members.join(behind, "node", "left_anti"))
+
+
+def _widen(ball: DataFrame, centre: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes within one more hop of ``centre``. ``ball`` is used once, so plans stay short."""
+    entered = (
+        members.join(ball, "node")
+        .groupBy("group")
+        .agg(F.min(F.struct((F.col("hops") + 1).alias("hops"), F.col("node").alias("via"))))
+        .toDF("group", "way")
+    )
+    ways = members.join(entered, "group").select("node", "way")
+    ways = ways.union(centre.select("node", F.struct("hops", "via")))
+    return ways.groupBy("node").agg(F.min("way").alias("way")).select("node", "way.*")
 
 
 def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables that look like real ones."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,6 +58,16 @@ def quarantine(tmp_path):
     return Quarantine(str(tmp_path / "quarantine"))
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame):
+        capsys.readouterr()
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: no broadcasts, many tasks, short batches."""

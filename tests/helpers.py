@@ -1,5 +1,8 @@
 """Comparing results, and building the rows that many tests need."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 from functools import cache
 from html import escape
@@ -7,7 +10,7 @@ from math import isclose
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import page_tree
 
@@ -55,6 +58,31 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+@dataclass
+class Work:
+    jobs: int = 0
+    bytes_read: int = 0
+    bytes_written: int = 0
+
+
+@contextmanager
+def measure_work(spark: SparkSession) -> Iterator[Work]:
+    """What Spark's scheduler did during the block; filled in when the block ends."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    scheduler = context.dagScheduler()
+    first_job, tracker = scheduler.numTotalJobs(), spark.sparkContext.statusTracker()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = [tracker.getJobInfo(job) for job in range(first_job, scheduler.numTotalJobs())]
+    work.jobs = len(jobs)
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    for stage in {stage for job in jobs if job for stage in job.stageIds}:
+        attempts = context.statusStore().stageData(stage, False, [], False, no_quantiles)
+        for attempt in map(attempts.apply, range(attempts.size())):
+            work.bytes_read += attempt.inputBytes()
+            work.bytes_written += attempt.outputBytes()
+
+
 @cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with views of the folder's tables, and ``parsed_slots`` read from whole trees."""

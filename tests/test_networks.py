@@ -9,7 +9,7 @@ import pytest
 
 from chartwright.operators import collaborations, graphs
 from chartwright.plans import artists, songs, sql
-from tests.helpers import database, rows_of
+from tests.helpers import database, measure_work, rows_of
 
 
 def fold(text):
@@ -89,10 +89,12 @@ def test_distances(spark, data_dir):
 
 
 def test_distances_along_a_chain_start_from_distinct_partners(spark):
-    chain = ["hub", *[f"n{n:02d}" for n in range(1, 12)]]
+    chain = ["hub", *[f"n{n:02d}" for n in range(1, 51)]]
     lineups = [*pairwise(chain), ["hub", "x"], ["hub", "y"], *[["duo a", "duo b"]] * 9]
-    distances = collaborations.collaboration_distance(credits(spark, lineups))
-    found = {row.artist_name: (row.hops, row.via) for row in distances.collect()}
+    with measure_work(spark) as work:
+        distances = collaborations.collaboration_distance(credits(spark, lineups)).collect()
+    assert work.jobs < 3.75 * len(chain)
+    found = {row.artist_name: (row.hops, row.via) for row in distances}
     assert [found[name] for name in chain] == list(enumerate([None, *chain[:-1]]))
     assert found["duo a"] == (None, None)
 
