@@ -4,15 +4,19 @@ from argparse import ArgumentParser, Namespace
 from datetime import date
 from inspect import getdoc
 
+from pyspark.sql import DataFrame
+
 from chartwright.jobs import loading, updates
 from chartwright.plans import all_queries
 from chartwright.session import build_session
+from chartwright.sources.database_store import DatabaseStore
 from chartwright.sources.history_files import write_store_history
+from chartwright.sources.layout import Layout
 from chartwright.sources.quarantine import Quarantine
 from chartwright.sources.relational import Database
 from chartwright.sources.store import ChartStore
 from chartwright.sources.tables import Tables, stream_raw_pages
-from chartwright.streaming.journal import Journal
+from chartwright.streaming.output import StreamOutput
 from chartwright.streaming.writers import ingest_pages
 
 _STORE_JOBS = {
@@ -20,6 +24,7 @@ _STORE_JOBS = {
     "load": "run the folder's load requests on its landed pages",
     "backfill": "load every landed week that the store lacks",
     "ingest": "stream in the pages that have landed since the last run",
+    "load-files": "load a folder tree of saved HTML pages",
     "append": "add the weeks of the snapshot feed that the store lacks",
     "overwrite": "replace weeks by their latest version in the snapshot feed",
     "import-history": "add the weeks that only the flat history has",
@@ -29,6 +34,7 @@ _STORE_ONLY_JOBS = {
     "compact": "rewrite the store without its replaced and deleted rows",
     "export-history": "write the store as flat history, which the song and artist queries read",
     "export-database": "publish the store to a relational database",
+    "sync-database": "make an earlier database export equal to the store again",
 }
 
 
@@ -39,6 +45,10 @@ def main(arguments: list[str] | None = None) -> None:
             print(f"{name:30}{getdoc(query).splitlines()[0]}")
         return
     tables = Tables(build_session(options.local_cores), getattr(options, "data", ""))
+    if options.command == "load-database":
+        store = DatabaseStore(Database(tables.spark, options.url), options.weeks_per_commit)
+        _load(options, tables, store, Quarantine(options.quarantine))
+        return
     if options.command != "query":
         store = _run_store_job(options, tables)
         print(f"The store is at version {store.version} and holds {store.charts().count()} weeks.")
@@ -52,24 +62,25 @@ def main(arguments: list[str] | None = None) -> None:
 
 def _run_store_job(options: Namespace, tables: Tables) -> ChartStore:
     spark, path = tables.spark, options.store
-    store, quarantine = ChartStore(spark, path), Quarantine(f"{path}/quarantine")
+    layout = Layout(*options.layout) if options.layout else None
+    store, quarantine = ChartStore(spark, path, layout), Quarantine(f"{path}/quarantine")
     match options.command:
         case "adopt":
             return ChartStore.copy_of(spark, path, tables.path("charts"), tables.path("entries"))
         case "load":
-            inputs = tables.requests(), tables.raw_pages(), tables.catalog(), store, quarantine
-            report = loading.run_requests(*inputs, options.today, options.legacy).report()
-            report.groupBy("outcome").count().orderBy("outcome").show()
+            _load(options, tables, store, quarantine)
         case "backfill":
             inputs = tables.raw_pages(), tables.catalog(), store, quarantine
             loading.load_landed_weeks(*inputs, options.weeks_per_commit, options.legacy)
         case "ingest":
             responses = stream_raw_pages(spark, tables.path("raw_pages"), options.files_per_batch)
-            journal = Journal(f"{path}/ingest", options.keep_running)
-            ingest_pages(responses, tables.catalog(), store, quarantine, journal, options.legacy)
+            output = StreamOutput(f"{path}/page-stream", options.keep_running)
+            ingest_pages(responses, tables.catalog(), store, quarantine, output, options.legacy)
+        case "load-files":
+            inputs = options.pages, tables.catalog(), store, quarantine
+            _show_outcomes(loading.load_page_tree(*inputs, options.legacy))
         case "append":
-            report = updates.append_feed(tables.snapshot_feed(), store, options.strict)
-            report.groupBy("outcome").count().orderBy("outcome").show()
+            _show_outcomes(updates.append_feed(tables.snapshot_feed(), store, options.strict))
         case "overwrite":
             updates.overwrite_from_feed(tables.snapshot_feed(), store, quarantine)
         case "import-history":
@@ -77,15 +88,29 @@ def _run_store_job(options: Namespace, tables: Tables) -> ChartStore:
         case "delete":
             updates.delete_weeks(tables.week_removals(), store)
         case "compact":
-            store.compact()
+            for folder in updates.compact_store(store, quarantine, layout):
+                print(f"No longer needed: {folder}")
         case "export-history":
             write_store_history(store.history(), options.out)
         case "export-database":
             database = Database(spark, options.url)
             updates.export_store(store.charts(), store.entries(), database, quarantine)
+        case "sync-database":
+            updates.sync_database(store, Database(spark, options.url), options.weeks_per_commit)
     return store
 
 
+def _load(
+    options: Namespace, tables: Tables, store: ChartStore | DatabaseStore, quarantine: Quarantine
+) -> None:
+    inputs = tables.requests(), tables.raw_pages(), tables.catalog(), store, quarantine
+    _show_outcomes(loading.run_requests(*inputs, options.today, options.legacy).report())
+
+
+def _show_outcomes(report: DataFrame) -> None:
+    report.groupBy("outcome").count().orderBy("outcome").show()
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="chartwright", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run on this machine, on so many cores")
@@ -98,15 +123,31 @@ def _parser() -> ArgumentParser:
     jobs = {name: commands.add_parser(name, help=purpose) for name, purpose in purposes.items()}
     for job in jobs.values():
         job.add_argument("--store", required=True, help="folder of the store; created if absent")
-    for command in [query, *(jobs[name] for name in _STORE_JOBS)]:
+        job.add_argument(
+            "--layout",
+            nargs=2,
+            type=int,
+            metavar=("YEARS", "BUCKETS"),
+            help="how to partition the store, at its first write or when compacting",
+        )
+    direct = jobs["load-database"] = commands.add_parser(
+        "load-database", help="run the folder's load requests against a relational database"
+    )
+    direct.add_argument("--quarantine", required=True, help="folder for the rows set aside")
+    for command in [query, direct, *(jobs[name] for name in _STORE_JOBS)]:
         command.add_argument("--data", required=True, help="folder of the input tables")
-    for name in ["load", "backfill", "ingest"]:
+    for name in ["load", "load-database", "load-files", "backfill", "ingest"]:
         jobs[name].add_argument(
             "--careful-text", dest="legacy", action="store_false", help="skip the legacy text rules"
         )
     jobs["export-history"].add_argument("--out", required=True, help="new folder for the files")
-    jobs["export-database"].add_argument("--url", required=True, help="JDBC address")
-    jobs["load"].add_argument("--today", type=date.fromisoformat, default=date.today())
+    for name in ["export-database", "sync-database", "load-database"]:
+        jobs[name].add_argument("--url", required=True, help="JDBC address")
+    for name in ["sync-database", "load-database"]:
+        jobs[name].add_argument("--weeks-per-commit", type=int, default=100)
+    for name in ["load", "load-database"]:
+        jobs[name].add_argument("--today", type=date.fromisoformat, default=date.today())
+    jobs["load-files"].add_argument("--pages", required=True, help="root of the tree")
     jobs["backfill"].add_argument("--weeks-per-commit", type=int)
     jobs["ingest"].add_argument("--files-per-batch", type=int, default=1000)
     jobs["ingest"].add_argument("--keep-running", action="store_true", help="wait for more files")

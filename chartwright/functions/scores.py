@@ -1,4 +1,6 @@
-"""What one week at one position is worth. All read ``position`` and ``chart_length``."""
+"""What one week at one position is worth, on a chart of the length in ``chart_length``."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,27 +8,42 @@ from pyspark.sql import functions as F
 SCORES = ["position_score", "longevity_score", "overall_score"]
 
 
-def inverse_position() -> Column:
+def inverse_position(position: Column | str = "position") -> Column:
     """Whole points: the chart's length for first place, down to 1 for the last."""
-    return F.col("chart_length") + 1 - F.col("position")
+    return F.col("chart_length") + 1 - _column(position)
 
 
-def position_score() -> Column:
+def position_score(position: Column | str = "position") -> Column:
     """Rewards peaks: first place is worth as much as ten weeks at tenth."""
-    return 1 / F.col("position")
+    return 1 / _column(position)
 
 
-def longevity_score() -> Column:
+def longevity_score(position: Column | str = "position") -> Column:
     """Rewards long runs: falls evenly from 1 at the top to almost 0 at the bottom."""
-    return inverse_position() / F.col("chart_length")
+    return inverse_position(position) / F.col("chart_length")
 
 
-def overall_score() -> Column:
+def overall_score(position: Column | str = "position") -> Column:
     """Lies between the other two: falls logarithmically, to 0 at the bottom."""
-    return F.log(F.col("chart_length") + 1) - F.log(F.col("position") + 1)
+    return F.log(F.col("chart_length") + 1) - F.log(_column(position) + 1)
+
+
+_BY_NAME = dict(zip(SCORES, [position_score, longevity_score, overall_score]))
 
 
 def summed_scores() -> list[Column]:
     """Aggregates that total the three scores under the names in ``SCORES``."""
-    weekly = [position_score(), longevity_score(), overall_score()]
-    return [F.sum(score).alias(name) for name, score in zip(SCORES, weekly)]
+    return [F.sum(score()).alias(name) for name, score in _BY_NAME.items()]
+
+
+def scores_of_positions(positions: Column) -> list[Column]:
+    """The three scores, under the same names, totalled over an array of positions."""
+
+    def total(score: Callable[[Column], Column]) -> Column:
+        return F.aggregate(positions, F.lit(0.0), lambda so_far, position: so_far + score(position))
+
+    return [total(score).alias(name) for name, score in _BY_NAME.items()]
+
+
+def _column(position: Column | str) -> Column:
+    return F.col(position) if isinstance(position, str) else position

@@ -7,22 +7,27 @@ from chartwright import schemas
 from chartwright.functions.scores import SCORES
 from chartwright.operators.songs import song_totals
 from chartwright.schemas import CHART_SONG, WEEK
-from chartwright.sources.scratch import materialize
-from chartwright.sources.totals import RunningTotals
+from chartwright.sources.commits import CommitLog
+from chartwright.sources.scratch import materialize, scratch_scope
 
 _SCHEMA = (
     "chart_name string, song_title string, artist string, debut date, last_date date, "
-    "n_entries bigint, position_score double, longevity_score double, overall_score double"
+    "n_entries bigint, position_score double, longevity_score double, overall_score double, "
+    "inserted int, updated int"
 )
-_COMBINE = {"debut": F.min, "last_date": F.max, "n_entries": F.sum, **dict.fromkeys(SCORES, F.sum)}
+_TOTALS = {"debut": F.min, "last_date": F.max, "n_entries": F.sum, **dict.fromkeys(SCORES, F.sum)}
+_VERSIONS = {"inserted": F.min, "updated": F.max}
 
 
 class SavedSongTable:
-    """``song_totals`` in the folder ``path``, saved together with the weeks that they include."""
+    """``song_totals`` in the folder ``path``, saved together with the weeks that they include.
+
+    A merge saves the totals of its own weeks only, so it costs as much as they do. Reading adds
+    up a song's few partial totals.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._totals = RunningTotals(spark, path, _SCHEMA, CHART_SONG, _COMBINE)
-        self.log = self._totals.log
+        self.log = CommitLog(spark, path)
 
     def read(self, since: int = 0) -> DataFrame:
         """The songs, and as ``merge_action`` what happened to each after version ``since``."""
@@ -31,24 +36,22 @@ class SavedSongTable:
             .when(F.col("updated") > since, "updated")
             .otherwise("unchanged")
         )
-        songs = self._totals.read().dropna(subset="n_entries")
-        return songs.select(*CHART_SONG, *_COMBINE, action.alias("merge_action"))
-
-    def weeks(self) -> DataFrame:
-        """The weeks that the totals include."""
-        return self.log.read("weeks", schemas.WEEKS)
+        songs = _add_up(self.log.read("partial_totals", _SCHEMA))
+        return songs.select(*CHART_SONG, *_TOTALS, action.alias("merge_action"))
 
     def merge(self, history: DataFrame) -> None:
         """Add the weeks of ``history`` that are not included yet; others change nothing."""
-        fresh = history.join(self.weeks(), WEEK, "left_anti")
-        weeks = materialize(fresh.select(WEEK).distinct())
-        if not weeks.isEmpty():
-            self._totals.merge(song_totals(fresh), beside={"weeks": weeks})
-
-    def recount(self, charts: DataFrame, history: DataFrame) -> None:
-        """Total some ``charts`` afresh from their whole ``history``, after a week was corrected."""
-        saved = self._totals.read().join(charts, "chart_name", "left_semi")
-        # A song that the correction removed keeps these nulls, and so drops out of ``read``.
-        blank = saved.withColumns(dict.fromkeys(_COMBINE, F.lit(None)))
-        weeks = history.select(WEEK).distinct().join(self.weeks(), WEEK, "left_anti")
-        self._totals.merge(song_totals(history), onto=blank, beside={"weeks": weeks})
+        fresh = history.join(self.log.read("counted_weeks", schemas.WEEKS), WEEK, "left_anti")
+        versions = dict.fromkeys(_VERSIONS, F.lit(self.log.version + 1))
+        with scratch_scope(self.log.spark):
+            weeks = materialize(fresh.select(WEEK).distinct())
+            if not weeks.isEmpty():
+                totals = song_totals(fresh).withColumns(versions)
+                self.log.commit({"partial_totals": totals, "counted_weeks": weeks})
+        self.log.merge_piles("partial_totals", _SCHEMA, _add_up)
+        self.log.merge_piles("counted_weeks", schemas.WEEKS, lambda rows: rows.hint("rebalance"))
+
+
+def _add_up(partial_totals: DataFrame) -> DataFrame:
+    folds = (fold(name).alias(name) for name, fold in (_TOTALS | _VERSIONS).items())
+    return partial_totals.groupBy(*CHART_SONG).agg(*folds)

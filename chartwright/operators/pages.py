@@ -34,11 +34,15 @@ def counted_responses(responses: DataFrame) -> DataFrame:
     return allowed.withColumn("accepted", is_success())
 
 
-def choose_responses(counted: DataFrame, *columns: str) -> DataFrame:
-    """Per page, the ``columns`` of its first accepted response, or else of its last."""
+def response_preference() -> Column:
+    """Least for the response that counts: a page's first accepted one, or else its last."""
     attempt = F.col("attempt")
-    preference = F.when(F.col("accepted"), attempt).otherwise(2 * MAX_ATTEMPTS + 1 - attempt)
-    chosen = F.min_by(F.struct(*columns), preference).alias("chosen")
+    return F.when(F.col("accepted"), attempt).otherwise(2 * MAX_ATTEMPTS + 1 - attempt)
+
+
+def choose_responses(counted: DataFrame, *columns: str) -> DataFrame:
+    """Per page, the ``columns`` of the response that counts."""
+    chosen = F.min_by(F.struct(*columns), response_preference()).alias("chosen")
     return counted.groupBy(*PAGE).agg(chosen).select(*PAGE, "chosen.*")
 
 
@@ -134,7 +138,7 @@ def page_status(judged: DataFrame) -> DataFrame:
 
 def judged_pages(judged: DataFrame) -> DataFrame:
     """Each page with the attempt that counts, its status, outcome and entries."""
-    return choose_responses(judged, "attempt", "status", "outcome", "entries")
+    return choose_responses(judged, "attempt", "status", "outcome", "n_entries", "entries")
 
 
 def page_entries(judged: DataFrame) -> DataFrame:
@@ -152,9 +156,9 @@ def page_snapshots(pages: DataFrame, prefer_latest: Column | None = None) -> Dat
     order = F.col("run_id")
     if prefer_latest is not None:
         order = F.when(prefer_latest, F.bitwise_not(order)).otherwise(order)
-    page = F.min_by(F.struct(*pages.drop(*WEEK).columns), order).alias("page")
-    complete = pages.where(F.col("outcome") == "complete")
-    return complete.groupBy(*WEEK).agg(page).select(*WEEK, "page.*")
+    # One aggregate per column lets a reader of the keys leave the lists unread.
+    chosen = [F.min_by(c, order).alias(c) for c in ["run_id", "attempt", "n_entries", "entries"]]
+    return pages.where(F.col("outcome") == "complete").groupBy(*WEEK).agg(*chosen)
 
 
 def week_results(weeks: DataFrame, pages: DataFrame) -> DataFrame:

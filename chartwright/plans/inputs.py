@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartwright.jobs.updates import export_store
 from chartwright.operators.history import dedup_history
 from chartwright.operators.requests import resolve_requests, validate_requests
 from chartwright.sources.quarantine import Quarantine
+from chartwright.sources.relational import Database
 from chartwright.sources.scratch import scratch_path
 from chartwright.sources.store import ChartStore
 from chartwright.sources.tables import Tables
@@ -35,6 +37,19 @@ def store_copy(tables: Tables) -> ChartStore:
     return ChartStore.copy_of(tables.spark, path, tables.path("charts"), tables.path("entries"))
 
 
+def database_copy(tables: Tables, url: str | None = None) -> Database:
+    """A database to which the folder's ``charts`` and ``entries`` have been exported.
+
+    The address is ``url`` or the setting ``spark.chartwright.jdbc.url``. A local session that has
+    neither uses an embedded database.
+    """
+    spark = tables.spark
+    url = url or spark.conf.get("spark.chartwright.jdbc.url", None)
+    database = Database(spark, url) if url else Database.embedded(spark)
+    export_store(tables.charts(), tables.entries(), database, new_quarantine(spark))
+    return database
+
+
 def empty_store(spark: SparkSession) -> ChartStore:
     return ChartStore(spark, scratch_path(spark, "store"))
 

@@ -1,15 +1,18 @@
 """Writing to the store, moving data in and out of it, and checking its state."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartwright.jobs import updates
 from chartwright.operators import audits, snapshots
 from chartwright.operators.weeks import catalog_bounds
-from chartwright.plans.inputs import new_quarantine, store_copy
+from chartwright.plans.inputs import database_copy, new_quarantine, store_copy
 from chartwright.schemas import HISTORY_ROW, WEEK
 from chartwright.sources import history_files
-from chartwright.sources.relational import Database
 from chartwright.sources.scratch import scratch_path
+from chartwright.sources.store import ChartStore
 from chartwright.sources.tables import Tables
 
 
@@ -73,19 +76,44 @@ def nest_store_snapshots(
 def export_relational_store(
     spark: SparkSession, data_dir: str, url: str | None = None
 ) -> DataFrame:
-    """Publish the store to a relational database, and read its entries back with their weeks.
-
-    The address is ``url`` or the setting ``spark.chartwright.jdbc.url``. A local session that has
-    neither uses an embedded database.
-    """
-    tables = Tables(spark, data_dir)
-    url = url or spark.conf.get("spark.chartwright.jdbc.url", None)
-    database = Database(spark, url) if url else Database.embedded(spark)
-    updates.export_store(tables.charts(), tables.entries(), database, new_quarantine(spark))
+    """Publish the store to a relational database, and read its entries back with their weeks."""
+    database = database_copy(Tables(spark, data_dir), url)
     exported = database.read("entries").join(database.read("charts"), "chart_id")
     return exported.select("entry_id", "chart_id", *HISTORY_ROW)
 
 
+def sync_relational_store(
+    spark: SparkSession, data_dir: str, url: str | None = None, weeks_per_commit: int = 100
+) -> DataFrame:
+    """Bring an export up to date after overwrites and deletes; what it then holds, and lost."""
+    tables = Tables(spark, data_dir)
+    database, store = database_copy(tables, url), _changed_store(tables)
+    updates.sync_database(store, database, weeks_per_commit)
+    before = tables.charts().withColumnRenamed("chart_id", "old_id")
+    old_id, new_id = F.col("old_id"), F.col("chart_id")
+    change_kind = (
+        F.when(new_id.isNull(), "deleted")
+        .when(old_id.isNull(), "added")
+        .when(old_id != new_id, "reloaded")
+        .otherwise("kept")
+    )
+    return (
+        database.read("charts")
+        .join(before, WEEK, "full")
+        .join(database.read("entries"), "chart_id", "left")
+        .withColumns({"chart_id": F.coalesce(new_id, old_id), "change_kind": change_kind})
+        .select("chart_id", "entry_id", *HISTORY_ROW, "change_kind")
+    )
+
+
+def compact_store(spark: SparkSession, data_dir: str, n_overwrites: int = 3) -> DataFrame:
+    """The whole store, compacted after several commits of overwrites and one of deletes."""
+    store = _changed_store(Tables(spark, data_dir), n_overwrites)
+    updates.compact_store(store, new_quarantine(spark))
+    weeks = store.charts().join(store.entries(), "chart_id", "left")
+    return weeks.select("chart_id", "entry_id", *HISTORY_ROW)
+
+
 def store_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oldest and newest stored week of every chart on offer, where incremental loads start."""
     tables = Tables(spark, data_dir)
@@ -120,3 +148,12 @@ def store_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """Week by week, where the store and the separately collected flat history disagree."""
     tables = Tables(spark, data_dir)
     return audits.reconcile(tables.charts(), tables.entries(), tables.history(), tables.catalog())
+
+
+def _changed_store(tables: Tables, n_overwrites: int = 1) -> ChartStore:
+    """A copy of the store after the feed, in up to so many commits, and then the removals."""
+    store, feed = store_copy(tables), tables.snapshot_feed()
+    weeks_per_commit = ceil(feed.count() / n_overwrites) or None
+    updates.overwrite_from_feed(feed, store, new_quarantine(tables.spark), weeks_per_commit)
+    updates.delete_weeks(tables.week_removals(), store)
+    return store

@@ -7,14 +7,13 @@ then reads only the files that are new; without one it starts afresh in scratch
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwright import schemas
-from chartwright.jobs.song_table import SavedSongTable
 from chartwright.schemas import ENTRY, HISTORY_ROW, WEEK
 from chartwright.sources.quarantine import Quarantine
 from chartwright.sources.scratch import scratch_path
 from chartwright.sources.store import ChartStore
 from chartwright.sources.tables import Tables, read_stream, stream_raw_pages
 from chartwright.streaming import monitors, writers
-from chartwright.streaming.journal import Journal
+from chartwright.streaming.output import StreamOutput
 
 
 def stream_ingest_pages(
@@ -24,8 +23,8 @@ def stream_ingest_pages(
     tables, work_dir = Tables(spark, data_dir), work_dir or scratch_path(spark, "stream")
     store = ChartStore(spark, f"{work_dir}/store")
     responses = stream_raw_pages(spark, tables.path("raw_pages"), files_per_batch)
-    quarantine = Quarantine(f"{work_dir}/quarantine")
-    writers.ingest_pages(responses, tables.catalog(), store, quarantine, _journal(work_dir))
+    quarantine = _quarantine(work_dir)
+    writers.ingest_pages(responses, tables.catalog(), store, quarantine, _output(work_dir))
     return store.history().select(HISTORY_ROW)
 
 
@@ -43,7 +42,7 @@ def stream_write_snapshots(
     if not store.version:
         store = ChartStore.copy_of(spark, path, tables.path("charts"), tables.path("entries"))
     feed = _feed(tables, files_per_batch)
-    writers.write_snapshots(feed, store, _journal(work_dir), weeks_per_commit)
+    writers.write_snapshots(feed, store, _quarantine(work_dir), _output(work_dir), weeks_per_commit)
     # The first commit is the copy; all later ones are the stream's.
     return store.history(since=1).select(HISTORY_ROW)
 
@@ -54,7 +53,8 @@ def stream_upsert_snapshots(
     """Keep a store at each week's latest version while corrections arrive in any order."""
     tables, work_dir = Tables(spark, data_dir), work_dir or scratch_path(spark, "stream")
     store = ChartStore(spark, f"{work_dir}/store")
-    writers.upsert_snapshots(_feed(tables, files_per_batch), store, _journal(work_dir))
+    feed = _feed(tables, files_per_batch)
+    writers.upsert_snapshots(feed, store, _quarantine(work_dir), _output(work_dir))
     return store.history().select(*WEEK, "message_id", *ENTRY)
 
 
@@ -63,10 +63,7 @@ def stream_song_scores(
 ) -> DataFrame:
     """Keep every song's debut and three scores current as snapshots arrive."""
     tables, work_dir = Tables(spark, data_dir), work_dir or scratch_path(spark, "stream")
-    songs = SavedSongTable(spark, f"{work_dir}/songs")
-    feed = _feed(tables, files_per_batch)
-    monitors.score_songs(feed, tables.catalog(), songs, _journal(work_dir))
-    return songs.read().drop("last_date", "merge_action")
+    return monitors.score_songs(_feed(tables, files_per_batch), tables.catalog(), _output(work_dir))
 
 
 def stream_new_artists(
@@ -74,8 +71,8 @@ def stream_new_artists(
 ) -> DataFrame:
     """Spot the names in arriving snapshots that the store has never credited."""
     tables, work_dir = Tables(spark, data_dir), work_dir or scratch_path(spark, "stream")
-    feed, path = _feed(tables, files_per_batch), f"{work_dir}/artists"
-    return monitors.spot_new_artists(feed, tables.entries(), path, _journal(work_dir))
+    feed = _feed(tables, files_per_batch)
+    return monitors.spot_new_artists(feed, tables.entries(), _output(work_dir))
 
 
 def stream_load_progress(
@@ -84,7 +81,7 @@ def stream_load_progress(
     """Report each fetch run's responses and running successes for every fifteen seconds."""
     tables, work_dir = Tables(spark, data_dir), work_dir or scratch_path(spark, "stream")
     responses = _responses(tables, files_per_batch)
-    return monitors.track_progress(responses, f"{work_dir}/progress", _journal(work_dir))
+    return monitors.track_progress(responses, _output(work_dir))
 
 
 def stream_fetch_state(
@@ -93,7 +90,7 @@ def stream_fetch_state(
     """Track whether each requested week was fetched, is being retried or was given up."""
     tables, work_dir = Tables(spark, data_dir), work_dir or scratch_path(spark, "stream")
     responses = _responses(tables, files_per_batch)
-    return monitors.track_fetch_state(responses, f"{work_dir}/weeks", _journal(work_dir))
+    return monitors.track_fetch_state(responses, _output(work_dir))
 
 
 def _feed(tables: Tables, files_per_batch: int) -> DataFrame:
@@ -105,5 +102,9 @@ def _responses(tables: Tables, files_per_batch: int) -> DataFrame:
     return read_stream(tables.spark, tables.path("raw_pages"), schemas.RAW_PAGES, files_per_batch)
 
 
-def _journal(work_dir: str) -> Journal:
-    return Journal(f"{work_dir}/journal")
+def _output(work_dir: str) -> StreamOutput:
+    return StreamOutput(f"{work_dir}/stream")
+
+
+def _quarantine(work_dir: str) -> Quarantine:
+    return Quarantine(f"{work_dir}/quarantine")

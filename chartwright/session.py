@@ -17,6 +17,11 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Loads and graph steps repeat many small plans; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stream state is never expired, so keep it off the heap and upload only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,11 +2,12 @@
 
 Each commit writes new folders under ``data/`` and then publishes ``commits/<version>.json``, which
 lists every folder in use. Readers follow the latest list, so a write that broke off is never seen.
-Nothing is changed in place or deleted. There is one writer at a time; a writer that has been
-overtaken finds its version taken and fails.
+Nothing is changed in place. There is one writer at a time; a writer that has been overtaken finds
+its version taken and fails.
 """
 
 import json
+from collections.abc import Callable, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -16,17 +17,25 @@ from chartwright.session import run_together
 from chartwright.sources.files import Location
 from chartwright.sources.tables import empty_table
 
+# So many folders that each hold equally many commits are worth merging into one.
+_PILE_SIZE = 8
+
 
 class CommitLog:
-    """The tables under ``root`` as of their latest commit; empty if there has been none."""
+    """The tables under ``root`` as of their latest commit; empty if there has been none.
+
+    A table is partitioned by those of the columns ``partition_by`` that it has.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root
         self.version = self._latest_version()
         latest = json.loads(self._marker(self.version).read_text()) if self.version else {}
         self._folders: dict[str, list[dict]] = latest.get("tables", {})
         self.notes: dict = latest.get("notes", {})
+        self._partition_by = partition_by
+        self._made_here: dict[str, Location] = {}
 
     def folders(self, table: str, since: int = 0) -> list[str]:
         """The folders of ``table`` that were committed after version ``since``."""
@@ -38,37 +47,90 @@ class CommitLog:
 
     def read(self, table: str, schema: str, since: int = 0) -> DataFrame:
         """The rows committed so far. The frame does not change when more are committed."""
-        folders = self.folders(table, since)
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.read_folders(table, schema, self.folders(table, since))
+
+    def read_folders(self, table: str, schema: str, folders: list[str]) -> DataFrame:
+        """Some folders of a table. In linked ones, the partition columns are null."""
+        base, rows = f"{self.root}/data/{table}/", empty_table(self.spark, schema)
+        own = [folder for folder in folders if folder.startswith(base)]
+        linked = [folder for folder in folders if not folder.startswith(base)]
+        for paths, options in [(own, {"basePath": base}), (linked, {})]:
+            if paths:
+                part = self.spark.read.schema(schema).options(**options).parquet(*paths)
+                rows = rows.union(part.select(rows.columns))
+        return rows
 
     def commit(
         self,
         add: dict[str, DataFrame | str] | None = None,
-        clear: tuple[str, ...] = (),
+        replace_since: int | None = None,
         notes: dict | None = None,
+        check: Callable[[dict[str, str]], None] | None = None,
     ) -> None:
-        """Empty the tables in ``clear``, add rows to those in ``add`` and update the notes.
+        """Add rows to the tables in ``add``, and update the notes.
 
-        A path in place of a DataFrame links an existing Parquet table without copying it.
+        A path in place of a DataFrame links an existing Parquet table without copying it. The rows
+        replace what their table gained after version ``replace_since``, if given. ``check`` gets
+        each table's new folder once all are written, and raises to prevent the commit.
         """
-        version = self.version + 1
-        batch = f"data/{version:08d}-{uuid4().hex[:8]}"
-        tables = {name: list(held) for name, held in self._folders.items() if name not in clear}
-        writes = []
+        version, tables, written, writes = self.version + 1, dict(self._folders), {}, []
         for name, rows in (add or {}).items():
+            held = tables.get(name, [])
+            kept = [f for f in held if replace_since is None or f["version"] <= replace_since]
+            folder = {"version": version, "commits": sum(map(_n_commits, held[len(kept) :])) or 1}
             if isinstance(rows, str):
-                folder = {"link": Location(self.spark, rows).uri()}
+                folder["link"] = Location(self.spark, rows).uri()
             else:
-                folder = {"path": f"{batch}/{name}"}
-                writes.append(partial(rows.write.parquet, f"{self.root}/{folder['path']}"))
-            tables.setdefault(name, []).append({"version": version, **folder})
+                folder["path"] = f"data/{name}/commit={version:08d}-{uuid4().hex[:8]}"
+                written[name] = f"{self.root}/{folder['path']}"
+                writes.append(partial(self._write, rows, written[name]))
+            tables[name] = [*kept, folder]
         run_together(self.spark, *writes)
+        if check:
+            check(written)
         notes = {**self.notes, **(notes or {})}
         self._marker(version).publish_text(json.dumps({"tables": tables, "notes": notes}))
         self.version, self._folders, self.notes = version, tables, notes
 
+    def merge_piles(
+        self, table: str, schema: str, rewrite: Callable[[DataFrame], DataFrame], since: int = 0
+    ) -> None:
+        """Merge the newest folders after version ``since`` wherever several of a size piled up.
+
+        After n commits a table has about log n folders, and a row has been rewritten as often.
+        """
+        while True:
+            pile = [f for f in self._folders.get(table, []) if f["version"] > since][-_PILE_SIZE:]
+            if len(pile) < _PILE_SIZE or _n_commits(pile[0]) > _n_commits(pile[-1]):
+                return
+            before = pile[0]["version"] - 1
+            self.commit({table: rewrite(self.read(table, schema, before))}, replace_since=before)
+
+    def free_unused(self) -> None:
+        """Remove the folders that this very object wrote and the latest commit does not list."""
+        for path in self._made_here.keys() - self._in_use():
+            self._made_here.pop(path).remove_own_folder()
+
+    def unused_folders(self) -> list[str]:
+        """Folders that can be deleted once no reader or writer that started earlier is running."""
+        data = f"{self.root}/data"
+        present = (
+            f"{data}/{outer}/{inner}"
+            for outer in Location(self.spark, data).names()
+            for inner in Location(self.spark, f"{data}/{outer}").names()
+        )
+        return sorted(set(present) - self._in_use())
+
+    def _in_use(self) -> set[str]:
+        latest = CommitLog(self.spark, self.root)
+        return {folder for table in latest._folders for folder in latest.folders(table)}
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        self._made_here[path] = Location(self.spark, path)
+        self._made_here[path].create_folder()
+        columns = [name for name in self._partition_by if name in rows.columns]
+        rows.write.partitionBy(*columns).mode("append").parquet(path)
+
     def _marker(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/commits/{version:08d}.json")
 
@@ -81,3 +143,7 @@ class CommitLog:
             else:
                 step //= 2
         return latest
+
+
+def _n_commits(folder: dict) -> int:
+    return folder.get("commits", 1)

@@ -13,6 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here = False
 
     def uri(self) -> str:
         """The absolute address, with its scheme."""
@@ -24,6 +25,11 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it is absent."""
+        children = self._fs.listStatus(self._path) if self.exists() else []
+        return [child.getPath().getName() for child in children]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -46,6 +52,13 @@ class Location:
         """Create the folder. Fails if it exists, so that nothing in it can be overwritten."""
         if self.exists() or not self._fs.mkdirs(self._path):
             raise FileExistsError(self.uri())
+        self._made_here = True
+
+    def remove_own_folder(self) -> None:
+        """Remove the folder with all in it. Refused unless this very object created it."""
+        if not self._made_here:
+            raise PermissionError(self.uri())
+        self._fs.delete(self._path, True)
 
     def create_temporary_folder(self) -> None:
         """Create the folder, to be removed when the session's JVM ends; leave an existing one."""
@@ -59,4 +72,4 @@ class Location:
         try:
             yield
         finally:
-            self._fs.delete(self._path, True)
+            self.remove_own_folder()

@@ -6,34 +6,45 @@ as much as the change, however large the store is. ``compact`` rewrites what is
 """
 
 from collections.abc import Iterator
+from dataclasses import astuple, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartwright import schemas
-from chartwright.operators.numbering import number_rows
-from chartwright.schemas import ENTRY, WEEK
+from chartwright.schemas import WEEK
 from chartwright.session import run_together
 from chartwright.sources.commits import CommitLog
 from chartwright.sources.files import Location
-from chartwright.sources.scratch import materialize
-from chartwright.sources.tables import empty_table
+from chartwright.sources.layout import PARTITION, PARTITION_SCHEMA, Layout, gather_partitions
+from chartwright.sources.numbered_weeks import NumberedWeeks
+from chartwright.sources.scratch import materialize, scratch_scope
+from chartwright.sources.tables import checksum, empty_table
 
-# A week remembers the response or the feed message that it came from; the rest is null.
-_ORIGIN = "run_id bigint, attempt int, message_id bigint, sent_at timestamp"
+# A week remembers the response or feed message that it came from, and the stream that wrote it.
+_ORIGIN = "run_id bigint, attempt int, message_id bigint, sent_at timestamp, stream_id string"
+_SCHEMAS = {
+    "charts": f"{schemas.CHARTS}, {_ORIGIN}, {PARTITION_SCHEMA}",
+    "entries": f"{schemas.ENTRIES}, {PARTITION_SCHEMA}",
+    "retired": "chart_id bigint",
+}
 
 
 class ChartStore:
-    """The store in the folder ``path``, which the first write creates.
+    """The store in the folder ``path``, which the first write creates with the given ``layout``.
 
     Writers take snapshots: one row per week with ``chart_name``, ``chart_date``, a list
     ``entries`` and, if known, its origin in ``run_id``, ``attempt``, ``message_id``, ``sent_at``.
+    They read the snapshots twice, first for the weeks and then for the lists.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
-        self.log = CommitLog(spark, path)
+        self.log = CommitLog(spark, path, PARTITION)
+        saved = self.log.notes.get("layout")
+        self.layout = Layout(*saved) if saved else layout or Layout()
 
     @classmethod
     def copy_of(cls, spark: SparkSession, path: str, charts: str, entries: str) -> "ChartStore":
@@ -52,87 +63,126 @@ class ChartStore:
 
     def charts(self, since: int = 0) -> DataFrame:
         """The stored weeks with their origin."""
-        return self._live("charts", f"{schemas.CHARTS}, {_ORIGIN}", since)
+        return self._live("charts", since)
+
+    def charts_around(self, weeks: DataFrame) -> DataFrame:
+        """The stored weeks of just those partitions in which ``weeks`` belong."""
+        is_partitioned = "layout" in self.log.notes
+        return self._live("charts", 0, self.layout.holding_weeks(weeks) if is_partitioned else None)
 
     def entries(self, since: int = 0) -> DataFrame:
         """The stored entries, linked to their week by ``chart_id``."""
-        return self._live("entries", schemas.ENTRIES, since)
+        return self._live("entries", since)
 
     def history(self, since: int = 0) -> DataFrame:
         """Each entry beside its week."""
         return self.entries(since).join(self.charts(since), "chart_id")
 
+    def chart_history(self, chart_name: str, year: int | None = None) -> DataFrame:
+        """The ``history`` of one chart, or of one year of it, read from its partitions alone."""
+        partitions = self.layout.holding_chart(chart_name, year)
+        weeks = self._live("charts", 0, partitions).where(F.col("chart_name") == chart_name)
+        if year is not None:
+            weeks = weeks.where(F.year("chart_date") == year)
+        return self._live("entries", 0, partitions).join(weeks, "chart_id")
+
     def append(self, snapshots: DataFrame, weeks_per_commit: int | None = None) -> int:
         """Add the weeks that are not stored yet, and return their number."""
-        return sum(self.append_stepwise(snapshots, weeks_per_commit))
+        with scratch_scope(self.spark):
+            return sum(self.append_stepwise(snapshots, weeks_per_commit))
 
     def append_stepwise(self, snapshots: DataFrame, weeks_per_commit: int | None) -> Iterator[int]:
         """Like ``append``, but pause after each commit and yield its number of weeks."""
         missing = snapshots.join(self.charts(), WEEK, "left_anti")
-        yield from self._write(missing, weeks_per_commit, replace=False)
+        yield from self._write(missing, weeks_per_commit, replacing=False)
 
     def upsert(self, snapshots: DataFrame, weeks_per_commit: int | None = None) -> int:
         """Add the weeks, each in place of a stored one with all its entries."""
         has_weeks = bool(self.log.folders("charts"))
-        return sum(self._write(snapshots, weeks_per_commit, replace=has_weeks))
+        with scratch_scope(self.spark):
+            return sum(self._write(snapshots, weeks_per_commit, replacing=has_weeks))
 
     def delete(self, chart_ids: DataFrame) -> None:
         """Remove the weeks and the entries that have one of these stored ``chart_id`` values."""
-        retired = materialize(chart_ids.select("chart_id").distinct())
-        if not retired.isEmpty():
-            self.log.commit({"retired": retired})
-
-    def compact(self) -> None:
-        """Rewrite the live rows as one commit, so that readers stop paying for retired ones."""
-        self.log.commit(
-            {"charts": self.charts(), "entries": self.entries()},
-            clear=("charts", "entries", "retired"),
-            notes={"next_ids": self._next_ids()},
-        )
-
-    def _live(self, table: str, schema: str, since: int) -> DataFrame:
-        rows = self.log.read(table, schema, since)
-        retired = self.log.read("retired", "chart_id bigint", since)
+        with scratch_scope(self.spark):
+            retired = materialize(chart_ids.select("chart_id").distinct())
+            if not retired.isEmpty():
+                self.log.commit({"retired": retired})
+
+    def compact(self, layout: Layout | None = None) -> None:
+        """Rewrite the live weeks and their entries as one commit, in a new ``layout`` if given.
+
+        Entries without a week are left out. The commit is published only if the new files have
+        the same row counts and checksums as the rows that they replace.
+        """
+        layout, charts = layout or self.layout, self.charts()
+        placed = charts.withColumns(layout.columns())
+        entries = self.entries().join(placed.select("chart_id", *PARTITION), "chart_id")
+        live = {"charts": _as_table("charts", placed), "entries": _as_table("entries", entries)}
+
+        def check(folders: dict[str, str]) -> None:
+            for name, rows in live.items():
+                copy = self.log.read_folders(name, _SCHEMAS[name], [folders[name]])
+                summaries = (table.agg(checksum(*rows.columns)).first for table in (rows, copy))
+                before, after = run_together(self.spark, *summaries)
+                if before != after:
+                    raise RuntimeError(f"Compacting would change the table {name}.")
+
+        tables = {
+            "charts": gather_partitions(live["charts"], "chart_id"),
+            "entries": gather_partitions(live["entries"], "chart_id", "entry_id"),
+            "retired": empty_table(self.spark, _SCHEMAS["retired"]),
+        }
+        notes = {"next_ids": self._next_ids(), "layout": astuple(layout)}
+        self.log.commit(tables, replace_since=0, notes=notes, check=check)
+        self.layout = layout
+
+    def merge_small_commits(self, since: int = 0) -> None:
+        """Keep the number of files low under many commits. Merged rows count as newly committed."""
+        for name, schema in _SCHEMAS.items():
+            self.log.merge_piles(name, schema, lambda x: gather_partitions(x, "chart_id"), since)
+
+    def _live(self, table: str, since: int, partitions: Column | None = None) -> DataFrame:
+        rows = self.log.read(table, _SCHEMAS[table], since)
+        rows = (rows if partitions is None else rows.where(partitions)).drop(*PARTITION)
+        retired = self.log.read("retired", _SCHEMAS["retired"], since)
         return rows.join(retired, "chart_id", "left_anti").select(rows.columns)
 
     def _write(
-        self, snapshots: DataFrame, weeks_per_commit: int | None, replace: bool
+        self, snapshots: DataFrame, weeks_per_commit: int | None, replacing: bool
     ) -> Iterator[int]:
         """Number the weeks by date, derive all ids from that number, and commit oldest first."""
         if weeks_per_commit is not None and weeks_per_commit < 1:
             raise ValueError("weeks_per_commit must be at least 1.")
         origin = empty_table(self.spark, _ORIGIN)
-        weeks = snapshots.unionByName(origin, allowMissingColumns=True)
-        weeks = weeks.select(*WEEK, *origin.columns, "entries", F.size("entries").alias("length"))
-        number = partial(number_rows, weeks, ["chart_date", "chart_name"], "week_no")
+        number = partial(NumberedWeeks.of, snapshots.unionByName(origin, allowMissingColumns=True))
         weeks, (first_chart_id, first_entry_id) = run_together(self.spark, number, self._next_ids)
-        n_weeks, longest = weeks.agg(F.count("*"), F.max("length")).first()
-        if not n_weeks:
+        if not weeks.count:
             return
-        step = weeks_per_commit or n_weeks
-        if step < n_weeks:
-            # Once the number is a stored column, each commit reads only the files that it needs.
-            weeks = materialize(weeks)
-        chart_id = (first_chart_id + F.col("week_no")).alias("chart_id")
-        entry_id = (first_entry_id + F.col("week_no") * longest + F.col("index")).alias("entry_id")
-        stored = self.charts()
-        for start in range(0, n_weeks, step):
-            end = min(start + step, n_weeks)
-            batch = weeks.where(F.col("week_no").between(start, end - 1))
-            listed = batch.select("week_no", F.posexplode("entries").alias("index", "entry"))
+        step = weeks_per_commit or weeks.count
+        if step < weeks.count:
+            weeks = weeks.for_many_commits()
+        stored = self.charts_around(weeks.keys) if replacing else None
+        for start in range(0, weeks.count, step):
+            end = min(start + step, weeks.count)
+            batch = weeks.stretch(start, end)
+            placed = replace(batch, keys=self._place(batch.keys), lists=self._place(batch.lists))
             tables = {
-                "charts": batch.select(chart_id, *WEEK, *origin.columns),
-                "entries": listed.select(entry_id, chart_id, *[f"entry.{name}" for name in ENTRY]),
+                "charts": _as_table("charts", placed.charts(first_chart_id)),
+                "entries": _as_table("entries", placed.entries(first_chart_id, first_entry_id)),
             }
-            if replace:
-                tables["retired"] = stored.join(batch, WEEK, "left_semi").select("chart_id")
-            next_ids = [first_chart_id + end, first_entry_id + end * longest]
-            self.log.commit(tables, notes={"next_ids": next_ids})
+            if replacing:
+                tables["retired"] = stored.join(batch.keys, WEEK, "left_semi").select("chart_id")
+            next_ids = [first_chart_id + end, first_entry_id + end * weeks.longest]
+            self.log.commit(tables, notes={"next_ids": next_ids, "layout": astuple(self.layout)})
             committed = self.version
-            yield end - start
-            if self.version != committed and end < n_weeks:
+            yield batch.count
+            if self.version != committed and end < weeks.count:
                 raise RuntimeError("The store changed while this write was paused; start it again.")
 
+    def _place(self, weeks: DataFrame) -> DataFrame:
+        return gather_partitions(weeks.withColumns(self.layout.columns()), "week_no")
+
     def _next_ids(self) -> list[int]:
         """The first free chart_id and entry_id. Shared tables are searched for them only once."""
         if "next_ids" in self.log.notes:
@@ -142,3 +192,7 @@ class ChartStore:
         )
         highest = used.agg(F.max("chart_id"), F.max("entry_id")).first()
         return [(value or 0) + 1 for value in highest]
+
+
+def _as_table(table: str, rows: DataFrame) -> DataFrame:
+    return rows.select(StructType.fromDDL(_SCHEMAS[table]).names)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).limit(0).select(typed.alias("row")).select("row.*")
 
 
+def checksum(*columns: str) -> Column:
+    """An aggregate that differs, but for a tiny chance, between different bags of rows."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(38, 0)"))
+    return F.struct(F.count("*").alias("n_rows"), total.alias("hashes"))
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table, taking an absent one as empty."""
     if Location(spark, path).exists():

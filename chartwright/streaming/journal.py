@@ -1,102 +1,78 @@
-"""Carrying a stream into a table that needs merging, exactly once.
+"""Carrying a stream into the store, without the callback port that ``foreachBatch`` opens.
 
-The stream appends to a journal through Spark's Parquet sink, which commits each micro-batch whole
-and never twice. Whenever batches have been committed, they are merged into the target table, and
-the target's own commit log notes how far it has come. A stop at any point therefore loses and
-repeats nothing. The journal also lets a merge look back at earlier rows when a late one changes
-their meaning, so there is no watermark and no row is ever too late.
+The stream writes to a journal through Spark's Parquet sink. The micro-batches that the sink has
+committed are merged into the store, which notes the last one's number. A merge reads only the
+files of its own batches, and must be harmless to repeat, so a stop at any point loses nothing.
 """
 
+import json
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from chartwright.sources.commits import CommitLog
-
-
-@dataclass(frozen=True)
-class Increment:
-    """The journal's ``new`` rows and those merged ``earlier``, without the quarantined ones.
-
-    A merge that is not safe to repeat must pass ``progress`` as the notes of its commit.
-    """
-
-    new: DataFrame
-    earlier: DataFrame
-    progress: dict
-
-    def so_far(self) -> DataFrame:
-        return self.earlier.unionByName(self.new)
-
-
-Merge = Callable[[Increment], object]
+from pyspark.sql.types import StructType
+
+from chartwright.sources.files import Location
+from chartwright.sources.scratch import scratch_scope
+from chartwright.sources.store import ChartStore
+from chartwright.streaming.output import StreamOutput
+from chartwright.streaming.state import batch_id
+
+# Takes the rows of some micro-batches, and the stream's id, which survives restarts.
+Merge = Callable[[DataFrame, str], object]
+
+# How long the sink goes on listing a batch's files, which bounds the size of its manifests.
+_RETENTION = "1d"
+
+
+def follow(stream: DataFrame, output: StreamOutput, store: ChartStore, merge: Merge) -> None:
+    """Run ``stream``, and hand its rows to ``merge`` as they are committed."""
+    if "batch" not in stream.columns:
+        number = F.arrow_udf(lambda rows: pa.repeat(batch_id(), len(rows)), "bigint")
+        stream = stream.withColumn("batch", number(F.lit(0)))
+    query = output.writer(stream).partitionBy("batch").option("retention", _RETENTION).start()
+    try:
+        while True:
+            ended = query.awaitTermination(output.interval_seconds)
+            _merge_new_batches(output.rows_path, stream.schema, str(query.id), store, merge)
+            if ended:
+                return
+    finally:
+        query.stop()
+
+
+def _merge_new_batches(
+    journal: str, schema: StructType, stream_id: str, store: ChartStore, merge: Merge
+) -> None:
+    spark, note = store.spark, f"batches of {stream_id}"
+    first_version, merged = store.log.notes.get(note, (store.version, -1))
+    latest, files = _files_after(spark, journal, merged)
+    if latest == merged:
+        return
+    if files:
+        with scratch_scope(spark):
+            merge(spark.read.schema(schema).option("basePath", journal).parquet(*files), stream_id)
+    store.log.commit(notes={note: (first_version, latest)})
+    store.merge_small_commits(since=first_version)
 
 
-@dataclass(frozen=True)
-class Journal:
-    """A stream's own shared ``folder``; starting again with the same one resumes the stream.
+def _files_after(spark: SparkSession, journal: str, merged: int) -> tuple[int, list[str]]:
+    """The last committed batch, and the files of those after ``merged``, from the sink's manifests.
 
-    By default a stream works off the files that have landed and ends. With ``keep_running`` it
-    goes on watching for more. Either way the target is updated every ``interval_seconds``.
+    Spark keeps about a hundred manifests. Every tenth also lists the files of earlier batches.
     """
-
-    folder: str
-    keep_running: bool = False
-    interval_seconds: int = 15
-
-    def follow(
-        self,
-        stream: DataFrame,
-        target: CommitLog,
-        merge: Merge,
-        quarantine_if: Column | None = None,
-    ) -> None:
-        """Run ``stream`` and hand every row that is not quarantined to ``merge`` once."""
-        rows = stream.withColumns(
-            {
-                "quarantined": F.lit(False) if quarantine_if is None else quarantine_if,
-                # In a stream this is the start of the micro-batch, also when that is replayed.
-                "batch": F.unix_millis(F.current_timestamp()),
-            }
-        )
-        writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        if self.keep_running:
-            writer = writer.trigger(processingTime=f"{self.interval_seconds} seconds")
-        else:
-            writer = writer.trigger(availableNow=True)
-        query = writer.partitionBy("quarantined", "batch").start(self._rows_path(), "parquet")
-        try:
-            ended = False
-            while not ended:
-                ended = query.awaitTermination(self.interval_seconds)
-                committed = stream.sparkSession.read.schema(rows.schema).parquet(self._rows_path())
-                _merge_new_batches(committed, f"stream {query.id}", target, merge)
-        finally:
-            query.stop()
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """Everything that the stream has committed, with ``quarantined`` marking the bad rows."""
-        rows = spark.read.parquet(self._rows_path())
-        return rows.withColumn("quarantined", F.col("quarantined").cast("boolean"))
-
-    def _rows_path(self) -> str:
-        return f"{self.folder}/rows"
-
-
-def _merge_new_batches(committed: DataFrame, note: str, target: CommitLog, merge: Merge) -> None:
-    batches = {int(re.findall(r"/batch=(\d+)/", path)[-1]) for path in committed.inputFiles()}
-    last_merged, n_merged = target.notes.get(note, (0, 0))
-    if sum(batch <= last_merged for batch in batches) != n_merged:
-        raise RuntimeError("The journal does not match what was merged; was the clock set back?")
-    if len(batches) == n_merged:
-        return
-    good = committed.where(~F.col("quarantined")).drop("quarantined")
-    new = good.where(F.col("batch") > last_merged).drop("batch")
-    earlier = good.where(F.col("batch") <= last_merged).drop("batch") if n_merged else new.limit(0)
-    progress = [max(batches), len(batches)]
-    merge(Increment(new, earlier, {note: progress}))
-    if target.notes.get(note) != progress:
-        target.commit(notes={note: progress})
+    folder, manifests, files = f"{journal}/_spark_metadata", {merged}, {}
+    for name in Location(spark, folder).names():
+        if (named := re.fullmatch(r"(\d+)(\.compact)?", name)) and int(named[1]) > merged:
+            manifests.add(int(named[1]))
+            for line in Location(spark, f"{folder}/{name}").read_text().splitlines()[1:]:
+                path = unquote(json.loads(line)["path"])
+                if (batch := int(re.search(r"/batch=(\d+)/[^/]+$", path)[1])) > merged:
+                    files[path] = batch
+    for batch in set(range(merged, max(manifests))) - manifests - set(files.values()):
+        if Location(spark, f"{journal}/batch={batch}").exists():
+            raise RuntimeError(f"Batch {batch} left the journal's manifests before it was merged.")
+    return max(manifests), sorted(files)

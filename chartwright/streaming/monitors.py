@@ -1,138 +1,174 @@
-"""Streams that keep saved totals current: song scores, fetch progress and new artists.
+"""Streams that keep written totals current: song scores, fetch progress and new artists.
 
-Each batch is aggregated on its own, with map-side combining, and then folded into the totals.
+The totals live in Spark's state store. Each micro-batch appends the new totals of the keys that it
+touched to the stream's Parquet output, so the latest row of a key is always current.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Iterator
+from operator import add
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwright.functions.credits import distinct_names
-from chartwright.jobs.song_table import SavedSongTable
-from chartwright.operators.history import usable_rows
+from chartwright.functions.scores import SCORES, scores_of_positions
 from chartwright.operators.pages import MAX_ATTEMPTS, counted_responses, is_success
-from chartwright.operators.snapshots import first_ids, first_versions, valid_messages
-from chartwright.schemas import PAGE, RESPONSE, WEEK
-from chartwright.sources.scratch import materialize
-from chartwright.sources.totals import RunningTotals
-from chartwright.streaming.journal import Increment, Journal
+from chartwright.operators.snapshots import valid_messages
+from chartwright.schemas import CHART_SONG, PAGE, RESPONSE, WEEK
+from chartwright.sources.scratch import materialize, scratch_scope
+from chartwright.streaming.output import StreamOutput
+from chartwright.streaming.state import latest_changes, with_state
 
+# A key's events are dealt into so many lanes, each with a partial total, so a hot key is split.
+_LANES = 64
 
-def score_songs(
-    feed: DataFrame, catalog: DataFrame, table: SavedSongTable, journal: Journal
-) -> None:
-    """Keep ``table`` current, counting each week once, by its valid message with the lowest id.
 
-    Ids rise with delivery, so that is nearly always the first to arrive. If an earlier one does
-    turn up late, its chart is totalled again from the journal.
-    """
+class _Fold(NamedTuple):
+    """How two values become one in a lane's state, and how the lanes' totals do."""
+
+    pairwise: Callable[[Any, Any], Any]
+    aggregate: Callable[[str], Column]
+
+
+def _in_order(value: Any) -> Any:
+    return list(value.values()) if isinstance(value, dict) else value
+
 
-    def history(snapshots: DataFrame) -> DataFrame:
-        return usable_rows(snapshots.select(*WEEK, F.inline("entries")), catalog)
-
-    def merge(increment: Increment) -> None:
-        arrived = first_ids(increment.new)
-        counted = first_ids(increment.earlier).withColumnRenamed("first_id", "counted_id")
-        corrected = arrived.join(counted, WEEK).where("first_id < counted_id")
-        # Weeks in the table but not merged earlier are left from a merge that broke off.
-        unfinished = arrived.join(counted, WEEK, "left_anti").join(table.weeks(), WEEK)
-        charts = corrected.select("chart_name").union(unfinished.select("chart_name")).distinct()
-        if not charts.isEmpty():
-            messages = increment.so_far().join(charts, "chart_name", "left_semi")
-            table.recount(charts, history(first_versions(messages)))
-        table.merge(history(first_versions(increment.new).join(counted, WEEK, "left_anti")))
-
-    journal.follow(valid_messages(feed), table.log, merge)
-
-
-def track_progress(responses: DataFrame, path: str, journal: Journal) -> DataFrame:
-    """Count each run's responses per 15 seconds in the folder ``path``; return the final counts."""
-    window = ["run_id", "window_start"]
-    totals = RunningTotals(
-        responses.sparkSession,
-        path,
-        "run_id bigint, window_start timestamp, n_responses bigint, n_ok bigint",
-        keys=window,
-        combine={"n_responses": F.sum, "n_ok": F.sum},
+_SUM = _Fold(add, F.sum)
+_MIN = _Fold(lambda a, b: min(a, b, key=_in_order), F.min)
+_MAX = _Fold(lambda a, b: max(a, b, key=_in_order), F.max)
+
+
+def score_songs(feed: DataFrame, catalog: DataFrame, output: StreamOutput) -> DataFrame:
+    """Keep each song's scores per year in ``output``; return them added up over the years.
+
+    A week counts once, by its valid message with the lowest id. The state of a chart and year is
+    its counted lists, so a late earlier message corrects just that year of the songs it affects.
+    """
+    on_chart = F.filter("entries", lambda entry: entry.position.between(1, F.col("chart_length")))
+    messages = (
+        valid_messages(feed)
+        .join(catalog.select("chart_name", "chart_length"), "chart_name")
+        .select(*WEEK, "chart_length", "message_id", on_chart.alias("entries"))
+        .withColumn("year", F.year("chart_date"))
+    )
+    schema = "song_title string, artist string, debut date, positions array<int>"
+    songs = with_state(messages, ["chart_name", "chart_length", "year"], _regroup_year, schema)
+    n_entries = F.size("positions").cast("bigint").alias("n_entries")
+    scores = scores_of_positions(F.col("positions"))
+    written = output.run(songs.select(*CHART_SONG, "year", "batch", "debut", n_entries, *scores))
+    return (
+        latest_changes(written, [*CHART_SONG, "year"])
+        .where("n_entries > 0")
+        .groupBy(*CHART_SONG)
+        .agg(F.min("debut").alias("debut"), *[F.sum(c).alias(c) for c in ["n_entries", *SCORES]])
     )
+
+
+def track_progress(responses: DataFrame, output: StreamOutput) -> DataFrame:
+    """Count each run's responses per 15 seconds in ``output``; return the final counts."""
     ticks = (
         responses.select(*RESPONSE, "status", "fetched_at")
         .dropDuplicates(RESPONSE)
         .select(
             "run_id",
             F.window("fetched_at", "15 seconds").getField("start").alias("window_start"),
-            F.lit(1).alias("n_responses"),
-            is_success().cast("int").alias("n_ok"),
+            _lane("chart_name"),
+            F.lit(1).cast("bigint").alias("n_responses"),
+            is_success().cast("bigint").alias("n_ok"),
         )
     )
+    windows = _keep_totals(ticks, ["run_id", "window_start"], output, n_responses=_SUM, n_ok=_SUM)
     # A run has one row here for every 15 seconds that it lasted, however many pages it fetched.
     so_far = Window.partitionBy("run_id").orderBy("window_start")
-    return _fold_into(totals, ticks, journal).withColumns(
+    return windows.withColumns(
         {"n_failed": F.col("n_responses") - F.col("n_ok"), "ok_so_far": F.sum("n_ok").over(so_far)}
     )
 
 
-def track_fetch_state(responses: DataFrame, path: str, journal: Journal) -> DataFrame:
-    """Keep each requested week's tally in the folder ``path``; return it with its ``fetch_state``.
+def track_fetch_state(responses: DataFrame, output: StreamOutput) -> DataFrame:
+    """Keep each requested week's tally in ``output``; return it with its ``fetch_state``.
 
     A week is fetched after any success, given up if its latest run has used all attempts, and
     retrying otherwise.
     """
-    totals = RunningTotals(
-        responses.sparkSession,
-        path,
-        "chart_name string, chart_date date, n_runs bigint, n_responses bigint, "
-        "first_ok_at timestamp, last struct<run_id: bigint, attempt: int, status: int>",
-        keys=WEEK,
-        combine={"n_runs": F.sum, "n_responses": F.sum, "first_ok_at": F.min, "last": F.max},
-    )
-    counted = counted_responses(responses.drop("html"))
+    counted, one = counted_responses(responses.drop("html")), F.lit(1).cast("bigint")
     new_responses = counted.dropDuplicates(RESPONSE).select(
         *WEEK,
-        F.lit(1).alias("n_responses"),
+        _lane("run_id"),
+        one.alias("n_responses"),
         F.when(F.col("accepted"), F.col("fetched_at")).alias("first_ok_at"),
         F.struct("run_id", "attempt", "status").alias("last"),
     )
-    new_runs = counted.select(PAGE).dropDuplicates().select(*WEEK, F.lit(1).alias("n_runs"))
+    new_pages = counted.select(PAGE).dropDuplicates()
+    new_runs = new_pages.select(*WEEK, _lane("run_id"), one.alias("n_runs"))
     state = (
         F.when(F.col("first_ok_at").isNotNull(), "fetched")
         .when(F.col("last.attempt") == MAX_ATTEMPTS, "given_up")
         .otherwise("retrying")
     )
     events = new_responses.unionByName(new_runs, allowMissingColumns=True)
-    weeks = _fold_into(totals, events, journal)
+    folds = {"n_runs": _SUM, "n_responses": _SUM, "first_ok_at": _MIN, "last": _MAX}
+    weeks = _keep_totals(events, WEEK, output, **folds)
     labelled = weeks.withColumns({"last_status": F.col("last.status"), "fetch_state": state})
     return labelled.drop("last")
 
 
-def spot_new_artists(feed: DataFrame, entries: DataFrame, path: str, journal: Journal) -> DataFrame:
+def spot_new_artists(feed: DataFrame, entries: DataFrame, output: StreamOutput) -> DataFrame:
     """Keep the earliest entry of each name that ``entries`` never credits; return them all."""
-    totals = RunningTotals(
-        feed.sparkSession,
-        path,
-        "artist_name string, "
-        "first struct<chart_date: date, position: int, chart_name: string, song_title: string>",
-        keys=["artist_name"],
-        combine={"first": F.min},
-    )
     name = F.explode(distinct_names(F.col("artist"))).alias("artist_name")
-    # Written once, or every micro-batch would scan and split the whole store again.
-    known_credits = materialize(entries.select("artist").distinct())
-    known_names = materialize(known_credits.select(name).distinct())
-    sightings = (
-        valid_messages(feed)
-        .select(*WEEK, F.inline("entries"))
-        .join(known_credits, "artist", "left_anti")
-        .select(name, F.struct("chart_date", "position", "chart_name", "song_title").alias("first"))
-        .join(known_names, "artist_name", "left_anti")
-    )
-    return _fold_into(totals, sightings, journal).select("artist_name", "first.*")
-
-
-def _fold_into(totals: RunningTotals, events: DataFrame, journal: Journal) -> DataFrame:
-    """Run a stream of single contributions into ``totals``, and return those when it ends."""
-
-    def merge(increment: Increment) -> None:
-        totals.merge(totals.fold(increment.new), notes=increment.progress)
-
-    journal.follow(events, totals.log, merge)
-    return totals.read().drop("inserted", "updated")
+    first = F.struct("chart_date", "position", "chart_name", "song_title").alias("first")
+    with scratch_scope(feed.sparkSession):
+        # Written once, or every micro-batch would scan and split the whole store again.
+        known_credits = materialize(entries.select("artist").distinct())
+        known_names = materialize(known_credits.select(name).distinct())
+        sightings = (
+            valid_messages(feed)
+            .select(*WEEK, F.inline("entries"))
+            .join(known_credits, "artist", "left_anti")
+            .select(name, _lane("chart_name", "song_title"), first)
+            .join(known_names, "artist_name", "left_anti")
+        )
+        earliest = _keep_totals(sightings, ["artist_name"], output, first=_MIN)
+    return earliest.select("artist_name", "first.*")
+
+
+def _lane(*columns: str) -> Column:
+    return F.pmod(F.hash(*columns), _LANES).alias("lane")
+
+
+def _keep_totals(
+    events: DataFrame, keys: list[str], output: StreamOutput, **folds: _Fold
+) -> DataFrame:
+    """Fold the events' non-null values per key and lane; when the stream ends, also per key."""
+    pairwise = {name: fold.pairwise for name, fold in folds.items()}
+
+    def update(totals: dict, arrived: Iterator[dict]) -> list[dict]:
+        before = dict(totals)
+        for name, value in (field for event in arrived for field in event.items()):
+            if value is not None:
+                totals[name] = pairwise[name](totals[name], value) if name in totals else value
+        return [totals] if totals != before else []
+
+    lane = [*keys, "lane"]
+    written = output.run(with_state(events, lane, update, events.drop(*lane).schema.toDDL()))
+    totals = [fold.aggregate(name).alias(name) for name, fold in folds.items()]
+    return latest_changes(written, lane).groupBy(*keys).agg(*totals)
+
+
+def _regroup_year(weeks: dict, messages: Iterator[dict]) -> list[dict]:
+    """The year's debut and positions of each song on a list that was added or replaced."""
+    songs = {}
+    for message in messages:
+        held = weeks.get(message["chart_date"])
+        if not held or message["message_id"] < held["message_id"]:
+            weeks[message["chart_date"]] = message
+            for entry in message["entries"] + (held["entries"] if held else []):
+                songs[entry["song_title"], entry["artist"]] = {"positions": []}
+    for day, week in sorted(weeks.items()):
+        for entry in week["entries"]:
+            if song := songs.get((entry["song_title"], entry["artist"])):
+                song.setdefault("debut", day)
+                song["positions"].append(entry["position"])
+    return [{"song_title": title, "artist": name, **song} for (title, name), song in songs.items()]

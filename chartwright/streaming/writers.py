@@ -1,16 +1,27 @@
 """Streams that fill a store. The result never depends on order of arrival, batches or restarts."""
 
+from collections.abc import Iterator
+from functools import partial
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwright.jobs.updates import store_latest_versions
+from chartwright.jobs.updates import overwrite_from_feed
 from chartwright.operators import pages
-from chartwright.operators.snapshots import first_ids, first_versions, message_defect
-from chartwright.schemas import PAGE, RESPONSE, WEEK
+from chartwright.operators.snapshots import first_versions, invalid_messages, valid_messages
+from chartwright.schemas import ENTRY_LIST, WEEK
+from chartwright.session import run_together
 from chartwright.sources.quarantine import Quarantine
 from chartwright.sources.scratch import materialize
 from chartwright.sources.store import ChartStore
-from chartwright.streaming.journal import Increment, Journal, Merge
+from chartwright.streaming.journal import follow
+from chartwright.streaming.output import StreamOutput
+from chartwright.streaming.state import latest_changes, with_state
+
+_PAGE_CHANGE = (
+    "run_id bigint, attempt int, status int, outcome string, n_entries bigint, entries string"
+)
 
 
 def ingest_pages(
@@ -18,69 +29,94 @@ def ingest_pages(
     catalog: DataFrame,
     store: ChartStore,
     quarantine: Quarantine,
-    journal: Journal,
+    output: StreamOutput,
     legacy: bool = True,
 ) -> None:
     """Parse responses as they land and keep each week at its first run's complete page.
 
-    A late response can change which attempt or run counts, so every week that gets one is judged
-    again on all its responses, which the journal holds already parsed. Weeks that came into the
-    store another way are left alone. Bad pages are quarantined as they stand at each merge.
+    A late response can change which attempt or run counts, so the stream's state holds each week's
+    pages, one per run, and passes on only what changes. Weeks that came into the store another way
+    are left alone. A bad page is quarantined when it becomes the one that counts for its run.
     """
 
-    def merge(increment: Increment) -> None:
-        new, stored = increment.new, store.charts()
-        related = _sharing(increment.earlier, new, WEEK).unionByName(new)
-        judged = materialize(pages.choose_responses(related, "attempt", "status", "outcome"))
-        quarantine.set_aside(bad_pages=_sharing(pages.bad_pages(judged), new, PAGE))
-
-        winners = pages.page_snapshots(judged)
-        outdated = _sharing(stored, related, RESPONSE).join(winners, RESPONSE, "left_anti")
-        settled = stored.join(outdated, "chart_id", "left_anti")
-        pending = winners.join(settled, WEEK, "left_anti")
-        # Earlier lists are read only in the rare case that a week falls back to one of them.
-        falls_back = not increment.earlier.join(pending, RESPONSE, "left_semi").isEmpty()
-        lists = (related if falls_back else new).join(pending, RESPONSE, "left_semi")
-        store.upsert(lists.dropDuplicates(WEEK))
-        store.delete(outdated.join(winners, WEEK, "left_anti"))
-
-    journal.follow(pages.judge_responses(responses, catalog, legacy), store.log, merge)
+    def merge(changes: DataFrame, stream_id: str) -> None:
+        decisions = changes.where("outcome IS NULL OR outcome = 'complete'")
+        weeks = latest_changes(decisions, WEEK).withColumn("stream_id", F.lit(stream_id))
+        outcomes = weeks.select(*WEEK, "outcome")
+        stored = materialize(store.charts_around(decisions).join(outcomes, WEEK))
+        ours = F.col("stream_id").eqNullSafe(stream_id)
+        won = weeks.dropna(subset="outcome").join(stored.where(~ours), WEEK, "left_anti")
+        run_together(
+            store.spark,
+            partial(quarantine.set_aside, bad_pages=pages.bad_pages(changes)),
+            partial(store.upsert, won),
+        )
+        store.delete(stored.where(ours & F.col("outcome").isNull()))
+
+    judged = pages.judge_responses(responses, catalog, legacy).withColumns(
+        {"preference": pages.response_preference(), "entries": F.to_json("entries")}
+    )
+    changes = with_state(judged, WEEK, _settle_week, _PAGE_CHANGE)
+    follow(changes.withColumn("entries", F.from_json("entries", ENTRY_LIST)), output, store, merge)
 
 
 def write_snapshots(
-    feed: DataFrame, store: ChartStore, journal: Journal, weeks_per_commit: int | None = None
+    feed: DataFrame,
+    store: ChartStore,
+    quarantine: Quarantine,
+    output: StreamOutput,
+    weeks_per_commit: int | None = None,
 ) -> None:
     """Store each week that the store lacked from its valid message with the lowest id.
 
     Only a week that this stream wrote can change, and only if an earlier message turns up late.
-    Invalid messages stay in the journal's quarantined part.
     """
 
-    def merge(increment: Increment) -> None:
-        stored = store.charts()
-        ours = _sharing(stored, increment.so_far(), ["message_id", *WEEK])
-        overtaken = ours.join(first_ids(increment.new), WEEK).where("message_id > first_id")
-        settled = stored.join(overtaken, "chart_id", "left_anti")
-        pending = first_versions(increment.new).join(settled, WEEK, "left_anti")
-        store.upsert(pending, weeks_per_commit)
-
-    _follow_feed(feed, store, journal, merge)
-
-
-def upsert_snapshots(feed: DataFrame, store: ChartStore, journal: Journal) -> None:
+    def merge(messages: DataFrame, stream_id: str) -> None:
+        held = store.charts_around(messages).select(
+            *WEEK,
+            F.col("stream_id").eqNullSafe(stream_id).alias("ours"),
+            F.col("message_id").alias("held_id"),
+        )
+        pending = (
+            first_versions(valid_messages(messages))
+            .join(held, WEEK, "left")
+            .where("ours IS NULL OR (ours AND message_id < held_id)")
+            .withColumn("stream_id", F.lit(stream_id))
+        )
+        invalid = invalid_messages(messages.drop("batch"))
+        run_together(
+            store.spark,
+            partial(quarantine.set_aside, invalid_messages=invalid),
+            partial(store.upsert, pending, weeks_per_commit),
+        )
+
+    follow(feed, output, store, merge)
+
+
+def upsert_snapshots(
+    feed: DataFrame, store: ChartStore, quarantine: Quarantine, output: StreamOutput
+) -> None:
     """Keep each week at its latest valid version; an older one that arrives late does nothing."""
 
-    def merge(increment: Increment) -> None:
-        store_latest_versions(increment.new, store)
+    def merge(messages: DataFrame, stream_id: str) -> None:
+        overwrite_from_feed(messages.drop("batch"), store, quarantine)
 
-    _follow_feed(feed, store, journal, merge)
+    follow(feed, output, store, merge)
 
 
-def _follow_feed(feed: DataFrame, store: ChartStore, journal: Journal, merge: Merge) -> None:
-    checked = feed.withColumn("defect", message_defect())
-    journal.follow(checked, store.log, merge, quarantine_if=F.col("defect").isNotNull())
+def _settle_week(by_run: dict, responses: Iterator[dict]) -> Iterator[dict]:
+    """Yield a week's new bad pages, and its new winner: an empty row if it no longer has one."""
+    before, changed = _winner(by_run), {}
+    for response in responses:
+        run = str(response["run_id"])
+        if run not in by_run or response["preference"] < by_run[run]["preference"]:
+            by_run[run] = changed[run] = response
+    yield from (page for page in changed.values() if page["outcome"] != "complete")
+    if (winner := _winner(by_run)) is not before:
+        yield winner or {}
 
 
-def _sharing(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose key is among those of ``others``, in which one key may be very frequent."""
-    return rows.join(others.select(keys).distinct(), keys, "left_semi")
+def _winner(by_run: dict) -> dict | None:
+    complete = (page for page in by_run.values() if page["outcome"] == "complete")
+    return min(complete, key=itemgetter("run_id"), default=None)

@@ -2,6 +2,7 @@
 
 from chartwright.cli import main
 from chartwright.plans import all_queries
+from chartwright.sources.layout import Layout
 from chartwright.sources.relational import Database
 from chartwright.sources.store import ChartStore
 
@@ -21,11 +22,16 @@ def test_all_jobs_work_on_one_store(spark, odd_dir, tmp_path, capsys):
     path = str(tmp_path / "store")
     for job in "adopt load ingest backfill append overwrite import-history delete".split():
         main([job, "--data", odd_dir, "--store", path])
-    main(["compact", "--store", path])
+    (tmp_path / "pages" / "top" / "2024-01-06").mkdir(parents=True)
+    (tmp_path / "pages" / "top" / "2024-01-06" / "index.html").write_text("<p>no list</p>")
+    main(["load-files", "--data", odd_dir, "--store", path, "--pages", str(tmp_path / "pages")])
+    main(["compact", "--store", path, "--layout", "5", "3"])
     main(["export-history", "--store", path, "--out", str(tmp_path / "history")])
     database = Database.embedded(spark)
     main(["export-database", "--store", path, "--url", database.url])
+    main(["sync-database", "--store", path, "--url", database.url])
     store = ChartStore(spark, path)
+    assert store.layout == Layout(5, 3)
     weeks, entries = store.charts().collect(), store.entries().collect()
     assert capsys.readouterr().out.endswith(f"holds {len(weeks)} weeks.\n")
     assert len({(week.chart_name, week.chart_date) for week in weeks}) == len(weeks)
@@ -33,3 +39,9 @@ def test_all_jobs_work_on_one_store(spark, odd_dir, tmp_path, capsys):
     assert {entry.chart_id for entry in entries} <= {week.chart_id for week in weeks}
     assert spark.read.parquet(str(tmp_path / "history")).count() == len(entries)
     assert database.read("entries").count() == len(entries)
+
+
+def test_requests_are_loaded_into_a_new_database(spark, odd_dir, tmp_path):
+    database, set_aside = Database.embedded(spark), ["--quarantine", str(tmp_path)]
+    main(["load-database", "--data", odd_dir, "--url", database.url, *set_aside])
+    assert database.read("entries").count() > 0 and (tmp_path / "rejected_requests").exists()

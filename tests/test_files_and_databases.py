@@ -10,11 +10,16 @@ from pyspark.sql import DataFrameWriter
 
 from chartwright import schemas
 from chartwright.jobs.history import transform_history
-from chartwright.jobs.loading import load_landed_weeks
-from chartwright.jobs.updates import export_store
+from chartwright.jobs.loading import load_page_tree
+from chartwright.jobs.updates import export_store, sync_database
+from chartwright.plans import sql
+from chartwright.plans.loads import load_page_files
+from chartwright.schemas import HISTORY_ROW
 from chartwright.sources import history_files, page_files
+from chartwright.sources.database_store import DatabaseStore
 from chartwright.sources.relational import Database
-from tests.helpers import page, rows_of, saturday
+from tests import helpers, odd_rows
+from tests.helpers import assert_same_table, page, rows_of, saturday
 
 # Made up to trip file systems and databases.
 ODD_NAMES = ["", "007", "a", "a ", "A", "_a/../b", ".%41+é=😀", "__HIVE_DEFAULT_PARTITION__"]
@@ -48,7 +53,7 @@ def test_history_files_keep_any_chart_name(spark, tmp_path):
     assert rows_of(history_files.read_history(spark, str(path))) == sorted(row[1:] for row in rows)
 
 
-def test_landed_files_come_back_unchanged(spark, tmp_path):
+def test_landed_files_come_back_unchanged(spark, tmp_path, plan_of):
     bodies = ["\ufeff<p>a\r\nb\rc\n", "no line break", "\n\n😀\x00"]
     rows = [(name, saturday(n), bodies[n % 3]) for n, name in enumerate(ODD_NAMES)]
     root = str(tmp_path / "landing zone")
@@ -61,16 +66,41 @@ def test_landed_files_come_back_unchanged(spark, tmp_path):
     assert rows_of(page_files.scan_pages(spark, root), *pages.columns) == sorted(rows)
     wanted = spark.createDataFrame([rows[1][:2]] * 2 + [("absent", saturday(0))], schemas.WEEKS)
     assert rows_of(page_files.scan_pages(spark, root, wanted), *pages.columns) == [rows[1]]
+    plan = plan_of(page_files.scan_pages(spark, root, wanted))
+    assert "Scan binaryFile" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_a_tree_of_files_is_loaded_once_and_every_file_accounted_for(
+    spark, tmp_path, store, quarantine
+):
+    # Made-up pages; the malformed ones are so on purpose.
+    files = {
+        "top/2024-01-06/saved.html": page("a", "b"),
+        "top/2024-01-13/index.html": page("too short"),
+        "top/2024-01-20/index.html": page("a", "b").replace("<span>2", "<span>two"),
+        "unheard-of/2024-01-27/index.html": page("a", "b"),
+    }
+    for name, html in files.items():
+        (tmp_path / "pages" / name).parent.mkdir(parents=True)
+        (tmp_path / "pages" / name).write_bytes(html.encode() + b"\xff")
+    catalog = spark.createDataFrame([(1, "top", 2, [])], schemas.CATALOG)
+    bad = ["shell", "bad_position", "unknown_chart"]
+    for first in ["complete", "already_stored"]:
+        report = load_page_tree(str(tmp_path / "pages"), catalog, store, quarantine)
+        assert [outcome for *_, outcome in rows_of(report)] == [first, *bad]
+        assert rows_of(store.history(), "position", "song_title") == [(1, "a"), (2, "b")]
+    set_aside = spark.read.parquet(quarantine.path("bad_pages"))
+    assert {row.outcome for row in set_aside.collect()} == set(bad) and store.version == 1
 
 
-def test_landed_files_can_be_loaded(spark, tmp_path, store, quarantine):
-    folder = tmp_path / "pages" / "top" / "2024-01-06"
-    folder.mkdir(parents=True)
-    (folder / "saved.html").write_text(page("a", "b"))
-    responses = page_files.as_responses(page_files.scan_pages(spark, str(tmp_path / "pages")))
-    catalog = spark.createDataFrame([(1, "top", 2, [])], schemas.CATALOG)
-    assert load_landed_weeks(responses, catalog, store, quarantine) == 1
-    assert rows_of(store.history(), "position", "song_title") == [(1, "a"), (2, "b")]
+def test_loading_the_archived_pages_equals_judging_their_bodies(spark, data_dir, tmp_path):
+    given = helpers.database(data_dir)
+    folder = odd_rows.write_tables(tmp_path, {})
+    for name in ["charts", "chart_catalog"]:
+        given.sql(f"FROM {name}").write_parquet(f"{folder}/{name}.parquet")
+    given.sql(sql.statement("archived_responses")).write_parquet(f"{folder}/raw_pages.parquet")
+    expected = helpers.database(folder).sql(sql.statement("page_outcomes_and_entries"))
+    assert_same_table(load_page_files(spark, data_dir), expected.to_arrow_table())
 
 
 @pytest.fixture
@@ -121,3 +151,60 @@ def test_an_export_survives_a_task_that_runs_again_after_its_commit(spark, datab
 def test_the_database_enforces_the_foreign_key(spark, database):
     with pytest.raises(Py4JJavaError, match="foreign key"):
         database.publish(*tables(spark, [], [(1, 1, 1, "a", "Amy")]))
+
+
+def snapshots(spark, titles: dict[int, str]):
+    rows = [("top", saturday(week), [(1, title, "Amy")] * 2) for week, title in titles.items()]
+    return spark.createDataFrame(rows, schemas.SNAPSHOTS)
+
+
+def held_titles(database):
+    held = database.read("charts").join(database.read("entries"), "chart_id", "full")
+    return [title for _, title in rows_of(held, "chart_date", "song_title")]
+
+
+def fail_in_transaction(monkeypatch, number):
+    """Let the n-th transaction that changes weeks fail after its week rows, before its entries."""
+    transact, begun = Database._transact, []
+
+    def transact_or_fail(database, *statements):
+        begun.append(statements[0].startswith("DELETE"))
+        fails = begun[-1] and sum(begun) == number
+        transact(database, *statements[:2], *(["NOT SQL"] if fails else statements[2:]))
+
+    monkeypatch.setattr(Database, "_transact", transact_or_fail)
+
+
+def test_a_failed_load_keeps_its_commits_and_no_half_week(spark, database, monkeypatch):
+    target = DatabaseStore(database, weeks_per_commit=2)
+    target.append(snapshots(spark, {2: "old"}))
+    fail_in_transaction(monkeypatch, 2)
+    with pytest.raises(Py4JJavaError):
+        target.upsert(snapshots(spark, {3: "d", 2: "c", 1: "b", 0: "a"}))
+    assert held_titles(database) == ["a", "a", "b", "b", "old", "old"]
+    assert target.append(snapshots(spark, {3: "d", 2: "c"})) == 1
+
+
+def test_a_stopped_sync_leaves_whole_weeks_for_the_next_run(spark, store, database, monkeypatch):
+    store.append(snapshots(spark, {0: "kept", 1: "deleted", 2: "old"}))
+    database.publish(store.charts(), store.entries())
+    store.upsert(snapshots(spark, {2: "new", 3: "added"}))
+    store.delete(store.history().where("song_title = 'deleted'"))
+    fail_in_transaction(monkeypatch, 2)
+    with pytest.raises(Py4JJavaError):
+        sync_database(store, database, weeks_per_commit=1)
+    assert held_titles(database) == ["kept", "kept", "old", "old"]
+    assert sync_database(store, database) == 2
+    assert held_titles(database) == ["kept", "kept", "new", "new", "added", "added"]
+    monkeypatch.setattr(Database, "_transact", None)
+    assert sync_database(store, database) == 0
+
+
+def test_a_sync_mends_edited_texts_and_ids_held_by_other_weeks(spark, store, database):
+    store.append(snapshots(spark, {0: "a", 1: "b", 2: "c"}))
+    for titles in [{1: "b"}, {0: "a"}, {2: "c "}]:
+        DatabaseStore(database).append(snapshots(spark, titles))
+    assert sync_database(store, database, weeks_per_commit=1) == 3
+    held = database.read("charts").join(database.read("entries"), "chart_id")
+    columns = ["chart_id", "entry_id", *HISTORY_ROW]
+    assert rows_of(held, *columns) == rows_of(store.history(), *columns)

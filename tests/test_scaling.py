@@ -1,36 +1,40 @@
 """What has to hold on a cluster: shared scratch space, split hot keys and lean plans."""
 
-import time
-from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from chartwright.operators import numbering, weeks
 from chartwright.plans import all_queries, sql
+from chartwright.session import run_together
 from chartwright.sources import scratch
-from tests.helpers import assert_same_table, database, rows_of
+from chartwright.sources.files import Location
+from tests.helpers import assert_same_table, database, measure_work, rows_of
 
 QUERIES = all_queries()
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame):
-        capsys.readouterr()
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark, tmp_path):
+    def new_table():
+        return Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    before = new_table()
+    with scratch.scratch_scope(spark):
+        inside = run_together(spark, new_table, new_table)
+        assert all(path.exists() for path in inside)
+    assert before.exists() and new_table().exists() and not any(path.exists() for path in inside)
+    with pytest.raises(PermissionError):
+        Location(spark, str(tmp_path)).remove_own_folder()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -94,14 +98,29 @@ def test_results_hold_without_broadcasts(spark, odd_dir, as_if_large, name):
 
 
 @pytest.mark.parametrize("name", ["load_indexed_history", "overwrite_snapshots"])
-def test_results_hold_when_an_executors_shuffle_output_is_lost(spark, odd_dir, as_if_large, name):
-    executor = spark._jvm.org.apache.spark.SparkEnv.get()
-    with ThreadPoolExecutor(1) as pool:
-        result = pool.submit(lambda: QUERIES[name](spark, odd_dir).toArrow())
-        for _ in range(3):
-            time.sleep(0.3)
-            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-    assert_same_table(result.result(), database(odd_dir).sql(sql.statement(name)).to_arrow_table())
+def test_results_hold_when_an_executors_shuffle_output_is_lost(
+    spark, odd_dir, as_if_large, monkeypatch, name
+):
+    executor, write = spark._jvm.org.apache.spark.SparkEnv.get(), DataFrameWriter.parquet
+
+    def lose_executor():
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+
+    def write_and_lose(*arguments):
+        write(*arguments)
+        lose_executor()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)
+    result = QUERIES[name](spark, odd_dir).repartition(3, "position")
+    # Asking for the final plan runs all its shuffles, so only a loss makes Spark read input again.
+    result._jdf.queryExecution().toRdd()
+    with measure_work(spark) as unharmed:
+        result.toArrow()
+    lose_executor()
+    with measure_work(spark) as recovering:
+        rows = result.toArrow()
+    assert unharmed.bytes_read == 0 < recovering.bytes_read
+    assert_same_table(rows, database(odd_dir).sql(sql.statement(name)).to_arrow_table())
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,9 @@
 """The store's guarantees, and the batch jobs that write to it."""
 
+import re
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,15 +13,22 @@ from chartwright.jobs import loading, updates
 from chartwright.operators.requests import with_mode
 from chartwright.plans import sql
 from chartwright.plans.inputs import AS_OF, store_copy
-from chartwright.plans.loads import backfill_empty_store
-from chartwright.plans.store import append_snapshots, import_history_to_store, store_bounds
+from chartwright.plans.loads import backfill_empty_store, load_relational_store
+from chartwright.plans.store import (
+    append_snapshots,
+    compact_store,
+    import_history_to_store,
+    store_bounds,
+    sync_relational_store,
+)
 from chartwright.schemas import HISTORY_ROW, WEEK
 from chartwright.sources.commits import CommitLog
 from chartwright.sources.files import Location
+from chartwright.sources.layout import Layout
 from chartwright.sources.store import ChartStore
 from chartwright.sources.tables import Tables
 from tests import odd_rows
-from tests.helpers import assert_same_table, database, moment, page, rows_of, saturday
+from tests.helpers import assert_same_table, database, measure_work, moment, page, rows_of, saturday
 
 
 def snapshots(spark, weeks: dict[int, list[str]]):
@@ -45,6 +54,13 @@ def assert_ids_are_sound(history):
     assert len(links) == len(dict(links)) == len(set(dict(links).values()))
 
 
+def with_given_ids_only(rows, data_dir):
+    """Null in place of the ids of weeks that a job wrote, which are free to differ."""
+    given = Tables(rows.sparkSession, data_dir).charts().select("chart_id", F.lit(1).alias("given"))
+    ids = {name: F.when(F.col("given") == 1, F.col(name)) for name in ("chart_id", "entry_id")}
+    return rows.join(given, "chart_id", "left").withColumns(ids).select(rows.columns)
+
+
 def test_an_absent_store_is_empty_and_reading_does_not_create_it(store):
     assert titles(store) == []
     assert not Path(store.log.root).exists()
@@ -87,6 +103,88 @@ def test_upsert_delete_and_compact_never_reuse_an_id(spark, store):
     assert rows_of(before, "song_title") == [("a",), ("b",), ("c",), ("d",)]
 
 
+def test_one_chart_and_year_is_read_from_its_own_partition(spark, tmp_path, plan_of):
+    store = ChartStore(spark, str(tmp_path), Layout(period_years=1, chart_buckets=16))
+    weeks = snapshots(spark, {0: ["2024"], 60: ["2025"]})
+    store.append(weeks.union(weeks.withColumn("chart_name", F.lit("other"))))
+    wanted = reopened(store).chart_history("top", 2025)
+    filters = re.search(r"PartitionFilters: (.*)\n.*\nReadSchema: .*entry_id", plan_of(wanted))[1]
+    assert "= 2025" in filters and "bucket" in filters
+    files = list(tmp_path.glob("data/entries/*/period=*/bucket=*/*.parquet"))
+    needed = f"period=2025/bucket={spark.sql('SELECT pmod(hash(?), 16)', ['top']).first()[0]}/"
+    # The other partitions are spoiled on purpose: reading any of them would fail.
+    for path in (path for path in files if needed not in str(path)):
+        path.write_bytes(b"spoiled")
+    assert len(files) == 4 and rows_of(wanted, "chart_name", "song_title") == [("top", "2025")]
+
+
+def test_linked_tables_are_searched_until_compaction_partitions_them(spark, odd_dir):
+    store = store_copy(Tables(spark, odd_dir))
+    name, day = store.history().select(WEEK).first()
+    expected = rows_of(store.history().where(F.col("chart_name") == name))
+    assert rows_of(store.chart_history(name)) == expected
+    store.compact(Layout(period_years=1, chart_buckets=3))
+    assert rows_of(reopened(store).chart_history(name)) == expected
+    assert (day,) in rows_of(reopened(store).chart_history(name, day.year), "chart_date")
+
+
+def test_a_load_writes_its_lists_twice(spark, store, quarantine):
+    # Made-up titles that do not compress, so that the lists outweigh all bookkeeping.
+    random = Random(0)
+    bodies = [page(*(random.randbytes(500).hex() for _ in range(200))) for _ in range(5)]
+    landed = [(1, "top", saturday(n), 1, 200, moment(0), html) for n, html in enumerate(bodies)]
+    catalog = spark.createDataFrame([(1, "top", 200, [])], schemas.CATALOG)
+    with measure_work(spark) as work:
+        responses = spark.createDataFrame(landed, schemas.RAW_PAGES)
+        loading.load_landed_weeks(responses, catalog, store, quarantine)
+    stored = sum(path.stat().st_size for path in Path(store.log.root).rglob("*.parquet"))
+    assert stored < work.bytes_written < 2.2 * stored
+
+
+def test_compaction_frees_its_own_folders_and_names_older_ones(spark, store, quarantine):
+    store.append(snapshots(spark, {0: ["a"], 1: ["b"]}))
+    older = store.log.folders("charts") + store.log.folders("entries")
+    store = reopened(store)
+    store.upsert(snapshots(spark, {1: ["c", "c"]}))
+    own, before = store.log.folders("entries", since=1), rows_of(store.history())
+    for _ in range(2):
+        assert updates.compact_store(store, quarantine) == older
+        assert rows_of(reopened(store).history()) == before
+    assert all(Path(folder).exists() for folder in older) and not Path(*own).exists()
+    assert spark.read.parquet(*store.log.folders("entries")).count() == len(before)
+
+
+def test_a_compaction_that_would_lose_rows_is_not_published(spark, store, monkeypatch):
+    store.append(snapshots(spark, {0: ["a", "b"]}))
+    write = CommitLog._write
+    monkeypatch.setattr(CommitLog, "_write", lambda log, rows, at: write(log, rows.limit(1), at))
+    with pytest.raises(RuntimeError, match="entries"):
+        store.compact()
+    assert reopened(store).version == 1 and titles(store) == ["a", "b"]
+
+
+def test_compaction_after_overwrites_and_deletes_keeps_rows_and_ids(spark, data_dir):
+    result = compact_store(spark, data_dir)
+    changed = database(data_dir).sql(sql.statement("changed_store"))
+    expected = changed.filter("change_kind <> 'deleted'").select("* EXCLUDE (change_kind)")
+    assert_same_table(with_given_ids_only(result, data_dir), expected.to_arrow_table())
+    assert_ids_are_sound(result.dropna(subset="entry_id"))
+
+
+def test_a_synced_database_equals_the_changed_store(spark, data_dir):
+    result = sync_relational_store(spark, data_dir, weeks_per_commit=40)
+    expected = database(data_dir).sql(sql.statement("changed_store")).to_arrow_table()
+    assert_same_table(with_given_ids_only(result, data_dir), expected)
+    assert_ids_are_sound(result.dropna(subset="entry_id"))
+
+
+def test_requests_load_straight_into_a_database(spark, data_dir):
+    result = load_relational_store(spark, data_dir, weeks_per_commit=40)
+    expected = database(data_dir).sql(sql.statement("store_after_requests")).to_arrow_table()
+    assert_same_table(with_given_ids_only(result, data_dir), expected)
+    assert_ids_are_sound(result)
+
+
 def test_a_write_that_is_never_published_never_shows(spark, store, monkeypatch):
     store.append(snapshots(spark, {0: ["old"]}))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
