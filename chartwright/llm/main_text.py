@@ -30,6 +30,8 @@ _FURNITURE_WORDS = frozenset(
 # Class names that describe an element's state or topic, as in "has-sidebar" or "tag-social".
 _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:category|has|no|tag|with|without)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words that make a header the article's own, as in "entry-header".
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _LINK_SHARE = 0.8
 _ARTICLE_BONUS = 4
@@ -90,7 +92,7 @@ def _furniture(lines: list[Line], blocks: list[Block]) -> np.ndarray:
     """The lines that the markup sets apart from the article."""
     chars = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
     headlines = [0, *accumulate(line.block.tag == "h1" for line in lines)]
-    marked, in_header, in_main, in_story = set(), set(), set(), set()
+    marked, in_header, in_main, in_story, in_post = (set() for _ in range(5))
     for block in blocks:
         role, words = block.attributes.get("role"), _name_words(block)
         has_headline = headlines[block.end] > headlines[block.first]
@@ -108,13 +110,15 @@ def _furniture(lines: list[Line], blocks: list[Block]) -> np.ndarray:
             in_main.add(block)
         if block.parent in in_story or (block.tag == "article" and has_headline):
             in_story.add(block)
+        if block.parent in in_post or block.tag == "article" or words & _ARTICLE_WORDS:
+            in_post.add(block)
     scope = in_story or in_main
 
     def is_furniture(block: Block) -> bool:
         if block in marked or (scope and block not in scope):
             return True
         # The article's own header holds its title, among bylines and buttons.
-        return block in in_header and not (scope and block.tag in HEADINGS)
+        return block in in_header and not (block.tag in HEADINGS and (scope or block in in_post))
 
     return np.array([is_furniture(line.block) for line in lines], bool)
 
@@ -139,7 +143,13 @@ def _complete_region(
         article[block] = block if block.tag == "article" else article.get(block.parent)
 
     headlines = [at for at in np.flatnonzero(eligible) if lines[at].block.tag == "h1"]
-    titled = {container[lines[at].block] for at in headlines}
+    # An article holds its headline or follows it. A linked one is usually the site's name.
+    titled = {
+        container[line.block]
+        for at in headlines
+        if not lines[at].link_chars
+        for line in lines[at : at + 2]
+    }
     strength, leading = Counter(), {}
     for line in (lines[at] for at in np.flatnonzero(dense)):
         box = article[line.block] or container[line.block]
@@ -166,9 +176,13 @@ def _complete_region(
 
 
 def _continues(box: Block, best: Block, is_dense: bool) -> bool:
-    """Whether a container is a further section of the best one."""
-    alike = box.parent is best.parent and _style(box) == _style(best)
-    return alike and (is_dense or box.tag == "section")
+    """Whether a container is a further part of the best one: alike, and by two signs of three."""
+    if _style(box) != _style(best):
+        return False
+    # Ids such as "part-1" and "part-2" differ only in their number.
+    own_id, best_id = (x.attributes.get("id", "").rstrip("0123456789") for x in (box, best))
+    signs = own_id == best_id, box.tag == "section", is_dense
+    return sum(signs) >= 2
 
 
 def _is_body_text(block: Block, leading: Block, boxes: set[Block]) -> bool:

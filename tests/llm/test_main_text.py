@@ -24,6 +24,9 @@ LAYOUTS = {
     "unnamed": """<div class=a>{menu}</div><div class=b>{notice}<button>OK</button></div>
         <div class=c><h1>{title}</h1>{body}</div><div class=d>{comments}</div>
         <div class=e><h3>More</h3>{menu}</div><div class=f>{notice}</div>""",
+    "by id": """<div id=a><h1><a href=/>Site</a></h1>{menu}</div><div class=post-header>
+        <h1>{title}</h1></div><div id=b>{body}</div><div id=c><p>{notice}<p>{notice} {notice}
+        <p>{notice} {notice} {notice}</div>""",
     "flat": """<div>{menu}</div><div>{notice}</div><h1>{title}</h1>{body}<div>{menu}</div>
         <div>{notice}</div>""",
     "table": """<table><tr><td colspan=2>{menu}<tr><td>{menu}<td><h1>{title}</h1>{body}
@@ -39,11 +42,13 @@ def sentence(n_words, seed):
 def build_page(layout, seed):
     random = Random(seed)
     sizes = [60, *random.choices([1, 3, 20, 50, 120], k=random.randint(1, 8))]
-    paragraphs = [sentence(size, (seed, n)) for n, size in enumerate(random.sample(sizes, len(sizes)))]
+    random.shuffle(sizes)
+    paragraphs = [sentence(size, (seed, n)) for n, size in enumerate(sizes)]
+    linked = (text.replace(" the ", " <a href=x>the</a> ", 1) for text in paragraphs)
     title = sentence(5, seed)
     body = LAYOUTS[layout].format(
         title=title,
-        body="".join(f"<p>{text.replace(' the ', ' <a href=x>the</a> ', 1)}</p>" for text in paragraphs),
+        body="".join(f"<p>{text}</p>" for text in linked),
         menu=f"<ul>{'<li><a href=x>Section</a>' * 6}</ul>",
         notice=sentence(18, "notice"),
         comments="".join(
@@ -67,11 +72,11 @@ def test_the_article_is_found_in_every_layout(layout):
         ("plain \n text", "plain text"),
         ("<p>a&amp;b &lt;i&gt; &#x1F600;&nbsp;c<b>d</b></p>", "a&b <i> 😀 cd"),
         ("<div>one line<br>and another</div>", "one line\nand another"),
-        ("<p><b>never closed<p>next<!-- note --><![odd]> one<a href='cut", "never closed\nnext one"),
+        ("<p><b>unclosed<p>next<!-- note --><![odd]> one<a href='cut", "unclosed\nnext one"),
         ("<p>shown<span hidden>not</span></p><p style='display: none'>not</p>", "shown"),
         ("<nav>menu</nav><article></article><footer>a long notice</footer>", ""),
         ("<ul><li><a href=x>only</a><li><a href=x>links</a></ul>", ""),
-        ("<article><h2 id=cookies>Cookies</h2><ul><li>flour<li>eggs</ul></article>", "Cookies\nflour\neggs"),
+        ("<article><h2 id=cookies>Cookies</h2><ul><li>flour<li>eggs", "Cookies\nflour\neggs"),
     ],
 )
 def test_small_pages(page, expected):
