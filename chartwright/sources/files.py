@@ -25,6 +25,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """A file's length in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it is absent."""
         children = self._fs.listStatus(self._path) if self.exists() else []
