@@ -139,12 +139,20 @@ class ChartStore:
 
     def merge_small_commits(self, since: int = 0) -> None:
         """Keep the number of files low under many commits. Merged rows count as newly committed."""
-        for name, schema in _SCHEMAS.items():
-            self.log.merge_piles(name, schema, lambda x: gather_partitions(x, "chart_id"), since)
+
+        def rewrite(table: str, rows: DataFrame) -> DataFrame:
+            kept = rows if table == "retired" else self._not_retired(rows)
+            return gather_partitions(kept, "chart_id")
+
+        for table, schema in _SCHEMAS.items():
+            self.log.merge_piles(table, schema, partial(rewrite, table), since)
 
     def _live(self, table: str, since: int, partitions: Column | None = None) -> DataFrame:
         rows = self.log.read(table, _SCHEMAS[table], since)
-        rows = (rows if partitions is None else rows.where(partitions)).drop(*PARTITION)
+        rows = rows if partitions is None else rows.where(partitions)
+        return self._not_retired(rows.drop(*PARTITION), since)
+
+    def _not_retired(self, rows: DataFrame, since: int = 0) -> DataFrame:
         retired = self.log.read("retired", _SCHEMAS["retired"], since)
         return rows.join(retired, "chart_id", "left_anti").select(rows.columns)
 

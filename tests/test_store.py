@@ -1,5 +1,6 @@
 """The store's guarantees, and the batch jobs that write to it."""
 
+import json
 import re
 from datetime import date
 from pathlib import Path
@@ -154,6 +155,27 @@ def test_compaction_frees_its_own_folders_and_names_older_ones(spark, store, qua
     assert spark.read.parquet(*store.log.folders("entries")).count() == len(before)
 
 
+def test_merging_small_commits_brings_no_replaced_week_back(spark, store):
+    for version in range(8):
+        store.upsert(snapshots(spark, {0: [f"version {version}"]}))
+    before = store.version
+    store.merge_small_commits()
+    assert len(store.log.folders("entries")) == 1 and titles(reopened(store)) == ["version 7"]
+    assert spark.read.parquet(*store.log.folders("entries", since=before)).count() == 1
+
+
+def test_a_store_with_unpartitioned_commits_stays_usable(spark, store):
+    root = Path(store.log.root)
+    rows = {"charts": (1, "top", saturday(0)), "entries": (1, 1, 1, "old", "Amy")}
+    for table, row in rows.items():
+        (root / "data" / "first" / table).mkdir(parents=True)
+        odd_rows.write_rows(root / "data" / "first" / table / "part.parquet", table, [row])
+    listed = {table: [{"version": 1, "path": f"data/first/{table}"}] for table in rows}
+    Location(spark, f"{root}/commits/00000001.json").publish_text(json.dumps({"tables": listed}))
+    reopened(store).append(snapshots(spark, {0: ["ignored"], 1: ["new"]}))
+    assert titles(reopened(store)) == ["old", "new"] and reopened(store).log.unused_folders() == []
+
+
 def test_a_compaction_that_would_lose_rows_is_not_published(spark, store, monkeypatch):
     store.append(snapshots(spark, {0: ["a", "b"]}))
     write = CommitLog._write
