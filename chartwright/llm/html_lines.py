@@ -34,6 +34,8 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -58,7 +60,7 @@ class Line:
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """A page's visible lines, and its blocks with parents first. The first is the page itself."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.lines, reader.blocks
 

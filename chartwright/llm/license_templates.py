@@ -67,6 +67,6 @@ _WORDINGS = (
 
 TEMPLATES = (
     *_WORDINGS,
-    *((key, f"{verb} {name}") for key, names in _NAMES.items() for name in names for verb in _VERBS),
+    *((key, f"{verb} {name}") for key in _NAMES for name in _NAMES[key] for verb in _VERBS),
     *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
 )

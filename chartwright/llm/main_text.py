@@ -7,6 +7,7 @@ the edges of its container, so that the article keeps its headings and short par
 """
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from itertools import accumulate
 
@@ -22,15 +23,16 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo recommended related replies reply share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adslot advert advertisement advertising adverts aside banner breadcrumb "
+    "breadcrumbs comment comments consent cookie cookies copyright disclaimer disqus "
+    "feedback foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo recommended related replies reply share sharing side sidebar signup "
+    "social sponsor sponsored subscribe teaser toolbar topbar trending widget".split()
 )
 # Class names that describe an element's state or topic, as in "has-sidebar" or "tag-social".
 _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:category|has|no|tag|with|without)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Words that make a header the article's own, as in "entry-header".
+# Words that name an article or its parts, as in "entry-header".
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _LINK_SHARE = 0.8
@@ -135,14 +137,14 @@ def _complete_region(
     lines: list[Line], blocks: list[Block], dense: np.ndarray, eligible: np.ndarray
 ) -> np.ndarray:
     """The lines of the container with the most dense text, of its like siblings, and the title."""
+    headlines = [at for at in np.flatnonzero(eligible) if lines[at].block.tag == "h1"]
     container, article = {}, {}
     for block in blocks:
         lays_out = block.tag not in PROSE or block.tag == "td"
         is_container = not block.parent or (lays_out and block.end - block.first > 1)
         container[block] = block if is_container else container[block.parent]
-        article[block] = block if block.tag == "article" else article.get(block.parent)
+        article[block] = _enclosing_article(block, article.get(block.parent), headlines)
 
-    headlines = [at for at in np.flatnonzero(eligible) if lines[at].block.tag == "h1"]
     # An article holds its headline or follows it. A linked one is usually the site's name.
     titled = {
         container[line.block]
@@ -153,13 +155,13 @@ def _complete_region(
     strength, leading = Counter(), {}
     for line in (lines[at] for at in np.flatnonzero(dense)):
         box = article[line.block] or container[line.block]
-        bonus = _ARTICLE_BONUS if box.tag == "article" or box in titled else 1
+        bonus = _ARTICLE_BONUS if article[box] or box in titled else 1
         strength[box] += (len(line.text) - line.link_chars) * bonus
         leading[box] = max(leading.get(box, line), line, key=lambda each: len(each.text))
     best = max(strength, key=strength.get)
 
     first, end = best.first, best.end
-    if best.tag != "article":
+    if not article[best]:
         boxes = {box for box in blocks if box is best or _continues(box, best, box in strength)}
         own = [
             at
@@ -170,11 +172,26 @@ def _complete_region(
         first, end = own[0], own[-1] + 1
     region = np.zeros(len(lines), bool)
     region[first:end] = True
-    if not region[headlines].any():
-        region[[at for at in headlines if 0 < first - at <= _HEADLINE_REACH][-1:]] = True
+    above = [at for at in headlines if 0 < first - at <= _HEADLINE_REACH]
+    if above and not region[headlines].any():
+        region[above[-1]] = True
+        for at in range(above[-1] + 1, first):
+            region[at] = dense[at] and lines[at].block.tag == "p"
     return region & eligible
 
 
+def _enclosing_article(block: Block, outer: Block | None, headlines: list[int]) -> Block | None:
+    """The element, if any, whose markup says that all of it is one article."""
+    if block.tag == "article":
+        return block
+    if outer and outer.tag == "article":
+        return outer
+    has_headline = bisect_left(headlines, block.first) < bisect_left(headlines, block.end)
+    names = [*block.attributes.get("class", "").split(), block.attributes.get("id")]
+    named = has_headline and not _ARTICLE_WORDS.isdisjoint(names)
+    return block if named or "main" in (block.tag, block.attributes.get("role")) else outer
+
+
 def _continues(box: Block, best: Block, is_dense: bool) -> bool:
     """Whether a container is a further part of the best one: alike, and by two signs of three."""
     if _style(box) != _style(best):

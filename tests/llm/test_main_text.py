@@ -71,6 +71,7 @@ def test_the_article_is_found_in_every_layout(layout):
     [
         ("plain \n text", "plain text"),
         ("<p>a&amp;b &lt;i&gt; &#x1F600;&nbsp;c<b>d</b></p>", "a&b <i> 😀 cd"),
+        pytest.param(f"a&#{'9' * 5000};&#{'0' * 5000}98;", "a\ufffdb", id="long references"),
         ("<div>one line<br>and another</div>", "one line\nand another"),
         ("<p><b>unclosed<p>next<!-- note --><![odd]> one<a href='cut", "unclosed\nnext one"),
         ("<p>shown<span hidden>not</span></p><p style='display: none'>not</p>", "shown"),
@@ -98,6 +99,20 @@ def test_an_article_in_several_sections_or_in_plain_divs_stays_whole():
     assert main_text(f"<div>{''.join(f'<div>{x}</div>' for x in text)}</div>") == "\n".join(text)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><h1>{}</h1><p>{}</p><div class=x><p>{}</p><p>{}</p></div><p>{}</p></main>",
+        "<div class=post><h1>{}</h1><div class=x><p>{}<p>{}</div><div class=y><p>{}<p>{}</div>",
+        "<div><h1>{}</h1><p>{}</p><div class=x><p>{}</p><p>{}</p><p>{}</p></div></div>",
+    ],
+)
+def test_a_lead_and_parts_in_other_wrappers_belong_to_the_article(layout):
+    text = [sentence(size, size) for size in (4, 40, 200, 150, 3)]
+    menu = "<p><a href=x>Section</a>" * 5
+    assert main_text(f"<div>{menu}</div>{layout.format(*text)}") == "\n".join(text)
+
+
 TAGS = "p div td tr table li ul a h1 article section main header nav form script b br".split()
 FRAGMENTS = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *"<>&;!-[]? ", "&#", "word"]
 

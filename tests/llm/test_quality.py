@@ -33,7 +33,8 @@ def test_counts_equal_a_plain_count(spark):
     jumbles = ["".join(random.choices(pieces, k=random.randint(0, 90))) for _ in range(400)]
     texts = [*ODD_TEXTS, "a a a", "a a a a", "ab c d a bc d", "go " * 30_000, *jumbles]
     judged = judge_quality(documents(spark, texts, clashing="id verdict kept n_words"))
-    assert rows_of(judged, "doc_id", *COUNTS) == [(n, *plain_counts(t)) for n, t in enumerate(texts)]
+    expected = [(n, *plain_counts(text)) for n, text in enumerate(texts)]
+    assert rows_of(judged, "doc_id", *COUNTS) == expected
 
 
 def test_each_rule_rejects_its_own_junk(spark):
@@ -45,7 +46,7 @@ def test_each_rule_rejects_its_own_junk(spark):
         (prose(49), ["n_words"]),
         (None, ["n_words"]),
         (f"{clean} {'x' * 2000}", ["mean_word_length"]),
-        ("".join(f"{word}{' ' if n % 4 else '## '}" for n, word in enumerate(words)), ["symbols_per_word"]),
+        (clean.replace(" ", "# ", 30), ["symbols_per_word"]),
         (" ".join(word.upper() if len(word) > 3 else word for word in words), ["capital_ratio"]),
         (" ".join(word for word in words if len(word) > 5), ["stop_word_ratio"]),
         (" ".join(words * 2), ["repeat_word_ratio"]),
@@ -60,7 +61,7 @@ def test_each_rule_rejects_its_own_junk(spark):
 
 def test_a_language_without_a_list_is_not_held_to_stop_words(spark):
     text = " ".join(word for word in prose(200).split() if len(word) > 5)
-    docs = spark.createDataFrame([(text, x) for x in ("en", "fi", None)], "text string, lang string")
+    docs = spark.createDataFrame([(text, lang) for lang in ("en", "fi", None)], ["text", "lang"])
     assert rows_of(keep_good_documents(docs, lang_col="lang"), "lang") == [("fi",)]
 
 
