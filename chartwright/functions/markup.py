@@ -55,6 +55,8 @@ _MARKUP = re.compile(
 _RUN = re.compile(rf"({_MARKUP.pattern}(?:(?=<[^dD]){_MARKUP.pattern})*+)", _MARKUP.flags)
 _TAG = re.compile(rf"<(/?[a-zA-Z][^\s/>]*)({_ATTRIBUTES})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ROW, _NO_TAG = "div row", "!"
 # Bounds on what a reader remembers: so many runs and row sequences, and no long scripts.
 _REMEMBERED = 1024
@@ -82,6 +84,7 @@ class SlotFinder:
             return []
         if len(self._walked) > _REMEMBERED:
             self._walked.clear()
+        html = _LONG_REFERENCE.sub(r"&#\1", html)
         tokens = _RUN.split(html.replace("\r\n", "\n").replace("\r", "\n"))
         runs = [self._tags(run) if len(run) < _SHORT_RUN else _tags(run) for run in tokens[1::2]]
         page = _Page(runs, texts=tokens[2::2])

@@ -48,6 +48,7 @@ def test_a_slot_is_the_rows_number_among_element_siblings(before, slot):
         ("Amy </i> Lee", "Amy  Lee"),
         ("RE-\r\nENTRY 1 < 2", "RE-\nENTRY 1 < 2"),
         (" ", ""),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}98;", "\ufffdb", id="long references"),
     ],
 )
 def test_a_field_is_its_stripped_text_nodes(markup, text):
