@@ -8,6 +8,9 @@
    bucket in several components, further tiles cover all those pairs. A crowd of copies therefore
    costs linear work, and no candidate is ever dropped.
 5. Large-star and small-star turn the links into components.
+
+Candidates grow with the corpus, so the joins that bring them their band keys and their texts are
+merge joins at every size, and never broadcasts.
 """
 
 from collections.abc import Iterator
@@ -133,7 +136,7 @@ def drop_near_duplicates(
     kept = _classify(docs, similarity or Similarity(), id_col, text_col).filter("kept")
     same = (docs[id_col] == kept["id"]) & (F.xxhash64(docs[text_col]) <= kept["version"])
     # Only the id is an equality, so the join's partitioning also serves to drop repeated rows.
-    return docs.join(kept, same, "left_semi").dropDuplicates([id_col])
+    return docs.join(kept.hint("merge"), same, "left_semi").dropDuplicates([id_col])
 
 
 def _classify(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
@@ -182,11 +185,12 @@ def _connect(originals: DataFrame, texts: DataFrame, similarity: Similarity) ->
     def links(tiles: DataFrame) -> DataFrame:
         # Joining on a written table keeps the shuffles of the tiling and of the texts apart.
         members = materialize(tiles.select("tile", "id", "version", "component"))
-        work = members.join(texts, ["id", "version"]).drop("version")
+        work = members.hint("merge").join(texts, ["id", "version"]).drop("version")
         return map_groups(work, "tile", ["id"], similarity.link_tile, "node long, component long")
 
     members = materialize(_shared_buckets(originals))
-    followers = materialize(members.drop("bucket").distinct())
+    weights = originals.select("id", "version", "weight")
+    followers = materialize(members.drop("bucket").distinct().join(weights, "id"))
     n_blocks = _n_blocks(F.sum("weight"), similarity).alias("n_blocks")
     pivots = materialize(followers.groupBy("pivot").agg(n_blocks))
     components = star_components(links(_pivot_tiles(followers.join(pivots, "pivot"))))
@@ -196,6 +200,7 @@ def _connect(originals: DataFrame, texts: DataFrame, similarity: Similarity) ->
         return components
     unsettled = (
         members.join(crowded, "pivot", "left_semi")
+        .join(weights, "id")
         .join(components, F.col("id") == F.col("node"), "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
@@ -204,9 +209,10 @@ def _connect(originals: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of all buckets that have several, each with the bucket's ``pivot``."""
-    banded = originals.select("id", "version", "weight", F.explode("buckets").alias("bucket"))
+    banded = originals.select("id", F.explode("buckets").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size"))
-    return banded.join(materialize(sizes.filter("size > 1").drop("size")), "bucket")
+    shared = materialize(sizes.filter("size > 1").drop("size"))
+    return banded.join(shared.hint("merge"), "bucket")
 
 
 def _pivot_tiles(followers: DataFrame) -> DataFrame:
