@@ -142,13 +142,13 @@ def learn_formats(
     examples the model has no formats, and a scan finds what the fixed patterns find.
     """
     usable = F.col("label").isNotNull() & F.length("example").between(1, _MAX_EXAMPLE_LENGTH)
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("example"), "example")
+    # Examples compete for a label's slots before the shuffle, so a frequent label is no hot key.
+    slot = F.pmod(F.xxhash64("example"), per_label).alias("slot")
     sample = (
         examples.filter(usable)
-        .select("label", "example")
-        .distinct()
-        .withColumn("turn", F.row_number().over(by_hash))
-        .filter(F.col("turn") <= per_label)
+        .groupBy("label", slot)
+        .agg(F.min_by("example", F.xxhash64("example")).alias("example"))
+        .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy("slot")))
         .orderBy("turn", "label")
         .limit(max_examples)
     )
