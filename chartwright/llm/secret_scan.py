@@ -37,7 +37,8 @@ _ANY_PATTERN = "|".join(pattern.pattern for pattern, _ in _PATTERNS.values())
 
 # Shorter tokens say too little about their format, and longer ones are not learned from.
 _MIN_FORMAT_LENGTH, _MAX_EXAMPLE_LENGTH = 16, 512
-_TOKEN = re.compile(f"{_TOKEN_CHAR}{{{_MIN_FORMAT_LENGTH - 1},}}[A-Za-z0-9+/_=-]")
+# A whole run of token characters, without the full stops at its end.
+_TOKEN = re.compile(rf"(?<!{_TOKEN_CHAR}){_TOKEN_CHAR}{{{_MIN_FORMAT_LENGTH},}}(?<!\.)")
 _TOKEN_PART = re.compile(f"[A-Za-z0-9_-]{{{_MIN_FORMAT_LENGTH},}}")
 _CHARACTER_CLASSES = {"9": "[0-9]", "A": "[A-Z]", "a": "[a-z]"}
 # Plain numbers, and words however they are joined.

@@ -89,7 +89,8 @@ def test_held_out_credentials_are_found_and_lookalikes_are_not(spark):
 def test_a_format_learned_from_assignments_is_found_without_one(spark):
     *assigned, bare = made_up(*FORMATS["service"], count=80, seed=4)
     texts = [f"{prose(30, key)} api_key={key} {prose(9)}" for key in assigned]
-    docs = documents(spark, [f"é use {bare}.", f"see host/v1/{bare}/x", *ODD_TEXTS, *texts])
+    dots = "." * 1_000_000
+    docs = documents(spark, [f"é use {bare}.", f"see host/v1/{bare}/x", dots, *ODD_TEXTS, *texts])
     found = dict(rows_of(find_secrets(docs, learn_formats(label_examples(docs)))))
     assert (found.pop(0), found.pop(1)) == ([("format", 6, 41)], [("format", 12, 47)])
     assert {span.kind for spans in found.values() for span in spans} == {"assign"}
