@@ -19,23 +19,35 @@ from chartwright.llm.batches import map_texts, share
 from chartwright.llm.bpe_trie import TrieEncoder
 from chartwright.llm.word_cache import WordCache
 
-_TRIE_WORDS = 50_000
-
 
 def encode_texts(
-    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_decoded: bool = False,
 ) -> DataFrame:
     """One row per input row: its id and ``ids``, the tokens of its whole text.
 
+    ``with_decoded`` adds ``decoded``, which equals ``decode_ids`` of the ids but is computed by the
+    same Python worker.
+
     Null and empty texts have no tokens. A special token's spelling in a text becomes that token.
     Time is linear in a text's length, even without spaces. Repeated rows and null ids are encoded
     like any others, other columns are ignored, and an empty table gives no rows.
     """
-    encoder = _WordEncoder(_read_tokenizer(tokenizer_path))
-    cache = share(docs.sparkSession, WordCache(encoder))
-    return map_texts(
-        docs, id_col, text_col, lambda texts: [cache.value.encode(texts)], "ids array<int>"
-    )
+    tokenizer = _read_tokenizer(tokenizer_path)
+    shared = share(docs.sparkSession, (WordCache(_WordEncoder(tokenizer)), _token_bytes(tokenizer)))
+
+    def encode(texts: pa.StringArray) -> list[pa.Array]:
+        cache, spellings = shared.value
+        ids = cache.encode(texts)
+        return [ids, _spell(ids, spellings)] if with_decoded else [ids]
+
+    if not with_decoded:
+        return map_texts(docs, id_col, text_col, encode, "ids array<int>")
+    encoded = map_texts(docs, id_col, text_col, encode, "ids array<int>, decoded binary")
+    return encoded.withColumn("decoded", _as_text(F.col("decoded")))
 
 
 def decode_ids(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
@@ -45,18 +57,21 @@ def decode_ids(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
     become U+FFFD.
     """
     spellings = share(spark, _token_bytes(_read_tokenizer(tokenizer_path)))
+    spell = F.arrow_udf(lambda id_lists: _spell(id_lists, spellings.value), "binary")
+    return _as_text(spell(F.coalesce(ids.cast("array<int>"), F.array())))
+
+
+def _spell(id_lists: pa.ListArray, spellings: pa.BinaryArray) -> pa.BinaryArray:
+    tokens = id_lists.flatten()
+    unknown = pa.scalar(len(spellings) - 1, tokens.type)
+    known = pc.and_(pc.greater_equal(tokens, 0), pc.less(tokens, unknown)).fill_null(False)
+    pieces = spellings.take(pc.if_else(known, tokens, unknown))
+    offsets = pc.subtract(id_lists.offsets, id_lists.offsets[0])
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
 
-    @F.arrow_udf("binary")
-    def spell(id_lists: pa.Array) -> pa.Array:
-        tokens = id_lists.flatten()
-        unknown = pa.scalar(len(spellings.value) - 1, tokens.type)
-        known = pc.and_(pc.greater_equal(tokens, 0), pc.less(tokens, unknown)).fill_null(False)
-        pieces = spellings.value.take(pc.if_else(known, tokens, unknown))
-        offsets = pc.subtract(id_lists.offsets, id_lists.offsets[0])
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
 
-    spelled = spell(F.coalesce(ids.cast("array<int>"), F.array()))
-    return F.make_valid_utf8(spelled.cast("string"))
+def _as_text(data: Column) -> Column:
+    return F.make_valid_utf8(data.cast("string"))
 
 
 class _WordEncoder:
@@ -72,15 +87,6 @@ class _WordEncoder:
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def __call__(self, words: list[str]) -> pa.ListArray:
-        # Sorting keeps shared prefixes in one trie, whose size is bounded.
-        order = sorted(range(len(words)), key=words.__getitem__)
-        parts = [
-            self._encode([words[at] for at in order[start : start + _TRIE_WORDS]])
-            for start in range(0, len(words) + 1, _TRIE_WORDS)
-        ]
-        return pa.concat_arrays(parts).take(pc.sort_indices(pa.array(order, pa.int64())))
-
-    def _encode(self, words: list[str]) -> pa.ListArray:
         cut = [self._cut(word) for word in words]
         ids = self._trie.encode(part for parts in cut for part in parts if isinstance(part, str))
         ids |= {token: [token] for token in self._special.values()}

@@ -29,7 +29,6 @@ _SEQUENCES = """
 _ID_TYPE = np.dtype("<u4")
 # What a row weighs besides its text, which bounds the pieces in a group of short texts.
 _ROW_BYTES = 256
-_WORDS_PER_CALL = 4096
 _PROBE = "Two  words,\n\n\tit's 12 345 e.g. at example.com \u00a0e \u0301x."
 
 
@@ -98,14 +97,9 @@ class _WordEncoder:
             raise ValueError(f"{path} does not tokenize a text word by word.")
 
     def __call__(self, words: list[str]) -> pa.ListArray:
-        ids, counts = [], [0]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
-        offsets = np.cumsum(counts, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwright.llm.bpe import decode_ids, encode_texts
+from chartwright.llm.bpe import encode_texts
 from chartwright.llm.license_scan import find_licenses
 from chartwright.llm.main_text import extract_main_text
 from chartwright.llm.near_duplicates import Similarity, find_near_duplicates
@@ -142,13 +142,12 @@ def packing_report(docs: DataFrame, with_ids: bool = False) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document; its token count, and digests of both results."""
-    path = tokenizer_file(BYTE_TOKENIZER)
-    ids = F.col("ids")
-    return encode_texts(read_table(spark, data_dir, "documents"), path).select(
+    docs, ids = read_table(spark, data_dir, "documents"), F.col("ids")
+    return encode_texts(docs, tokenizer_file(BYTE_TOKENIZER), with_decoded=True).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(spark, ids, path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

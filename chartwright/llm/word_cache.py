@@ -5,15 +5,19 @@ Tokenizers that never join across such places give the same ids word by word as
 """
 
 import os
+from collections import deque
 from collections.abc import Callable
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The last byte but one of every non-ASCII white space character in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 _LETTER_BYTES = tuple(ascii_letters.encode())
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+_WORDS_PER_CALL = 8192
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,30 +29,35 @@ class WordCache:
     """Encodes texts through ``encode_words``, which sees only words that are not remembered.
 
     Send it to the tasks as a broadcast variable: each Python worker then keeps one copy, and what
-    it remembers, from task to task. It forgets all words when they take over ``max_bytes``.
+    it remembers, from task to task. It forgets its oldest words when all take over ``max_bytes``.
     """
 
     def __init__(
         self, encode_words: Callable[[list[str]], pa.ListArray], max_bytes: int = 48 << 20
     ):
         self._encode_words, self._max_bytes = encode_words, max_bytes
-        self._forget()
+        self._known: deque[pa.RecordBatch] = deque()
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The token ids of each text."""
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._forget()
         words, first_words = _split_words(texts)
-        n_known = len(self._words)
-        # A dictionary is in order of first appearance, so the known words keep their numbers.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = self._encode_words(numbered.dictionary[n_known:].to_pylist())
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
-        by_word = self._ids.take(numbered.indices[n_known:])
+        numbered = words.dictionary_encode()
+        by_word = self._ids_of(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
+        while sum(part.nbytes for part in self._known) > self._max_bytes:
+            self._known.popleft()
+        # The many known words are looked up among the few wanted ones, whose hash table is small.
+        known = pa.Table.from_batches(self._known, _KNOWN)
+        found = known.filter(pc.is_in(known["word"], distinct))
+        # In sorted order, words that share a prefix are encoded in the same call.
+        new = distinct.filter(pc.invert(pc.is_in(distinct, found["word"]))).sort()
+        parts = [new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL)]
+        added = [pa.record_batch([x, self._encode_words(x.to_pylist())], _KNOWN) for x in parts]
+        self._known += added
+        wanted = pa.Table.from_batches([*found.to_batches(), *added], _KNOWN)
+        return wanted["ids"].combine_chunks().take(pc.index_in(distinct, wanted["word"]))
 
 
 def _split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
