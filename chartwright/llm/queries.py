@@ -16,11 +16,13 @@ from chartwright.llm.top_k import quantize, top_inner_products
 from chartwright.llm.warc_reader import read_archives, sound_records
 from chartwright.llm.warc_writer import page_id_of, write_archives
 from chartwright.llm.word_cache import tokenizer_file
-from chartwright.sources.scratch import scratch_path
+from chartwright.sources.files import Location
+from chartwright.sources.scratch import materialize, scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 2
+_ROW_GROUP_MEGABYTES = 128
 
 NEAREST_EMBEDDINGS_SQL = """
     WITH vectors AS (
@@ -40,7 +42,17 @@ NEAREST_EMBEDDINGS_SQL = """
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A whole input table, in a form that keeps all cores busy.
+
+    A lone file of a few megabytes is usually one row group, which Spark cannot split. It is copied
+    into several files, since these operators spend far longer on a row than on reading it.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    table, location = spark.read.parquet(path), Location(spark, path)
+    megabytes = location.size() >> 20 if location.is_file() else 0
+    if not 1 < megabytes <= _ROW_GROUP_MEGABYTES:
+        return table
+    return materialize(table.repartition(min(megabytes, spark.sparkContext.defaultParallelism)))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
