@@ -181,16 +181,19 @@ def _one_per_set(sketches: DataFrame) -> DataFrame:
 
 def _connect(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the distinct sets, as ``star_components`` gives them."""
+    members = materialize(_shared_buckets(originals))
+    weights = originals.select("id", "version", "weight")
+    followers = materialize(members.drop("bucket").distinct().join(weights, "id"))
+    # The corpus is shuffled this once; all tiles draw on the texts that it leaves.
+    key = ["id", "version"]
+    wanted = followers.select(key).hint("merge")
+    candidates = materialize(texts.dropDuplicates(key).join(wanted, key, "left_semi"))
 
     def links(tiles: DataFrame) -> DataFrame:
-        # Joining on a written table keeps the shuffles of the tiling and of the texts apart.
-        members = materialize(tiles.select("tile", "id", "version", "component"))
-        work = members.hint("merge").join(texts, ["id", "version"]).drop("version")
+        placed = tiles.select("tile", "id", "component").hint("merge")
+        work = placed.join(candidates.select("id", "text"), "id")
         return map_groups(work, "tile", ["id"], similarity.link_tile, "node long, component long")
 
-    members = materialize(_shared_buckets(originals))
-    weights = originals.select("id", "version", "weight")
-    followers = materialize(members.drop("bucket").distinct().join(weights, "id"))
     n_blocks = _n_blocks(F.sum("weight"), similarity).alias("n_blocks")
     pivots = materialize(followers.groupBy("pivot").agg(n_blocks))
     components = star_components(links(_pivot_tiles(followers.join(pivots, "pivot"))))
@@ -237,8 +240,8 @@ def _pair_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         _n_blocks(F.max("weight"), similarity).alias("n_core"),
         _n_blocks(F.sum("weight") - F.max("weight"), similarity).alias("n_stray"),
     )
-    in_core, n_core, n_stray = F.col("component") == F.col("core"), F.col("n_core"), F.col("n_stray")
-    dealt = F.xxhash64("id", "bucket")
+    n_core, n_stray = F.col("n_core"), F.col("n_stray")
+    in_core, dealt = F.col("component") == F.col("core"), F.xxhash64("id", "bucket")
     block = F.when(in_core, n_stray + F.pmod(dealt, n_core)).otherwise(F.pmod(dealt, n_stray))
     n_partners = F.when(in_core, n_stray).otherwise(n_stray + n_core)
     pair = F.least("block", "partner"), F.greatest("block", "partner")
