@@ -17,9 +17,6 @@ from chartwright.session import run_together
 from chartwright.sources.files import Location
 from chartwright.sources.tables import empty_table
 
-# So many folders that each hold equally many commits are worth merging into one.
-_PILE_SIZE = 8
-
 
 class CommitLog:
     """The tables under ``root`` as of their latest commit; empty if there has been none.
@@ -93,15 +90,20 @@ class CommitLog:
         self.version, self._folders, self.notes = version, tables, notes
 
     def merge_piles(
-        self, table: str, schema: str, rewrite: Callable[[DataFrame], DataFrame], since: int = 0
+        self,
+        table: str,
+        schema: str,
+        rewrite: Callable[[DataFrame], DataFrame],
+        since: int = 0,
+        pile_size: int = 8,
     ) -> None:
-        """Merge the newest folders after version ``since`` wherever several of a size piled up.
+        """Merge the newest folders after version ``since`` once ``pile_size`` are of a size.
 
         After n commits a table has about log n folders, and a row has been rewritten as often.
         """
         while True:
-            pile = [f for f in self._folders.get(table, []) if f["version"] > since][-_PILE_SIZE:]
-            if len(pile) < _PILE_SIZE or _n_commits(pile[0]) > _n_commits(pile[-1]):
+            pile = [f for f in self._folders.get(table, []) if f["version"] > since][-pile_size:]
+            if len(pile) < pile_size or _n_commits(pile[0]) > _n_commits(pile[-1]):
                 return
             before = pile[0]["version"] - 1
             self.commit({table: rewrite(self.read(table, schema, before))}, replace_since=before)

@@ -5,7 +5,7 @@ used twice. Replacing or deleting a week therefore only records its id as retire
 as much as the change, however large the store is. ``compact`` rewrites what is left.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, replace
 from functools import partial
 
@@ -30,6 +30,8 @@ _SCHEMAS = {
     "entries": f"{schemas.ENTRIES}, {PARTITION_SCHEMA}",
     "retired": "chart_id bigint",
 }
+# Every write looks weeks up, and they are cheap to rewrite. Entries are neither.
+_PILE_SIZES = {"charts": 4, "entries": 32, "retired": 4}
 
 
 class ChartStore:
@@ -94,13 +96,22 @@ class ChartStore:
     def append_stepwise(self, snapshots: DataFrame, weeks_per_commit: int | None) -> Iterator[int]:
         """Like ``append``, but pause after each commit and yield its number of weeks."""
         missing = snapshots.join(self.charts(), WEEK, "left_anti")
-        yield from self._write(missing, weeks_per_commit, replacing=False)
+        yield from self._write(missing, weeks_per_commit, find_replaced=None)
 
-    def upsert(self, snapshots: DataFrame, weeks_per_commit: int | None = None) -> int:
-        """Add the weeks, each in place of a stored one with all its entries."""
+    def upsert(
+        self,
+        snapshots: DataFrame,
+        weeks_per_commit: int | None = None,
+        stored: DataFrame | None = None,
+    ) -> int:
+        """Add the weeks, each in place of a stored one with all its entries.
+
+        A caller that has already looked these weeks up in ``charts`` can pass them as ``stored``.
+        """
+        find = self.charts_around if stored is None else lambda _: stored
         has_weeks = bool(self.log.folders("charts"))
         with scratch_scope(self.spark):
-            return sum(self._write(snapshots, weeks_per_commit, replacing=has_weeks))
+            return sum(self._write(snapshots, weeks_per_commit, find if has_weeks else None))
 
     def delete(self, chart_ids: DataFrame) -> None:
         """Remove the weeks and the entries that have one of these stored ``chart_id`` values."""
@@ -144,8 +155,8 @@ class ChartStore:
             kept = rows if table == "retired" else self._not_retired(rows)
             return gather_partitions(kept, "chart_id")
 
-        for table, schema in _SCHEMAS.items():
-            self.log.merge_piles(table, schema, partial(rewrite, table), since)
+        for table, pile_size in _PILE_SIZES.items():
+            self.log.merge_piles(table, _SCHEMAS[table], partial(rewrite, table), since, pile_size)
 
     def _live(self, table: str, since: int, partitions: Column | None = None) -> DataFrame:
         rows = self.log.read(table, _SCHEMAS[table], since)
@@ -157,7 +168,10 @@ class ChartStore:
         return rows.join(retired, "chart_id", "left_anti").select(rows.columns)
 
     def _write(
-        self, snapshots: DataFrame, weeks_per_commit: int | None, replacing: bool
+        self,
+        snapshots: DataFrame,
+        weeks_per_commit: int | None,
+        find_replaced: Callable[[DataFrame], DataFrame] | None,
     ) -> Iterator[int]:
         """Number the weeks by date, derive all ids from that number, and commit oldest first."""
         if weeks_per_commit is not None and weeks_per_commit < 1:
@@ -170,7 +184,7 @@ class ChartStore:
         step = weeks_per_commit or weeks.count
         if step < weeks.count:
             weeks = weeks.for_many_commits()
-        stored = self.charts_around(weeks.keys) if replacing else None
+        stored = find_replaced(weeks.keys) if find_replaced else None
         for start in range(0, weeks.count, step):
             end = min(start + step, weeks.count)
             batch = weeks.stretch(start, end)
@@ -179,7 +193,7 @@ class ChartStore:
                 "charts": _as_table("charts", placed.charts(first_chart_id)),
                 "entries": _as_table("entries", placed.entries(first_chart_id, first_entry_id)),
             }
-            if replacing:
+            if find_replaced:
                 tables["retired"] = stored.join(batch.keys, WEEK, "left_semi").select("chart_id")
             next_ids = [first_chart_id + end, first_entry_id + end * weeks.longest]
             self.log.commit(tables, notes={"next_ids": next_ids, "layout": astuple(self.layout)})

@@ -49,7 +49,7 @@ def ingest_pages(
         run_together(
             store.spark,
             partial(quarantine.set_aside, bad_pages=pages.bad_pages(changes)),
-            partial(store.upsert, won),
+            partial(store.upsert, won, stored=stored),
         )
         store.delete(stored.where(ours & F.col("outcome").isNull()))
 
@@ -73,7 +73,8 @@ def write_snapshots(
     """
 
     def merge(messages: DataFrame, stream_id: str) -> None:
-        held = store.charts_around(messages).select(
+        stored = store.charts_around(messages)
+        held = stored.select(
             *WEEK,
             F.col("stream_id").eqNullSafe(stream_id).alias("ours"),
             F.col("message_id").alias("held_id"),
@@ -88,7 +89,7 @@ def write_snapshots(
         run_together(
             store.spark,
             partial(quarantine.set_aside, invalid_messages=invalid),
-            partial(store.upsert, pending, weeks_per_commit),
+            partial(store.upsert, pending, weeks_per_commit, stored),
         )
 
     follow(feed, output, store, merge)

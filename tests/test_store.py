@@ -155,12 +155,13 @@ def test_compaction_frees_its_own_folders_and_names_older_ones(spark, store, qua
     assert spark.read.parquet(*store.log.folders("entries")).count() == len(before)
 
 
-def test_merging_small_commits_brings_no_replaced_week_back(spark, store):
-    for version in range(8):
+def test_merging_small_commits_brings_no_replaced_week_back(spark, store, monkeypatch):
+    monkeypatch.setattr("chartwright.sources.store._PILE_SIZES", {"charts": 3, "entries": 3})
+    for version in range(3):
         store.upsert(snapshots(spark, {0: [f"version {version}"]}))
     before = store.version
     store.merge_small_commits()
-    assert len(store.log.folders("entries")) == 1 and titles(reopened(store)) == ["version 7"]
+    assert len(store.log.folders("entries")) == 1 and titles(reopened(store)) == ["version 2"]
     assert spark.read.parquet(*store.log.folders("entries", since=before)).count() == 1
 
 
