@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from chartwright.llm.batches import map_groups, map_texts, text_or_empty
 from chartwright.llm.components import star_components
 from chartwright.llm.minhash import Banding, Shingler
-from chartwright.operators.numbering import with_group_totals
 from chartwright.sources.scratch import materialize, scratch_path, scratch_scope
 
 _SKETCH = "n_shingles long, fingerprint binary, buckets array<long>"
