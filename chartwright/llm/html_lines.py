@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks that structure a text, as opposed to those that lay out a page.
@@ -51,10 +52,21 @@ class Block:
 
 @dataclass
 class Line:
+    """``inline`` has the attributes of the block's child that holds the whole text, if one does."""
+
     text: str
     link_chars: int
     n_tags: int
     block: Block
+    inline: dict[str, str] | None
+
+
+class _Element(NamedTuple):
+    """An open element. ``inline`` is that of the lines in it, and null for a block."""
+
+    tag: str
+    hides: bool = False
+    inline: dict[str, str] | None = None
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
@@ -70,10 +82,10 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self._block = Block("body", {}, None, 0)
         self.lines, self.blocks = [], [self._block]
-        # Open elements, each with whether it hides its text.
-        self._open: list[tuple[str, bool]] = []
-        self._n_open, self._n_hiding = Counter(), 0
-        self._parts, self._link_chars, self._n_tags = [], 0, 0
+        self._open, self._n_open, self._n_hiding = [_Element("body")], Counter(), 0
+        self._parts, self._link_chars, self._n_tags, self._inline = [], 0, 0, None
+        # The line on which the open link began.
+        self._link_line: int | None = None
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "head", "body"):
@@ -84,26 +96,40 @@ class _LineReader(HTMLParser):
         if tag in _VOID:
             return
         attributes = {name: value or "" for name, value in attrs}
+        if tag == "a":
+            self._abandon_link()
+            self._link_line = len(self.lines) if _is_link(attributes) else None
+        outer = self._open[-1].inline
+        inline = attributes if outer is None else outer
         if tag in _BLOCKS:
+            inline = None
             while self._block.tag == "p" or self._block.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._close_through(self._block.tag)
             self._block = Block(tag, attributes, self._block, len(self.lines))
             self.blocks.append(self._block)
         hides = tag in _UNREAD or _is_hidden(attributes)
-        self._open.append((tag, hides))
+        self._open.append(_Element(tag, hides, inline))
         self._n_open[tag] += 1
         self._n_hiding += hides
 
     def handle_endtag(self, tag):
         self._n_tags += 1
+        if tag == "a":
+            self._link_line = None
         if self._n_open[tag]:
             self._close_through(tag)
+        elif tag in ("br", "p"):
+            self._end_line()
 
     def handle_data(self, data):
-        if not self._n_hiding:
-            self._parts.append(data)
-            if self._n_open["a"]:
-                self._link_chars += len(" ".join(data.split()))
+        if self._n_hiding or (data.isspace() and not self._parts):
+            return
+        inline = self._open[-1].inline
+        if inline is not self._inline and not data.isspace():
+            self._inline = None if self._parts else inline
+        self._parts.append(data)
+        if self._link_line is not None:
+            self._link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i, report=1):
         # Browsers read "<![" as a comment; the inherited method raises on unknown keywords.
@@ -114,6 +140,7 @@ class _LineReader(HTMLParser):
         if re.match(r"<[A-Za-z/!?]", self.rawdata):
             self.rawdata = ""
         super().close()
+        self._abandon_link()
         self._end_line()
         while self._block:
             self._block.end, self._block = len(self.lines), self._block.parent
@@ -121,21 +148,36 @@ class _LineReader(HTMLParser):
     def _close_through(self, tag: str) -> None:
         closed = None
         while closed != tag:
-            closed, hides = self._open.pop()
+            closed, hides, _ = self._open.pop()
             self._n_open[closed] -= 1
             self._n_hiding -= hides
+            if closed == "a":
+                self._abandon_link()
             if closed in _BLOCKS:
                 self._end_line()
                 self._block.end, self._block = len(self.lines), self._block.parent
 
+    def _abandon_link(self) -> None:
+        """A link whose end tag was forgotten covers its first line, not all that follows."""
+        first, self._link_line = self._link_line, None
+        if first is not None and first < len(self.lines):
+            self._link_chars = 0
+            for line in self.lines[first + 1 :]:
+                line.link_chars = 0
+
     def _end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            self.lines.append(Line(text, self._link_chars, self._n_tags, self._block))
+            self.lines.append(Line(text, self._link_chars, self._n_tags, self._block, self._inline))
             self._n_tags = 0
         self._parts, self._link_chars = [], 0
 
 
+def _is_link(attributes: dict[str, str]) -> bool:
+    """Whether an ``a`` element leads somewhere, as opposed to only naming its own place."""
+    return "href" in attributes or attributes.keys().isdisjoint(("id", "name"))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

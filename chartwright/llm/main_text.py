@@ -9,6 +9,7 @@ the edges of its container, so that the article keeps its headings and short par
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterable
 from itertools import accumulate
 
 import numpy as np
@@ -94,21 +95,26 @@ def _furniture(lines: list[Line], blocks: list[Block]) -> np.ndarray:
     """The lines that the markup sets apart from the article."""
     chars = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
     headlines = [0, *accumulate(line.block.tag == "h1" for line in lines)]
+    around_main, replies = _ancestors(filter(_is_main, blocks)), _replies(lines, blocks)
     marked, in_header, in_main, in_story, in_post = (set() for _ in range(5))
+    has_headings = any(line.block.tag in HEADINGS for line in lines)
     for block in blocks:
-        role, words = block.attributes.get("role"), _name_words(block)
+        role, words = block.attributes.get("role"), _name_words(block.attributes, block.tag)
         has_headline = headlines[block.end] > headlines[block.first]
         # Some sites wrap everything in a form, or name the wrapper after the sidebar in it.
-        wraps_article = has_headline and 2 * (chars[block.end] - chars[block.first]) > chars[-1]
+        share = (chars[block.end] - chars[block.first]) / max(1, chars[-1])
+        wraps_article = (
+            block in around_main or (has_headline and share > 0.5) or (has_headings and share == 1)
+        )
         named = block.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-        declared = block.tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
+        declared = block.tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or block in replies
         if block.parent in marked or declared or (named and not wraps_article):
             marked.add(block)
             continue
         is_header = block.tag == "header" or ("header" in words and not wraps_article)
         if block.parent in in_header or is_header:
             in_header.add(block)
-        if block.parent in in_main or "main" in (block.tag, role):
+        if block.parent in in_main or _is_main(block):
             in_main.add(block)
         if block.parent in in_story or (block.tag == "article" and has_headline):
             in_story.add(block)
@@ -116,19 +122,46 @@ def _furniture(lines: list[Line], blocks: list[Block]) -> np.ndarray:
             in_post.add(block)
     scope = in_story or in_main
 
-    def is_furniture(block: Block) -> bool:
+    def is_furniture(line: Line) -> bool:
+        block = line.block
         if block in marked or (scope and block not in scope):
             return True
+        if line.inline and block.tag not in PROSE and _name_words(line.inline) & _FURNITURE_WORDS:
+            return True
         # The article's own header holds its title, among bylines and buttons.
         return block in in_header and not (block.tag in HEADINGS and (scope or block in in_post))
 
-    return np.array([is_furniture(line.block) for line in lines], bool)
+    return np.array([is_furniture(line) for line in lines], bool)
+
+
+def _is_main(block: Block) -> bool:
+    return "main" in (block.tag, block.attributes.get("role"))
+
+
+def _ancestors(blocks: Iterable[Block]) -> set[Block]:
+    """The blocks and all that hold one of them."""
+    found = set()
+    for block in blocks:
+        while block and block not in found:
+            found.add(block)
+            block = block.parent
+    return found
+
+
+def _replies(lines: list[Line], blocks: list[Block]) -> set[Block]:
+    """Articles after the last paragraph of the one that holds them: HTML's form for comments."""
+    nearest = {}
+    for block in blocks:
+        nearest[block] = block if block.tag == "article" else nearest.get(block.parent)
+    text_ends = {nearest[x.block]: at for at, x in enumerate(lines) if x.block.tag == "p"}
+    nested = (block for block in blocks if block.tag == "article" and nearest[block.parent])
+    return {x for x in nested if x.first > text_ends.get(nearest[x.parent], len(lines))}
 
 
-def _name_words(block: Block) -> set[str]:
+def _name_words(attributes: dict[str, str], tag: str | None = None) -> set[str]:
     # A heading's id is usually made from its text, so it says nothing about its purpose.
-    own_id = "" if block.tag in HEADINGS else block.attributes.get("id", "")
-    names = f"{block.attributes.get('class', '')} {own_id}".split()
+    own_id = "" if tag in HEADINGS else attributes.get("id", "")
+    names = f"{attributes.get('class', '')} {own_id}".split()
     plain = (name for name in names if not _DESCRIPTIVE_NAME.match(name))
     return {word.lower() for name in plain for word in _NAME_WORD.findall(name)}
 
@@ -163,12 +196,9 @@ def _complete_region(
     first, end = best.first, best.end
     if not article[best]:
         boxes = {box for box in blocks if box is best or _continues(box, best, box in strength)}
-        own = [
-            at
-            for at in np.flatnonzero(eligible)
-            if container[lines[at].block] in boxes
-            and _is_body_text(lines[at].block, leading[best].block, boxes)
-        ]
+        like_body = _body_blocks(blocks, leading[best].block, boxes)
+        body = {block for block in like_body if container[block] in boxes}
+        own = [at for at in np.flatnonzero(eligible) if lines[at].block in body]
         first, end = own[0], own[-1] + 1
     region = np.zeros(len(lines), bool)
     region[first:end] = True
@@ -189,7 +219,7 @@ def _enclosing_article(block: Block, outer: Block | None, headlines: list[int])
     has_headline = bisect_left(headlines, block.first) < bisect_left(headlines, block.end)
     names = [*block.attributes.get("class", "").split(), block.attributes.get("id")]
     named = has_headline and not _ARTICLE_WORDS.isdisjoint(names)
-    return block if named or "main" in (block.tag, block.attributes.get("role")) else outer
+    return block if named or _is_main(block) else outer
 
 
 def _continues(box: Block, best: Block, is_dense: bool) -> bool:
@@ -202,16 +232,14 @@ def _continues(box: Block, best: Block, is_dense: bool) -> bool:
     return sum(signs) >= 2
 
 
-def _is_body_text(block: Block, leading: Block, boxes: set[Block]) -> bool:
-    """Whether a block sits in a container directly, or is wrapped like its leading paragraph."""
-    wrapper = _wrapper(block, boxes)
-    return wrapper in boxes or _style(wrapper) == _style(_wrapper(leading, boxes))
-
-
-def _wrapper(block: Block, boxes: set[Block]) -> Block:
-    while block.tag in PROSE and block not in boxes:
-        block = block.parent
-    return block
+def _body_blocks(blocks: list[Block], leading: Block, boxes: set[Block]) -> list[Block]:
+    """The blocks that sit in a container directly, or are wrapped like its leading paragraph."""
+    wrappers = {}
+    for block in blocks:
+        is_inner = block.tag in PROSE and block not in boxes
+        wrappers[block] = wrappers[block.parent] if is_inner else block
+    usual = _style(wrappers[leading])
+    return [x for x, wrapper in wrappers.items() if wrapper in boxes or _style(wrapper) == usual]
 
 
 def _style(block: Block) -> tuple:

@@ -113,6 +113,35 @@ def test_a_lead_and_parts_in_other_wrappers_belong_to_the_article(layout):
     assert main_text(f"<div>{menu}</div>{layout.format(*text)}") == "\n".join(text)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<a href=x>Home<div><h1>{}</h1><p>{}</p><p>{}</p></div>",
+        "<article><a name=top><h1>{}</h1><p>{}</p><p>{}</p></a></article>",
+        "<article><h1>{}</h1><a href=1>one <a href=2>two</a><p>{}</p><p>{}</p></article>",
+        "<div><h1>{}</h1><p>{}</p><p>{}</p><a href=x><h3>Next</h3><p>{other}</p></a></div>",
+        "<form><nav><a href=x>Section</a></nav><div><h2>{}</h2><p>{}</p><p>{}</p></div></form>",
+        "<div class=sidebar-wrap><main><h2>{}</h2><p>{}<p>{}</main></div><div>{other}</div>",
+        "<article><h1>{}</h1><p>{}<p>{}<section><article><p>{other}</article></section></article>",
+        "<article><h1>{}</h1><article><p>{}</article><article><p>{}</article></article>",
+        "<article><h1>{}</h1><article><p>{}</article><p>{}</article>",
+        "<article><h1>{}</h1><p>{}</p> <ins class=advert><b>Buy</b> {other}</ins> <p>{}</article>",
+        "<article><h1>{}</h1><p>{}</p><pre><span class=comment>{}</span></pre></article>",
+    ],
+)
+def test_unclosed_links_wrappers_replies_and_inline_adverts(layout):
+    text = [sentence(size, size) for size in (4, 40, 50)]
+    assert main_text(layout.format(*text, other=sentence(30, "other"))) == "\n".join(text)
+
+
+def test_stray_end_tags_keep_words_apart():
+    assert main_text("<div>one</p>two</br>three</div>") == "one\ntwo\nthree"
+
+
+def test_deeply_nested_quotations_are_read_whole():
+    assert main_text("<blockquote>Some words." * 30_000) == "\n".join(["Some words."] * 30_000)
+
+
 TAGS = "p div td tr table li ul a h1 article section main header nav form script b br".split()
 FRAGMENTS = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *"<>&;!-[]? ", "&#", "word"]
 
