@@ -4,20 +4,25 @@ A record counts only if it passes every check: gzip checksum, version line, head
 mandatory fields, length, closing line ends and digests. After a failure the reader searches for
 the next gzip member or version line at which all checks pass. The bytes that it passed over are
 reported as a *gap*, so records and gaps together account for every byte of a file.
+
+A gzip member may hold many records, or a whole archive, and is then searched in the same way. If
+the member itself is broken, its checksum vouches for nothing: a record from before the break counts
+only if its own block digest holds and the next record starts right after it.
 """
 
 import base64
 import hashlib
 import re
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chartwright.llm.batches import map_batches
+from chartwright.llm.gzip_member import GzipMember
 from chartwright.llm.ranged_files import byte_ranges, open_file
 
 _SCHEMA = """
@@ -28,10 +33,12 @@ _SCHEMA = """
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_MEMBER_START = re.compile(_GZIP_MAGIC)
 _RESTART = re.compile(_GZIP_MAGIC + b"|" + _VERSION.pattern)
 _MARK_BYTES = 10
 _FIELD = re.compile(r"([!-9;-~]+):(.*)", re.DOTALL)
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_DIGESTS = ("md5:", "sha1:", "sha256:", "sha512:")
 _STEP_BYTES, _HEADER_BYTES, _BUFFER_BYTES = 8 << 10, 1 << 20, 4 << 20
 
 
@@ -50,6 +57,13 @@ class _Record(NamedTuple):
     payload: bytes | None = None
 
 
+class _Finding(NamedTuple):
+    """Either the problem that a gap starts with, or a sound record."""
+
+    problem: str | None = None
+    record: _Record = _Record()
+
+
 def read_archives(
     files: DataFrame, split_bytes: int = 2 << 30, max_record_bytes: int = 1 << 30
 ) -> DataFrame:
@@ -58,9 +72,9 @@ def read_archives(
     Each row has its ``path``, ``offset`` and ``length`` in the file. A gap has only a ``problem``
     besides, the first check that failed there. A record has a null ``problem``, its main header
     fields and its ``payload`` without HTTP headers. A revisit has no payload, but the digest and
-    the size of the one that it stands for. Records in one gzip member share its place.
+    the size of the one that it stands for. Records and gaps in one gzip member share its place.
 
-    Files are streamed, and a record or member of over ``max_record_bytes`` is reported as a gap.
+    Files and members are streamed, and a record of over ``max_record_bytes`` is reported as a gap.
     A file longer than ``split_bytes`` is shared among tasks, which find their first record by the
     salvage search; an archive stored verbatim inside a record at such a cut is then read too.
     Empty files, null paths and an empty table give no rows, and a file listed twice is read once.
@@ -97,7 +111,7 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], max_record_bytes: int):
 class _Archive:
     """One open file, read through a sliding buffer."""
 
-    def __init__(self, file: pa.NativeFile, length: int, max_record_bytes: int):
+    def __init__(self, file: pa.NativeFile | GzipMember, length: int, max_record_bytes: int):
         self._file, self._length, self._max_record_bytes = file, length, max_record_bytes
         self._buffer, self._buffer_start = b"", 0
 
@@ -108,59 +122,51 @@ class _Archive:
             return
         while offset < self._length:
             try:
-                records, after = self._records_at(offset)
+                findings, after, is_broken = self._findings_at(offset)
             except _Damage as damage:
-                after = self._next_sound(offset + 1, self._length)
-                yield offset, after - offset, str(damage), _Record()
+                findings, after, is_broken = [_Finding(str(damage))], offset + 1, True
             else:
                 if offset >= end:
                     return
-                yield from ((offset, after - offset, None, record) for record in records)
+            if is_broken:
+                # A cut member may run on into the next one. Plain records on the way were its own.
+                after = self._next_sound(offset + 1, after, _MEMBER_START)
+                after = self._next_sound(after, self._length)
+            yield from ((offset, after - offset, *finding) for finding in findings)
             offset = after
 
-    def _next_sound(self, offset: int, limit: int) -> int:
+    def _next_sound(self, offset: int, limit: int, marks: re.Pattern = _RESTART) -> int:
         """The first offset from here at which all checks pass, or ``limit``."""
         while offset < limit:
-            mark = _RESTART.search(self._read(offset, _STEP_BYTES + _MARK_BYTES))
+            mark = marks.search(self._read(offset, _STEP_BYTES + _MARK_BYTES))
             if not mark or mark.start() >= _STEP_BYTES:
                 offset += _STEP_BYTES
                 continue
             offset += mark.start()
             try:
-                self._records_at(offset)
+                self._findings_at(offset)
             except _Damage:
                 offset += 1
             else:
                 break
         return min(offset, limit)
 
-    def _records_at(self, offset: int) -> tuple[list[_Record], int]:
+    def _findings_at(self, offset: int) -> tuple[Iterable[_Finding], int, bool]:
+        """What starts here, its end, and whether it broke off. Raises if no record is sound."""
         if self._read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
             record, after = _parse_record(self._read, offset, self._max_record_bytes)
-            return [record], after
-        member, after = self._inflate(offset)
-        records, position = [], 0
-        while position < len(member) or not records:
-            record, position = _parse_record(
-                lambda at, size: member[at : at + size], position, self._max_record_bytes
-            )
-            records.append(record)
-        return records, after
-
-    def _inflate(self, offset: int) -> tuple[bytes, int]:
-        inflater, member = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray()
-        while not inflater.eof:
-            chunk = self._read(offset, _STEP_BYTES)
-            if not chunk:
-                raise _Damage("truncated_member")
-            try:
-                member += inflater.decompress(chunk)
-            except zlib.error as error:
-                raise _Damage("corrupt_member") from error
-            if len(member) > self._max_record_bytes:
-                raise _Damage("oversized_record")
-            offset += len(chunk)
-        return bytes(member), offset - len(inflater.unused_data)
+            return [_Finding(record=record)], after, False
+        member = GzipMember(self._read, offset)
+        content = _MemberContent(member, member.size, self._max_record_bytes)
+        findings = (_Finding(*found) for _, _, *found in content.salvage(0, member.size))
+        # A gap reaches up to the next sound record, so two findings tell whether there is one.
+        first = list(islice(findings, 2)) or [_Finding("no_version_line")]
+        if all(finding.problem for finding in first):
+            raise _Damage(member.problem or first[0].problem)
+        if not member.problem:
+            return chain(first, findings), member.end, False
+        sound = (finding for finding in chain(first, findings) if not finding.problem)
+        return chain(sound, [_Finding(member.problem)]), member.end, True
 
     def _read(self, offset: int, size: int) -> bytes:
         size = min(size, self._length - offset)
@@ -173,14 +179,27 @@ class _Archive:
         return self._buffer[at : at + size]
 
 
+class _MemberContent(_Archive):
+    """The uncompressed records in a gzip member."""
+
+    def _findings_at(self, offset: int) -> tuple[Iterable[_Finding], int, bool]:
+        is_broken = bool(self._file.problem)
+        record, after = _parse_record(self._read, offset, self._max_record_bytes, is_broken)
+        if is_broken and not _VERSION.match(self._read(after, _MARK_BYTES)):
+            raise _Damage(self._file.problem)
+        return [_Finding(record=record)], after, False
+
+
 def _parse_record(
-    read: Callable[[int, int], bytes], offset: int, max_bytes: int
+    read: Callable[[int, int], bytes], offset: int, max_bytes: int, needs_digest: bool = False
 ) -> tuple[_Record, int]:
     """Check the uncompressed record at ``offset``; return it and the offset after it."""
     head = read(offset, _STEP_BYTES)
     if not _VERSION.match(head):
         raise _Damage("no_version_line")
     if _BLANK_LINE not in head:
+        # Read on only if the lines so far are fields, or each false start would cost a megabyte.
+        _parse_fields(head.rpartition(b"\r\n")[0])
         head = read(offset, _HEADER_BYTES)
     head, ended, _ = head.partition(_BLANK_LINE)
     fields = _parse_fields(head) if ended else {}
@@ -192,6 +211,8 @@ def _parse_record(
         raise _Damage("wrong_length")
     if size > max_bytes:
         raise _Damage("oversized_record")
+    if needs_digest and not _is_checkable(fields.get("warc-block-digest")):
+        raise _Damage("no_digest")
     return _unpack(fields, read(start, size)), start + size + len(_BLANK_LINE)
 
 
@@ -228,11 +249,15 @@ def _is_partial_or_encoded(fields: dict[str, str], http_head: bytes) -> bool:
     return partial_record or b"\ntransfer-encoding:" in http_head.lower()
 
 
+def _is_checkable(digest: str | None) -> bool:
+    return (digest or "").lower().startswith(_DIGESTS)
+
+
 def _digest_holds(stated: str | None, data: bytes) -> bool:
     """Compare in base 32 or 16. An absent digest or an unknown algorithm is no damage."""
-    algorithm, _, value = (stated or "").lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if not _is_checkable(stated):
         return True
+    algorithm, _, value = stated.lower().partition(":")
     digest = hashlib.new(algorithm, data).digest()
     in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
     return value.rstrip("=") in (in_base32, digest.hex())

@@ -12,7 +12,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from chartwright.llm import queries
+from chartwright.llm import gzip_member, queries
 from chartwright.llm.ranged_files import list_files
 from chartwright.llm.warc_reader import quarantined_gaps, read_archives, sound_records
 from chartwright.llm.warc_writer import page_id_of, write_archives
@@ -130,6 +130,49 @@ def test_each_gap_names_the_check_that_failed(spark, tmp_path):
     assert sound_records(rows).count() == 2 + len(cases) - 1
 
 
+def salvage(spark, folder, data, **options):
+    (folder / "a.warc.gz").write_bytes(data)
+    rows = read_archives(list_files(spark, str(folder)), **options)
+    names = [int(name.strip("<>")) for (name,) in rows_of(sound_records(rows), "record_id")]
+    return sorted(names), [gap[1:] for gap in rows_of(quarantined_gaps(rows))]
+
+
+@pytest.mark.parametrize("split_bytes", [3 << 20, 1 << 30])
+def test_an_archive_in_one_large_member_loses_only_its_bad_record(spark, tmp_path, split_bytes):
+    records = [plain_record(f"<{n}>", Random(n).randbytes(50_000) * 2) for n in range(120)]
+    records[70] = records[70].replace(b"Length: 1", b"Length: 2")
+    member = gzip.compress(b"".join(records), compresslevel=1)
+    found = salvage(spark, tmp_path, member, split_bytes=split_bytes, max_record_bytes=1 << 20)
+    assert found == ([*range(70), *range(71, 120)], [(0, len(member), "wrong_length")])
+
+
+def test_a_cut_member_gives_the_records_that_prove_themselves(spark, tmp_path):
+    records = [plain_record(f"<{n}>", prose(40, n).encode()) for n in range(10)]
+    records[2] = records[2].replace(b"WARC-Block-Digest", b"X-Note")
+    stored = gzip.compress(b"".join(records[:9]), compresslevel=0)
+    cut = stored[: stored.index(b"<6>")]
+    names, gaps = salvage(spark, tmp_path, cut + gzip.compress(records[9]))
+    assert (names, gaps) == ([0, 1, 3, 4, 5, 9], [(0, len(cut), "truncated_member")])
+
+
+def test_a_flood_of_false_starts_is_one_gap(spark, tmp_path):
+    flood = b"WARC/1.0\r\n" * 20_000
+    found = salvage(spark, tmp_path, flood + plain_record("<1>", b"text"))
+    assert found == ([1], [(0, len(flood), "bad_header")])
+
+
+def test_a_large_member_is_read_anywhere_from_few_resume_points(monkeypatch):
+    monkeypatch.setattr(gzip_member, "_FIRST_SPACING", 10_000)
+    monkeypatch.setattr(gzip_member, "_MAX_RESUME_POINTS", 4)
+    random, content = Random(0), prose(60_000).encode()
+    file = b"before" + gzip.compress(content) + b"after"
+    member = gzip_member.GzipMember(lambda at, size: file[at : at + size], len(b"before"))
+    assert (member.size, file[member.end :], member.problem) == (len(content), b"after", None)
+    for _ in range(100):
+        offset, size = random.randrange(len(content)), random.randrange(100_000)
+        assert member.read_at(size, offset) == content[offset : offset + size]
+
+
 def test_the_report_describes_the_full_payload_of_revisits_too(spark, tmp_path):
     rows = [(1, "u", "é"), (2, None, "é"), (3, "u", None), (4, "u", ""), (5, "u", "alone")]
     spark.createDataFrame(rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
