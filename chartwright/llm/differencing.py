@@ -2,9 +2,12 @@
 
 import heapq
 from collections.abc import Sequence
+from itertools import count
 from math import ceil
 from typing import NamedTuple
 
+_TRIES_PER_DOUBLING = 3
+
 
 class Cut(NamedTuple):
     """``length`` tokens of the item at index ``item``, after its first ``skip``."""
@@ -17,17 +20,17 @@ class Cut(NamedTuple):
 def fill_windows(lengths: Sequence[int], capacity: int, min_gap: int) -> list[list[Cut]]:
     """Deal items of at most ``capacity`` into near-equal windows, as few as differencing allows.
 
-    The count starts at the least conceivable and rises while a window exceeds the capacity. Whole
-    items may leave much room, as when all are just over half a window. Windows that fit into the
-    others' gaps of ``min_gap`` or more are then cut up to fill them.
+    The count starts at a lower bound and rises, in growing steps, while a window exceeds the
+    capacity. Whole items may leave much room, as when all are just over half a window. Windows that
+    fit into the others' gaps of ``min_gap`` or more are then cut up to fill them.
     """
-    n_windows = ceil(sum(lengths) / capacity)
-    while True:
+    n_windows = _fewest_windows(lengths, capacity)
+    for n_tries in count():
         subsets = balance(lengths, n_windows)
         excess = sum(max(0, load - capacity) for load, _ in subsets)
         if not excess:
             break
-        n_windows += ceil(excess / capacity)
+        n_windows += max(ceil(excess / capacity), 2 ** (n_tries // _TRIES_PER_DOUBLING))
     windows = [[Cut(item, 0, lengths[item]) for item in sorted(items)] for _, items in subsets]
     return _close_gaps(windows, capacity, min_gap)
 
@@ -52,6 +55,13 @@ def balance(lengths: Sequence[int], n_subsets: int) -> list[tuple[int, list[int]
     return sorted(queue[0][-1]) if queue else []
 
 
+def _fewest_windows(lengths: Sequence[int], capacity: int) -> int:
+    """Enough for all tokens, and for the n longest items if each were as short as the n-th."""
+    longest_first = enumerate(sorted(lengths, reverse=True), start=1)
+    by_count = (ceil(n / (capacity // length)) for n, length in longest_first)
+    return max([ceil(sum(lengths) / capacity), *by_count])
+
+
 def _merge_opposed(subsets: list, others: list, n_subsets: int) -> int:
     """Merge ``others`` in, the heavy of each side with the light of the other.
 

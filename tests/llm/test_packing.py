@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from chartwright.llm import queries
+from chartwright.llm import differencing, queries
 from chartwright.llm.differencing import balance, fill_windows
 from chartwright.llm.packing import pack_documents, sequence_pieces
 from chartwright.llm.word_cache import tokenizer_file
@@ -44,6 +44,17 @@ def test_items_that_cannot_share_a_window_are_cut_to_fill_it():
     assert len(fill_windows([2049] * 100, capacity=4096, min_gap=64)) == 51
 
 
+@pytest.mark.parametrize(
+    ("lengths", "most_tries"),
+    [([2049] * 1500, 1), ([1366] * 3000, 1), ([2400] * 600 + [1697] * 600, 25)],
+)
+def test_crowds_of_awkward_copies_take_few_tries(monkeypatch, lengths, most_tries):
+    tries = []
+    monkeypatch.setattr(differencing, "balance", lambda *task: tries.append(1) or balance(*task))
+    windows = fill_windows(lengths, capacity=4096, min_gap=64)
+    assert len(tries) <= most_tries and sum(lengths) > 0.98 * 4096 * len(windows)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 100), max_size=120), st.integers(1, 30))
 def test_windows_hold_every_token_once_with_bounded_waste(lengths, min_gap):
