@@ -70,6 +70,18 @@ def test_landed_files_come_back_unchanged(spark, tmp_path, plan_of):
     assert "Scan binaryFile" in plan and "Arrow" not in plan and "Python" not in plan
 
 
+def test_only_the_files_of_wanted_weeks_are_read(spark, tmp_path, monkeypatch):
+    rows = [(name, saturday(n), "x" * 100_000) for name in ODD_NAMES for n in range(5)]
+    root, columns = str(tmp_path / "pages"), [*schemas.WEEK, "html"]
+    page_files.land_pages(spark.createDataFrame(rows, f"{schemas.WEEKS}, html string"), root)
+    wanted = spark.createDataFrame([row[:2] for row in rows[::5]], schemas.WEEKS)
+    with helpers.measure_work(spark) as work:
+        assert rows_of(page_files.scan_pages(spark, root, wanted), *columns) == sorted(rows[::5])
+    assert work.bytes_read // 100_000 == len(ODD_NAMES)
+    monkeypatch.setattr(page_files, "_SIEVE_BITS", 8)
+    assert rows_of(page_files.scan_pages(spark, root, wanted), *columns) == sorted(rows[::5])
+
+
 def test_a_tree_of_files_is_loaded_once_and_every_file_accounted_for(
     spark, tmp_path, store, quarantine
 ):
