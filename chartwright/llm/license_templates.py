@@ -16,6 +16,7 @@ _NAMES = {
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
     "ISC": ("the ISC License",),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "MIT": ("the MIT License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
@@ -43,6 +44,7 @@ _WORDINGS = (
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
+    ("LGPL-2.1", _GNU_HEADER.format("Lesser General", 2.1)),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser General", 3)),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     (

@@ -84,3 +84,9 @@ def test_the_report_finds_the_sample_notices_and_nothing_else(spark, sample_dir)
     for row in rows:
         words = " ".join(re.findall(r"[^\W_]+", row.text.lower()))
         assert row.licenses == ",".join(key for key, phrase in phrases.items() if phrase in words)
+
+
+@pytest.mark.parametrize(("version", "expected"), [("2.1", "LGPL-2.1"), ("3", "LGPL-3.0")])
+def test_versions_of_one_license_are_told_apart(version, expected):
+    notice = f"Licensed under the GNU Lesser General Public License, version {version}."
+    assert [match.license for match in LicenseIndex().find(notice)] == [expected]
