@@ -182,6 +182,13 @@ class _Archive:
 class _MemberContent(_Archive):
     """The uncompressed records in a gzip member."""
 
+    def _next_sound(self, offset: int, limit: int, marks: re.Pattern = _RESTART) -> int:
+        """Stop at the next member's start, which a stored block that was cut short copies too."""
+        found = super()._next_sound(offset, limit, marks)
+        steps = range(offset, found, _STEP_BYTES) if self._file.problem else ()
+        passed = (self._read(at, min(_STEP_BYTES + _MARK_BYTES, found - at)) for at in steps)
+        return limit if any(_GZIP_MAGIC in data for data in passed) else found
+
     def _findings_at(self, offset: int) -> tuple[Iterable[_Finding], int, bool]:
         is_broken = bool(self._file.problem)
         record, after = _parse_record(self._read, offset, self._max_record_bytes, is_broken)

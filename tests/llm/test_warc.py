@@ -155,6 +155,13 @@ def test_a_cut_member_gives_the_records_that_prove_themselves(spark, tmp_path):
     assert (names, gaps) == ([0, 1, 3, 4, 5, 9], [(0, len(cut), "truncated_member")])
 
 
+def test_a_cut_member_does_not_repeat_the_records_of_the_next(spark, tmp_path):
+    records = [plain_record(f"<{n}>", prose(40, n).encode()) for n in range(12)]
+    first, second = (gzip.compress(b"".join(some), 0) for some in (records[:9], records[9:]))
+    names, _ = salvage(spark, tmp_path, first[: first.index(b"<2>")] + second)
+    assert names == [0, 1, 9, 10, 11]
+
+
 def test_a_flood_of_false_starts_is_one_gap(spark, tmp_path):
     flood = b"WARC/1.0\r\n" * 20_000
     found = salvage(spark, tmp_path, flood + plain_record("<1>", b"text"))
