@@ -5,8 +5,10 @@
 3. Each pivot meets the members of its buckets in a *tile*, a bounded set of texts in one task. A
    tile verifies signatures, confirms on the sets, and emits one link per document at most.
 4. A pivot with too many members gets several tiles, so some pairs have not met. Where that left a
-   bucket in several components, further tiles cover all those pairs. A crowd of copies therefore
-   costs linear work, and no candidate is ever dropped.
+   bucket in several components, each member's shingles that other components have too are counted.
+   That bounds its overlap with any of them, and further tiles cover all pairs that the bound
+   allows. A crowd of copies, or of texts that share a passage, so costs linear work and loses no
+   link.
 5. Large-star and small-star turn the links into components.
 
 Candidates grow with the corpus, so the joins that bring them their band keys and their texts are
@@ -65,6 +67,14 @@ class Similarity:
             [self._banding.band_keys(self._banding.signature(shingles)) for shingles in sets],
         )
 
+    def shingle(self, texts: pa.StringArray) -> tuple[list]:
+        """Each text's set, as signed numbers."""
+        return ([shingles.view(np.int64) for shingles in self._shingle_sets(texts)],)
+
+    def is_reached(self, shared: Column | np.ndarray, union: Column | np.ndarray):
+        """Whether an intersection and a union of these sizes make a link, in exact arithmetic."""
+        return shared * self._threshold.denominator >= union * self._threshold.numerator
+
     def link_tile(self, tile: int, parts: Iterator[pa.RecordBatch]):
         """Link the components of a tile's rows. Pairs already connected are not compared."""
         rows = pa.Table.from_batches(parts)
@@ -74,12 +84,13 @@ class Similarity:
         overlaps, labels = _Overlaps(sets), known.copy()
         for row in range(len(sets) - 1):
             others = row + 1 + np.flatnonzero(labels[row + 1 :] != labels[row])
+            most = np.minimum(overlaps.bounds[others], overlaps.bounds[row])
+            others = others[self.is_reached(most, sizes[row] + sizes[others] - most)]
             agreement = (signatures[others] == signatures[row]).sum(axis=1)
             others = others[agreement >= self._banding.min_agreement]
             if len(others):
                 shared = overlaps.count(row, others)
-                union = sizes[row] + sizes[others] - shared
-                linked = shared * self._threshold.denominator >= union * self._threshold.numerator
+                linked = self.is_reached(shared, sizes[row] + sizes[others] - shared)
                 joined = np.append(labels[others[linked]], labels[row])
                 labels[np.isin(labels, joined)] = joined.min()
         if (labels != known).any():
@@ -92,13 +103,17 @@ class Similarity:
 
 
 class _Overlaps:
-    """Exact intersection sizes of one set with many, through dense numbers for the shingles."""
+    """Exact intersection sizes of one set with many, through dense numbers for the shingles.
+
+    ``bounds`` counts each set's shingles that any other set has.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
         distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         self._sizes = np.array([len(shingles) for shingles in sets])
-        self._sets = np.split(numbers, np.cumsum(self._sizes)[:-1])
-        self._n_distinct = len(distinct)
+        starts = np.cumsum(self._sizes) - self._sizes
+        self._sets, self._n_distinct = np.split(numbers, starts[1:]), len(distinct)
+        self.bounds = np.add.reduceat((np.bincount(numbers) > 1)[numbers], starts, dtype=np.int64)
 
     def count(self, row: int, others: np.ndarray) -> np.ndarray:
         present = np.zeros(self._n_distinct, bool)
@@ -206,7 +221,9 @@ def _connect(originals: DataFrame, texts: DataFrame, similarity: Similarity) ->
         .join(components, F.col("id") == F.col("node"), "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
-    return star_components(components.union(links(_pair_tiles(materialize(unsettled), similarity))))
+    divided = materialize(_divided_buckets(materialize(unsettled)))
+    contenders = materialize(_contenders(divided, candidates, similarity))
+    return star_components(components.union(links(_pair_tiles(contenders, similarity))))
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
@@ -227,28 +244,76 @@ def _pivot_tiles(followers: DataFrame) -> DataFrame:
     )
 
 
-def _pair_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles of two blocks, in which any two members of a bucket meet unless they are connected.
-
-    A bucket's heaviest component is its *core* and the other members are *strays*. The blocks of
-    strays, numbered first, meet all other blocks. The core's blocks do not meet each other.
-    """
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components. Those of the heaviest are ``in_core``."""
     parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("core"),
-        _n_blocks(F.max("weight"), similarity).alias("n_core"),
-        _n_blocks(F.sum("weight") - F.max("weight"), similarity).alias("n_stray"),
+        F.count("*").alias("n_parts"),
+    )
+    divided = members.join(materialize(buckets.filter("n_parts > 1")), "bucket")
+    in_core = (F.col("component") == F.col("core")).alias("in_core")
+    return divided.select("bucket", "id", "component", "weight", in_core)
+
+
+def _contenders(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may still gain a link, each with its ``side``: core, strong or weak.
+
+    A text overlaps another component's in its ``n_common`` shingles at most. It is *strong* if
+    that many would link it to a text of its own size, and *weak* if only to a smaller one. The
+    smaller text of a link is therefore never weak. A text that is neither has no link to gain.
+    """
+    docs = members.groupBy("id", "component").agg(F.bool_and("in_core").alias("only_in_cores"))
+    docs = materialize(docs.hint("merge").join(texts.select("id", "text"), "id"))
+
+    def shingles(rows: DataFrame, owner: str) -> DataFrame:
+        sets = map_texts(rows, owner, "text", similarity.shingle, "shingles array<long>")
+        return sets.select(owner, F.explode("shingles").alias("shingle"))
+
+    is_common = (F.min("component") < F.max("component")).alias("is_common")
+    common = shingles(docs, "component").groupBy("shingle").agg(is_common).filter("is_common")
+    counts = (
+        shingles(docs.filter("NOT only_in_cores"), "id")
+        .join(materialize(common), "shingle", "left_semi")
+        .groupBy("id")
+        .agg(F.count("*").alias("n_common"))
+    )
+    n_common, size = F.col("n_common"), F.col("weight") - _BASE_WEIGHT
+    side = (
+        F.when(F.col("in_core"), "core")
+        .when(similarity.is_reached(n_common, 2 * size - n_common), "strong")
+        .when(similarity.is_reached(n_common, size), "weak")
+    )
+    sided = members.join(materialize(counts), "id", "left").withColumn("side", side)
+    return sided.dropna(subset="side").select("bucket", "id", "component", "weight", "side")
+
+
+def _pair_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles of two blocks, in which any two contenders of a bucket meet if they could be linked.
+
+    A bucket's blocks form a ring: strong, weak, core. A strong block meets all others. The weak
+    blocks skip each other, and so do those of the core.
+    """
+    strong, weak, core = (F.col("side") == side for side in ("strong", "weak", "core"))
+
+    def n_blocks(side: Column) -> Column:
+        return _n_blocks(F.sum(F.when(side, F.col("weight")).otherwise(0)), similarity)
+
+    buckets = members.groupBy("bucket").agg(
+        n_blocks(strong).alias("n_strong"),
+        n_blocks(weak).alias("n_weak"),
+        n_blocks(core).alias("n_core"),
     )
-    n_core, n_stray = F.col("n_core"), F.col("n_stray")
-    in_core, dealt = F.col("component") == F.col("core"), F.xxhash64("id", "bucket")
-    block = F.when(in_core, n_stray + F.pmod(dealt, n_core)).otherwise(F.pmod(dealt, n_stray))
-    n_partners = F.when(in_core, n_stray).otherwise(n_stray + n_core)
-    pair = F.least("block", "partner"), F.greatest("block", "partner")
+    n_strong, n_weak, n_core = F.col("n_strong"), F.col("n_weak"), F.col("n_core")
+    ring, dealt = n_strong + n_weak + n_core, F.xxhash64("id", "bucket")
+    # The stretch of the ring that holds a member's own block and those that it skips.
+    first = F.when(strong, F.pmod(dealt, n_strong)).when(weak, n_strong).otherwise(ring - n_core)
+    width = F.when(strong, 1).when(weak, n_weak).otherwise(n_core)
+    block, partner = first + F.pmod(dealt, width), (first + F.col("step")) % ring
+    pair = F.least(block, partner), F.greatest(block, partner)
     return (
-        members.join(materialize(buckets.filter(n_stray > 0)), "bucket")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .filter("partner != block")
+        members.join(materialize(buckets.filter(n_core < ring)), "bucket")
+        .withColumn("step", F.explode(F.sequence(width, ring - 1)))
         .withColumn("tile", F.xxhash64("bucket", *pair))
     )
 

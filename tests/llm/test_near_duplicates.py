@@ -72,17 +72,53 @@ def test_no_link_is_lost_in_a_crowd_that_spans_many_tiles(spark, as_if_large):
     assert rows_of(found) == brute_force(dict(enumerate(texts)), 85)
 
 
-def test_a_crowd_of_close_copies_is_never_paired_up(spark, monkeypatch):
+@pytest.fixture
+def n_paired(monkeypatch):
+    """How many texts each search sends to tiles of two blocks."""
     pair_tiles, n_rows = near_duplicates._pair_tiles, []
 
     def counted(*arguments):
-        n_rows.append(pair_tiles(*arguments).count())
-        return pair_tiles(*arguments)
+        tiles = pair_tiles(*arguments)
+        n_rows.append(tiles.count())
+        return tiles
 
     monkeypatch.setattr(near_duplicates, "_pair_tiles", counted)
+    return n_rows
+
+
+def with_passage(n_own_words, seed):
+    """A passage of 100 shingles, followed by words that no other text has."""
+    return " ".join([prose(104), *(f"own{seed}-{n}" for n in range(n_own_words))])
+
+
+def test_a_crowd_of_close_copies_is_never_paired_up(spark, n_paired):
     docs = documents(spark, [f"{prose(150)} copy{n}" for n in range(400)])
     found = find_near_duplicates(docs, Similarity(block_shingles=3000))
-    assert set(rows_of(found, "component_id")) == {(0,)} and n_rows == [0]
+    assert set(rows_of(found, "component_id")) == {(0,)} and n_paired == [0]
+
+
+def test_a_crowd_that_only_shares_a_passage_is_never_paired_up(spark, n_paired):
+    docs = documents(spark, [with_passage(26, n) for n in range(400)])
+    found = find_near_duplicates(docs, Similarity(block_shingles=3000))
+    assert found.where("kept").count() == 400 and n_paired == [0]
+
+
+def test_a_crowd_just_below_the_threshold_costs_linear_work(spark, n_paired):
+    for n_texts in (200, 800):
+        docs = documents(spark, [with_passage(13, n) for n in range(n_texts)])
+        found = find_near_duplicates(docs, Similarity(block_shingles=3000))
+        assert found.where("kept").count() == n_texts
+    assert n_paired[1] <= 5 * n_paired[0]
+
+
+@pytest.mark.parametrize("own_words", [(0, 25), (12, 13)])
+def test_links_right_at_the_bounds_are_found_by_pairing_alone(spark, monkeypatch, own_words):
+    pivot_tiles = near_duplicates._pivot_tiles
+    monkeypatch.setattr(near_duplicates, "_pivot_tiles", lambda rows: pivot_tiles(rows).limit(0))
+    texts = [with_passage(size, n) for n, size in enumerate([*[26] * 100, *own_words])]
+    found = rows_of(find_near_duplicates(documents(spark, texts), Similarity(block_shingles=3000)))
+    assert found == brute_force(dict(enumerate(texts)), 80)
+    assert found[-1][2] == 100
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
