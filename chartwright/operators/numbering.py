@@ -40,9 +40,10 @@ def number_by_date(
     per_date = rows.groupBy(within, date).count()
     offsets = per_date.select(within, date, _count_before([within], F.col(date)).alias("_offset"))
     on_date = F.row_number().over(Window.partitionBy(date, within).orderBy(*then_by))
+    # The offsets go to the rows. Broadcasting the rows would leave each group in one task.
     return (
         rows.withColumn("_number", on_date)
-        .join(offsets, [date, within])
+        .join(offsets.hint("shuffle_hash"), [date, within])
         .select(*rows.columns, (F.col("_offset") + F.col("_number") - 1).alias(name))
     )
 

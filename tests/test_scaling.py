@@ -66,6 +66,15 @@ def test_piecewise_numbers_and_ranks_equal_whole_windows(spark, as_if_large):
     )
 
 
+def test_numbered_rows_are_not_gathered_by_their_group(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = scratch.materialize(session.range(4000).selectExpr("id", "0 AS chart", "id AS day"))
+    numbered = numbering.number_by_date(rows, "chart", "day", ["id"], "n")
+    tasks = [task for _, task in numbered.select("n", F.spark_partition_id()).collect()]
+    assert max(map(tasks.count, set(tasks))) < 2000
+
+
 def test_filtering_by_week_masks_equals_a_plain_join(spark):
     days = spark.range(3000).selectExpr(
         "id",
