@@ -24,8 +24,8 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad adbox ads adslot advert advertisement advertising adverts aside banner breadcrumb "
-    "breadcrumbs comment comments consent cookie cookies copyright disclaimer disqus "
+    "ad adbox ads adsbygoogle adslot advert advertisement advertising adverts aside banner "
+    "breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer disqus "
     "feedback foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo recommended related replies reply share sharing side sidebar signup "
     "social sponsor sponsored subscribe teaser toolbar topbar trending widget".split()
@@ -35,6 +35,12 @@ _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:category|has|no|tag|with|without)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Words that name an article or its parts, as in "entry-header".
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+# Headings that open the readers' comments, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(comentarios|commentaires|(reader )?comments|kommentare|leave a (comment|reply))"
+    r"( \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 _LINK_SHARE = 0.8
 _ARTICLE_BONUS = 4
@@ -92,27 +98,69 @@ def _upper_cluster(values: np.ndarray) -> np.ndarray:
 
 
 def _furniture(lines: list[Line], blocks: list[Block]) -> np.ndarray:
-    """The lines that the markup sets apart from the article."""
+    """The lines that the markup sets apart from the article.
+
+    A misleading name or a forgotten end tag can set apart the article itself. So the longest
+    section under a headline is freed if it outweighs all that is left, and that has no headline.
+    """
+    marked = _marked_lines(lines, blocks, freed=set())
+    headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1"]
+    chars = np.array([max(0, len(line.text) - line.link_chars) for line in lines], int)
+    lost = np.append(0, np.cumsum(chars * marked))
+    sections = filter(None, (_section_under(at, lines) for at in headlines))
+    story = max(sections, key=lambda block: lost[block.end] - lost[block.first], default=None)
+    if not story or lost[story.end] - lost[story.first] <= chars[~marked].sum():
+        return marked
+    rivals = (at for at in headlines if chars[at] and not marked[at])
+    if any(not story.first <= at < story.end for at in rivals):
+        return marked
+    return _marked_lines(lines, blocks, freed=_ancestors([story]))
+
+
+def _section_under(headline: int, lines: list[Line]) -> Block | None:
+    """The nearby block that joins a headline to a paragraph, unless it is furniture by its kind."""
+    following = range(headline + 1, min(headline + 1 + _HEADLINE_REACH, len(lines)))
+    paragraph = next((at for at in following if lines[at].block.tag == "p"), len(lines))
+    block = lines[headline].block
+    for _ in range(_HEADLINE_REACH):
+        block = block.parent
+        if not block.parent or _is_declared_furniture(block):
+            return None
+        if block.end > paragraph and block.tag in ("article", "div", "main", "section"):
+            return block
+    return None
+
+
+def _is_declared_furniture(block: Block) -> bool:
+    return block.tag in _FURNITURE_TAGS or block.attributes.get("role") in _FURNITURE_ROLES
+
+
+def _marked_lines(lines: list[Line], blocks: list[Block], freed: set[Block]) -> np.ndarray:
+    """The lines in furniture. The marks of the ``freed`` blocks do not count."""
     chars = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
     headlines = [0, *accumulate(line.block.tag == "h1" for line in lines)]
     around_main, replies = _ancestors(filter(_is_main, blocks)), _replies(lines, blocks)
     marked, in_header, in_main, in_story, in_post = (set() for _ in range(5))
     has_headings = any(line.block.tag in HEADINGS for line in lines)
     for block in blocks:
-        role, words = block.attributes.get("role"), _name_words(block.attributes, block.tag)
+        words = _name_words(block.attributes, block.tag)
         has_headline = headlines[block.end] > headlines[block.first]
         # Some sites wrap everything in a form, or name the wrapper after the sidebar in it.
         share = (chars[block.end] - chars[block.first]) / max(1, chars[-1])
+        has_last_headline = has_headline and headlines[block.end] == headlines[-1]
         wraps_article = (
-            block in around_main or (has_headline and share > 0.5) or (has_headings and share == 1)
+            block in around_main
+            or (has_last_headline and share > 0.5)
+            or (has_headings and share == 1)
         )
-        named = block.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-        declared = block.tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or block in replies
-        if block.parent in marked or declared or (named and not wraps_article):
+        unspoken = block.attributes.get("aria-hidden") == "true"
+        named = block.tag == "form" or unspoken or not words.isdisjoint(_FURNITURE_WORDS)
+        apart = _is_declared_furniture(block) or block in replies or (named and not wraps_article)
+        if block.parent in marked or (apart and block not in freed):
             marked.add(block)
             continue
         is_header = block.tag == "header" or ("header" in words and not wraps_article)
-        if block.parent in in_header or is_header:
+        if block.parent in in_header or (is_header and block not in freed):
             in_header.add(block)
         if block.parent in in_main or _is_main(block):
             in_main.add(block)
@@ -149,19 +197,34 @@ def _ancestors(blocks: Iterable[Block]) -> set[Block]:
 
 
 def _replies(lines: list[Line], blocks: list[Block]) -> set[Block]:
-    """Articles after the last paragraph of the one that holds them: HTML's form for comments."""
+    """The readers' comments, where no class name gives them away.
+
+    They are blocks that open with a heading that says so, and articles after the last paragraph of
+    the one that holds them, which is HTML's form for comments.
+    """
     nearest = {}
     for block in blocks:
         nearest[block] = block if block.tag == "article" else nearest.get(block.parent)
     text_ends = {nearest[x.block]: at for at, x in enumerate(lines) if x.block.tag == "p"}
     nested = (block for block in blocks if block.tag == "article" and nearest[block.parent])
-    return {x for x in nested if x.first > text_ends.get(nearest[x.parent], len(lines))}
+    announced = {
+        line.block.parent
+        for at, line in enumerate(lines)
+        if line.block.tag in HEADINGS and line.block.tag != "h1"
+        if 0 < at == line.block.parent.first and _COMMENTS_HEADING.fullmatch(line.text)
+    }
+    return announced | {x for x in nested if x.first > text_ends.get(nearest[x.parent], len(lines))}
 
 
 def _name_words(attributes: dict[str, str], tag: str | None = None) -> set[str]:
+    if not attributes:
+        return set()
     # A heading's id is usually made from its text, so it says nothing about its purpose.
     own_id = "" if tag in HEADINGS else attributes.get("id", "")
-    names = f"{attributes.get('class', '')} {own_id}".split()
+    names = f"{attributes.get('class', '')} {own_id} {attributes.get('itemprop', '')}".split()
+    # A label of one word names a purpose; a longer one may be a title.
+    names += filter(str.isalpha, [attributes.get("aria-label", "")])
+    names += ("ad" for name in attributes if name == "data-ad-slot")
     plain = (name for name in names if not _DESCRIPTIVE_NAME.match(name))
     return {word.lower() for name in plain for word in _NAME_WORD.findall(name)}
 
@@ -219,7 +282,8 @@ def _enclosing_article(block: Block, outer: Block | None, headlines: list[int])
     has_headline = bisect_left(headlines, block.first) < bisect_left(headlines, block.end)
     names = [*block.attributes.get("class", "").split(), block.attributes.get("id")]
     named = has_headline and not _ARTICLE_WORDS.isdisjoint(names)
-    return block if named or _is_main(block) else outer
+    is_body = not outer and block.attributes.get("itemprop") == "articleBody"
+    return block if named or is_body or _is_main(block) else outer
 
 
 def _continues(box: Block, best: Block, is_dense: bool) -> bool:

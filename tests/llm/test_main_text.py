@@ -134,6 +134,37 @@ def test_unclosed_links_wrappers_replies_and_inline_adverts(layout):
     assert main_text(layout.format(*text, other=sentence(30, "other"))) == "\n".join(text)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=main-side><h1>{}</h1><p>{}<p>{}</div><div class=comments>{long}</div>",
+        "<article class=comments-open><h1>{}</h1><p>{}<p>{}</article><aside>{long}</aside>",
+        "<div class=layout-sidebar><article><h1>{}</h1><p>{}<p>{}</article></div><footer>{long}",
+        "<div aria-hidden=true><h1>{}</h1><p>{}<p>{}</div><div role=dialog>{long}</div>",
+        "<nav><ul><li><a href=x>Home</a></ul><article><h1>{}</h1><p>{}<p>{}</article>",
+        "<header><a href=x>Home</a><main><h1>{}</h1><p>{}<p>{}</main>",
+        "<div class=sidebar><h1>About</h1>{long}</div><div><h1>{}</h1><p>{}<p>{}</div>",
+        "<aside><h1>About</h1>{long}</aside><div><h2>{}</h2><p>{}<p>{}</div>",
+        "<article><h1>{}</h1><p>{}<div aria-hidden=true>{long}</div><p>{}</article>",
+        "<article><h1>{}</h1><p>{}<div aria-label=Advertisement>{long}</div><p>{}</article>",
+        "<article><h1>{}</h1><p>{}<div aria-label='Social life'><p>{}</div></article>",
+        "<article><h1>{}</h1><p>{}<div data-ad-slot=3>{long}</div><p>{}</article>",
+        "<article><h1>{}</h1><p>{}<p>{}<div itemprop=comment>{long}</div></article>",
+        "<article><h1>{}</h1><p>{}<p>{}<section><h2>3 Comments</h2>{long}</section></article>",
+        "<div><h2>{}</h2><p>{}<p>{}</div><div><h3>Kommentare (5)</h3>{long}</div>",
+        "<div itemprop=articleBody><h2>{}</h2><p>{}<div class=x><p>{}</div></div><div>{long}</div>",
+    ],
+)
+def test_a_short_article_survives_misleading_marks_and_longer_furniture(layout):
+    text = [sentence(size, size) for size in (4, 40, 50)]
+    long = f"<p>{sentence(30, 'other')}</p>" * 5
+    assert main_text(layout.format(*text, long=long)) == "\n".join(text)
+
+
+def test_a_site_header_is_not_mistaken_for_a_buried_article():
+    assert main_text("<div><header><h1>Site</h1><p>Its motto</p></header><footer>A notice") == ""
+
+
 def test_stray_end_tags_keep_words_apart():
     assert main_text("<div>one</p>two</br>three</div>") == "one\ntwo\nthree"
 
