@@ -3,7 +3,8 @@
 The corpus is dealt into shards of a fixed size by id, so copies of one vector spread evenly, and
 each shard gets a ball tree. Queries visit the shards in growing waves. After a wave, each query's
 k-th best score goes with it to the next shards, which skip whatever cannot beat it. Neither side
-is broadcast or collected, and a task holds one tree and one block of queries at a time.
+is broadcast or collected, and a task holds one tree and one block of queries at a time. Waves stop
+growing at a few times the corpus's rows, so no shuffle grows with queries times shards.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from chartwright.sources.tables import empty_table
 
 _FOUND = "query_id long, vec_id long, score long"
 _WAVE_GROWTH = 8
+_VISITS_PER_CORPUS_ROW = 2
 
 
 def quantize(vector: Column, scale: int = 1024) -> Column:
@@ -67,7 +69,8 @@ def top_inner_products(
         )
         search = partial(_search_tree, k=k, exclude_own_id=exclude_own_id)
         best = empty_table(spark, f"{_FOUND}, rank int")
-        for wave in _waves(n_shards):
+        longest_wave = max(1, _VISITS_PER_CORPUS_ROW * n_rows // max(1, queries.count()))
+        for wave in _waves(n_shards, longest_wave):
             visits = _visits(queries, best.filter(F.col("rank") == k), wave, n_shards)
             work = trees.unionByName(visits, allowMissingColumns=True)
             found = map_groups(work, "shard", [F.isnull("tree")], search, _FOUND)
@@ -84,12 +87,12 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return named.filter(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _waves(n_shards: int) -> Iterator[range]:
+def _waves(n_shards: int, longest: int) -> Iterator[range]:
     """Steps from a query's first shard. Each wave yields only a few times k rows per query."""
     wave = range(1)
     while wave:
         yield wave
-        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, n_shards))
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, wave.stop + longest, n_shards))
 
 
 def _visits(queries: DataFrame, kth_best: DataFrame, wave: range, n_shards: int) -> DataFrame:
