@@ -40,6 +40,8 @@ _MIN_FORMAT_LENGTH, _MAX_EXAMPLE_LENGTH = 16, 512
 # A whole run of token characters, without the full stops at its end.
 _TOKEN = re.compile(rf"(?<!{_TOKEN_CHAR}){_TOKEN_CHAR}{{{_MIN_FORMAT_LENGTH},}}(?<!\.)")
 _TOKEN_PART = re.compile(f"[A-Za-z0-9_-]{{{_MIN_FORMAT_LENGTH},}}")
+# Turns the byte of a token character into 1, and any other into 0.
+_TOKEN_MARKS = bytes(bool(re.match(_TOKEN_CHAR, chr(code))) for code in range(256))
 _CHARACTER_CLASSES = {"9": "[0-9]", "A": "[A-Z]", "a": "[a-z]"}
 # Plain numbers, and words however they are joined.
 _PLAIN = re.compile(r"[0-9+/_.=-]+|[A-Z+/_.=-]+|[A-Z]?[a-z]*(?:[+/_.=-][A-Z]?[a-z]*)*")
@@ -83,15 +85,16 @@ class SecretModel:
 
     def scan(self, texts: pa.StringArray) -> list[list[Span]]:
         """Each text's spans, by start and then in the order of ``KINDS``."""
-        suspicious = _ANY_PATTERN
+        found = [[] for _ in range(len(texts))]
+        for row, text in _matching(texts, _ANY_PATTERN):
+            found[row] += _pattern_spans(text)
         if self.formats:
+            # A large corpus yields formats as short as long words, which most long texts have.
             shortest = min(form.lengths.start for form in self.formats)
-            suspicious += f"|{_TOKEN_CHAR}{{{shortest}}}"
-        found = [[] for _ in range(len(texts))]
-        for row, text in _matching(texts, suspicious):
-            spans = list(_pattern_spans(text))
-            spans += self._format_spans(text, spans)
-            found[row] = sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
+            for row, text in _matching(texts, f"{_TOKEN_CHAR}{{{shortest}}}"):
+                found[row] += self._format_spans(text, found[row])
+        for spans in found:
+            spans.sort(key=lambda span: (span.start, KINDS.index(span.kind)))
         return found
 
     def _format_spans(self, text: str, known: list[Span]) -> list[Span]:
@@ -99,7 +102,7 @@ class SecretModel:
         for span in known:
             covered[span.start : span.end] = True
         places = []
-        for token in _TOKEN.finditer(text):
+        for token in _long_tokens(text):
             if self.is_credential(token[0]):
                 places.append(token.span())
             else:
@@ -214,6 +217,16 @@ def _pattern_spans(text: str) -> Iterator[Span]:
                 yield Span(kind, *match.span(1))
 
 
+def _long_tokens(text: str) -> Iterator[re.Match]:
+    """The matches of ``_TOKEN``. A substring search finds their starts much faster than it does."""
+    marks = text.encode("ascii", "replace").translate(_TOKEN_MARKS) + b"\0"
+    long_run, end = b"\1" * _MIN_FORMAT_LENGTH, 0
+    while (start := marks.find(long_run, end)) >= 0:
+        end = marks.index(0, start)
+        if token := _TOKEN.match(text, start):
+            yield token
+
+
 def _shape(secret: str) -> str:
     classes = (name for name, members in _CHARACTER_CLASSES.items() if re.search(members, secret))
     return f"{len(secret)} of {''.join(classes)}"

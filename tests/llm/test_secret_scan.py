@@ -5,10 +5,12 @@ import re
 from itertools import product
 from random import Random
 from string import ascii_letters, ascii_uppercase, digits
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
-from chartwright.llm import queries
+from chartwright.llm import queries, secret_scan
 from chartwright.llm.automata import infer_automaton
 from chartwright.llm.secret_scan import (
     ORDINARY,
@@ -96,6 +98,24 @@ def test_a_format_learned_from_assignments_is_found_without_one(spark):
     assert {span.kind for spans in found.values() for span in spans} == {"assign"}
 
 
+def test_a_long_word_does_not_send_its_text_through_the_patterns(monkeypatch):
+    *known, bare = made_up("k9", ascii_letters + digits, 14, count=200, seed=5)
+    model = SecretModel((secret_scan._learn_format("short", known),))
+    searched = Mock(wraps=secret_scan._pattern_spans)
+    monkeypatch.setattr(secret_scan, "_pattern_spans", searched)
+    found = model.scan(pa.array(["a counterrevolutionary act", f"😀é {bare}..", "token=12345678"]))
+    assert found == [[], [("format", 3, 19)], [("assign", 6, 14)]]
+    assert [call.args[0] for call in searched.call_args_list] == ["token=12345678"]
+
+
+def test_long_tokens_equal_a_plain_search():
+    random = Random(6)
+    for _ in range(2000):
+        text = "".join(random.choices(["a1_B" * 2, "x", "." * 5, ".", " ", "é", "😀", "?"], k=12))
+        expected = [token.span() for token in secret_scan._TOKEN.finditer(text)]
+        assert [token.span() for token in secret_scan._long_tokens(text)] == expected
+
+
 def test_redaction_changes_only_the_secrets(spark):
     both = f'😀 token = "{"ab" * 20}" and AKIA{"Q7" * 8}.'
     docs = documents(spark, [(1, both), (1, both), (None, "clean"), (2, None)], clashing="spans")
