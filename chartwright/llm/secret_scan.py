@@ -83,11 +83,11 @@ class SecretModel:
             for form in fitting
         )
 
-    def scan(self, texts: pa.StringArray) -> list[list[Span]]:
+    def scan(self, texts: pa.StringArray, with_names: bool = False) -> list[list[Span]]:
         """Each text's spans, by start and then in the order of ``KINDS``."""
         found = [[] for _ in range(len(texts))]
         for row, text in _matching(texts, _ANY_PATTERN):
-            found[row] += _pattern_spans(text)
+            found[row] += _pattern_spans(text, with_names)
         if self.formats:
             # A large corpus yields formats as short as long words, which most long texts have.
             shortest = min(form.lengths.start for form in self.formats)
@@ -169,7 +169,11 @@ def learn_formats(
 
 
 def find_secrets(
-    docs: DataFrame, model: SecretModel, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model: SecretModel,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_names: bool = False,
 ) -> DataFrame:
     """One row per input row: its id and ``spans``, each with ``kind``, ``start`` and ``end``.
 
@@ -177,9 +181,11 @@ def find_secrets(
     of different kinds may, and equal starts go in the order of ``KINDS``. Null and empty texts
     have no spans. Repeated rows and null ids are scanned like any others, other columns are
     ignored, and an empty table gives no rows. Nothing is shuffled.
+
+    The span of an assignment is its value, or ``with_names`` the whole match from the name on.
     """
     schema = "spans array<struct<kind: string, start: long, end: long>>"
-    return map_texts(docs, id_col, text_col, lambda texts: [model.scan(texts)], schema)
+    return map_texts(docs, id_col, text_col, lambda texts: [model.scan(texts, with_names)], schema)
 
 
 def redact_secrets(
@@ -210,11 +216,11 @@ def _matching(texts: pa.StringArray, pattern: str) -> Iterator[tuple[int, str]]:
         yield row, texts[row].as_py()
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
+def _pattern_spans(text: str, with_names: bool = False) -> Iterator[Span]:
     for kind, (pattern, min_length) in _PATTERNS.items():
         for match in pattern.finditer(text):
             if len(match[1]) >= min_length:
-                yield Span(kind, *match.span(1))
+                yield Span(kind, *match.span(0 if with_names else 1))
 
 
 def _long_tokens(text: str) -> Iterator[re.Match]:

@@ -36,11 +36,11 @@ def made_up(prefix, alphabet, length, count, seed):
     return [prefix + "".join(random.choices(alphabet, k=length)) for _ in range(count)]
 
 
-def by_patterns(text):
+def by_patterns(text, with_names=False):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if with_names else group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate([*rules, ("hex", "[0-9a-f]+", 0, 32)])
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -137,8 +137,16 @@ def test_the_report_keeps_the_patterns_finds_and_leaves_clean_texts_alone(spark,
     rows = queries.document_secrets(spark, sample_dir).join(docs, "doc_id").collect()
     assert len(rows) == docs.count() and any(row.spans for row in rows)
     for row in rows:
-        spans = by_patterns(row.text)
+        spans = by_patterns(row.text, with_names=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         for kind in ("assign", "access", "hex"):
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
+
+
+def test_the_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f'😀 Token = "{"ab" * 16}" and passwd=1234567']
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.document_secrets(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:2:43,hex:11:43")
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
