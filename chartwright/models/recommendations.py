@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwright.operators.numbering import number_rows
@@ -15,6 +15,8 @@ _ROUTE_DECAY_DAYS = 365
 # Songs added to every chart's count, so that a route seen once or twice is not trusted.
 _PRIOR_SONGS = 10
 CREDITS_PER_LANE = 10_000
+# The size of the trial that finds each chart's score to beat. It affects the work, not the result.
+_TRIAL_ROUTES, _TRIAL_CREDITS_PER_PICK = 8, 10
 
 _CREDIT = ["chart_name", "artist"]
 
@@ -35,8 +37,11 @@ def crossover_recommendations(history: DataFrame, cutoff: date, n_picks: int = 2
     )
     credits = materialize(songs.groupBy(*_CREDIT).agg(F.sum("n_rows").alias("n_rows")))
     known = credits.where(F.col("n_rows") > 0)
-    scored = _route_scores(songs.where(F.col("n_rows") > 0)).join(known, _CREDIT, "left_anti")
-    picks = materialize(_best(scored, n_picks))
+    routes, heats = _routes_and_heats(songs.where(F.col("n_rows") > 0))
+    bars = _scores_to_beat(routes, heats, known, n_picks)
+    contenders = _contenders(routes, heats, bars).join(known, _CREDIT, "left_anti")
+    terms = contenders.join(heats, "artist").join(routes, ["origin", "chart_name"])
+    picks = materialize(_best(_scores(terms), n_picks))
     short = known.join(picks.where(F.col("pick_rank") == n_picks), "chart_name", "left_anti")
     if not short.isEmpty():
         fillers = _most_listed_outsiders(short, known, n_picks).join(picks, _CREDIT, "left_anti")
@@ -47,10 +52,10 @@ def crossover_recommendations(history: DataFrame, cutoff: date, n_picks: int = 2
     )
 
 
-def _route_scores(songs: DataFrame) -> DataFrame:
-    """Score every credit for the charts that its songs' first charts have ever fed.
+def _routes_and_heats(songs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per ``origin``, the ``share`` of its songs that reach a chart, and each credit's ``heat``.
 
-    A large chart's credits are dealt into lanes, each with a copy of the chart's routes.
+    A credit's score for a chart is the sum of heat times share over all origins.
     """
     age = F.col("age")
     # The windows here hold one row per catalog chart at most.
@@ -59,7 +64,7 @@ def _route_scores(songs: DataFrame) -> DataFrame:
     songs = materialize(songs.withColumn("origin", first_chart).select("origin", *_CREDIT, "age"))
     at_origin = F.col("chart_name") == F.col("origin")
     debuts = F.sum(F.when(at_origin, F.col("traffic"))).over(Window.partitionBy("origin"))
-    routes = (
+    routes = materialize(
         songs.groupBy("origin", "chart_name")
         .agg(F.sum(F.exp(-age / _ROUTE_DECAY_DAYS)).alias("traffic"))
         .withColumn("share", F.col("traffic") / (debuts + _PRIOR_SONGS))
@@ -70,21 +75,70 @@ def _route_scores(songs: DataFrame) -> DataFrame:
     heats = materialize(
         songs.where(at_origin).groupBy("origin", "artist").agg(F.sum(freshness).alias("heat"))
     )
-    n_lanes = F.ceil(F.count("*") / CREDITS_PER_LANE).alias("n_lanes")
-    # One row per catalog chart at most.
-    lanes = F.broadcast(heats.groupBy("origin").agg(n_lanes))
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
-    # Single precision hides the order in which the terms were added.
-    score = F.sum(F.col("heat") * F.col("share")).cast("float").cast("double")
+    return routes, heats
+
+
+def _scores_to_beat(
+    routes: DataFrame, heats: DataFrame, known: DataFrame, n_picks: int
+) -> DataFrame:
+    """Per chart, a ``bar`` that all its picks reach; no row where the trial finds too few credits.
+
+    The trial sends the hottest credits along a chart's most promising routes. It leaves terms out,
+    none of them negative, so its scores are at most the true ones.
+    """
+    hottest = materialize(_top(heats, "origin", F.col("heat"), _TRIAL_CREDITS_PER_PICK * n_picks))
+    typical = hottest.groupBy("origin").agg(F.median("heat").alias("typical_heat"))
+    promise = F.col("share") * F.col("typical_heat")
+    tried = _top(routes.join(typical, "origin"), "chart_name", promise, _TRIAL_ROUTES)
+    scored = _scores(tried.join(hottest, "origin")).join(known, _CREDIT, "left_anti")
+    # The margin keeps every credit whose score may round to the same single-precision number.
+    bar = (F.col("score") * (1 - 1e-6) - 2.0**-148).alias("bar")
+    return _best(scored, n_picks).where(F.col("pick_rank") == n_picks).select("chart_name", bar)
+
+
+def _contenders(routes: DataFrame, heats: DataFrame, bars: DataFrame) -> DataFrame:
+    """Every chart and credit whose score may reach the chart's bar.
+
+    A score is at most the credit's total heat times the largest share among its routes. Credits are
+    dealt into bands by that total and a large band into lanes; a route visits those hot enough.
+    """
+    total_heat = F.col("total_heat")
+    # The window holds one row per catalog chart at most.
+    banded = materialize(
+        heats.withColumn("total_heat", F.sum("heat").over(Window.partitionBy("artist")))
+        .withColumn("band", F.floor(F.log2(total_heat)))
+        .drop("heat")
+    )
+    band, n_lanes = ["origin", "band"], F.ceil(F.count("*") / CREDITS_PER_LANE).alias("n_lanes")
+    bands = materialize(banded.groupBy(*band).agg(n_lanes, F.max(total_heat).alias("most_heat")))
+    visits = (
+        routes.join(bars, "chart_name", "left")
+        .fillna(0.0, ["bar"])
+        .join(bands, "origin")
+        .where(F.col("most_heat") * F.col("share") >= F.col("bar"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
+    )
     return (
-        heats.join(lanes, "origin")
+        banded.join(bands, band)
         .withColumn("lane", F.pmod(F.xxhash64("artist"), "n_lanes"))
-        .join(routes.join(lanes, "origin").withColumn("lane", every_lane), ["origin", "lane"])
-        .groupBy(*_CREDIT)
-        .agg(score.alias("score"))
+        .join(materialize(visits), [*band, "lane"])
+        .where(total_heat * F.col("share") >= F.col("bar"))
+        .select(_CREDIT)
+        .distinct()
     )
 
 
+def _scores(terms: DataFrame) -> DataFrame:
+    # Single precision hides the order in which the terms were added.
+    score = F.sum(F.col("heat") * F.col("share")).cast("float").cast("double")
+    return terms.groupBy(*_CREDIT).agg(score.alias("score"))
+
+
+def _top(rows: DataFrame, within: str, value: Column, n_rows: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(within).orderBy(value.desc()))
+    return rows.withColumn("place", place).where(F.col("place") <= n_rows).drop("place")
+
+
 def _most_listed_outsiders(short: DataFrame, known: DataFrame, n_picks: int) -> DataFrame:
     """For the charts of the credits ``short``, at least their ``n_picks`` most listed candidates.
 

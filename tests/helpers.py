@@ -63,6 +63,7 @@ class Work:
     jobs: int = 0
     bytes_read: int = 0
     bytes_written: int = 0
+    rows_shuffled: int = 0
 
 
 @contextmanager
@@ -81,6 +82,7 @@ def measure_work(spark: SparkSession) -> Iterator[Work]:
         for attempt in map(attempts.apply, range(attempts.size())):
             work.bytes_read += attempt.inputBytes()
             work.bytes_written += attempt.outputBytes()
+            work.rows_shuffled += attempt.shuffleWriteRecords()
 
 
 @cache

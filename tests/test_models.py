@@ -16,7 +16,7 @@ from chartwright.plans.inputs import CUTOFF, usable_history
 from chartwright.schemas import CHART_SONG
 from chartwright.sources.scratch import materialize
 from chartwright.sources.tables import Tables
-from tests.helpers import assert_same_table, database, rows_of, saturday
+from tests.helpers import assert_same_table, database, measure_work, rows_of, saturday
 
 
 def query(data_dir, text):
@@ -226,6 +226,27 @@ def test_songs_of_any_age_score_along_their_charts_routes(spark, monkeypatch):
     assert all(score > 0 for *_, score, _ in picks)
 
 
+def test_recommendations_are_exact_without_scoring_every_credit_for_every_chart(spark):
+    n_charts, n_credits = 150, 4000
+    debuts = [("feeder", 1 + n // 2, f"Credit {n:04}") for n in range(n_credits)]
+    debuts += [("feeder", 400, "Crossed")] + [(f"c{n}", 393, "Crossed") for n in range(n_charts)]
+    # This chart has all the hottest credits already, so no trial finds it a score to beat.
+    debuts += [("c0", 1 + n // 2, f"Credit {n:04}") for n in range(100)]
+    rows = [
+        (chart, CUTOFF - timedelta(age), 1, "Song" if credit == "Crossed" else chart, credit)
+        for chart, age, credit in debuts
+    ]
+    with measure_work(spark) as work:
+        table = spark.createDataFrame(rows, schemas.HISTORY)
+        picks = rows_of(recommendations.crossover_recommendations(table, CUTOFF, n_picks=3))
+    assert [pick[:3] for pick in picks] == sorted(
+        (f"c{n}", rank + 1, f"Credit {rank if n else 100 + rank:04}")
+        for n in range(n_charts)
+        for rank in range(3)
+    )
+    assert work.rows_shuffled < n_charts * n_credits / 4
+
+
 def test_trajectory_clusters(spark, data_dir, sample_dir):
     vectors = trajectories(data_dir)
     found = models.trajectory_clusters(spark, data_dir).collect()
