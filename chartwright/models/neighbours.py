@@ -4,24 +4,35 @@ Each level's pivots are a fixed fraction of the level below, down to the vectors
 each lives in the cell of its nearest pivot one level up. Cells therefore keep their size however
 many vectors there are. A vector descends by searching the cells of its few nearest pivots, which
 takes about n * log(n) comparisons in all. Nothing is broadcast or collected.
+
+Cells whose pivots live in the same cell one level up form a *district*. The cells that a vector
+searches lie close together, so it travels once per district rather than once per cell.
 """
 
+from math import ceil
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartwright.models.vectors import as_lists, as_matrix, nearest
+from chartwright.models.vectors import as_matrix, nearest
 from chartwright.operators.numbering import number_rows, with_group_totals
 from chartwright.sources.scratch import materialize
 
+# A tile repeats its district's residents, so it gets several searchers for each of them.
+_SEARCHERS_PER_RESIDENT, _FEWEST_SEARCHERS = 4, 4096
+_PAIRS_AT_ONCE = 1 << 18
+
 
 def nearest_neighbours(
-    points: DataFrame, k: int, n_probes: int = 8, cell_rows: int = 128, tile_rows: int = 4096
+    points: DataFrame, k: int, n_probes: int = 8, cell_rows: int = 128, tile_rows: int = 131_072
 ) -> DataFrame:
     """For each ``id`` and ``vector``: ``k`` other ids by ``neighbour_rank``, with true distances.
 
-    ``points`` is read twice. A cell has ``cell_rows`` residents on average, and no task compares
-    more than about ``tile_rows`` vectors with as many.
+    ``points`` is read twice. A cell has ``cell_rows`` residents on average, and no task holds
+    more than about ``tile_rows`` searchers and as many residents at a time.
     """
     # Equal vectors search once, and k + 1 of them are as many as any answer can use.
     copy_no = F.row_number().over(Window.partitionBy(F.hash("vector"), "vector").orderBy("id"))
@@ -32,10 +43,11 @@ def nearest_neighbours(
     searchers = shapes.where(is_first_copy)
     # Every cell holds its pivot, so k + 1 cells always hold enough candidates.
     n_probes = max(n_probes, k + 1)
-    placed = shapes.withColumn("cells", F.array(F.lit(0).cast("bigint")))
+    top = F.array(F.lit(0).cast("bigint"))
+    placed = shapes.withColumns({"cells": top, "districts": top})
     for n_pivots in _level_sizes(searchers.count(), cell_rows, n_probes):
         found = _search_cells(placed, F.col("draw") < n_pivots, F.lit(True), n_probes, tile_rows)
-        cells = found.select("id", F.col("found.other_id").alias("cells"))
+        cells = found.select("id", "found.other_id", "found.cell").toDF("id", "cells", "districts")
         placed = materialize(shapes.join(cells, "id"))
     answers = _search_cells(placed, F.lit(True), is_first_copy, k + 1, tile_rows)
     others = F.slice(F.filter("found", lambda hit: hit.other_id != F.col("id")), 1, k)
@@ -57,41 +69,75 @@ def _search_cells(
 ) -> DataFrame:
     """Per searcher, as ``found``, the ``k`` nearest residents of its ``cells``, nearest first.
 
-    A resident lives in the first of its own cells. A crowded cell is cut into a grid of tiles, so
-    that all of it is searched, but by many tasks.
+    A resident lives in the first of its own cells. A crowded district is cut into a grid of tiles,
+    so that all of it is searched, but by many tasks.
     """
-    visits = placed.select("*", F.posexplode("cells").alias("probe", "cell")).withColumns(
+    each_district = F.posexplode(F.array_distinct("districts")).alias("probe", "district")
+    visits = placed.select("*", each_district).withColumns(
         {"lives": is_resident & (F.col("probe") == 0), "searches": is_searcher}
     )
+    n_residents = F.count_if("lives")
+    worthwhile = F.greatest(n_residents * _SEARCHERS_PER_RESIDENT, F.lit(_FEWEST_SEARCHERS))
+    n_rows = F.ceil(F.count_if("searches") / F.least(worthwhile, F.lit(tile_rows)))
     visits = with_group_totals(
         visits,
-        ["cell"],
-        F.greatest(F.ceil(F.count_if("searches") / tile_rows), F.lit(1)).alias("n_rows"),
-        F.greatest(F.ceil(F.count_if("lives") / tile_rows), F.lit(1)).alias("n_columns"),
+        ["district"],
+        F.greatest(n_rows, F.lit(1)).alias("n_rows"),
+        F.greatest(F.ceil(n_residents / tile_rows), F.lit(1)).alias("n_columns"),
     )
 
     def place(role: str, own: str, every: str) -> DataFrame:
         return visits.where(role).select(
-            "cell",
+            "district",
             F.pmod(F.xxhash64("id"), F.col(f"n_{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
             F.lit(role == "lives").alias("is_resident"),
             "id",
             "vector",
+            (F.slice("cells", 1, 1) if role == "lives" else F.col("cells")).alias("cells"),
         )
 
     def search(tile: pa.Table) -> pa.Table:
-        is_resident = tile["is_resident"].to_numpy()
-        ids, vectors = tile["id"].to_numpy(), as_matrix(tile["vector"].combine_chunks())
-        best, distances = nearest(vectors[~is_resident], vectors[is_resident], k)
-        hits = pa.StructArray.from_arrays(
-            [distances.ravel(), ids[is_resident][best.ravel()]], ["distance", "other_id"]
-        )
-        return pa.table({"id": ids[~is_resident], "found": as_lists(hits, len(best))})
+        return _search_tile(tile, k)
 
     tiles = place("searches", "row", "column").unionByName(place("lives", "column", "row"))
-    per_tile = tiles.groupBy("cell", "row", "column").applyInArrow(
-        search, "id bigint, found array<struct<distance: double, other_id: bigint>>"
+    per_tile = tiles.groupBy("district", "row", "column").applyInArrow(
+        search, "id bigint, found array<struct<distance: double, other_id: bigint, cell: bigint>>"
     )
     closest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
     return per_tile.groupBy("id").agg(closest.alias("found"))
+
+
+def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+    """Each searcher's ``k`` nearest among the tile's residents that live in one of its cells."""
+    is_resident = tile["is_resident"].to_numpy()
+    ids, vectors = tile["id"].to_numpy(), as_matrix(tile["vector"].combine_chunks())
+    cells = tile["cells"].combine_chunks()
+    residents, searchers = _rows_by_cell(cells, is_resident), _rows_by_cell(cells, ~is_resident)
+    best, distances = np.full((len(ids), k), -1), np.zeros((len(ids), k))
+    for cell in residents.keys() & searchers.keys():
+        targets, step = vectors[residents[cell]], ceil(_PAIRS_AT_ONCE / len(residents[cell]))
+        for start in range(0, len(searchers[cell]), step):
+            rows = searchers[cell][start : start + step]
+            hits, apart = nearest(vectors[rows], targets, k)
+            hits = np.hstack([best[rows], residents[cell][hits]])
+            apart = np.hstack([distances[rows], apart])
+            order = np.lexsort([ids[hits], apart, hits < 0])[:, :k]
+            best[rows], distances[rows] = (np.take_along_axis(x, order, 1) for x in (hits, apart))
+    best, distances = best[~is_resident], distances[~is_resident]
+    filled, homes = best >= 0, pc.list_element(cells, 0).to_numpy()
+    found = pa.StructArray.from_arrays(
+        [distances[filled], ids[best[filled]], homes[best[filled]]],
+        ["distance", "other_id", "cell"],
+    )
+    offsets = np.append(0, filled.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.table({"id": ids[~is_resident], "found": pa.ListArray.from_arrays(offsets, found)})
+
+
+def _rows_by_cell(cells: pa.ListArray, wanted: np.ndarray) -> dict[int, np.ndarray]:
+    """For each cell, the numbers of the ``wanted`` rows that list it."""
+    rows, listed = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
+    rows, listed = rows[wanted[rows]], listed[wanted[rows]]
+    order = np.argsort(listed, kind="stable")
+    distinct, starts = np.unique(listed[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(rows[order], starts[1:])))

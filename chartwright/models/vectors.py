@@ -10,12 +10,6 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def as_lists(values: pa.Array | np.ndarray, n_lists: int) -> pa.ListArray:
-    """Cut flat ``values`` into lists of equal length."""
-    offsets = np.arange(n_lists + 1, dtype=np.int32) * (len(values) // max(n_lists, 1))
-    return pa.ListArray.from_arrays(offsets, values)
-
-
 def nearest(queries: np.ndarray, targets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the indexes of its ``k`` nearest targets, nearest first, and their distances."""
     k = min(k, len(targets))

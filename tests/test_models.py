@@ -304,6 +304,16 @@ def test_neighbours_through_several_levels_of_pivots(spark):
     assert np.isclose([row[3] for row in found], exact.ravel()).mean() > 0.97
 
 
+def test_a_vector_is_not_shuffled_once_for_every_cell_that_it_searches(spark):
+    points = np.random.default_rng(2).random((2000, 3))
+    table = spark.createDataFrame(enumerate(points.tolist()), "id bigint, vector array<double>")
+    with measure_work(spark) as work:
+        found = rows_of(nearest_neighbours(table, k=3, n_probes=32, cell_rows=20))
+    exact = np.sort(np.linalg.norm(points[:, None] - points, axis=2), axis=1)[:, 1:4]
+    assert [row[3] for row in found] == pytest.approx(exact.ravel(), abs=1e-12)
+    assert work.rows_shuffled < 32 * len(points)
+
+
 def test_distinct_song_estimates(spark, data_dir):
     exact = database(data_dir).sql(
         "SELECT chart_name, year(chart_date) AS chart_year, count(*), "
