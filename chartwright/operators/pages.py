@@ -6,8 +6,10 @@ little, and only the lists are shuffled, which are a tenth of the size.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ MAX_ATTEMPTS = 5
 # Adverts use up slots too, so a list may run this many slots past the chart's length.
 SPARE_SLOTS = 50
 
+# Slots take far more room as Python objects than in Arrow, so they are handed on in small parts.
+_PART_BYTES = 1 << 20
 _TEXTS = ["position_text", "title_text", "artist_text"]
 _SLOTS = "array<struct<slot: int, position_text: string, title_text: string, artist_text: string>>"
 
@@ -62,12 +66,12 @@ def extract_slots(responses: DataFrame, catalog: DataFrame, legacy: bool = True)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = SlotFinder(separator="" if legacy else " ")
-        for batch in batches:
+        for part in chain.from_iterable(map(_small_parts, batches)):
             slots = [
                 finder.find(html.as_py(), length + SPARE_SLOTS) if html.is_valid else []
-                for html, length in zip(batch["html"], batch["chart_length"].to_pylist())
+                for html, length in zip(part["html"], part["chart_length"].to_pylist())
             ]
-            yield batch.drop_columns("html").append_column("slots", pa.array(slots, slots_type))
+            yield part.drop_columns("html").append_column("slots", pa.array(slots, slots_type))
 
     worth_parsing = F.col("accepted") & F.col("chart_length").isNotNull()
     bodies = (
@@ -211,6 +215,16 @@ def fetch_run_report(responses: DataFrame, statuses: DataFrame) -> DataFrame:
     return traffic.join(outcomes, run, "left").fillna(0, outcomes.columns[len(run) :])
 
 
+def _small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows, as soon as a part's bodies reach ``_PART_BYTES``."""
+    start = n_bytes = 0
+    for end, size in enumerate(pc.binary_length(batch["html"]).to_pylist(), start=1):
+        n_bytes += size or 0
+        if n_bytes >= _PART_BYTES or end == len(batch):
+            yield batch.slice(start, end - start)
+            start, n_bytes = end, 0
+
+
 def _position(slot: Column) -> Column:
     text = slot["position_text"]
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))

@@ -9,7 +9,7 @@ from chartwright.functions.markup import ROW_CLASS, SlotFinder
 from chartwright.operators import pages
 from chartwright.plans.pages import page_slots
 from tests import page_tree
-from tests.helpers import assert_same_table, database, list_row, moment, rows_of, saturday
+from tests.helpers import assert_same_table, database, list_row, moment, page, rows_of, saturday
 
 ROW = list_row(1, "Sky", "Amy")
 FINDER = SlotFinder()
@@ -166,3 +166,18 @@ def test_entries_are_cleaned_by_the_chosen_rules(spark, legacy, entry):
         legacy,
     )
     assert rows_of(pages.page_entries(judged), "song_title", "artist") == [entry]
+
+
+def test_parsing_holds_the_slots_of_only_a_few_pages_at_a_time(spark, monkeypatch):
+    html = page(*[f"Song {n}" for n in range(100)])
+    rows = [(1, "top", saturday(week), 1, 200, moment(0), html) for week in range(300)]
+    responses = spark.createDataFrame(rows, schemas.RAW_PAGES)
+    catalog = spark.createDataFrame([("top", 100)], "chart_name string, chart_length int")
+
+    def in_one_batch(bodies, parse, schema):
+        return list(parse(iter(bodies.toArrow().combine_chunks().to_batches())))
+
+    monkeypatch.setattr(type(responses), "mapInArrow", in_one_batch)
+    parts = pages.extract_slots(responses, catalog)
+    assert [len(slots) for part in parts for slots in part["slots"]] == [100] * 300
+    assert max(map(len, parts)) * len(html) < 2 << 20
