@@ -6,7 +6,7 @@ is no longer than its chart, and a chart has no more editions than the calendar
 and lists over a week, over a chart's editions or over one song's rows on a chart rely on that.
 """
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from chartwright.functions.credits import credit_names
@@ -39,7 +39,7 @@ def unusable_rows(raw_history: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def by_place(rows: DataFrame, *more_keys: str) -> GroupedData:
+def by_place(rows: DataFrame, *more_keys: str | Column) -> GroupedData:
     """Group by chart, date and position, for an aggregate over text, which Spark does by sorting.
 
     A sort compares its first key cheaply and all others slowly, so a number that tells nearly all
@@ -51,9 +51,16 @@ def by_place(rows: DataFrame, *more_keys: str) -> GroupedData:
 
 
 def dedup_history(raw_history: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One usable row per chart, date and position: of ``n_rows``, the least title and credit."""
+    """One usable row per chart, date and position: of ``n_rows``, the least title and credit.
+
+    The rows come partitioned by chart and year. A song's weeks thus stay side by side, where its
+    repeated text compresses in the shuffle and later totals shrink before theirs.
+    """
+    year = F.year("chart_date")
+    # Few places are filled twice, so sorting to aggregate before the shuffle would save little.
+    rows = usable_rows(raw_history, catalog).repartition("chart_name", year)
     return (
-        by_place(usable_rows(raw_history, catalog), "chart_length")
+        by_place(rows, "chart_length", year)
         .agg(F.min(F.struct(*SONG)).alias("song"), F.count("*").alias("n_rows"))
         .select(*PLACE, "song.*", "n_rows", "chart_length")
     )
