@@ -40,8 +40,23 @@ def song_weeks(history: DataFrame) -> DataFrame:
 
 
 def song_editions(history: DataFrame) -> DataFrame:
-    """``song_weeks`` with the columns of ``editions``."""
-    return song_weeks(history.join(materialize(editions(history)), WEEK))
+    """``song_weeks`` with the columns of ``editions``.
+
+    The editions go to the rows a year at a time, as that is how ``history`` is partitioned already.
+    """
+    day = F.col("chart_date")
+    by_date = F.map_from_entries(F.collect_list(F.struct(day, F.struct("edition", "next_date"))))
+    calendars = materialize(
+        editions(history)
+        .groupBy(F.col("chart_name").alias("_chart"), F.year(day).alias("_year"))
+        .agg(by_date.alias("_editions"))
+    )
+    same_year = (F.col("chart_name") == F.col("_chart")) & (F.year(day) == F.col("_year"))
+    return song_weeks(
+        history.join(calendars.hint("shuffle_hash"), same_year)
+        .withColumn("_edition", F.col("_editions")[day])
+        .select(*history.columns, "_edition.*")
+    )
 
 
 def weekly_movement(history: DataFrame) -> DataFrame:

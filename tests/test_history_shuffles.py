@@ -1,5 +1,7 @@
 """How often the rows of the history pass through a shuffle on the way to a result."""
 
+import re
+
 import pytest
 
 from chartwright import schemas
@@ -48,3 +50,12 @@ def shuffles_per_row(spark, tmp_path_factory):
 )
 def test_songs_are_totalled_before_a_second_shuffle(shuffles_per_row, name):
     assert shuffles_per_row(name) < 1.6
+
+
+def shuffles_of(column, plan):
+    return len(re.findall(rf"\) Exchange\nInput .*[\[ ]{column}#", plan))
+
+
+@pytest.mark.parametrize("name", ["weekly_turnover", "weekly_movement"])
+def test_editions_reach_the_rows_without_moving_them(spark, odd_dir, as_if_large, plan_of, name):
+    assert shuffles_of("position", plan_of(QUERIES[name](spark, odd_dir))) == 2
