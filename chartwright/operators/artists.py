@@ -1,7 +1,7 @@
 """Points and careers of credited names.
 
 One credit can fill a large part of all charts, so everything here is summed before it is shuffled
-by name, and what reaches a name's window or list is at most one value per date or per chart.
+by name alone, and what reaches a name's window or list is at most one value per date or per chart.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -60,7 +60,9 @@ def weekly_artist_chart(history: DataFrame, top: int = 100) -> DataFrame:
     by_points = Window.partitionBy("chart_week").orderBy(F.round("points", 9).desc(), "artist_name")
     return (
         weekly_shares(history)
-        .groupBy("chart_week", "artist_name")
+        # One shuffle serves both the sum and the distinct count, and a name's weeks compress in it.
+        .repartition("artist_name", F.trunc("chart_week", "quarter"))
+        .groupBy("chart_week", "artist_name", F.trunc("chart_week", "quarter"))
         .agg(F.sum("share").alias("points"), F.count_distinct("chart_name").alias("n_charts"))
         .withColumn("artist_rank", F.row_number().over(by_points))
         .where(F.col("artist_rank") <= top)

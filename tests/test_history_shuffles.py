@@ -59,3 +59,7 @@ def shuffles_of(column, plan):
 @pytest.mark.parametrize("name", ["weekly_turnover", "weekly_movement"])
 def test_editions_reach_the_rows_without_moving_them(spark, odd_dir, as_if_large, plan_of, name):
     assert shuffles_of("position", plan_of(QUERIES[name](spark, odd_dir))) == 2
+
+
+def test_names_are_shuffled_once_to_be_summed_and_once_to_be_ranked(spark, odd_dir, plan_of):
+    assert shuffles_of("artist_name", plan_of(QUERIES["weekly_artist_chart"](spark, odd_dir))) == 2
