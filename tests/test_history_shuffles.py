@@ -58,7 +58,9 @@ def shuffles_of(column, plan):
 
 @pytest.mark.parametrize("name", ["weekly_turnover", "weekly_movement"])
 def test_editions_reach_the_rows_without_moving_them(spark, odd_dir, as_if_large, plan_of, name):
-    assert shuffles_of("position", plan_of(QUERIES[name](spark, odd_dir))) == 2
+    to_clean = shuffles_of("position", plan_of(QUERIES["history_dedup"](spark, odd_dir)))
+    # The one further shuffle brings each song's rows together.
+    assert shuffles_of("position", plan_of(QUERIES[name](spark, odd_dir))) == to_clean + 1
 
 
 def test_names_are_shuffled_once_to_be_summed_and_once_to_be_ranked(spark, odd_dir, plan_of):
