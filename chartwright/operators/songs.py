@@ -87,8 +87,9 @@ def year_end_charts(history: DataFrame, top: int = 100) -> DataFrame:
     year = ["chart_name", "chart_year"]
     in_year = Window.partitionBy(*year).orderBy(F.desc("points"), "peak_position", *SONG)
     return (
-        history.groupBy(*CHART_SONG, F.year("chart_date").alias("chart_year"))
+        history.groupBy(*CHART_SONG, F.year("chart_date"))
         .agg(
+            F.year(F.min("chart_date")).alias("chart_year"),
             F.sum(inverse_position()).alias("points"),
             F.count("*").alias("n_entries"),
             F.min("position").alias("peak_position"),
