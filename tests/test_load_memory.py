@@ -59,6 +59,10 @@ def test_requested_pages_reach_python_in_small_batches(session, largest_batch, q
     assert largest_batch(load) < 6 << 20
 
 
+def test_landed_pages_reach_python_in_small_batches(largest_batch, quarantine):
+    assert largest_batch(lambda *inputs: loading.load_landed_weeks(*inputs, quarantine)) < 6 << 20
+
+
 def test_a_failure_leaves_the_batch_size_as_it_was(session):
     with pytest.raises(RuntimeError), small_batches(session):
         raise RuntimeError
