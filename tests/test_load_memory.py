@@ -48,7 +48,7 @@ def largest_batch(session, tmp_path, monkeypatch):
     return measure
 
 
-@pytest.mark.parametrize("mode", ["range"])
+@pytest.mark.parametrize("mode", ["range", "all"])
 def test_requested_pages_reach_python_in_small_batches(session, largest_batch, quarantine, mode):
     request = (1, "top", mode, str(WEEKS[0]), str(WEEKS[-1]), None)
     requests = session.createDataFrame([request], schemas.REQUESTS)
