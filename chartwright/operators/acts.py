@@ -25,10 +25,9 @@ def artist_songs(song_base: DataFrame) -> DataFrame:
 
 
 def merge_acts(names: DataFrame) -> DataFrame:
-    """Unite the rows of ``artist_songs`` that have equal song lists, compared by their digest."""
-    acts = names.groupBy("chart_name", F.sha2(F.to_json("song_ids"), 256)).agg(
-        _name_parts(), F.any_value("song_ids").alias("song_ids"), F.min("debut").alias("debut")
-    )
+    """Unite the rows of ``artist_songs`` that have equal song lists."""
+    # The list has to travel anyway, and most lists are shorter than a digest of them would be.
+    acts = names.groupBy("song_ids", "chart_name").agg(_name_parts(), F.min("debut").alias("debut"))
     return _with_act_name(acts).select(*_ACT, "name_parts", "song_ids", "debut")
 
 

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from chartwright import schemas
+from chartwright.operators.acts import merge_acts
 from chartwright.plans import all_queries
-from tests.helpers import measure_work, saturday
+from tests.helpers import measure_work, rows_of, saturday
 
 QUERIES = all_queries()
 N_WEEKS, LENGTH, WEEKS_PER_SONG = 200, 50, 20
@@ -65,3 +66,14 @@ def test_editions_reach_the_rows_without_moving_them(spark, odd_dir, as_if_large
 
 def test_names_are_shuffled_once_to_be_summed_and_once_to_be_ranked(spark, odd_dir, plan_of):
     assert shuffles_of("artist_name", plan_of(QUERIES["weekly_artist_chart"](spark, odd_dir))) == 2
+
+
+def test_acts_are_merged_by_their_song_lists_alone(spark, plan_of):
+    lists = {"Salt": [0, 1], "Pepper": [0, 1], "Amy": [0, 1, 1], "Bob": [0]}
+    names = spark.createDataFrame(
+        [("top", *listed, saturday(0), billing) for billing, listed in enumerate(lists.items())],
+        "chart_name string, artist_name string, song_ids array<bigint>, debut date, billing int",
+    )
+    acts = merge_acts(names)
+    assert "sha2" not in plan_of(acts)
+    assert rows_of(acts, "act_name") == [("Amy",), ("Bob",), ("Salt and Pepper",)]
