@@ -142,12 +142,21 @@ def debut_cohort_retention(history: DataFrame, max_age_weeks: int = 52) -> DataF
     """
     debut, age, too_old = F.col("debut"), F.col("age"), F.lit(max_age_weeks + 1)
     # Two dates of a song can fall into one week of its age; it counts there once.
-    is_first_at_age = ~age.eqNullSafe(weeks_between(debut, F.col("previous_date")))
+    ages = F.array_distinct(
+        F.transform("dates", lambda day: F.least(weeks_between(debut, day), too_old))
+    )
+    songs = history.groupBy(*SONG, "chart_name").agg(
+        F.min("chart_date").alias("debut"),
+        F.max("chart_date").alias("last_date"),
+        F.collect_list("chart_date").alias("dates"),
+    )
     by_age = (
-        song_weeks(history)
-        .withColumn("age", F.least(weeks_between(debut, F.col("chart_date")), too_old))
+        songs.select("chart_name", debut, "last_date", ages.alias("ages"))
+        # A song travels as one row. Counting first would save little, as a debut's songs lie apart.
+        .repartition(debut, "chart_name")
+        .withColumn("age", F.explode_outer("ages"))
         .groupBy("chart_name", debut, age)
-        .agg(F.count_if(is_first_at_age).alias("n_songs"), F.max("chart_date").alias("last_date"))
+        .agg(F.count("*").alias("n_songs"), F.max("last_date").alias("last_date"))
     )
     by_debut = by_age.groupBy(debut, "chart_name").agg(
         F.map_from_entries(F.collect_list(F.struct(age, "n_songs"))).alias("n_songs"),

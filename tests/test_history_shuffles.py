@@ -47,6 +47,7 @@ def shuffles_per_row(spark, tmp_path_factory):
         "song_base",
         "best_songs_by_decade",
         "year_end_charts",
+        "debut_cohort_retention",
     ],
 )
 def test_songs_are_totalled_before_a_second_shuffle(shuffles_per_row, name):
