@@ -1,29 +1,40 @@
 """Songs that are on more than one chart."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartwright.operators.movement import song_weeks
 from chartwright.operators.pairs import co_occurrences
 from chartwright.schemas import SONG
 from chartwright.sources.scratch import materialize
 
+# The step from one date's code to the next, which is greater than any position.
+_DAY = 2**31
+
 
 def song_crossovers(history: DataFrame) -> DataFrame:
     """Each chart that a song reached after its first, and where it then stood on the first."""
+    # One number per week, which is greatest for the best position on the latest date.
+    week = _day_code("chart_date") - F.col("position")
     on_chart = (
-        song_weeks(history)
-        .groupBy(*SONG, "chart_name")
+        # A year's weeks are gathered where they lie, and one shuffle serves all that follows.
+        history.groupBy(*SONG, "chart_name", F.year("chart_date"))
         .agg(
             F.min("chart_date").alias("debut"),
             F.min("position").alias("peak_position"),
-            F.collect_list(F.struct("chart_date", "position")).alias("weeks"),
+            F.collect_list(week).alias("weeks"),
+        )
+        .repartition(*SONG)
+        .groupBy(*SONG, "chart_name")
+        .agg(
+            F.min("debut").alias("debut"),
+            F.min("peak_position").alias("peak_position"),
+            F.flatten(F.collect_list("weeks")).alias("weeks"),
         )
     )
-    # A song has one row per catalog chart here, and a row has one week per edition.
+    # A song has one row per catalog chart here, and a row has one week per place that it held.
     by_debut = Window.partitionBy(*SONG).orderBy("debut", "chart_name")
     origin = F.first(F.struct("chart_name", "debut", "weeks")).over(by_debut)
-    weeks_before = F.filter("origin.weeks", lambda week: week.chart_date <= F.col("debut"))
+    weeks_before = F.filter("origin.weeks", lambda code: code < _day_code("debut"))
     return (
         on_chart.withColumn("origin", origin)
         .where(F.col("chart_name") != F.col("origin.chart_name"))
@@ -33,7 +44,7 @@ def song_crossovers(history: DataFrame) -> DataFrame:
             F.col("origin.chart_name").alias("origin_chart"),
             "debut",
             F.datediff("debut", "origin.debut").alias("lag_days"),
-            F.array_max(weeks_before).getField("position").alias("origin_position"),
+            F.pmod(-F.array_max(weeks_before), _DAY).cast("int").alias("origin_position"),
             "peak_position",
         )
     )
@@ -61,3 +72,7 @@ def chart_overlap(history: DataFrame) -> DataFrame:
         .select(*pair, "songs_a", "songs_b", shared)
         .withColumn("jaccard", shared / (F.col("songs_a") + F.col("songs_b") - shared))
     )
+
+
+def _day_code(date: str) -> Column:
+    return F.unix_date(date).cast("bigint") * _DAY

@@ -1,11 +1,14 @@
 """How often the rows of the history pass through a shuffle on the way to a result."""
 
 import re
+from datetime import date
 
 import pytest
 
 from chartwright import schemas
 from chartwright.operators.acts import merge_acts
+from chartwright.operators.crossovers import song_crossovers
+from chartwright.operators.history import dedup_history
 from chartwright.plans import all_queries
 from tests.helpers import measure_work, rows_of, saturday
 
@@ -78,3 +81,35 @@ def test_acts_are_merged_by_their_song_lists_alone(spark, plan_of):
     acts = merge_acts(names)
     assert "sha2" not in plan_of(acts)
     assert rows_of(acts, "act_name") == [("Amy",), ("Bob",), ("Salt and Pepper",)]
+
+
+def test_a_crossover_finds_the_best_position_of_the_last_week_in_any_year(spark):
+    places = [
+        ("top", date(1969, 12, 20), 1),
+        ("top", date(1969, 12, 27), 9),
+        ("top", date(1969, 12, 27), 4),
+        ("top", date(1970, 1, 10), 2**31 - 1),
+        ("top", date(1970, 1, 11), 2),
+        ("folk", date(1970, 1, 3), 7),
+        ("soul", date(1970, 1, 10), 8),
+    ]
+    history = spark.createDataFrame([(*place, "Sky", "Amy") for place in places], schemas.HISTORY)
+    found = rows_of(song_crossovers(history), "chart_name", "lag_days", "origin_position")
+    assert found == [("folk", 14, 4), ("soul", 21, 2**31 - 1)]
+
+
+def test_crossovers_shuffle_a_songs_weeks_together(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    name = "string(id % 2) AS chart_name"
+    rows = session.range(2000).selectExpr(
+        name,
+        "date_add(DATE '2024-01-06', int(id / 100) * 7) AS chart_date",
+        "int(id % 100 / 2) + 1 AS position",
+        "string(position) AS song_title",
+        "concat('Singer ', position) AS artist",
+    )
+    catalog = session.range(2).selectExpr(name, "50 AS chart_length")
+    with measure_work(session) as work:
+        assert len(song_crossovers(dedup_history(rows, catalog)).collect()) == 50
+    assert work.rows_shuffled < 2000 * 1.1
