@@ -16,13 +16,7 @@ SCORE_DECIMALS = 6
 
 def song_totals(history: DataFrame, *more_totals: Column) -> DataFrame:
     """Per chart and exact title and credit: first and last date, entries and the three scores."""
-    return history.groupBy(*CHART_SONG).agg(
-        F.min("chart_date").alias("debut"),
-        F.max("chart_date").alias("last_date"),
-        F.count("*").alias("n_entries"),
-        *summed_scores(),
-        *more_totals,
-    )
+    return history.groupBy(*CHART_SONG).agg(*_totals(), *more_totals)
 
 
 def song_table(history: DataFrame) -> DataFrame:
@@ -48,9 +42,10 @@ def song_table(history: DataFrame) -> DataFrame:
 
 def song_base(history: DataFrame) -> DataFrame:
     """Each chart's numbered songs, where credits that split into the same ``artists`` are one."""
-    # Totalling by credit first means that a credit is split once per song, not once per week.
+    # Yearly totals need no shuffle, and a credit is then split once per year, not once per week.
     songs = (
-        song_totals(history)
+        history.groupBy(*CHART_SONG, F.year("chart_date"))
+        .agg(*_totals())
         .groupBy("chart_name", "song_title", credit_names(F.col("artist")).alias("artists"))
         .agg(
             F.min("debut").alias("debut"),
@@ -98,3 +93,12 @@ def year_end_charts(history: DataFrame, top: int = 100) -> DataFrame:
         .where(F.col("year_rank") <= top)
         .select(*year, "year_rank", *SONG, "points", "n_entries", "peak_position")
     )
+
+
+def _totals() -> list[Column]:
+    return [
+        F.min("chart_date").alias("debut"),
+        F.max("chart_date").alias("last_date"),
+        F.count("*").alias("n_entries"),
+        *summed_scores(),
+    ]
