@@ -83,7 +83,7 @@ def test_acts_are_merged_by_their_song_lists_alone(spark, plan_of):
     assert rows_of(acts, "act_name") == [("Amy",), ("Bob",), ("Salt and Pepper",)]
 
 
-@pytest.mark.parametrize(("name", "steps"), [("artist_songs", 3)])
+@pytest.mark.parametrize(("name", "steps"), [("artist_songs", 3), ("song_base", 2)])
 def test_credits_are_united_in_the_shuffle_that_totals_them(shuffles_per_row, name, steps):
     # Songs that span a new year and the counts per debut add less than one more step would.
     assert (shuffles_per_row(name) - 1) * WEEKS_PER_SONG < steps + 1
