@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from chartwright import schemas
 from chartwright.sources.files import Location
 
+# History rows swell some thirtyfold when decoded, so Spark's usual 128 MB overfill a task's memory.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
@@ -29,6 +32,20 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return empty_table(spark, schema)
 
 
+def read_in_small_tasks(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a highly compressed Parquet table in tasks that can shuffle their rows without spilling.
+
+    A task size that the session has set itself still holds, and the session is left as it is.
+    """
+    reading = spark.newSession()
+    for key, value in (_SMALL_TASKS | spark.conf.getAll).items():
+        # Keys outside Spark's own are those of file systems, such as their credentials.
+        if reading.conf.isModifiable(key) or not key.startswith("spark."):
+            reading.conf.set(key, value)
+    # Files are split by the session that opens them; a union runs in the session of its first part.
+    return empty_table(spark, schema).union(reading.read.schema(schema).parquet(path))
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -101,7 +118,7 @@ class Tables:
         return read_if_present(self.spark, self.path("entries"), schemas.ENTRIES)
 
     def history(self) -> DataFrame:
-        return self._read("chart_history", schemas.HISTORY)
+        return read_in_small_tasks(self.spark, self.path("chart_history"), schemas.HISTORY)
 
     def week_removals(self) -> DataFrame:
         return self._read("week_removals", schemas.WEEKS)

@@ -64,6 +64,7 @@ class Work:
     bytes_read: int = 0
     bytes_written: int = 0
     rows_shuffled: int = 0
+    most_scan_tasks: int = 0
 
 
 @contextmanager
@@ -83,6 +84,8 @@ def measure_work(spark: SparkSession) -> Iterator[Work]:
             work.bytes_read += attempt.inputBytes()
             work.bytes_written += attempt.outputBytes()
             work.rows_shuffled += attempt.shuffleWriteRecords()
+            if attempt.inputBytes():
+                work.most_scan_tasks = max(work.most_scan_tasks, attempt.numTasks())
 
 
 @cache
