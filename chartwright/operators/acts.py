@@ -32,30 +32,25 @@ def merge_acts(names: DataFrame) -> DataFrame:
 
 
 def act_leaderboard(song_base: DataFrame) -> DataFrame:
-    """Rank each chart's acts by their equal shares of their songs' overall scores."""
-    each_name = F.posexplode(F.array_distinct("artists")).alias("billing", "artist_name")
+    """Rank each chart's acts by their equal shares of their songs' overall scores.
+
+    One or two names can take equal shares of a song before their acts are known: if two turn out
+    to be one act, their halves add up. Only on a *crowded* song must the acts be counted first.
+    """
+    names = F.array_distinct("artists")
+    each_name = F.posexplode(names).alias("billing", "artist_name")
     times_billed = F.size("artists") - F.size(F.array_remove("artists", F.col("artist_name")))
     credited = materialize(
-        song_base.select("*", each_name)
-        .withColumn("times_billed", times_billed)
+        song_base.select("*", F.size(names).alias("n_names"), each_name)
+        .withColumns({"times_billed": times_billed, "crowded": F.col("n_names") > 2})
         .drop("artists", "song_title", "debut")
     )
-    # An act's first name stands on all of its songs, so it can stand in for the whole act.
-    acts_on_song = F.count("*").over(Window.partitionBy("song_id", "chart_name"))
-    totals = materialize(
-        credited.withColumnRenamed("artist_name", "first_name")
-        .join(_acts_without_lists(credited), ["chart_name", "first_name"])
-        .withColumn("share", F.col("overall_score") / acts_on_song)
-        .groupBy(*_ACT)
-        .agg(
-            F.count("*").alias("n_songs"),
-            F.sum("n_entries").alias("n_entries"),
-            F.sum("share").alias("points"),
-        )
-    )
+    acts = materialize(_acts_without_lists(credited))
+    completed = _add_crowded_shares(acts.where("crowded"), credited.where("crowded"))
+    totals = acts.where("NOT crowded").unionByName(materialize(completed)).drop("crowded")
     scored = totals.withColumn("score", F.round("points", SCORE_DECIMALS))
-    ranks = score_ranks(scored, "chart_name", "score", "act_rank")
-    return scored.join(ranks, ["chart_name", "score"]).select(*totals.columns, "act_rank")
+    keep = totals.drop("chart_name").columns
+    return score_ranks(scored, "chart_name", "score", "act_rank", keep).drop("score")
 
 
 def split_act_candidates(artist_points: DataFrame) -> DataFrame:
@@ -74,16 +69,42 @@ def _acts_without_lists(credited: DataFrame) -> DataFrame:
     """The acts that ``merge_acts`` finds, from a fixed-size summary of each name's songs.
 
     Only names with the same first song and as many songs are told apart by the 64-bit checksum,
-    so the chance of a mix-up does not grow with the square of the data.
+    so the chance of a mix-up does not grow with the square of the data. An act is ``crowded`` if
+    one of its songs is; its ``points`` leave those songs out.
     """
+    share = F.when(F.col("crowded"), 0.0).otherwise(F.col("overall_score") / F.col("n_names"))
     summaries = credited.groupBy("chart_name", "artist_name").agg(
         F.min("song_id").alias("first_song"),
         F.count("*").alias("n_songs"),
         F.bit_xor(F.xxhash64("song_id", "times_billed")).alias("checksum"),
         F.min_by("billing", "song_id").alias("billing"),
+        F.sum("n_entries").alias("n_entries"),
+        F.sum(share).alias("points"),
+        F.bool_or("crowded").alias("crowded"),
+    )
+    acts = summaries.groupBy("first_song", "chart_name", "n_songs", "checksum").agg(
+        _name_parts(),
+        F.max("n_entries").alias("n_entries"),
+        F.sum("points").alias("points"),
+        F.bool_or("crowded").alias("crowded"),
+    )
+    return _with_act_name(acts).select(*_ACT, "n_songs", "n_entries", "points", "crowded")
+
+
+def _add_crowded_shares(acts: DataFrame, credited: DataFrame) -> DataFrame:
+    """Add to the ``points`` of ``acts`` their equal shares of the songs in ``credited``."""
+    # An act's first name stands on all of its songs, so it can stand in for the whole act.
+    act = ["chart_name", "first_name"]
+    acts_on_song = F.count("*").over(Window.partitionBy("song_id", "chart_name"))
+    shares = (
+        credited.withColumnRenamed("artist_name", "first_name")
+        .join(acts, act, "left_semi")
+        .withColumn("share", F.col("overall_score") / acts_on_song)
+        .groupBy(*act)
+        .agg(F.sum("share").alias("shares"))
     )
-    acts = summaries.groupBy("first_song", "chart_name", "n_songs", "checksum").agg(_name_parts())
-    return _with_act_name(acts).select(_ACT)
+    added = acts.join(shares, act).withColumn("points", F.col("points") + F.col("shares"))
+    return added.drop("shares")
 
 
 def _name_parts() -> Column:

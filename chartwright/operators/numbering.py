@@ -4,6 +4,8 @@ A window function sends its whole group through one task. These functions number
 pieces in parallel instead, and then add up the sizes of the pieces that come before.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,21 +50,29 @@ def number_by_date(
     )
 
 
-def score_ranks(rows: DataFrame, within: str, score: str, name: str) -> DataFrame:
+def score_ranks(
+    rows: DataFrame, within: str, score: str, name: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Per group and distinct score, 1 plus the number of the group's rows that score higher.
 
     Scores must be rounded and not negative. Ties collapse before the shuffle, and the distinct
     scores are counted in narrow logarithmic bands, which hold few values and are few in number.
+
+    With columns to ``keep``, each row is returned with its rank, which spares a join on the score.
+    That is for rows of which few tie, as all rows of a band pass through one task.
     """
-    band = F.floor(F.log1p(score) * 1000).alias("_band")
-    ties = rows.groupBy(within, band, score).count()
-    bands = ties.groupBy(within, "_band").agg(F.sum("count").alias("count"))
+    band, in_band = F.floor(F.log1p(score) * 1000).alias("_band"), [within, "_band"]
+    if keep:
+        scores = rows.select(within, band, score, *keep, F.lit(1).alias("count"))
+        ahead = F.rank().over(Window.partitionBy(*in_band).orderBy(F.desc(score))) - 1
+    else:
+        scores = rows.groupBy(within, band, score).count()
+        ahead = _count_before(in_band, F.desc(score))
+    bands = scores.groupBy(*in_band).agg(F.sum("count").alias("count"))
     offsets = bands.withColumn("_offset", _count_before([within], F.desc("_band"))).drop("count")
-    return (
-        ties.withColumn("_ahead", _count_before([within, "_band"], F.desc(score)))
-        .join(offsets, [within, "_band"])
-        .select(within, score, (F.col("_offset") + F.col("_ahead") + 1).cast("int").alias(name))
-    )
+    rank = (F.col("_offset") + F.col("_ahead") + 1).cast("int").alias(name)
+    ranked = scores.withColumn("_ahead", ahead).join(offsets, in_band)
+    return ranked.select(within, score, *keep, rank)
 
 
 def with_group_totals(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
