Shuffle weekly_artist_chart's shares by the quarter

Symptom: weekly_artist_chart shuffled 524 MB for a history of 0.03 GB.
Evidence: 9.9 million single shares took 159 MB to be summed. That scattered each week's names over all tasks, so 3.1 million rows took 90 MB more to be ranked.
Fix: Sum a name's shares into one row per chart and quarter before the shuffle, and partition those rows by ranges of quarter and name, so that few tasks send a top list for any week.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1377 -> 1401 s, shuffle 4.64 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.94 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 1812 -> 1577 MB; at 6 GB of input CPU 7619 -> 5255 s, shuffle 28.40 -> 20.66 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 5.71 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 1476 -> 1778 MB; with hot keys, at 1 GB of input CPU 1383 -> 1193 s, shuffle 4.57 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.89 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1577 -> 1577 MB.

@@ -14,9 +14,13 @@ from chartwright.functions.credits import (
     featured_names,
     main_names,
 )
-from chartwright.functions.dates import week_down
+from chartwright.functions.dates import week_down, week_up, weeks_between
 from chartwright.functions.scores import SCORES, longevity_score, summed_scores
 from chartwright.schemas import SONG
+from chartwright.sources.scratch import materialize
+
+# The most Saturdays that a calendar quarter can have.
+_QUARTER_WEEKS = 14
 
 
 def artist_points(history: DataFrame) -> DataFrame:
@@ -47,6 +51,7 @@ def weekly_shares(history: DataFrame) -> DataFrame:
         history.withColumn("names", credit_names(F.col("artist")))
         .select(
             "chart_name",
+            "chart_date",
             week_down(F.col("chart_date")).alias("chart_week"),
             (longevity_score() / F.size("names")).alias("share"),
             F.explode_outer("names").alias("artist_name"),
@@ -58,12 +63,9 @@ def weekly_shares(history: DataFrame) -> DataFrame:
 def weekly_artist_chart(history: DataFrame, top: int = 100) -> DataFrame:
     """Each week's ``top`` names by their shared points on all charts."""
     by_points = Window.partitionBy("chart_week").orderBy(F.round("points", 9).desc(), "artist_name")
+    # Spark cuts every partition of the totals down to its own top names before it shuffles them.
     return (
-        weekly_shares(history)
-        # One shuffle serves both the sum and the distinct count, and a name's weeks compress in it.
-        .repartition("artist_name", F.trunc("chart_week", "quarter"))
-        .groupBy("chart_week", "artist_name", F.trunc("chart_week", "quarter"))
-        .agg(F.sum("share").alias("points"), F.count_distinct("chart_name").alias("n_charts"))
+        _weekly_totals(weekly_shares(history))
         .withColumn("artist_rank", F.row_number().over(by_points))
         .where(F.col("artist_rank") <= top)
         .select("chart_week", "artist_rank", "artist_name", "points", "n_charts")
@@ -151,3 +153,36 @@ def artist_role_summary(raw_history: DataFrame) -> DataFrame:
         )
         .withColumn("guest_first", F.coalesce(guest_first, F.lit(False)))
     )
+
+
+def _weekly_totals(shares: DataFrame) -> DataFrame:
+    """Each name's ``points`` and ``n_charts`` per week, with a week's names in few partitions.
+
+    A name's shares on a chart travel as one row per quarter, which has a column for each week.
+    """
+    name_quarter, weeks = ["quarter", "artist_name"], [f"week_{n}" for n in range(_QUARTER_WEEKS)]
+    week_no = F.col("week_no")
+    by_week = [F.sum(F.when(week_no == n, F.col("share"))).alias(c) for n, c in enumerate(weeks)]
+    # The history is partitioned by chart and year, so these sums need no shuffle.
+    quarters = (
+        shares.withColumn("quarter", F.trunc("chart_week", "quarter"))
+        .withColumn("week_no", weeks_between(F.col("quarter"), F.col("chart_week")))
+        .groupBy(*name_quarter, "chart_name", F.year("chart_date"))
+        .agg(*by_week)
+        .select(*name_quarter, "chart_name", *weeks)
+    )
+    totals = [F.struct(F.sum(c).alias("points"), F.count(c).alias("n_charts")) for c in weeks]
+    chart_week = F.date_add(week_up(F.col("quarter")), 7 * week_no).alias("chart_week")
+    return (
+        # Finding the ranges takes a pass of its own, which must not clean the history again.
+        materialize(quarters)
+        .repartitionByRange(*name_quarter)
+        # A week that spans a new year can have two rows on one chart, which must count once.
+        .groupBy(*name_quarter, "chart_name")
+        .agg(*[F.sum(c).alias(c) for c in weeks])
+        .groupBy(*name_quarter)
+        .agg(F.array(totals).alias("totals"))
+        .select(*name_quarter, F.posexplode("totals").alias("week_no", "total"))
+        .select(chart_week, "artist_name", "total.*")
+        .where(F.col("n_charts") > 0)
+    )
