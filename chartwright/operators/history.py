@@ -66,6 +66,19 @@ def dedup_history(raw_history: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def mark_weeks(history: DataFrame, weeks: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``, which says whether a row's chart and date are among ``weeks``.
+
+    The dates go to the history's own partitions, as one row per chart and year. However many weeks
+    there are, the history is neither shuffled nor sorted again, and nothing is broadcast.
+    """
+    year, chart_year = F.year("chart_date").alias("_year"), ["chart_name", "_year"]
+    dates = weeks.groupBy("chart_name", year).agg(F.collect_set("chart_date").alias("_dates"))
+    joined = history.select("*", year).join(dates.hint("shuffle_hash"), chart_year, "left")
+    is_listed = F.coalesce(F.array_contains("_dates", F.col("chart_date")), F.lit(False))
+    return joined.select(*history.columns, is_listed.alias(name))
+
+
 def clean_history(history: DataFrame) -> DataFrame:
     """The history with each credit split into its ``artists``, newest date first."""
     # Splitting comes after the sort, whose sampling pass would otherwise do it all once more.
